@@ -10,6 +10,10 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_for(name: str) -> str:
     """The self-contained statement that computes `name` from the exported tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))

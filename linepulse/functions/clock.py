@@ -4,7 +4,8 @@ Everything is arithmetic on the epoch, so results do not depend on the session's
 Durations are whole microseconds. The `_sql` forms are for use in view definitions.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def utc_hour_of_day(column: str) -> Column:
     return F.expr(f"int(pmod({slot_number_sql(column, HOUR)}, 24))")
 
 
+def on_dates(day: Column, dates: Collection[date | None]) -> Column:
+    """Whether `day` is one of `dates`, where None stands for a null one."""
+    listed = day.isin([each for each in dates if each])
+    return listed | day.isNull() if None in dates else listed
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
@@ -56,6 +63,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / SECOND
 
 
-def from_micros(micros: int) -> datetime:
+def from_micros(micros: int | None) -> datetime | None:
     """The instant as an aware datetime; collected timestamps would come in the machine's zone."""
-    return _EPOCH + timedelta(microseconds=micros)
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)

@@ -8,6 +8,12 @@ variant that holds null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
 # ISO 8601 with every part spelled out, which Spark's own cast reads.
 _FULL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
@@ -19,6 +25,25 @@ _ANY_INSTANT = (
 )
 
 
+def documents_in(body: Column, document_type: str) -> Column:
+    """The documents of a body that is one JSON object or an array of objects; null for anything else."""
+    # Spark stops reading at the end of the first JSON value, so the body is read inside an envelope
+    # whose last field proves that nothing was cut off or left over.
+    opening = F.when(body.rlike(r"\A\s*\{"), '{"one":').otherwise('{"many":')
+    envelope = F.from_json(
+        F.concat(opening, body, F.lit(',"complete":true}')),
+        f"one {document_type}, many array<{document_type}>, complete boolean, unreadable string",
+        _STRICT_JSON,
+    )
+
+    def unwrapped(parsed: Column) -> Column:
+        documents = F.coalesce(parsed.many, F.array(parsed.one))
+        return F.when(parsed.complete & parsed.unreadable.isNull() & F.forall(documents, F.isnotnull), documents)
+
+    # As the argument of a lambda the envelope is parsed once, however often it is looked at.
+    return F.transform(F.array(envelope), unwrapped)[0]
+
+
 def text_or(value: Column, if_absent: str) -> Column:
     """The variant as text: `if_absent` for an absent key, null for a null value."""
     return F.when(value.isNull(), if_absent).otherwise(value.try_cast("string"))

@@ -30,8 +30,9 @@ def percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part * 100, whole, 1)
 
 
-def severity_out_of_range(severity: Column) -> Column:
-    return ~severity.between(BEST_SEVERITY, WORST_SEVERITY)
+def out_of_range_sql(severity: str = "status_severity") -> str:
+    """The SQL condition that a severity is no known code; null for a null one."""
+    return f"({severity} < {BEST_SEVERITY} OR {severity} > {WORST_SEVERITY})"
 
 
 def _first_label(labels: tuple[str, ...], conditions: list[Column]) -> Column:

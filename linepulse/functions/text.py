@@ -24,3 +24,8 @@ def clean_id(column: str) -> Column:
 def title_case(column: str) -> Column:
     """Capitalise every run of letters and digits: "o'wen-quay 2ND" gives "O'Wen-Quay 2nd"."""
     return F.expr(title_case_sql(column))
+
+
+def words(text: Column | str) -> Column:
+    """The different words of a text, in lower case. Digits and punctuation only separate them."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))

@@ -42,7 +42,11 @@ DAILY_STATION_TOTALS = Totals(
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart, and how it derives from the raw history of `feed`."""
+    """A mart, and how it derives from the raw history of `feed`.
+
+    One with a `date_column` is stored by date. Unless it `looks_back` at earlier dates, each of its
+    dates depends only on the raw rows of that date.
+    """
 
     name: str
     feed: str
@@ -51,6 +55,7 @@ class Mart:
     totals: Totals
     measure: Callable[[DataFrame, Scoring], DataFrame]
     finish: Callable[[DataFrame, Scoring], DataFrame]
+    looks_back: bool = False
     scoring: Scoring = STANDARD
 
     def totals_of(self, raw: DataFrame) -> DataFrame:
@@ -176,6 +181,7 @@ DISRUPTION_TRENDS = Mart(
     totals=DAILY_LINE_TOTALS,
     measure=_measure_readings,
     finish=_disruption_trends,
+    looks_back=True,
 )
 STATION_RELIABILITY = Mart(
     "mart_station_reliability",

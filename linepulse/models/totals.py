@@ -19,6 +19,10 @@ class Totals:
     measures: Mapping[str, Callable[[str], Column]]
     date_column: str | None = None
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.keys, *self.measures)
+
     def aggregates(self) -> list[Column]:
         return [combined(name).alias(name) for name, combined in self.measures.items()]
 

@@ -1,0 +1,50 @@
+"""What one task does with one bounded block of a graph's edges. `graph` holds the Spark side."""
+
+import heapq
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def block_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node, the node with the lowest lot among those that the block's edges connect it to."""
+    parent = {}
+
+    def root_of(member):
+        while (above := parent.setdefault(member, member)) != member:
+            parent[member] = parent[above]
+            member = parent[above]
+        return member
+
+    for edges in batches:
+        for ends in zip(zip(edges["a_lot"], edges["a"]), zip(edges["b_lot"], edges["b"])):
+            lower, higher = sorted(map(root_of, ends))
+            parent[higher] = lower
+    if parent:
+        yield pd.DataFrame([(member[1], *root_of(member)) for member in parent], columns=["node", "lot", "root"])
+
+
+def block_offers(known: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+    """Nearer sources than those `known`, found by following the block's arcs from the fresh nodes."""
+    neighbours = defaultdict(list)
+    for tail, head in zip(arcs["a"], arcs["b"]):
+        neighbours[tail].append(head)
+    best = dict(zip(known["node"], zip(known["hops"], known["source"])))
+    queue = sorted((best[node], node) for node in known.loc[known["fresh"], "node"])
+    improved = set()
+    while queue:
+        (hops, source), node = heapq.heappop(queue)
+        offer = (hops + 1, source)
+        for neighbour in neighbours.pop(node, ()):
+            if neighbour not in best or offer < best[neighbour]:
+                best[neighbour] = offer
+                improved.add(neighbour)
+                heapq.heappush(queue, (offer, neighbour))
+    return pd.DataFrame([(node, *best[node]) for node in improved], columns=["node", "hops", "source"])
+
+
+# These functions travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,15 +1,21 @@
 """Small helpers over whole DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import from_micros
 
 
+def literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A few rows as part of the plan. Going through Arrow spares executors from starting Python for them."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -20,12 +26,34 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def distinct_dates(frame: DataFrame, day: Column | str) -> set[date | None]:
-    """The dates that occur in `frame`. The calendar bounds how many are collected."""
-    return {row[0] for row in frame.select(day).distinct().collect()}
+def named(expressions: Mapping[str, Column | str]) -> list[Column]:
+    """Each column or SQL expression under its name."""
+    return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in expressions.items()]
+
+
+def best_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column], **totals: Column) -> DataFrame:
+    """Each key's row with the highest `preference`; columns named in `totals` are aggregated instead."""
+    carried = [column for column in rows.columns if column not in (*keys, *totals)]
+    best = F.max_by(F.struct(*carried), F.struct(*preference))
+    return rows.groupBy(*keys).agg(*named({"best": best, **totals})).select(*keys, "best.*", *totals)
+
+
+def with_counterpart(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the row of `other` with the same unique `key` as the struct `name`, or null. Nulls in the key match."""
+    counterparts = other.select(F.struct(*key).alias("_key"), F.struct("*").alias(name))
+    return rows.withColumn("_key", F.struct(*key)).join(counterparts, "_key", "left").drop("_key")
+
+
+def figures(frame: DataFrame, **aggregates: Column | str) -> Row:
+    """Aggregates over the whole of `frame`, from one job."""
+    return frame.agg(*named(aggregates)).collect()[0]
 
 
 def instant_of(frame: DataFrame, aggregate: Column) -> datetime | None:
     """The value of one timestamp aggregate over `frame`, in UTC."""
-    micros = frame.agg(F.unix_micros(aggregate)).collect()[0][0]
-    return None if micros is None else from_micros(micros)
+    return from_micros(figures(frame, micros=F.unix_micros(aggregate)).micros)
+
+
+def distinct_dates(frame: DataFrame, day: Column | str) -> set[date | None]:
+    """The dates that occur in `frame`. The calendar bounds how many are collected."""
+    return {row[0] for row in frame.select(day).distinct().collect()}

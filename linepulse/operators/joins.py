@@ -1,10 +1,13 @@
-"""Many-to-one joins that survive a hot key, such as the hub station or the trunk line."""
+"""Joins that survive a hot key, such as the hub station or the trunk line."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.operators.frames import figures, named
+from linepulse.session import checkpoint
+
 ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -13,7 +16,15 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Left-join `lookup` to `facts`, cutting each hot key into pieces of about `rows_per_task`.
+    """Left-join `lookup` to `facts`, cutting each hot key into pieces of about `rows_per_task`."""
+    spread, copied = salt(facts, lookup, on, spread_by, rows_per_task)
+    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
+def salt(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_piece: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt` column to join on as well.
 
     Rows go to a piece by the hash of `spread_by`, so a retried task sends them the same way. Only
     the lookup rows of hot keys are copied. The broadcast list holds the `MAX_HOT_KEYS` hottest
@@ -21,22 +32,31 @@ def salted_join(
     """
     hot_keys = F.broadcast(
         facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces"))
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), *on)
         .limit(MAX_HOT_KEYS)
     )
     pieces = F.coalesce("_pieces", F.lit(1))
-    spread = facts.join(hot_keys, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+    # A null key matches nothing, so its rows may go anywhere.
+    has_null = F.array_contains(F.array(*(F.isnull(column) for column in on)), True)
+    piece = F.when(has_null, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), pieces))
+    spread = facts.join(hot_keys, list(on), "left").withColumn("_salt", piece)
     copied = lookup.join(hot_keys, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.drop("_pieces").join(copied.drop("_pieces"), [*on, "_salt"], "left").drop("_salt")
+    return spread.drop("_pieces"), copied.drop("_pieces")
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Left-join a list to `facts`: by broadcast if it measures within `max_bytes`, else salted."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+    size = figures(lookup, size="sum(octet_length(to_json(struct(*))))").size or 0
     if size <= max_bytes:
         return facts.join(F.broadcast(lookup), list(on), "left")
     return salted_join(facts, lookup, on, spread_by)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column | str) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
+    rows = checkpoint(rows)
+    return lookup_join(rows, rows.groupBy(*keys).agg(*named(totals)), keys, spread_by)

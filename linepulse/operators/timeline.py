@@ -7,12 +7,11 @@ settled separately, over at most two rows per key and slice, so the calendar bou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import HOUR, micros_between, slot_number
 from linepulse.operators.frames import union_all
-from linepulse.session import checkpoint
 
 # With a limited horizon, slices are this many horizons long, and rows within one horizon of a
 # boundary are copied across it.
@@ -99,43 +98,43 @@ def as_of(
 ) -> DataFrame:
     """Add `state` to each question: its key's latest state at or before `asked_at`, or null.
 
-    `within` limits how old that state may be. Both sides must hold one row per key and instant,
-    so aggregate repeated rows first.
+    `within` limits how old that state may be. States must be one per key and instant, and no
+    instant may be null. Aggregate repeated questions first, since they would share a task.
     """
     length = within * _HORIZONS_PER_SLICE if within else HOUR
-    asked = questions.withColumns({"_at": F.col(asked_at), "_slice": slot_number(asked_at, length), "_asks": F.lit(True)})
+    asked = questions.withColumns(
+        {"_at": F.col(asked_at), "_slice": slot_number(asked_at, length), "_asks": F.lit(True)}
+    )
     known = states.select(
         *keys,
         F.col(at).alias("_at"),
         (_slices_reached(at, length, within) if within else slot_number(at, length)).alias("_slice"),
-        F.struct(*(column for column in states.columns if column not in keys)).alias("state"),
+        F.struct(at, *(column for column in states.columns if column not in (*keys, at))).alias("state"),
     )
     events = union_all([asked, known])
     if not within:
-        events = union_all([events, _highest_before_slice(events, keys, "state")])
+        events = _with_carried_rows(events, keys, "state")
 
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first("_at"), F.asc_nulls_first("_asks"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _slice_so_far(keys, ["_at", "_asks"], Window.currentRow)
     answered = events.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("_asks")
     state = F.when(micros_between(f"state.{at}", asked_at) <= within, F.col("state")) if within else F.col("state")
     return answered.select(*questions.columns, state.alias("state"))
 
 
-def with_chain_head(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
-    """Add `head`: the `name` of the earliest span in the chain of overlaps that the span is part of.
+def overlap_links(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Edges (`a`, `b`) between span names that connect exactly the spans chained by overlaps.
 
-    Spans of one key overlap if they share an instant, ends included. One sweep finds the chains,
-    so overlapping spans are never listed pair by pair.
+    Spans of one key overlap if they share an instant, ends included. Each span is linked only to
+    the earlier one that reaches furthest, so there is at most one edge per span, never all pairs.
     """
-    sliced = spans.withColumns({"_slice": slot_number(start, HOUR), "_reach": F.col(end)})
-    swept = checkpoint(_running_highest(sliced, keys, [start, name], "_reach", last_row=-1))
-    opens_chain = F.col("_reach").isNull() | (F.col("_reach") < F.col(start))
-    marked = swept.withColumn("_head", F.when(opens_chain, F.struct(start, name)))
-    chained = _running_highest(marked, keys, [start, name], "_head", last_row=Window.currentRow)
-    return chained.select(*spans.columns, F.col(f"_head.{name}").alias("head"))
+    sliced = spans.select(*keys, start, name, slot_number(start, HOUR).alias("_slice"), F.struct(end, name).alias("_far"))
+    furthest = F.max("_far").over(_slice_so_far(keys, [start, name], -1))
+    return (
+        _with_carried_rows(sliced, keys, "_far")
+        .withColumn("_far", furthest)
+        .where(F.col(f"_far.{end}") >= F.col(start))
+        .select(F.col(f"_far.{name}").alias("a"), F.col(name).alias("b"))
+    )
 
 
 def _slices_reached(at: str, length: int, offset: int) -> Column:
@@ -144,16 +143,13 @@ def _slices_reached(at: str, length: int, offset: int) -> Column:
     return F.explode(F.sequence(slot_number(at, length), shifted))
 
 
-def _highest_before_slice(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For each key and slice with rows, the highest `value` in the key's earlier slices."""
+def _with_carried_rows(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add a row per key and slice that holds only the highest `value` of the key's earlier slices."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = rows.groupBy(*keys, "_slice").agg(F.max(value).alias(value))
-    return per_slice.withColumn(value, F.max(value).over(earlier))
+    return union_all([rows, per_slice.withColumn(value, F.max(value).over(earlier))])
 
 
-def _running_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, last_row: int) -> DataFrame:
-    """Replace `value` by its highest from the key's first row up to `last_row`, relative to this one."""
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    # The carried rows have no value to order by, so they sort first and are told apart by that.
-    carried = union_all([rows, _highest_before_slice(rows, keys, value)])
-    return carried.withColumn(value, F.max(value).over(so_far)).where(F.col(order[0]).isNotNull())
+def _slice_so_far(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
+    """A slice's rows up to `last_row`. Nulls sort first, which puts a carried row before all others."""
+    return Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)

@@ -1,7 +1,9 @@
 """Declared schemas of everything that is read. Nothing is inferred."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -55,6 +57,9 @@ STATION_DISRUPTIONS = _struct(
     ingested_at=INSTANT,
 )
 
+# What a stored raw row holds besides its feed's columns. Imported rows have no poll.
+PROVENANCE = _struct(poll_id=BIGINT, poll_valid=BooleanType(), ingested_date=DateType())
+
 STATION_NAMES = _struct(station_id=TEXT, station_name=TEXT)
 
 STATUS_LOOKUPS = _struct(lookup_id=BIGINT, line_id=TEXT, asked_at=INSTANT)

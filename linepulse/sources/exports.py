@@ -1,5 +1,7 @@
 """Exported tables: a folder that holds each table as `<name>.parquet`."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse import schemas
@@ -33,5 +35,15 @@ def read_histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_export(spark, data_dir, feed) for feed in HISTORIES}
 
 
+def read_lists(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The controlled lists that a feed looks values up in, by name."""
+    return {name: read_export(spark, data_dir, name) for name in names}
+
+
 def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_export(spark, data_dir, RESPONSE_TABLES[feed])
+
+
+def stream_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rows of the table `name` as a stream, from Parquet files as they appear in `folder` or below."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

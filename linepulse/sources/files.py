@@ -16,16 +16,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._resolve(name))
 
+    def create(self, name: str = "") -> None:
+        self._system.mkdirs(self._resolve(name))
+
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def sizes(self, pattern: str) -> list[int]:
-        """Sizes in bytes of the files that match a glob."""
-        return [status.getLen() for status in self._matches(pattern)]
-
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+        return [status.getPath().getName() for status in self._system.globStatus(self._resolve(pattern)) or []]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
@@ -35,18 +31,19 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all its content at once. Never replaces a file."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Make a new file appear with all its content at once."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._resolve(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name. Never replaces anything."""
+        if self.exists(name) or not self._system.rename(self._resolve(draft), self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._resolve(pattern)) or []

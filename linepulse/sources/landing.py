@@ -1,6 +1,8 @@
 """The landing zone: per feed, a folder of JSON-lines files with one response on each line.
 
-Collectors put all responses of a poll into the same file, and move the file in once it is complete.
+Collectors make all responses of a poll appear at once, by moving a finished file or folder in. A
+response's body is kept as text, so a broken body never disturbs the read. A broken line does stop
+it, because nobody can tell which poll it would leave incomplete.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,24 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse import schemas
 
 # Spark's default format would cut stamps to milliseconds.
-_STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST", "timeZone": "UTC"}
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every response landed in `folder` or below."""
-    return spark.read.schema(schemas.RESPONSE).json(folder, recursiveFileLookup=True)
+    return spark.read.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder)
 
 
-def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The responses in `folder` or below, as a stream that picks up new files."""
-    reader = spark.readStream.schema(schemas.RESPONSE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(folder, recursiveFileLookup=True)
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses in `folder` or below, as a stream. A batch takes all new files, so no poll is cut."""
+    return spark.readStream.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder)
 
 
-def land(responses: DataFrame, folder: str, min_files: int = 1) -> None:
-    """Write archived responses into a landing folder as collectors would, each poll within one file."""
-    files = max(min_files, responses.rdd.getNumPartitions())
-    writer = responses.repartitionByRange(files, "poll_id").write.mode("append")
-    writer.json(folder, timestampFormat=_STAMP_FORMAT)
+def land(responses: DataFrame, folder: str) -> None:
+    """Write archived responses into a landing folder that nothing is reading yet."""
+    responses.write.mode("append").options(**WRITE_OPTIONS).json(folder)

@@ -1,7 +1,7 @@
 """Parquet tables that change by write-then-publish.
 
 Spark's own overwrite removes old files before the new ones are in place, and its append shows
-files one by one. So every change is written to a new folder, and becomes visible when a small
+files one by one. So Spark writes every change to a new folder, which becomes visible when a small
 version file that lists the live folders appears. A job that dies before then has changed nothing.
 
     <table>/data/write=<name>/<date column>=<date>/*.parquet
@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from linepulse.sources.files import Folder
 
 Day = date | None
-Marks = Mapping[str, int | str | None]
+Marks = Mapping[str, int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -30,7 +31,8 @@ class Table:
 
     If another writer has published since then, a change raises FileExistsError and leaves the
     other's work intact. `marks` are bookmarks, such as the last batch merged, that are published
-    together with the rows they describe. Undated rows live under the date None.
+    together with the rows they describe; a change that names none keeps those it finds. Undated
+    rows, and all rows of a table without a date column, live under the date None.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
@@ -41,6 +43,7 @@ class Table:
         self.version = self._latest_version()
         self._current = self._load(self.version)
         self.date_column = self._current.get("date_column", date_column)
+        self._replacing = Lock()
 
     @property
     def exists(self) -> bool:
@@ -59,6 +62,10 @@ class Table:
     def dates(self) -> set[Day]:
         return {_date_of(folder) for folder in self.folders()}
 
+    def dates_from(self, first: Day) -> set[date]:
+        """The stored dates on or after `first`; none if that is None."""
+        return {day for day in self.dates() if day and first and day >= first}
+
     def dates_changed_since(self, version: int) -> set[Day]:
         return {_date_of(folder) for folder in set(self.folders()) ^ set(self._load(version)["folders"])}
 
@@ -67,53 +74,68 @@ class Table:
         return [folder for folder in self._current["folders"] if dates is None or _date_of(folder) in dates]
 
     def retired_folders(self) -> list[str]:
-        """Paths of folders that are not live: replaced, expired, or never published."""
+        """Paths of folders that are not live: replaced, expired, or not published."""
         live = set(self.folders())
         written = (folder for write in self._folder.names("data/write=*") for folder in self._folders_of(write))
         return [f"{self.data_path}/{folder}" for folder in written if folder not in live]
 
-    def file_sizes(self, day: Day) -> list[int]:
-        return [size for folder in self.folders([day]) for size in self._folder.sizes(f"data/{folder}/*.parquet")]
-
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """The rows of `dates`, or all rows. Later changes to the table do not affect the result."""
-        return self._read_folders(self.folders(dates))
+        if not (paths := self._paths(dates)):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
+
+    def sql(self) -> str:
+        """A statement that selects what `read` returns, for use in a view."""
+        if not self.folders():
+            nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+            return f"SELECT {nulls} LIMIT 0"
+        live = f"{self.data_path}/{{{','.join(self.folders())}}}"
+        return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{live}` WITH ('basePath' = {self.data_path!r})"
+
+    def files(self) -> DataFrame:
+        """The date and `length` of every data file of a table stored by date. No file is opened."""
+        if not self.folders():
+            return self.read().selectExpr(self.date_column, "0L AS length")
+        listing = self.spark.read.format("binaryFile").option("basePath", self.data_path).load(self._paths())
+        return listing.selectExpr(f"date({self.date_column}) AS {self.date_column}", "length")
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless the table exists."""
         if not self.exists:
             self._publish(schema, [], {})
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add `rows`, all or none, and return them as stored."""
-        rows = rows.to(self.schema) if self.exists else rows
-        added = self._write(rows)
-        if added or marks or not self.exists:
-            self._publish(rows.schema, self.folders() + added, {**self.marks, **(marks or {})})
-        return self._read_folders(added)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add `rows`, all or none."""
+        rows = self._conformed(rows)
+        self._publish(rows.schema, self.folders() + self._write(rows), marks)
 
-    def overwrite(
-        self, rows: DataFrame, dates: Collection[Day] | None = None, marks: Marks | None = None, rebalance: bool = True
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Replace the whole table: rows, schema and marks."""
+        self._publish(rows.schema, self._write(rows), marks or {})
+
+    def replace(
+        self, dates: Collection[Day], rows: DataFrame, marks: Marks | None = None, rebalance: bool = True
     ) -> None:
-        """Replace the rows of `dates` by `rows`; without `dates`, the whole table and its marks.
+        """Replace the rows of `dates` by `rows`, which may also bring dates that the table lacks.
 
-        Turn `rebalance` off if the partitions of `rows` are already the files wanted.
+        Threads may replace different dates at once. Turn `rebalance` off if the partitions of
+        `rows` are already the files wanted.
         """
-        if dates is None:
-            self._publish(rows.schema, self._write(rows, rebalance), marks or {})
-            return
-        rows = rows.to(self.schema) if self.exists else rows
+        rows = self._conformed(rows)
         added = self._write(rows, rebalance)
-        if strays := {_date_of(folder) for folder in added} - set(dates):
-            raise ValueError(f"{self.name}: rows dated {strays} lie outside the dates being replaced")
-        kept = self.folders(self.dates() - set(dates))
-        self._publish(rows.schema, kept + added, {**self.marks, **(marks or {})})
+        with self._replacing:
+            kept = self.dates() - set(dates)
+            if strays := kept & {_date_of(folder) for folder in added}:
+                raise ValueError(f"{self.name}: rows dated {strays} lie outside the dates being replaced")
+            self._publish(rows.schema, self.folders(kept) + added, marks)
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
-        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).to(self.schema)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema) if self.exists else rows
+
+    def _paths(self, dates: Collection[Day] | None = None) -> list[str]:
+        return [f"{self.data_path}/{folder}" for folder in self.folders(dates)]
 
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         write = f"write={self.version + 1}_{uuid.uuid4().hex[:12]}"
@@ -129,15 +151,16 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(f"data/{write}/{self.date_column}=*")]
 
-    def _publish(self, schema: StructType, folders: list[str], marks: Marks) -> None:
+    def _publish(self, schema: StructType, folders: list[str], marks: Marks | None) -> None:
         entry = {
             "schema": schema.toNullable().jsonValue(),
             "date_column": self.date_column,
             "folders": folders,
-            "marks": dict(marks),
+            "marks": dict(self.marks if marks is None else marks),
         }
-        self._folder.publish_text(_version_file(self.version + 1), json.dumps(entry))
-        self.version, self._current = self.version + 1, entry
+        if entry != self._current:
+            self._folder.publish_text(_version_file(self.version + 1), json.dumps(entry))
+            self.version, self._current = self.version + 1, entry
 
     def _load(self, version: int) -> dict:
         if version == 0:

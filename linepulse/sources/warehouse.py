@@ -1,5 +1,6 @@
 """The layout of a warehouse: which tables exist and where they lie under one root folder."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,20 +10,25 @@ from linepulse.session import scratch_path
 from linepulse.sources.files import Folder
 from linepulse.sources.table import Table
 
-NAMESPACES = ("raw", "set_aside", "ledger", "state", "marts", "panels", "reports")
+NAMESPACES = ("raw", "set_aside", "ledger", "state", "marts", "panels", "reports", "models")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Opens tables at their latest version. A date column need only be named by a table's first writer."""
+    """Opens tables at their latest version. A date column need only be named by a table's first writer.
+
+    With a `catalog_prefix`, which may be empty, jobs also keep views of the tables in the session's
+    catalog, in the namespaces `<prefix>raw`, `<prefix>staging` and `<prefix>marts`.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}_" if in_catalog else None)
 
     def raw(self, feed: str) -> Table:
         """A feed's append-only history."""
@@ -49,6 +55,10 @@ class Warehouse:
     def report(self, name: str) -> Table:
         return self.table("reports", name)
 
+    def model(self, name: str) -> Table:
+        """What a training run has learnt."""
+        return self.table("models", name)
+
     def table(self, namespace: str, name: str, date_column: str | None = None) -> Table:
         return Table(self.spark, self.path(namespace, name), date_column)
 
