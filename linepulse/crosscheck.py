@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking Spark's results independently.
 
-Each lies in the `sql` folder of its query's package. `${other}` in one stands for the statement
-of that name as a subquery.
+Each lies in the `sql` folder of its query's package, and expects the exported tables as views and
+UTC as the time zone. `${other}` in one stands for the statement of that name as a subquery.
 """
 
 from pathlib import Path
