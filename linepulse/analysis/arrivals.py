@@ -17,6 +17,12 @@ NOTICE_LIFE = 35 * MINUTE
 CALL = ("line_id", "vehicle_id", "station_id", "destination_id")
 
 
+def with_severity_in_force(polls: DataFrame, readings: DataFrame, at: str, life: int = STATUS_LIFE) -> DataFrame:
+    """Add the `status_severity` of each distinct `line_id` and instant `at`; null if no state is recent enough."""
+    matched = timeline.as_of(polls, line_states(readings), ["line_id"], at, "ingested_at", "status_severity", life)
+    return matched.withColumnRenamed("answer", "status_severity")
+
+
 def waits_by_line_state(predictions: DataFrame, readings: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
     """Predicted waits on each line while it was disrupted, normal, or of unknown status.
 
@@ -26,8 +32,8 @@ def waits_by_line_state(predictions: DataFrame, readings: DataFrame, scoring: Sc
     per_poll = predictions.groupBy("line_id", "ingested_at").agg(
         F.count("*").alias("predictions"), F.sum(wait).alias("wait_total"), F.max(wait).alias("longest")
     )
-    matched = timeline.as_of(per_poll, line_states(readings), ["line_id"], "ingested_at", "ingested_at", STATUS_LIFE)
-    disrupted = scoring.is_disrupted(F.col("state.status_severity"))
+    matched = with_severity_in_force(per_poll, readings, "ingested_at")
+    disrupted = scoring.is_disrupted(F.col("status_severity"))
     state = F.when(disrupted, "disrupted").when(~disrupted, "normal").otherwise("unknown")
     return matched.groupBy("line_id", state.alias("line_state")).agg(
         F.sum("predictions").alias("predictions"),
@@ -72,7 +78,7 @@ def platform_headways(predictions: DataFrame, bunched_below: int = 60) -> DataFr
     Only one platform's vehicles in one poll are ever ordered together, after repeats are merged.
     """
     platform = ["line_id", "station_id", "platform_name"]
-    board = Window.partitionBy(*platform, "ingested_at").orderBy("due_in")
+    board = Window.partitionBy("ingested_at", *platform).orderBy("due_in")
     headway = F.col("headway")
     return (
         predictions.where((F.col("vehicle_id") != "") & (F.col("platform_name") != ""))

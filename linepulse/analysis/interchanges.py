@@ -115,9 +115,7 @@ def _meetings(spans: DataFrame, stops: DataFrame) -> DataFrame:
 
     # Visitors need not meet each other. Each is cut off where the host's last episode within it ends,
     # so if two still overlap, they do so during an episode of the host, which links them anyway.
-    latest = timeline.as_of(visits, hosts.drop("node"), ["main_line"], "last_seen_at", "started_at")
-    clipped = latest.where("state.last_seen_at >= started_at").withColumn(
-        "last_seen_at", F.least("last_seen_at", "state.last_seen_at")
-    )
+    latest = timeline.as_of(visits, hosts, ["main_line"], "last_seen_at", at="started_at", value="last_seen_at")
+    clipped = latest.where("answer >= started_at").withColumn("last_seen_at", F.least("last_seen_at", "answer"))
     columns = ["station_id", "main_line", "started_at", "last_seen_at", "node"]
     return checkpoint(union_all([at_stations, hosts, clipped]).select(*columns))

@@ -7,7 +7,9 @@ from linepulse.functions.clock import DAY, MINUTE, SECOND, seconds_between, slot
 from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.functions.text import clean_id
 from linepulse.operators import timeline
+from linepulse.operators.frames import best_per_key
 from linepulse.operators.joins import salted_join
+from linepulse.session import checkpoint
 
 
 def line_states(readings: DataFrame) -> DataFrame:
@@ -19,21 +21,19 @@ def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
     """Answer each lookup with its line's latest status at or before `asked_at`.
 
     Of several readings at that instant the most severe counts, then the first inserted. Each distinct
-    question is answered once, by id; the texts, which can be long, are fetched for the answers only.
+    question is first matched to an instant; only the readings at those instants are looked at closely.
     """
     asked = lookups.select("lookup_id", clean_id("line_id").alias("line_id"), "asked_at")
-    states = readings.groupBy("line_id", "ingested_at").agg(
-        F.count("*").alias("entries"),
-        F.min_by("id", F.struct(-F.col("status_severity").cast("long"), "id")).alias("id"),
-    )
-    questions = asked.select("line_id", "asked_at").dropna().distinct()
+    question, instant = ["line_id", "asked_at"], ["status_at", "line_id"]
+    readings = readings.withColumnRenamed("ingested_at", "status_at")
+    questions, instants = asked.select(*question).dropna().distinct(), readings.select(*instant).distinct()
+    matched = timeline.as_of(questions, instants, ["line_id"], "asked_at", at="status_at", value="status_at")
+    matched = checkpoint(matched.withColumnRenamed("answer", "status_at").dropna())
+
     texts = ["status_severity", "status_description", "disruption_reason"]
-    answers = (
-        timeline.as_of(questions, states, ["line_id"], "asked_at", "ingested_at")
-        .select("line_id", "asked_at", F.col("state.ingested_at").alias("status_at"), "state.entries", "state.id")
-        .join(readings.select("id", *texts), "id")
-    )
-    answered = salted_join(asked, answers, ["line_id", "asked_at"], spread_by="lookup_id")
+    candidates = readings.select(*instant, "id", *texts).join(matched, instant, "left_semi")
+    statuses = best_per_key(candidates, instant, [F.col("status_severity"), F.bitwise_not("id")], entries=F.count("*"))
+    answered = salted_join(asked, matched.join(statuses, instant), question, spread_by="lookup_id")
     return answered.select(*asked.columns, "status_at", F.coalesce("entries", F.lit(0)).alias("entries"), *texts)
 
 

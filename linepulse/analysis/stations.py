@@ -16,7 +16,7 @@ def station_links(predictions: DataFrame, horizon_seconds: int = 3600, at_least_
     A missing prediction makes a vehicle seem to skip a stop, so a link counts only if it makes up
     `at_least_one_in` of the observations that leave its station on that line.
     """
-    run = ["line_id", "vehicle_id", "ingested_at"]
+    run = ["ingested_at", "line_id", "vehicle_id"]
     in_order = Window.partitionBy(*run).orderBy("due_in", "from_station")
     identified = (F.col("line_id") != "") & (F.col("station_id") != "") & (F.col("vehicle_id") != "")
     observed = (

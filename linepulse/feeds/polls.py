@@ -10,7 +10,7 @@ from linepulse.feeds.responses import parse_responses
 from linepulse.operators.frames import named
 from linepulse.session import checkpoint
 
-# Ids are handed out by this many independent counters, each using every ID_LANES-th number.
+# Ids are handed out by this many independent counters, each within a range of its own.
 ID_LANES = 4096
 
 
@@ -65,22 +65,23 @@ def judge_polls(feed: Feed, polls: DataFrame, history_start: datetime | None) ->
     )
 
 
-def rows_of(entries: DataFrame, accepted: DataFrame, after_id: int = 0) -> DataFrame:
+def rows_of(entries: DataFrame, accepted: DataFrame, after_id: int = 0, most_entries: int = 2**48) -> DataFrame:
     """The raw rows of the `accepted` polls, each followed by its poll's columns.
 
     Every response reserves an id per entry from the counter that its own id hashes to. So the same
     responses always give the same ids, and no two rows can share one, as hashed ids would from a few
-    billion rows on. The ids lie above `after_id`, by at most `ID_LANES` times the number of entries.
+    billion rows on. The ids lie above `after_id`, by at most `ID_LANES` times `most_entries`.
     """
+    lane_start = F.col("lane") * most_entries + (after_id + 1)
     reserved_so_far = F.sum("entries").over(Window.partitionBy("lane").orderBy("response_id"))
     first_ids = (
         entries.groupBy("poll_id", "response_id")
         .agg(F.count("position").alias("entries"))
         .join(accepted, "poll_id")
         .withColumn("lane", F.pmod(F.xxhash64("response_id"), F.lit(ID_LANES)))
-        .withColumn("first_id", (reserved_so_far - F.col("entries")) * ID_LANES + F.col("lane") + (after_id + 1))
+        .withColumn("first_id", lane_start + reserved_so_far - F.col("entries"))
     )
-    row_id = F.col("first_id") + F.col("position").cast("long") * ID_LANES
+    row_id = F.col("first_id") + F.col("position")
     return (
         entries.where(F.col("row").isNotNull())
         .join(first_ids, ["poll_id", "response_id"])

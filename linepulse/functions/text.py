@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEPARATOR = r"([^\\p{L}\\p{N}])"
+_SEPARATOR = r"[^\\p{L}\\p{N} ]"
+_LENT_SPACE = r"\u0000 "
 
 
 def clean_id_sql(column: str) -> str:
@@ -11,9 +12,9 @@ def clean_id_sql(column: str) -> str:
 
 
 def title_case_sql(column: str) -> str:
-    # `initcap` starts a word only after a space, so every separator is lent one for the call.
-    spaced = f"regexp_replace({column}, '{_SEPARATOR}', '$1 ')"
-    return f"regexp_replace(initcap({spaced}), '{_SEPARATOR} ', '$1')"
+    # `initcap` starts a word only after a space, so every other separator is lent a marked one for the call.
+    spaced = f"regexp_replace({column}, '{_SEPARATOR}', '$0{_LENT_SPACE}')"
+    return f"replace(initcap({spaced}), '{_LENT_SPACE}', '')"
 
 
 def clean_id(column: str) -> Column:

@@ -8,11 +8,9 @@ have effects of its own, because they are rows of a table rather than entries of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.analysis.arrivals import STATUS_LIFE
-from linepulse.analysis.line_history import line_states
+from linepulse.analysis.arrivals import with_severity_in_force
 from linepulse.functions.clock import seconds_between, utc_hour_of_day
 from linepulse.functions.scores import STANDARD, Scoring
-from linepulse.operators import timeline
 from linepulse.operators.frames import union_labelled
 from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
@@ -35,9 +33,7 @@ def with_factors(calls: DataFrame, readings: DataFrame, scoring: Scoring = STAND
     with whether the vehicle is over an hour away.
     """
     asked = ["line_id", "predicted_at"]
-    polls = calls.select(*asked).distinct()
-    matched = timeline.as_of(polls, line_states(readings), ["line_id"], "predicted_at", "ingested_at", STATUS_LIFE)
-    in_force = checkpoint(matched.select(*asked, "state.status_severity"))
+    in_force = checkpoint(with_severity_in_force(calls.select(*asked).distinct(), readings, "predicted_at"))
     severity = F.col("status_severity")
     far_off = seconds_between("predicted_at", "expected_arrival") > 3600
     levels = [

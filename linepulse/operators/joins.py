@@ -12,6 +12,9 @@ ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a row and each of its fields take in a hash table, not counting text.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_task: int = ROWS_PER_TASK
@@ -50,13 +53,27 @@ def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Left-join a list to `facts`: by broadcast if it measures within `max_bytes`, else salted."""
-    size = figures(lookup, size="sum(octet_length(to_json(struct(*))))").size or 0
-    if size <= max_bytes:
+    if _measured_bytes(lookup) <= max_bytes:
         return facts.join(F.broadcast(lookup), list(on), "left")
     return salted_join(facts, lookup, on, spread_by)
 
 
+def newest_per_key(rows: DataFrame, keys: Sequence[str], at: str, spread_by: str) -> DataFrame:
+    """The rows at each key's highest `at`, or all of a key's rows if none has one.
+
+    This reads `rows` twice but sorts nothing, which makes it the cheap first step of picking one row per key.
+    """
+    newest = checkpoint(rows.groupBy(*keys).agg(F.max(at).alias("_newest")))
+    return lookup_join(rows, newest, keys, spread_by).where(f"{at} <=> _newest").select(*rows.columns)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column | str) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
     rows = checkpoint(rows)
     return lookup_join(rows, rows.groupBy(*keys).agg(*named(totals)), keys, spread_by)
+
+
+def _measured_bytes(flat_rows: DataFrame) -> int:
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in flat_rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(flat_rows.columns)}L", *texts])
+    return figures(flat_rows, size=f"sum({row_bytes})").size or 0

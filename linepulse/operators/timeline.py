@@ -3,6 +3,8 @@
 A window partitioned by key alone would put the trunk line's whole history into one task. Here
 every window over rows is partitioned by key and time slice. What crosses slice boundaries is
 settled separately, over at most two rows per key and slice, so the calendar bounds that step.
+
+The slice is always named before the key: Spark sorts much faster on a leading number than on text.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.clock import HOUR, micros_between, slot_number
-from linepulse.operators.frames import union_all
+from linepulse.operators.frames import named, union_all
 
 # With a limited horizon, slices are this many horizons long, and rows within one horizon of a
 # boundary are copied across it.
@@ -49,10 +51,9 @@ def join_runs(pieces: DataFrame, keys: Sequence[str], slice_length: int | None =
     last run of each short slice meet the others.
     """
     is_final = F.col("previous").isNotNull() & F.col("next_at").isNotNull()
-    scope = {"_apart": F.when(is_final, F.col("first_at"))}
-    if slice_length:
-        scope["_slice"] = slot_number("first_at", slice_length)
-    timeline = Window.partitionBy(*keys, *scope).orderBy("first_at")
+    sliced = {"_slice": slot_number("first_at", slice_length)} if slice_length else {}
+    scope = {**sliced, "_apart": F.when(is_final, F.col("first_at"))}
+    timeline = Window.partitionBy(*sliced, *keys, "_apart").orderBy("first_at")
     before = F.lag("value").over(timeline)
     return (
         pieces.withColumns(scope)
@@ -83,7 +84,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], at: str, within: int, column
     `rows` must hold one row per key and instant.
     """
     length = within * _HORIZONS_PER_SLICE
-    following = F.lead(F.struct(at, *columns)).over(Window.partitionBy(*keys, "_slice").orderBy(at))
+    following = F.lead(F.struct(at, *columns)).over(Window.partitionBy("_slice", *keys).orderBy(at))
     return (
         rows.withColumn("_slice", _slices_reached(at, length, -within))
         .withColumn("next", following)
@@ -94,31 +95,35 @@ def with_next(rows: DataFrame, keys: Sequence[str], at: str, within: int, column
 
 
 def as_of(
-    questions: DataFrame, states: DataFrame, keys: Sequence[str], asked_at: str, at: str, within: int | None = None
+    questions: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    asked_at: str,
+    at: str,
+    value: Column | str,
+    within: int | None = None,
 ) -> DataFrame:
-    """Add `state` to each question: its key's latest state at or before `asked_at`, or null.
+    """Add `answer` to each question: the `value` of its key's latest state at or before `asked_at`, or null.
 
-    `within` limits how old that state may be. States must be one per key and instant, and no
-    instant may be null. Aggregate repeated questions first, since they would share a task.
+    `within` limits how old that state may be. Without a limit, `value` must rise with `at`. States
+    must be one per key and instant, and neither instants nor values may be null. Aggregate repeated
+    questions first, since they would share a task.
     """
     length = within * _HORIZONS_PER_SLICE if within else HOUR
     asked = questions.withColumns(
         {"_at": F.col(asked_at), "_slice": slot_number(asked_at, length), "_asks": F.lit(True)}
     )
-    known = states.select(
-        *keys,
-        F.col(at).alias("_at"),
-        (_slices_reached(at, length, within) if within else slot_number(at, length)).alias("_slice"),
-        F.struct(at, *(column for column in states.columns if column not in (*keys, at))).alias("state"),
-    )
-    events = union_all([asked, known])
-    if not within:
-        events = _with_carried_rows(events, keys, "state")
+    reached = _slices_reached(at, length, within) if within else slot_number(at, length)
+    events = union_all([asked, states.select(*keys, *named({"_at": at, "_slice": reached, "answer": value}))])
 
     so_far = _slice_so_far(keys, ["_at", "_asks"], Window.currentRow)
-    answered = events.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("_asks")
-    state = F.when(micros_between(f"state.{at}", asked_at) <= within, F.col("state")) if within else F.col("state")
-    return answered.select(*questions.columns, state.alias("state"))
+    answer = F.last("answer", ignorenulls=True).over(so_far)
+    if within:
+        answered_at = F.max(F.when(F.isnull("_asks"), F.col("_at"))).over(so_far)
+        answer = F.when(micros_between(answered_at, "_at") <= within, answer)
+    else:
+        events = _with_carried_rows(events, keys, "answer")
+    return events.withColumn("answer", answer).where("_asks").select(*questions.columns, "answer")
 
 
 def overlap_links(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
@@ -152,4 +157,4 @@ def _with_carried_rows(rows: DataFrame, keys: Sequence[str], value: str) -> Data
 
 def _slice_so_far(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
     """A slice's rows up to `last_row`. Nulls sort first, which puts a carried row before all others."""
-    return Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    return Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)

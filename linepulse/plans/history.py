@@ -62,21 +62,27 @@ def staged_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def import_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, required: tuple[str, ...] | None = None) -> None:
     """Store exported rows under their own ids, skipping those already there. Do so before loading polls.
 
-    A row with a null in a `required` column, by default the feed's, is set aside with that column's name.
+    A row with a null in a `required` column, by default the feed's, is set aside with that column's
+    name. Exports are in insertion order and so already grouped by date: they are written without a
+    shuffle, and the small files that late rows leave are for compaction to gather.
     """
     raw, required = open_history(warehouse, feed), feed.required if required is None else required
     judged = rows.withColumns({"ingested_date": utc_date("ingested_at"), "column_at_fault": first_null(required)})
     if required:
-        _append_unseen(warehouse.set_aside(feed.name), judged.where("column_at_fault IS NOT NULL"))
+        set_aside = warehouse.set_aside(feed.name)
+        set_aside.append(_ids_not_in(set_aside, judged.where(" OR ".join(f"{name} IS NULL" for name in required))))
 
     sound = judged.where("column_at_fault IS NULL").withColumns({"poll_id": F.lit(None), "poll_valid": F.lit(None)})
-    before, found = Progress.of(raw), figures(sound, last_id="max(id)", start="unix_micros(min(ingested_at))")
+    before = Progress.of(raw)
+    found = figures(sound, first_id="min(id)", last_id="max(id)", start="unix_micros(min(ingested_at))")
+    if found.first_id is None:
+        return
     marks = before.marks(
-        last_id=_highest(before.last_id, found.last_id),
+        last_id=max(before.last_id, found.last_id),
         history_start=_lowest(before.history_start, found.start),
         releases=before.releases + 1,
     )
-    _append_unseen(raw, sound, marks)
+    raw.append(sound if found.first_id > before.last_id else _ids_not_in(raw, sound), marks, rebalance=False)
 
 
 def import_summary(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -147,11 +153,11 @@ def _polls_not_in(table: Table, rows: DataFrame, earliest: date | None) -> DataF
     return rows.join(table.read(dates).select("poll_id").distinct(), "poll_id", "left_anti")
 
 
-def _append_unseen(table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
-    if table.folders():
-        dates = distinct_dates(rows, table.date_column) if table.date_column else None
-        rows = rows.join(table.read(dates).select("id"), "id", "left_anti")
-    table.append(rows, marks)
+def _ids_not_in(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.folders():
+        return rows
+    dates = distinct_dates(rows, table.date_column) if table.date_column else None
+    return rows.join(table.read(dates).select("id"), "id", "left_anti").hint("rebalance", "ingested_date")
 
 
 def _lowest(*values: int | None) -> int | None:

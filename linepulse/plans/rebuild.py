@@ -16,6 +16,7 @@ from linepulse.session import map_concurrently
 from linepulse.sources.warehouse import Warehouse
 
 CHECKS_REPORT = "declared_checks"
+SELECTIONS = (*LAYERS, *LAYER_OF)
 
 
 def select_models(selection: str | None) -> list[str]:
@@ -26,7 +27,7 @@ def select_models(selection: str | None) -> list[str]:
         return list(LAYERS[selection])
     if selection in LAYER_OF:
         return with_inputs(selection)
-    raise ValueError(f"{selection!r} is neither a layer nor a model; choose from {[*LAYERS, *LAYER_OF]}")
+    raise ValueError(f"{selection!r} is neither a layer nor a model; choose from {SELECTIONS}")
 
 
 def rebuild(warehouse: Warehouse, histories: Mapping[str, DataFrame], selection: str | None = None) -> DataFrame:

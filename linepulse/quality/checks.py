@@ -6,11 +6,13 @@ Only uniqueness shuffles more than the offenders, and then just the one column.
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.operators.frames import literal_rows, union_all
+from linepulse.session import run_concurrently
 
 CHECK_KEY = ("model", "check_name", "column_name")
 
@@ -69,7 +71,7 @@ def failing_values(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame
 def check_report(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame:
     """Run every check declared for `models`: one row each, with its `failures` and whether it `passed`."""
     declared = [dict(zip(CHECK_KEY, (model, check.name, check.column))) for model in models for check in checks[model]]
-    unfailed = literal_rows(next(iter(models.values())).sparkSession, declared)
+    unfailed = literal_rows(_session_of(models), declared)
     failures = (
         union_all(_offences(models, checks))
         .groupBy(*CHECK_KEY, F.when(F.col("by_value"), F.col("bad_value")).alias("value"))
@@ -99,7 +101,13 @@ def _offences(models: Mapping[str, DataFrame], checks: Checks) -> Iterator[DataF
     for model, rows in models.items():
         if conditional := [check for check in checks[model] if check.offends]:
             yield _offending_rows(model, rows, conditional).withColumn("n_records", F.lit(1))
-        yield from (_repeated_values(model, rows, check) for check in checks[model] if not check.offends)
+    searches = [
+        partial(_repeated_values, model, rows, check)
+        for model, rows in models.items()
+        for check in checks[model]
+        if not check.offends
+    ]
+    yield from run_concurrently(_session_of(models), *searches)
 
 
 def _offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown: str) -> DataFrame:
@@ -109,10 +117,24 @@ def _offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown
 
 
 def _repeated_values(model: str, rows: DataFrame, check: Check) -> DataFrame:
-    counts = rows.where(F.col(check.column).isNotNull()).groupBy(check.column).agg(F.count("*").alias("n_records"))
+    values = rows.select(check.column).dropna()
+    if values.dtypes[0][1] == "bigint" and _all_different(values, check.column):
+        values = values.limit(0)
+    counts = values.groupBy(check.column).agg(F.count("*").alias("n_records"))
     return counts.where("n_records > 1").selectExpr(*_described(model, check), "n_records")
 
 
+def _all_different(ids: DataFrame, column: str) -> bool:
+    """Ids come in runs, so as bits of 64-bit words they prove unique with a fraction of the shuffle."""
+    bits_set = f"bit_count(bit_or(shiftleft(1L, int({column} & 63))))"
+    words = ids.groupBy(F.shiftright(column, 6)).agg(F.expr(f"count(*) > {bits_set} AS has_repeats"))
+    return words.where("has_repeats").count() == 0
+
+
+def _session_of(models: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(models.values())).sparkSession
+
+
 def _described(model: str, check: Check) -> list[str]:
     return [
         f"{model!r} AS model",

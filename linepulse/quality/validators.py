@@ -57,6 +57,13 @@ def validate_station_disruptions(raw: DataFrame, as_of: datetime | None = None)
     )
 
 
+VALIDATORS = {
+    "line_status": validate_line_status,
+    "line_arrivals": validate_line_arrivals,
+    "station_disruptions": validate_station_disruptions,
+}
+
+
 def _verdicts(runs: DataFrame, shown: list[str], **checks: Column | str) -> DataFrame:
     return runs.select("as_of", *shown, *named(checks)).withColumn("valid", F.expr(" AND ".join(checks)))
 

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.clock import DAY, utc_hour_of_day
 from linepulse.functions.scores import STANDARD, Scoring
+from linepulse.models import staging
+from linepulse.operators.joins import newest_per_key
 from linepulse.operators.ranking import with_position, with_rank
 
 
+def latest_hour_of_each_line(raw_status: DataFrame) -> DataFrame:
+    """The only raw rows that `latest_line_performance` depends on, for when no stored mart is at hand."""
+    readings = staging.line_status(raw_status, *(column for column in raw_status.columns if column != "line_id"))
+    return newest_per_key(readings, ["line_id"], "ingested_hour", spread_by="id").select(*raw_status.columns)
+
+
 def latest_line_performance(performance: DataFrame) -> DataFrame:
     """Each line's most recent hour; of several names in that hour, the greatest.
 

@@ -15,7 +15,8 @@ from linepulse.sources.exports import read_export, read_histories
 
 def latest_line_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current health of every line: its most recent hour."""
-    return lines.latest_line_performance(_mart(spark, data_dir, LINE_PERFORMANCE))
+    latest_hours = lines.latest_hour_of_each_line(read_export(spark, data_dir, "line_status"))
+    return lines.latest_line_performance(LINE_PERFORMANCE.build(latest_hours))
 
 
 def line_cards(spark: SparkSession, data_dir: str) -> DataFrame:

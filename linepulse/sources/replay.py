@@ -3,9 +3,9 @@
 Rows are neither changed, left out nor repeated; they are only cut into consecutive deliveries.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
@@ -20,8 +20,9 @@ DELIVERIES = 3
 
 def in_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """`rows` cut into about equal parts, in id order."""
-    delivery = _delivery_number(rows, "id", count)
-    return [rows.where(delivery == number) for number in range(count)]
+    cuts = _cuts(rows, "id", count)
+    starts, ends = ["true", *(f"id > {cut}" for cut in cuts)], [*(f"id <= {cut}" for cut in cuts), "true"]
+    return [rows.where(start).where(end) for start, end in zip(starts, ends)]
 
 
 def land_exports(spark: SparkSession, data_dir: str, feeds: Iterable[str]) -> str:
@@ -35,32 +36,34 @@ class Inbox:
     """A folder that `stream` watches, filled from an exported table one delivery at a time.
 
     Responses arrive as landed JSON files, each poll whole; raw rows as Parquet files, in id order.
+    If `columns` are named, the others are not copied and the stream has nulls for them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str):
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)):
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._folder.create("inbox")
         rows, inbox = read_export(spark, data_dir, table), f"{self._folder.path}/inbox"
         if SCHEMAS[table] == schemas.RESPONSE:
-            self._hold_back(rows, "poll_id", format="json", **landing.WRITE_OPTIONS)
+            self._hold_back(rows, "poll_id", columns, format="json", **landing.WRITE_OPTIONS)
             self.stream = landing.stream_landed(spark, inbox)
         else:
-            self._hold_back(rows, "id", format="parquet")
+            self._hold_back(rows, "id", columns, format="parquet")
             self.stream = stream_rows(spark, inbox, table)
 
     def deliver(self, number: int) -> None:
         if self._folder.exists(waiting := f"waiting/delivery={number}"):
             self._folder.publish(waiting, f"inbox/{number}")
 
-    def _hold_back(self, rows: DataFrame, order: str, **options: str) -> None:
-        numbered = rows.withColumn("delivery", _delivery_number(rows, order, DELIVERIES))
+    def _hold_back(self, rows: DataFrame, order: str, columns: Sequence[str], **options: str) -> None:
+        number = sum(((F.col(order) > cut).cast("int") for cut in _cuts(rows, order, DELIVERIES)), F.lit(0))
+        numbered = rows.select(*columns, number.alias("delivery"))
         numbered.write.partitionBy("delivery").save(f"{self._folder.path}/waiting", **options)
         if not self._folder.exists(first := "waiting/delivery=0"):
             # An empty table still makes one batch, in which the stream creates its tables.
             rows.limit(0).write.save(f"{self._folder.path}/{first}", **options)
 
 
-def _delivery_number(rows: DataFrame, order: str, count: int) -> Column:
+def _cuts(rows: DataFrame, order: str, count: int) -> list[int]:
+    """The last value of `order` in each delivery but the last."""
     shares = [number / count for number in range(1, count)]
-    cuts = figures(rows, cuts=F.percentile_approx(order, shares, 100)).cuts or []
-    return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    return figures(rows, cuts=F.percentile_approx(order, shares, 100)).cuts or []

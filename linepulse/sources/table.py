@@ -32,7 +32,8 @@ class Table:
     If another writer has published since then, a change raises FileExistsError and leaves the
     other's work intact. `marks` are bookmarks, such as the last batch merged, that are published
     together with the rows they describe; a change that names none keeps those it finds. Undated
-    rows, and all rows of a table without a date column, live under the date None.
+    rows, and all rows of a table without a date column, live under the date None. Turn `rebalance`
+    off for a change whose partitions are already the files wanted.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
@@ -106,10 +107,10 @@ class Table:
         if not self.exists:
             self._publish(schema, [], {})
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True) -> None:
         """Add `rows`, all or none."""
         rows = self._conformed(rows)
-        self._publish(rows.schema, self.folders() + self._write(rows), marks)
+        self._publish(rows.schema, self.folders() + self._write(rows, rebalance), marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the whole table: rows, schema and marks."""
@@ -120,8 +121,7 @@ class Table:
     ) -> None:
         """Replace the rows of `dates` by `rows`, which may also bring dates that the table lacks.
 
-        Threads may replace different dates at once. Turn `rebalance` off if the partitions of
-        `rows` are already the files wanted.
+        Threads may replace different dates at once.
         """
         rows = self._conformed(rows)
         added = self._write(rows, rebalance)

@@ -15,6 +15,7 @@ from linepulse.models import staging
 from linepulse.models.marts import LINE_PERFORMANCE
 from linepulse.models.totals import Totals
 from linepulse.operators.frames import best_per_key, union_all, union_labelled
+from linepulse.operators.joins import newest_per_key
 from linepulse.plans.incremental import fold, follow_totals, totals_table
 from linepulse.plans.line_states import merge_alerts
 from linepulse.sources.warehouse import Warehouse
@@ -64,8 +65,9 @@ def arrival_board(warehouse: Warehouse, raw_arrivals: DataFrame) -> StreamJob:
     """Keep the next vehicle for every line and station: the shortest wait in the latest poll that covered it."""
 
     def next_vehicle(rows: DataFrame) -> DataFrame:
-        preference = [F.col("ingested_at"), -F.col("time_to_station"), F.bitwise_not("prediction_id")]
-        return best_per_key(rows, ["line_id", "station_id"], preference)
+        stop = ["line_id", "station_id"]
+        latest_poll = newest_per_key(rows, stop, "ingested_at", spread_by="prediction_id")
+        return best_per_key(latest_poll, stop, [-F.col("time_to_station"), F.bitwise_not("prediction_id")])
 
     predictions = staging.dated_predictions(raw_arrivals).selectExpr(
         "line_id",

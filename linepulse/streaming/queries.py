@@ -20,6 +20,8 @@ from linepulse.streaming import incidents, live
 from linepulse.streaming.batches import StreamJob
 from linepulse.streaming.feeds import feed_stream
 
+_SEVERITIES = ("line_id", "status_severity", "ingested_at")
+
 
 def stream_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed status polls into raw history, and the valid ones on into the daily trends mart."""
@@ -39,28 +41,30 @@ def stream_disruption_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live heartbeat of the three feeds: rows per hour, and the newest stamp seen."""
     warehouse = Warehouse.scratch(spark)
-    inboxes = map_concurrently(spark, lambda table: Inbox(spark, data_dir, table), HISTORIES)
+    inboxes = map_concurrently(spark, lambda table: Inbox(spark, data_dir, table, ["ingested_at"]), HISTORIES)
     _replay(live.volume_by_hour(warehouse, {feed: inbox.stream for feed, inbox in zip(HISTORIES, inboxes)}), *inboxes)
     return warehouse.mart(live.FEED_VOLUME.name).read()
 
 
 def stream_line_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly line health, kept current as readings stream in."""
-    warehouse, inbox = Warehouse.scratch(spark), Inbox(spark, data_dir, "line_status")
+    warehouse = Warehouse.scratch(spark)
+    inbox = Inbox(spark, data_dir, "line_status", [*_SEVERITIES, "line_name", "disruption_category"])
     _replay(live.line_performance(warehouse, inbox.stream), inbox)
     return warehouse.mart(LINE_PERFORMANCE.name).read()
 
 
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a line becomes disrupted or recovers, corrected as late readings stream in."""
-    warehouse, inbox = Warehouse.scratch(spark), Inbox(spark, data_dir, "line_status")
+    warehouse, inbox = Warehouse.scratch(spark), Inbox(spark, data_dir, "line_status", _SEVERITIES)
     _replay(live.status_alerts(warehouse, inbox.stream), inbox)
     return read_alerts(warehouse)
 
 
 def stream_station_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated station notices folded into incidents as they stream in."""
-    warehouse, inbox = Warehouse.scratch(spark), Inbox(spark, data_dir, "station_disruptions")
+    warehouse = Warehouse.scratch(spark)
+    inbox = Inbox(spark, data_dir, "station_disruptions", ["station_id", "disruption_type", "ingested_at"])
     _replay(incidents.station_incidents(warehouse, inbox.stream), inbox)
     return incidents.read_incidents(warehouse)
 
@@ -75,7 +79,8 @@ def stream_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_disrupted_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What service still runs on each disrupted line per quarter hour, from the status and arrivals streams."""
     warehouse = Warehouse.scratch(spark)
-    status, arrivals = map_concurrently(spark, lambda table: Inbox(spark, data_dir, table), ["line_status", "line_arrivals"])
+    columns = {"line_status": _SEVERITIES, "line_arrivals": ["line_id", "station_id", "time_to_station", "ingested_at"]}
+    status, arrivals = map_concurrently(spark, lambda table: Inbox(spark, data_dir, table, columns[table]), columns)
     _replay(live.service_by_slot(warehouse, status.stream, arrivals.stream), status, arrivals)
     return live.read_disrupted_service(warehouse)
 

@@ -2,9 +2,12 @@
 
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from linepulse.crosscheck import sql_for
 from linepulse.sources.exports import SCHEMAS
+from linepulse.sources.files import Folder
 
 _ids = count(1)
 
@@ -68,6 +72,28 @@ def write_exports(folder: Path, **tables):
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+def stopped_before(table):
+    """A context in which a job dies after writing the files of `table`, such as "raw/x", but before publishing."""
+    publish = Folder.publish
+
+    def publish_others(folder, *names):
+        if folder.path.endswith(table):
+            raise Stopped
+        publish(folder, *names)
+
+    return patch.object(Folder, "publish", publish_others)
+
+
+def plan_of(result):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def stated_in_sql(name, data_dir):
     """What DuckDB computes for the cross-check statement `name`."""
     with duckdb.connect() as connection:
