@@ -1,8 +1,8 @@
-"""The cause category behind a disruption's free-text reason, by naive Bayes over its words."""
+"""The cause category behind a disruption's free-text reason, by logistic regression over its words."""
 
 import uuid
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -40,7 +40,9 @@ def train(warehouse: Warehouse, reasons: DataFrame) -> None:
         indexer = StringIndexer(inputCol="actual_category", outputCol="label", stringOrderType="alphabetAsc").fit(texts)
         counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(texts)
         learnt = {"classifier": uuid.uuid4().hex, "labels": indexer.labels, "vocabulary": counter.vocabulary}
-        NaiveBayes().fit(counter.transform(indexer.transform(texts))).save(_path(warehouse, learnt["classifier"]))
+        # Unscaled, a rare word needs more evidence than a common one to earn a weight.
+        regression = LogisticRegression(family="multinomial", regParam=0.01, standardization=False, tol=1e-4)
+        regression.fit(counter.transform(indexer.transform(texts))).save(_path(warehouse, learnt["classifier"]))
     warehouse.model(MODEL).overwrite(literal_rows(warehouse.spark, [learnt]))
 
 
@@ -50,7 +52,7 @@ def score(warehouse: Warehouse, reasons: DataFrame) -> DataFrame:
     if not learnt.classifier:
         return reasons.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
     counter = CountVectorizerModel.from_vocabulary(learnt.vocabulary, inputCol="words", outputCol="features")
-    classifier = NaiveBayesModel.load(_path(warehouse, learnt.classifier))
+    classifier = LogisticRegressionModel.load(_path(warehouse, learnt.classifier))
     return classifier.transform(counter.transform(_with_words(reasons))).select(
         *reasons.columns,
         F.lit(learnt.labels)[F.col("prediction").cast("int")].alias("predicted_category"),

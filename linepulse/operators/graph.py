@@ -3,7 +3,7 @@
 Transit graphs are long and thin, so one Spark job per hop would take hundreds of jobs. Instead
 the edges are sorted into blocks of bounded size, a task covers any distance within its block, and
 shuffles settle what crosses blocks. Blocks are cut by edge, so a hub spreads over as many as it
-needs. Every pass is checkpointed.
+needs. Every pass is saved in the shared folder.
 """
 
 from itertools import count
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.operators.blocks import block_offers, block_roots
-from linepulse.session import checkpoint
+from linepulse.session import checkpoint, written_out
 
 EDGES_PER_BLOCK = 100_000
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         if blocks == 1:
             break
         merges.append(checkpoint(forest.groupBy("node").agg(F.min_by("root", "lot").alias("merged"))))
-        edges = checkpoint(_contracted(forest, merges[-1]))
+        edges = written_out(_contracted(forest, merges[-1]))
 
     components = forest.select("node", F.col("root").alias("component"))
     for merge in reversed(merges):
@@ -68,10 +68,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int =
             .cogroup(arcs.join(active, "block", "left_semi").groupBy("block"))
             .applyInPandas(block_offers, start.schema)
         )
-        # False sorts first, so an offer that only equals what is known is not fresh.
         nearest = F.min(F.struct("hops", "source", "fresh")).alias("nearest")
-        candidates = best.unionByName(offers.withColumn("fresh", F.lit(True)))
-        best = checkpoint(candidates.groupBy("node").agg(nearest).select("node", "nearest.*"))
+        candidates = best.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
+        best = written_out(candidates.groupBy("node").agg(nearest).select("node", "nearest.*"))
         if blocks == 1 or best.where("fresh").isEmpty():
             return best.drop("fresh")
 

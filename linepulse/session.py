@@ -56,6 +56,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_out(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for the state of a loop.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies: over many passes
+    that number grows until planning stalls. Files have a true size.
+    """
+    path = scratch_path(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_concurrently[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """Submit independent Spark actions side by side; all of them end before a failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -89,11 +89,12 @@ class Table:
 
     def sql(self) -> str:
         """A statement that selects what `read` returns, for use in a view."""
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
         if not self.folders():
-            nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return f"SELECT {nulls} LIMIT 0"
+            return f"SELECT {', '.join(f'NULL::{kind} AS {name}' for name, kind in types.items())} LIMIT 0"
+        columns = ", ".join(f"{name}::{kind} AS {name}" for name, kind in types.items())
         live = f"{self.data_path}/{{{','.join(self.folders())}}}"
-        return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{live}` WITH ('basePath' = {self.data_path!r})"
+        return f"SELECT {columns} FROM parquet.`{live}` WITH ('basePath' = {self.data_path!r})"
 
     def files(self) -> DataFrame:
         """The date and `length` of every data file of a table stored by date. No file is opened."""
