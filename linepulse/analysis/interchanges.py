@@ -13,6 +13,9 @@ from linepulse.session import checkpoint
 
 _HOURS_PER_WORD = 64
 
+# Episodes meet at a station or on a main line; the other of these columns is null.
+_MEETING = ("station_id", "main_line")
+
 # Joins that multiply rows give each task only this many rows of a hot key's larger side.
 _ROWS_PER_PIECE = 256
 
@@ -33,8 +36,9 @@ def co_disruption(stops: DataFrame, readings: DataFrame, scoring: Scoring = STAN
         F.bit_or(F.when(scoring.is_disrupted(F.col("status_severity")), hour_bit)).alias("disrupted"),
     )
     words, pairs = checkpoint(words), checkpoint(_lines_that_meet(checkpoint(stops)))
-    with_first = salted_join(pairs, words.toDF("line_a", "word", "a_seen", "a_disrupted"), ["line_a"], "line_b", _ROWS_PER_PIECE)
-    with_both = with_first.join(words.toDF("line_b", "word", "b_seen", "b_disrupted"), ["line_b", "word"], "left")
+    words_a, words_b = (words.toDF(f"line_{side}", "word", f"{side}_seen", f"{side}_disrupted") for side in "ab")
+    with_first = salted_join(pairs, words_a, ["line_a"], spread_by="line_b", rows_per_task=_ROWS_PER_PIECE)
+    with_both = with_first.join(words_b, ["line_b", "word"], "left")
     hours = {
         "common_hours": "a_seen & b_seen",
         "a_hours": "a_disrupted & b_seen",
@@ -53,11 +57,12 @@ def network_incidents(episodes: DataFrame, stops: DataFrame) -> DataFrame:
 
     Each episode gets its incident's earliest episode as the origin, and its numbers of episodes and lines.
     """
-    # Numbered in time order, so that the episodes of one incident tend to fall into one block of the graph.
     spans = checkpoint(episodes.where("line_id <> ''").select("line_id", "started_at", "last_seen_at"))
+    # Numbered in time order, so that the episodes of one incident tend to fall into one block of the graph.
     spans = checkpoint(spans.orderBy("started_at", "line_id").withColumn("node", F.monotonically_increasing_id()))
-    links = timeline.overlap_links(_meetings(spans, stops), ["station_id", "main_line"], "started_at", "last_seen_at", "node")
-    members = spans.join(connected_components(links), "node", "left").withColumn("incident", F.coalesce("component", "node"))
+    links = timeline.overlap_links(_meetings(spans, stops), _MEETING, "started_at", "last_seen_at", "node")
+    linked = spans.join(connected_components(links), "node", "left")
+    members = linked.withColumn("incident", F.coalesce("component", "node"))
     incidents = with_group_totals(
         members,
         ["incident"],
@@ -111,11 +116,10 @@ def _meetings(spans: DataFrame, stops: DataFrame) -> DataFrame:
     others = roles.where("line_id <> main_line")
     at_stations = spans.join(others.where("lines > 2").select("line_id", "station_id"), "line_id")
     visits = checkpoint(spans.join(others.select("line_id", "main_line").distinct(), "line_id"))
-    hosts = spans.withColumnRenamed("line_id", "main_line")
+    hosts = spans.withColumnRenamed("line_id", "main_line").join(others, "main_line", "left_semi")
 
     # Visitors need not meet each other. Each is cut off where the host's last episode within it ends,
     # so if two still overlap, they do so during an episode of the host, which links them anyway.
     latest = timeline.as_of(visits, hosts, ["main_line"], "last_seen_at", at="started_at", value="last_seen_at")
     clipped = latest.where("answer >= started_at").withColumn("last_seen_at", F.least("last_seen_at", "answer"))
-    columns = ["station_id", "main_line", "started_at", "last_seen_at", "node"]
-    return checkpoint(union_all([at_stations, hosts, clipped]).select(*columns))
+    return checkpoint(union_all([at_stations, hosts, clipped]).select(*_MEETING, "started_at", "last_seen_at", "node"))

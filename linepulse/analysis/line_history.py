@@ -33,7 +33,8 @@ def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
     texts = ["status_severity", "status_description", "disruption_reason"]
     candidates = readings.select(*instant, "id", *texts).join(matched, instant, "left_semi")
     statuses = best_per_key(candidates, instant, [F.col("status_severity"), F.bitwise_not("id")], entries=F.count("*"))
-    answered = salted_join(asked, matched.join(statuses, instant), question, spread_by="lookup_id")
+    answers = salted_join(matched, statuses, instant, spread_by="asked_at")
+    answered = salted_join(asked, answers, question, spread_by="lookup_id")
     return answered.select(*asked.columns, "status_at", F.coalesce("entries", F.lit(0)).alias("entries"), *texts)
 
 

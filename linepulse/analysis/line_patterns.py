@@ -95,7 +95,8 @@ def disruption_rollup(readings: DataFrame, scoring: Scoring = STANDARD) -> DataF
 
     sums = [F.sum(name).alias(name) for name in ("readings", "severity_total")]
     disrupted = readings.where(scoring.is_disrupted(F.col("status_severity")))
-    line_hours = severity_totals(disrupted.withColumn("category", and_all("disruption_category")), "ingested_hour", "category")
+    categorised = disrupted.withColumn("category", and_all("disruption_category"))
+    line_hours = severity_totals(categorised, "ingested_hour", "category")
     return (
         line_hours.withColumn("week_start", and_all(F.trunc(utc_date("ingested_hour"), "week")))
         .groupBy("line_id", "week_start", "category")

@@ -41,7 +41,7 @@ def station_links(predictions: DataFrame, horizon_seconds: int = 3600, at_least_
 def networks(links: DataFrame, staged_disruptions: DataFrame) -> DataFrame:
     """For each linked station, the network it lies in: its least station, its size and its notices."""
     notices = staged_disruptions.groupBy("station_id").agg(F.count("*").alias("notices"))
-    members = connected_components(_edges(links).distinct()).withColumnRenamed("node", "station_id")
+    members = connected_components(_edges(links)).withColumnRenamed("node", "station_id")
     totals = {
         "network_id": "min(station_id)",
         "network_stations": "count(*)",

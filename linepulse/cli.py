@@ -81,7 +81,11 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def _live(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a live table current from folders of raw rows."""
-    job = _LIVE_TABLES[options.table](warehouse, lambda feed: stream_rows(warehouse.spark, f"{options.rows}/{feed}", feed))
+
+    def rows(feed: str) -> DataFrame:
+        return stream_rows(warehouse.spark, f"{options.rows}/{feed}", feed)
+
+    job = _LIVE_TABLES[options.table](warehouse, rows)
     _keep_running(warehouse.spark, [job], options.drain)
 
 
@@ -160,7 +164,8 @@ def _feeds(options: Namespace) -> list[Feed]:
 
 
 def _feeds_with_lists(spark: SparkSession, options: Namespace) -> list[Feed]:
-    return [feed.using(read_lists(spark, options.lists, feed.lists) if options.lists else {}) for feed in _feeds(options)]
+    feeds = _feeds(options)
+    return [feed.using(read_lists(spark, options.lists, feed.lists) if options.lists else {}) for feed in feeds]
 
 
 def _histories(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -29,7 +29,7 @@ def entries_of(feed: Feed, responses: DataFrame) -> DataFrame:
         "response_id",
         "polled_at",
         "position",
-        F.coalesce("fault", F.when(kept, F.concat(F.lit("null_"), first_null(feed.required)))).alias("fault"),
+        F.least("fault", F.when(kept, F.concat(F.lit("null_"), first_null(feed.required)))).alias("fault"),
         F.when(kept, F.struct(*payload)).alias("row"),
     )
 
@@ -40,7 +40,10 @@ def first_null(columns: tuple[str, ...]) -> Column:
 
 
 def summarise_polls(feed: Feed, entries: DataFrame) -> DataFrame:
-    """One row per poll: its latest stamp, why it is rejected if it is, its counts and the feed's measures."""
+    """One row per poll: its latest stamp, its counts and the feed's measures.
+
+    A poll with faults is `rejected_for` the first of them in alphabetical order.
+    """
     accepted = F.count("fault") == 0
     return entries.groupBy("poll_id").agg(
         F.max("polled_at").alias("polled_at"),

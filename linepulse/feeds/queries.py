@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse.feeds import responses
 from linepulse.feeds.feed import Feed
 from linepulse.feeds.line_arrivals import counters_per_line
-from linepulse.feeds.polls import entries_of, ingest
+from linepulse.feeds.polls import entries_of, ingest, summarise_polls
 from linepulse.feeds.registry import CORE_FEEDS, LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
+from linepulse.operators.frames import union_labelled
 from linepulse.sources.exports import read_lists, read_responses
 from linepulse.sources.landing import read_landed
 from linepulse.sources.replay import land_exports
@@ -38,6 +39,17 @@ def ingest_station_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, STATION_DISRUPTIONS)
 
 
+def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll that would be turned away, and why; a dry run before loading a batch of responses."""
+
+    def rejected(feed: Feed) -> DataFrame:
+        landed = read_responses(spark, data_dir, feed.name)
+        polls = summarise_polls(feed, entries_of(feed.using(read_lists(spark, data_dir, feed.lists)), landed))
+        return polls.where("rejected_for IS NOT NULL").select("poll_id", "polled_at", "rejected_for")
+
+    return union_labelled({feed.name: rejected(feed) for feed in CORE_FEEDS}, "feed")
+
+
 def arrivals_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions stored per poll and line, and how many each poll lost as departed."""
     return counters_per_line(entries_of(LINE_ARRIVALS, read_responses(spark, data_dir, LINE_ARRIVALS.name)))

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.payload import documents_in
-from linepulse.operators.frames import union_labelled
+from linepulse.operators.frames import named, union_labelled
 from linepulse.operators.joins import with_group_totals
 
 # Fits every JSON object, whatever its keys hold.
 ANY_DOCUMENT = "map<string, string>"
 
 
-def parse_responses(responses: DataFrame, document_type: str = ANY_DOCUMENT, not_found_is_empty: bool = False) -> DataFrame:
+def parse_responses(
+    responses: DataFrame, document_type: str = ANY_DOCUMENT, not_found_is_empty: bool = False
+) -> DataFrame:
     """Each response once, with its `outcome` and `documents`; those are null unless the outcome is 'ok'."""
     answered = F.col("http_status").eqNullSafe(200)
     outcome = (
@@ -32,7 +34,8 @@ def parse_responses(responses: DataFrame, document_type: str = ANY_DOCUMENT, not
 def response_outcomes(parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, each response's outcome and number of documents, and its poll's if no part of that failed."""
     documents = F.when(F.col("outcome") == "not_found", 0).otherwise(F.array_size("documents")).cast("long")
-    counted = union_labelled(parsed, "feed").select("feed", "response_id", "poll_id", "outcome", documents.alias("documents"))
+    responses = union_labelled(parsed, "feed")
+    counted = responses.select("feed", "response_id", "poll_id", "outcome", documents.alias("documents"))
     whole_poll = F.when(F.count("documents") == F.count("*"), F.sum("documents"))
     totalled = with_group_totals(counted, ["feed", "poll_id"], spread_by="response_id", poll_documents=whole_poll)
     return totalled.select(*counted.columns, "poll_documents")
@@ -51,22 +54,24 @@ def field_profile(parsed: Mapping[str, DataFrame]) -> DataFrame:
             F.map_keys("document").alias("keys"),
             F.transform(F.map_values("document"), F.isnotnull).alias("fills"),
         )
-        .agg(F.count("document").alias("documents"), F.min("polled_at").alias("first"), F.max("polled_at").alias("last"))
+        .agg(*named({"documents": "count(document)", "first_seen": "min(polled_at)", "last_seen": "max(polled_at)"}))
     )
     # Of a repeated key the last value counts.
     is_filled = F.expr("get(reverse(fills), int(array_position(reverse(keys), field)) - 1)")
-    # A shape adds its documents to the feed's total once: with its first key, or with none.
-    counts_shape = F.coalesce("place", F.lit(0)) == 0
+
+    def documents_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("documents")).otherwise(0))
+
     fields = (
         shapes.select("*", F.posexplode_outer(F.array_distinct("keys")).alias("place", "field"))
         .groupBy("feed", "field")
         .agg(
-            *(
-                F.sum(F.when(condition, F.col("documents")).otherwise(0)).alias(name)
-                for name, condition in {"filled_docs": is_filled, "null_docs": ~is_filled, "led": counts_shape}.items()
-            ),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
+            documents_where(is_filled).alias("filled_docs"),
+            documents_where(~is_filled).alias("null_docs"),
+            # Every document is led by exactly one key, or by none, so these add up to the feed's total.
+            documents_where(F.coalesce("place", F.lit(0)) == 0).alias("led"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     absent = F.expr("all_docs - filled_docs - null_docs").alias("absent_docs")

@@ -104,13 +104,16 @@ def _measure_notices(raw_disruptions: DataFrame, _: Scoring) -> DataFrame:
 
 def _per_line_name(totals: DataFrame, *period: str) -> DataFrame:
     """Pool the categories, and the spellings of a name, of each line and period."""
-    return totals.groupBy("line_id", title_case("line_name").alias("line_name"), *period).agg(
-        *DAILY_LINE_TOTALS.aggregates(), F.count_distinct("disruption_category").alias("categories")
+    # One shuffle serves both levels of the distinct count.
+    return (
+        totals.repartition("line_id", *period)
+        .groupBy("line_id", title_case("line_name").alias("line_name"), *period)
+        .agg(*DAILY_LINE_TOTALS.aggregates(), F.count_distinct("disruption_category").alias("categories"))
     )
 
 
 def _line_performance(totals: DataFrame, scoring: Scoring) -> DataFrame:
-    hours = _per_line_name(totals.repartition("line_id", "ingested_hour"), "ingested_hour", "ingested_date")
+    hours = _per_line_name(totals, "ingested_hour", "ingested_date")
     total, readings = F.col("severity_total"), F.col("readings")
     return hours.select(
         "line_id",
@@ -129,9 +132,8 @@ def _line_performance(totals: DataFrame, scoring: Scoring) -> DataFrame:
 
 
 def _disruption_trends(totals: DataFrame, _: Scoring) -> DataFrame:
-    # A line has a few totals per date however many readings it has, so one shuffle by line serves
-    # both the pooling and the window.
-    days = _per_line_name(totals.repartition("line_id"), "ingested_date")
+    # The window sees one row per date and name, however many readings the line has.
+    days = _per_line_name(totals, "ingested_date")
     observed_days = Window.partitionBy("line_id").orderBy(F.asc_nulls_last("ingested_date"), "line_name")
     total, readings = F.col("severity_total"), F.col("readings")
     total_before, readings_before = F.col("before.severity_total"), F.col("before.readings")

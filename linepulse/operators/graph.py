@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    edges = checkpoint(edges.select("a", "b"))
+    edges = checkpoint(edges.select("a", "b").distinct())
     merges = []
     for draw in count():
         blocks = _block_count(edges, edges_per_block)

@@ -132,7 +132,7 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], start: str, end: str, n
     Spans of one key overlap if they share an instant, ends included. Each span is linked only to
     the earlier one that reaches furthest, so there is at most one edge per span, never all pairs.
     """
-    sliced = spans.select(*keys, start, name, slot_number(start, HOUR).alias("_slice"), F.struct(end, name).alias("_far"))
+    sliced = spans.withColumns({"_slice": slot_number(start, HOUR), "_far": F.struct(end, name)})
     furthest = F.max("_far").over(_slice_so_far(keys, [start, name], -1))
     return (
         _with_carried_rows(sliced, keys, "_far")

@@ -79,7 +79,11 @@ def restate_mart(warehouse: Warehouse, mart: Mart, admission: Admission = ALL_RO
     # A mart whose dates stand alone can be restated directly.
     direct = mart.date_column and not mart.looks_back
     target, build = (stored, mart.build) if direct else (totals_table(warehouse, mart), mart.totals_of)
-    marks = {admission.name: raw.version, "undecided_from": admission.undecided_from.toordinal(), "edition": admission.edition}
+    marks = {
+        admission.name: raw.version,
+        "undecided_from": admission.undecided_from.toordinal(),
+        "edition": admission.edition,
+    }
 
     # A mart without marks was rebuilt in full, perhaps under corrected rules, so its totals start over.
     if not stored.marks or admission.name not in target.marks:
@@ -96,12 +100,12 @@ def follow_totals(warehouse: Warehouse, mart: Mart) -> None:
     """Rewrite the part of the mart that depends on totals which changed since it was last written."""
     totals, stored = totals_table(warehouse, mart), warehouse.mart(mart.name, mart.date_column)
     followed, marks = stored.marks.get("totals_version"), {"totals_version": totals.version}
-    if followed == totals.version:
+    dates = totals.dates_changed_since(followed or 0)
+    if followed and not dates:
         return
     if followed is None or not mart.date_column:
         stored.overwrite(mart.from_totals(totals.read()), marks)
         return
-    dates = totals.dates_changed_since(followed)
     if mart.looks_back:
         # Undated rows come last on a line's timeline.
         dates |= totals.dates_from(min(dates - {None}, default=None)) | {None}

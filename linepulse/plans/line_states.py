@@ -136,9 +136,9 @@ def _cut_short(reopened: DataFrame, counted: DataFrame, cut: date) -> DataFrame:
     A line's reopened periods hold the polls of that run and the states `counted` since, nothing else.
     """
     began_before = F.when(utc_date("valid_from") < cut, F.struct("valid_from", "status_severity", "previous_severity"))
-    parts = [reopened.select("line_id", "polls", began_before.alias("run")), counted.selectExpr("line_id", "-1 AS polls")]
+    periods = reopened.select("line_id", "polls", began_before.alias("run"))
     return (
-        union_all(parts)
+        union_all([periods, counted.selectExpr("line_id", "-1 AS polls")])
         .groupBy("line_id")
         .agg(F.max("run").alias("run"), F.sum("polls").alias("polls"))
         .where(F.col("run").isNotNull())

@@ -36,8 +36,9 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
         table.replace([day], table.read([day]).coalesce(needed[day]), rebalance=False)
 
     map_concurrently(table.spark, rewrite, needed)
-    files = union_all([before.withColumnRenamed("length", "before"), table.files().withColumnRenamed("length", "after")])
-    return files.groupBy(table.date_column).agg(*(F.count(when).alias(f"files_{when}") for when in ("before", "after")))
+    listings = {"files_before": before, "files_after": table.files()}
+    files = union_all(listing.withColumnRenamed("length", name) for name, listing in listings.items())
+    return files.groupBy(table.date_column).agg(*(F.count(name).alias(name) for name in listings))
 
 
 def apply_retention(raw: Table, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:

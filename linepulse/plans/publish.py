@@ -36,7 +36,8 @@ def publish_passing_dates(warehouse: Warehouse, raw_status: DataFrame) -> DataFr
 
     passing = distinct_dates(verdicts.where("published"), "ingested_date")
     mart = warehouse.mart(LINE_PERFORMANCE.name, LINE_PERFORMANCE.date_column)
-    mart.replace(passing, LINE_PERFORMANCE.build(raw_status.where(on_dates(utc_date("ingested_at"), passing))), marks={})
+    passing_rows = raw_status.where(on_dates(utc_date("ingested_at"), passing))
+    mart.replace(passing, LINE_PERFORMANCE.build(passing_rows), marks={})
 
     stored = mart.read().groupBy("ingested_date").agg(F.count("*").alias("rows"), F.min("health_score").alias("lowest"))
     return with_counterpart(verdicts, stored, ["ingested_date"], "stored").selectExpr(

@@ -38,12 +38,16 @@ def station_disruptions_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_arrivals_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bus feed from an empty history, and return that history as staged."""
-    return history.staged_history(_start_empty(spark, data_dir, [BUS_ARRIVALS]), BUS_ARRIVALS)
+    warehouse = Warehouse.scratch(spark)
+    _land_and_run(warehouse, data_dir, [BUS_ARRIVALS])
+    return history.staged_history(warehouse, BUS_ARRIVALS)
 
 
 def all_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the three core feeds from landed files to marts, and return the outcome of every poll."""
-    ledger = feed_run.read_ledger(_start_empty(spark, data_dir, CORE_FEEDS), CORE_FEEDS)
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    _land_and_run(warehouse, data_dir, CORE_FEEDS)
+    ledger = feed_run.read_ledger(warehouse, CORE_FEEDS)
     return ledger.select("feed", "poll_id", "polled_at", "outcome", "rows_inserted", "failed_checks")
 
 
@@ -67,8 +71,9 @@ def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, write every dashboard panel from them, and return the headline figures."""
     warehouse = Warehouse.scratch(spark)
-    map_concurrently(spark, lambda mart: store_mart(warehouse, mart, read_export(spark, data_dir, mart.feed)), MARTS.values())
-    return dashboard.refresh_dashboard(warehouse, read_export(spark, data_dir, "line_status"))
+    histories = read_histories(spark, data_dir, {mart.feed for mart in MARTS.values()})
+    map_concurrently(spark, lambda mart: store_mart(warehouse, mart, histories[mart.feed]), MARTS.values())
+    return dashboard.refresh_dashboard(warehouse, histories["line_status"])
 
 
 def raw_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def line_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _continue_history(spark: SparkSession, data_dir: str, feed: Feed, required: tuple[str, ...] = ()) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    warehouse = Warehouse.scratch(spark)
     zone, _ = run_concurrently(
         spark,
         lambda: land_exports(spark, data_dir, [feed.name]),
@@ -160,11 +165,9 @@ def _continue_history(spark: SparkSession, data_dir: str, feed: Feed, required:
     return warehouse
 
 
-def _start_empty(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    feeds = [feed.using(read_lists(spark, data_dir, feed.lists)) for feed in feeds]
-    feed_run.run_feeds(warehouse, feeds, land_exports(spark, data_dir, [feed.name for feed in feeds]))
-    return warehouse
+def _land_and_run(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed]) -> None:
+    feeds = [feed.using(read_lists(warehouse.spark, data_dir, feed.lists)) for feed in feeds]
+    feed_run.run_feeds(warehouse, feeds, land_exports(warehouse.spark, data_dir, [feed.name for feed in feeds]))
 
 
 def _per_core_feed(results: list[DataFrame]) -> DataFrame:

@@ -111,9 +111,9 @@ def _offences(models: Mapping[str, DataFrame], checks: Checks) -> Iterator[DataF
 
 
 def _offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown: str) -> DataFrame:
-    verdicts = ", ".join(f"struct({', '.join(_described(model, check))}, {check.offends} AS offends)" for check in checks)
+    verdicts = [f"struct({', '.join(_described(model, check))}, {check.offends} AS offends)" for check in checks]
     offenders = rows.where(offends_any(checks))
-    return offenders.selectExpr(f"inline(array({verdicts}))", *shown).where("offends").drop("offends")
+    return offenders.selectExpr(f"inline(array({', '.join(verdicts)}))", *shown).where("offends").drop("offends")
 
 
 def _repeated_values(model: str, rows: DataFrame, check: Check) -> DataFrame:

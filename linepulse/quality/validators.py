@@ -68,7 +68,9 @@ def _verdicts(runs: DataFrame, shown: list[str], **checks: Column | str) -> Data
     return runs.select("as_of", *shown, *named(checks)).withColumn("valid", F.expr(" AND ".join(checks)))
 
 
-def _fresh_rows(raw: DataFrame, as_of: datetime | None, every: int, window: int, measures: Mapping[str, str]) -> DataFrame:
+def _fresh_rows(
+    raw: DataFrame, as_of: datetime | None, every: int, window: int, measures: Mapping[str, str]
+) -> DataFrame:
     """Per run, `row_count` and `measures` of the rows stamped within `window` before it, both ends included."""
     measures = {"row_count": "count(*)", **measures}
     if as_of:

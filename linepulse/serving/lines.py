@@ -84,7 +84,9 @@ def health_ranking(performance: DataFrame) -> DataFrame:
     return with_rank(scores, "health_rank", "health_score")
 
 
-def recent_disruptions(readings: DataFrame, as_of: date | None, days: int = 7, scoring: Scoring = STANDARD) -> DataFrame:
+def recent_disruptions(
+    readings: DataFrame, as_of: date | None, days: int = 7, scoring: Scoring = STANDARD
+) -> DataFrame:
     """How often each line was disrupted in the `days` UTC dates that end on `as_of`."""
     last_day = F.lit(as_of).cast("date")
     # Bounds on the stamp itself reach the Parquet scan; bounds on a derived date would not.

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse import schemas
+from linepulse.sources.files import EVERY_FILE
 
 HISTORIES = ("line_status", "line_arrivals", "station_disruptions")
 
@@ -30,9 +31,9 @@ def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw history of each of the three core feeds, by feed."""
-    return {feed: read_export(spark, data_dir, feed) for feed in HISTORIES}
+def read_histories(spark: SparkSession, data_dir: str, feeds: Iterable[str] = HISTORIES) -> dict[str, DataFrame]:
+    """The raw history of each feed, by feed."""
+    return {feed: read_export(spark, data_dir, feed) for feed in feeds}
 
 
 def read_lists(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -46,4 +47,4 @@ def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def stream_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows of the table `name` as a stream, from Parquet files as they appear in `folder` or below."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE).parquet(folder)

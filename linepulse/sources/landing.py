@@ -8,11 +8,12 @@ it, because nobody can tell which poll it would leave incomplete.
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse import schemas
+from linepulse.sources.files import EVERY_FILE
 
 # Spark's default format would cut stamps to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST", "timeZone": "UTC"}
+_READ_OPTIONS = {**EVERY_FILE, "mode": "FAILFAST", "timeZone": "UTC"}
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

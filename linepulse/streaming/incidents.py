@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linepulse.analysis.arrivals import NOTICE_LIFE
 from linepulse.functions.clock import micros_between, slot_number, utc_date
 from linepulse.models import staging
-from linepulse.operators.frames import instant_of, union_all
+from linepulse.operators.frames import instant_of, named, union_all
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 from linepulse.streaming.batches import StreamJob, unseen_batch
@@ -30,7 +30,8 @@ def station_incidents(warehouse: Warehouse, raw_disruptions: DataFrame, longest_
         if incidents.exists and (earliest := instant_of(spans, F.min("first_seen"))):
             reopened = incidents.dates_from((earliest - timedelta(microseconds=longest_gap)).date())
             spans = union_all([spans, incidents.read(reopened)])
-        incidents.replace(reopened, join_spans(spans, longest_gap).withColumn("last_date", utc_date("last_seen")), marks)
+        joined = join_spans(spans, longest_gap).withColumn("last_date", utc_date("last_seen"))
+        incidents.replace(reopened, joined, marks)
 
     notices = staging.dated_notices(raw_disruptions)
     spans = notices.selectExpr(*_KEY, "ingested_at AS first_seen", "ingested_at AS last_seen", "1 AS notices")
@@ -47,7 +48,7 @@ def join_spans(spans: DataFrame, longest_gap: int) -> DataFrame:
     Spans that start within one slot of that length always join, so they are added up first. That
     leaves the window one row per slot, however many notices the hub has.
     """
-    joined = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("notices").alias("notices")]
+    joined = named({"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen"), "notices": F.sum("notices")})
     in_order = Window.partitionBy(*_KEY).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -58,7 +58,7 @@ def line_performance(warehouse: Warehouse, raw_status: DataFrame) -> StreamJob:
 def status_alerts(warehouse: Warehouse, raw_status: DataFrame, scoring: Scoring = STANDARD) -> StreamJob:
     """Keep a table of the instants at which lines became disrupted or recovered."""
     readings = staging.dated_readings(raw_status).select("line_id", "ingested_at", "ingested_date", "status_severity")
-    return StreamJob(warehouse, "line_status_alerts", readings, lambda batch, _: merge_alerts(warehouse, batch, scoring))
+    return StreamJob(warehouse, "status_alerts", readings, lambda batch, _: merge_alerts(warehouse, batch, scoring))
 
 
 def arrival_board(warehouse: Warehouse, raw_arrivals: DataFrame) -> StreamJob:

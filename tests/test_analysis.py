@@ -26,7 +26,8 @@ def data_dir(request):
 def test_local_hours_pool_the_hour_that_autumn_repeats_and_follow_the_zone(readings):
     rows = readings(reading("2025-10-26T00:30", 2), reading("2025-10-26T01:30", 8))
     assert rows_of(line_patterns.by_local_hour(rows)) == [("red", 7, 1, 2, 1, 5.0)]
-    assert rows_of(line_patterns.by_local_hour(rows, "America/Lima"), "local_weekday", "local_hour") == [(6, 19), (6, 20)]
+    in_lima = line_patterns.by_local_hour(rows, "America/Lima")
+    assert rows_of(in_lima, "local_weekday", "local_hour") == [(6, 19), (6, 20)]
 
 
 def test_an_anomaly_needs_twelve_varied_hours_within_the_week_before(readings):
@@ -34,7 +35,8 @@ def test_an_anomaly_needs_twelve_varied_hours_within_the_week_before(readings):
         hours = [*range(len(severities)), then_after_hours]
         return [reading(at("00:00") + timedelta(hours=h), s, line_id) for h, s in zip(hours, [*severities, 20])]
 
-    lines = {"in time": ([1, 2] * 6, 168), "too late": ([1, 2] * 6, 169), "flat": ([3] * 12, 12), "short": ([1, 2] * 5, 12)}
+    varied = [1, 2] * 6
+    lines = {"in time": (varied, 168), "too late": (varied, 169), "flat": ([3] * 12, 12), "short": (varied[1:], 12)}
     found = line_patterns.anomalies(readings(*(row for line, case in lines.items() for row in history(line, *case))))
     assert rows_of(found, "line_id", "baseline_hours", "baseline_mean") == [("in time", 12, 1.5)]
 
@@ -66,7 +68,8 @@ def test_a_network_with_two_trunks_and_a_hub_of_hundreds_of_lines(spark, tmp_pat
         for start in dice.sample(range(3000), 2)
         for step, severity in ((0, 9), (dice.randrange(8), 9), (8, 0))
     ]
-    data_dir = write_exports(tmp_path, line_arrivals=[prediction("08:00", 60, *stop) for stop in stops], line_status=states)
+    predictions = [prediction("08:00", 60, *stop) for stop in stops]
+    data_dir = write_exports(tmp_path, line_arrivals=predictions, line_status=states)
     assert_same_rows(query(spark, data_dir), stated_in_sql(query.__name__, data_dir))
 
 
@@ -79,7 +82,8 @@ def test_a_validator_at_one_instant_agrees_with_its_replay(spark, awkward, feed)
 
 def test_wait_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
     found = rows_of(queries.wait_quantiles_approx(spark, data_dir))
-    for (*group, count, p50, p90, p99), (*key, waits) in zip(found, rows_of(stated_in_sql("sorted_waits", data_dir)), strict=True):
+    exact = rows_of(stated_in_sql("sorted_waits", data_dir))
+    for (*group, count, p50, p90, p99), (*key, waits) in zip(found, exact, strict=True):
         assert (group, count) == (key, len(waits))
         assert p50 <= p90 <= p99
         for estimate, share in zip((p50, p90, p99), summaries.QUANTILES.values()):

@@ -52,7 +52,8 @@ def test_an_invalid_poll_is_stored_but_reaches_the_marts_only_behind_a_valid_one
     run = run_feed(warehouse, LINE_STATUS, landed(response(2, status_document(99), "2025-03-11T08:00")))
     assert rows_of(warehouse.raw("line_status").read(), "status_severity", "poll_valid") == [(3, True), (99, False)]
     assert versions(warehouse, "marts") == built
-    assert [failure.split("(")[0] for failure in run.failed_checks] == ["accepted_values", "assert_status_severity_range"]
+    failed = [failure.split("(")[0] for failure in run.failed_checks]
+    assert failed == ["accepted_values", "assert_status_severity_range"]
 
     run_feed(warehouse, LINE_STATUS, landed(response(3, status_document(4), "2025-03-12T08:00")))
     assert peaks(warehouse) == [3, 4, 99]
@@ -75,11 +76,13 @@ def test_one_response_of_a_rejected_poll_adds_nothing_when_it_comes_again_alone(
     load_polls(warehouse, disruptions, landed(sound, response(1, None, "2025-03-11T00:01", http_status=500)))
     load_polls(warehouse, disruptions, landed(sound))
     assert warehouse.raw("station_disruptions").read().isEmpty()
-    assert rows_of(warehouse.ledger("station_disruptions").read(), "outcome", "rejected_for") == [("rejected", "http_error")]
+    ledger = warehouse.ledger("station_disruptions").read()
+    assert rows_of(ledger, "outcome", "rejected_for") == [("rejected", "http_error")]
 
 
 def test_a_late_poll_revises_the_verdict_on_empty_polls_after_it(warehouse, landed, disruptions):
-    run = run_feed(warehouse, disruptions, landed(response(1, [], "2025-03-09T08:00"), response(3, [], "2025-03-11T08:00")))
+    empty_polls = landed(response(1, [], "2025-03-09T08:00"), response(3, [], "2025-03-11T08:00"))
+    run = run_feed(warehouse, disruptions, empty_polls)
     assert not run.history_valid and not warehouse.mart(STATION_RELIABILITY.name).exists
 
     assert run_feed(warehouse, disruptions, landed(response(2, {"stationAtcoCode": "A"}))).history_valid
@@ -105,8 +108,9 @@ def test_a_failing_feed_does_not_stop_the_others_which_appear_in_the_catalog(spa
     (tmp_path / "line_arrivals").mkdir()
     (tmp_path / "line_arrivals" / "poll.json").write_text('{"response_id": 1, "poll_')
 
+    warehouse = replace(warehouse, catalog_prefix="feeds_")
     with pytest.raises(ExceptionGroup, match="1 of 3 feeds failed"):
-        run_feeds(replace(warehouse, catalog_prefix="feeds_"), [LINE_ARRIVALS, LINE_STATUS, BUS_ARRIVALS], str(tmp_path))
+        run_feeds(warehouse, [LINE_ARRIVALS, LINE_STATUS, BUS_ARRIVALS], str(tmp_path))
     assert rows_of(spark.table("feeds_marts.mart_line_performance"), "health_score") == [85.0]
     assert rows_of(spark.table("feeds_raw.bus_arrivals"), "line_id") == [" 12 "]
     assert rows_of(spark.table("feeds_staging.stg_bus_arrivals"), "line_id", "time_to_station_minutes") == [("12", 0.2)]

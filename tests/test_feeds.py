@@ -60,7 +60,8 @@ def test_departed_vehicles_are_filtered_whatever_else_they_hold(landed):
 
 
 def test_an_unreadable_wait_rejects_the_poll(landed):
-    responses = landed(response(1, [{"timeToStation": 5}, {"timeToStation": None}]), response(2, {"timeToStation": "-1"}))
+    waits = [{"timeToStation": wait} for wait in (5, None, "-1")]
+    responses = landed(response(1, waits[:2]), response(2, waits[2]))
     assert rejections(LINE_ARRIVALS, responses) == {1: "null_time_to_station", 2: "null_time_to_station"}
 
 

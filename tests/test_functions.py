@@ -11,6 +11,7 @@ from linepulse.functions.clock import HOUR, slot_start, utc_date, utc_hour_of_da
 from linepulse.functions.payload import documents_in, iso_instant
 from linepulse.functions.scores import STANDARD, Scoring, percentage, rounded_ratio
 from linepulse.functions.text import clean_id, title_case
+from linepulse.operators.frames import named
 from tests.support import at
 
 
@@ -78,7 +79,7 @@ def test_clean_id_trims_spaces_only(evaluated):
 
 
 def test_time_buckets_are_utc_and_hold_before_the_epoch(evaluated):
-    buckets = F.struct(slot_start("t", HOUR).alias("start"), utc_date("t").alias("day"), utc_hour_of_day("t").alias("h"))
+    buckets = F.struct(*named({"start": slot_start("t", HOUR), "day": utc_date("t"), "h": utc_hour_of_day("t")}))
     expected = {
         at("2025-03-30T23:59:59.999999"): {"start": at("2025-03-30T23:00"), "day": date(2025, 3, 30), "h": 23},
         at("2025-03-31T00:00"): {"start": at("2025-03-31T00:00"), "day": date(2025, 3, 31), "h": 0},

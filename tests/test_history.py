@@ -22,7 +22,7 @@ def store_notices(spark, warehouse):
 
 
 def test_overlapping_and_restarted_imports_store_each_row_once(spark, warehouse):
-    rows = [reading("08:00", 1), reading(None, 2), reading("08:00", None), reading("08:00", 3, None), reading("09:00", 4)]
+    rows = [reading("08:00", 1), reading(None, 2), reading("08:00", None), reading(None, 3, None), reading("09:00", 4)]
     with stopped_before("set_aside/line_status"), pytest.raises(Stopped):
         import_history(warehouse, LINE_STATUS, frame(spark, "line_status", rows[1:]))
     for part in (rows[1:], rows, rows):

@@ -11,7 +11,17 @@ from linepulse.analysis.arrivals import CALL, prediction_slip
 from linepulse.learning import next_hour, profiles, queries, reasons, slip, topics
 from linepulse.models import staging
 from linepulse.models.inputs import read_predictions, read_readings
-from tests.support import assert_same_rows, at, frame, notice, prediction, reading, rows_of, stated_in_sql, write_exports
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    notice,
+    prediction,
+    reading,
+    rows_of,
+    stated_in_sql,
+    write_exports,
+)
 
 
 def mean_profile(members):
@@ -102,7 +112,8 @@ def test_a_single_label_without_words_is_still_learnt(spark, warehouse):
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_every_model_copes_with_odd_tables(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert all(0 <= chance <= 1 for chance in rows_of(queries.next_hour_disruption_model(spark, data_dir), "probability"))
+    chances = rows_of(queries.next_hour_disruption_model(spark, data_dir), "probability")
+    assert all(0 <= chance <= 1 for chance in chances)
     assert None not in rows_of(queries.arrival_slip_model(spark, data_dir), "predicted_slip_seconds")
     assert rows_of(queries.reason_category_model(spark, data_dir), "id") == rows_of(
         stated_in_sql("reasons_to_predict", data_dir), "id"
@@ -124,7 +135,8 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 
 def test_empty_clusters_are_given_the_profiles_that_fit_worst(spark):
-    together = spark.createDataFrame([([level] * 24, 0) for level in (0.0, 0.0, 0.1, 0.4, 1.0)], ["profile", "cluster_id"])
+    levels = (0.0, 0.0, 0.1, 0.4, 1.0)
+    together = spark.createDataFrame([([level] * 24, 0) for level in levels], ["profile", "cluster_id"])
     assert [cluster for _, cluster in rows_of(profiles.fill_empty_clusters(together, 3))] == [0, 0, 0, 2, 1]
 
 
@@ -135,7 +147,8 @@ def test_topics_follow_what_advisories_say_and_not_where(spark):
         for station in ("Alder Green", "Birch Green", "Elm Park")
         for saying in sayings
     ]
-    staged = staging.station_disruptions(frame(spark, "station_disruptions", [*notices, notice("08:00", description="?")]))
+    notices.append(notice("08:00", description="?"))
+    staged = staging.station_disruptions(frame(spark, "station_disruptions", notices))
     found = rows_of(topics.advisory_topics(staged, topics=2, terms=3), "terms", "notices", "stations")
     assert {(frozenset(terms.split(", ")) if terms else None, *counts) for terms, *counts in found} == {
         (None, 1, 1),

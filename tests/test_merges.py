@@ -36,7 +36,8 @@ def test_a_merge_that_stopped_halfway_or_is_repeated_counts_no_row_twice(spark,
     ids=["performance", "trends"],
 )
 def test_a_late_reading_reaches_no_further_than_it_must(spark, warehouse, mart, rewritten, changes):
-    merge_new_rows(warehouse, mart, frame(spark, "line_status", [reading(f"2025-03-0{day}T08:00", 2) for day in "1256"]))
+    on_time = [reading(f"2025-03-0{day}T08:00", 2) for day in (1, 2, 5, 6)]
+    merge_new_rows(warehouse, mart, frame(spark, "line_status", on_time))
     before = warehouse.mart(mart.name)
     merge_new_rows(warehouse, mart, frame(spark, "line_status", [reading("2025-03-02T08:30", 10)]))
     after = warehouse.mart(mart.name)

@@ -41,7 +41,8 @@ def hot_facts(spark):
 def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
     names = [f"s{number}" for number in range(500)]
     Random(1).shuffle(names)
-    edges = [*pairwise(names[:300]), *((names[300], spoke) for spoke in names[301:450]), *zip(names[450:475], names[475:])]
+    spokes = [(names[300], spoke) for spoke in names[301:450]]
+    edges = [*pairwise(names[:300]), *spokes, *zip(names[450:475], names[475:])]
     found = defaultdict(set)
     for node, component in rows_of(connected_components(spark.createDataFrame(edges * 2, "a string, b string"), 60)):
         found[component].add(node)
@@ -59,8 +60,8 @@ def test_nearest_sources_have_no_distance_limit_and_ties_go_to_the_least(spark,
         for node, hops in hops_from(source, edges).items():
             reached[node].append((hops, source))
 
-    graph, starts = spark.createDataFrame(edges, "a string, b string"), spark.createDataFrame(zip(sources), "node string")
-    found = nearest_sources(graph, starts, edges_per_block)
+    starts = spark.createDataFrame(zip(sources), "node string")
+    found = nearest_sources(spark.createDataFrame(edges, "a string, b string"), starts, edges_per_block)
     assert rows_of(found) == sorted((node, *min(offers)) for node, offers in reached.items())
 
 
@@ -100,7 +101,8 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, hot_facts):
 
 
 def test_newest_per_key_keeps_ties_and_keys_without_an_instant(spark):
-    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None), (5, "b", None)], "id int, k string, t int")
+    values = [(1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None), (5, "b", None)]
+    rows = spark.createDataFrame(values, "id int, k string, t int")
     assert rows_of(newest_per_key(rows, ["k"], "t", spread_by="id"), "id") == [2, 3, 5]
 
 

@@ -79,7 +79,7 @@ def test_every_declared_check_can_fail(spark):
     numbers = ["status_severity", "time_to_station", "time_to_station_seconds", "health_score"]
     others = ["line_id", "station_id", "ingested_at", "trend_date", "service_status", "reliability_grade"]
     broken = spark.createDataFrame([(-1,), (-1,), (None,)], "id long")
-    broken = broken.withColumns({name: F.col("id") for name in numbers} | {name: F.expr("string(id)") for name in others})
+    broken = broken.withColumns(dict.fromkeys(numbers, F.col("id")) | dict.fromkeys(others, F.expr("string(id)")))
     report = check_report(dict.fromkeys(DECLARED_CHECKS, broken), DECLARED_CHECKS)
     assert rows_of(report, "passed") == [False] * 34
     with pytest.raises(ChecksFailed, match=r"unique\(raw_line_status.id\)"):

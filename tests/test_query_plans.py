@@ -13,7 +13,8 @@ from tests.support import plan_of
 def test_line_performance_reads_no_free_text_and_aggregates_before_shuffling(spark, typical):
     plan = plan_of(LINE_PERFORMANCE.build(read_export(spark, typical, "line_status")))
     [read] = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", read) == ["line_id", "line_name", "status_severity", "disruption_category", "ingested_at"]
+    columns = re.findall(r"(\w+):", read)
+    assert columns == ["line_id", "line_name", "status_severity", "disruption_category", "ingested_at"]
     assert "PushedFilters: [IsNotNull(line_id), IsNotNull(status_severity)]" in plan
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps.index("HashAggregate") < steps.index("Exchange")

@@ -13,7 +13,18 @@ from linepulse.sources.exports import stream_rows
 from linepulse.sources.landing import land, stream_landed
 from linepulse.streaming import incidents, live
 from linepulse.streaming.feeds import feed_stream
-from tests.support import Stopped, arrow_table, at, frame, notice, prediction, reading, response, rows_of, status_document
+from tests.support import (
+    Stopped,
+    arrow_table,
+    at,
+    frame,
+    notice,
+    prediction,
+    reading,
+    response,
+    rows_of,
+    status_document,
+)
 
 
 class Source:
