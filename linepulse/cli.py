@@ -13,9 +13,9 @@ from linepulse.feeds.registry import CORE_FEEDS, FEEDS
 from linepulse.models.layers import define_views
 from linepulse.models.marts import MARTS
 from linepulse.plans import catalog, dashboard, feed_run, history, maintenance, publish, rebuild
-from linepulse.quality import validators
 from linepulse.quality.checks import ChecksFailed, check_report, require_passing
 from linepulse.quality.declared import DECLARED_CHECKS
+from linepulse.quality.validators import VALIDATORS
 from linepulse.queries import QUERIES
 from linepulse.session import build_session, checkpoint, map_concurrently
 from linepulse.sources.exports import HISTORIES, read_export, read_lists, stream_rows
@@ -103,16 +103,23 @@ def _check(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _validate(warehouse: Warehouse, options: Namespace) -> None:
-    """Check that each feed has delivered sound rows lately."""
-    invalid = []
-    for feed in _feeds(options):
-        verdict = validators.VALIDATORS[feed.name](history.open_history(warehouse, feed).read(), options.as_of).first()
+    """Check that each feed's latest rows are sound."""
+
+    def is_valid(feed: Feed) -> bool:
+        verdict = VALIDATORS[feed.name](history.open_history(warehouse, feed).read(), options.as_of).first()
         log.info("%s: %s", feed.name, verdict.asDict())
-        invalid += [] if verdict.valid else [feed.name]
-    if invalid:
+        return verdict.valid
+
+    if invalid := [feed.name for feed in _feeds(options) if not is_valid(feed)]:
         raise ChecksFailed(f"validation of {', '.join(invalid)} at {options.as_of}")
 
 
+def _freshness(warehouse: Warehouse, options: Namespace) -> None:
+    """Check that no feed's next poll is overdue."""
+    if overdue := feed_run.overdue_feeds(warehouse, _feeds(options), options.as_of):
+        raise ChecksFailed(f"no recent poll of {', '.join(overdue)} at {options.as_of}")
+
+
 def _publish(warehouse: Warehouse, _: Namespace) -> None:
     """Publish line performance for the dates that pass the checks."""
     _show(publish.publish_passing_dates(warehouse, warehouse.raw("line_status").read()).where("NOT published"))
@@ -149,7 +156,7 @@ def _retired(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run a statement over the raw, staging and marts namespaces."""
+    """Run a statement over the warehouse's tables, such as marts.mart_line_performance."""
     catalog.expose_all(Warehouse(warehouse.spark, warehouse.root, warehouse.catalog_prefix or ""), FEEDS.values())
     _deliver(warehouse.spark.sql(options.statement), options.output)
 
@@ -165,7 +172,9 @@ def _feeds(options: Namespace) -> list[Feed]:
 
 def _feeds_with_lists(spark: SparkSession, options: Namespace) -> list[Feed]:
     feeds = _feeds(options)
-    return [feed.using(read_lists(spark, options.lists, feed.lists) if options.lists else {}) for feed in feeds]
+    if not options.lists and (needed := [name for feed in feeds for name in feed.lists]):
+        raise SystemExit(f"linepulse: --lists must name the folder that holds {', '.join(needed)}")
+    return [feed.using(read_lists(spark, options.lists, feed.lists)) for feed in feeds]
 
 
 def _histories(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -173,7 +182,13 @@ def _histories(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _keep_running(spark: SparkSession, jobs: list[StreamJob], drain: bool) -> None:
-    map_concurrently(spark, lambda job: job.drain() if drain else job.start().awaitTermination(), jobs)
+    """Drain the streams, or run them until one fails, so that whatever supervises the process notices."""
+    if drain:
+        map_concurrently(spark, StreamJob.drain, jobs)
+        return
+    for job in jobs:
+        job.start()
+    spark.streams.awaitAnyTermination()
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -225,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_rebuild).add_argument("--select", choices=rebuild.SELECTIONS, metavar="LAYER_OR_MODEL")
     command(_check)
     command(_validate, "--as-of").add_argument("--feed", **core_feed)
+    command(_freshness, "--as-of", "--feed")
     command(_publish)
     command(_dashboard)
     command(_compact)

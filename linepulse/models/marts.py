@@ -44,8 +44,8 @@ DAILY_STATION_TOTALS = Totals(
 class Mart:
     """A mart, and how it derives from the raw history of `feed`.
 
-    One with a `date_column` is stored by date. Unless it `looks_back` at earlier dates, each of its
-    dates depends only on the raw rows of that date.
+    One with a `date_column` is stored by date, and each date depends on the raw rows of that date.
+    If it `looks_back_by` a column, rows also depend on the previous date that has their value of it.
     """
 
     name: str
@@ -55,7 +55,7 @@ class Mart:
     totals: Totals
     measure: Callable[[DataFrame, Scoring], DataFrame]
     finish: Callable[[DataFrame, Scoring], DataFrame]
-    looks_back: bool = False
+    looks_back_by: str | None = None
     scoring: Scoring = STANDARD
 
     def totals_of(self, raw: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ DISRUPTION_TRENDS = Mart(
     totals=DAILY_LINE_TOTALS,
     measure=_measure_readings,
     finish=_disruption_trends,
-    looks_back=True,
+    looks_back_by="line_id",
 )
 STATION_RELIABILITY = Mart(
     "mart_station_reliability",

@@ -5,38 +5,51 @@ Nothing here has any effect on a warehouse without a `catalog_prefix`.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from linepulse.feeds.feed import Feed
 from linepulse.models.layers import LAYERS
+from linepulse.session import run_concurrently
 from linepulse.sources.warehouse import Warehouse
 
+# Besides raw history, the namespaces that people read. The others hold the jobs' own state.
+_FOR_READERS = ("marts", "panels", "ledger", "reports", "set_aside")
+
+
+def create_namespaces(warehouse: Warehouse, namespaces: Iterable[str] = LAYERS) -> None:
+    """Create those of the namespaces that are absent; by default raw, staging and marts."""
+    if warehouse.catalog_prefix is not None:
+        for namespace in namespaces:
+            # Dropping a namespace erases its location, so that must not be where the tables lie.
+            name, location = f"{warehouse.catalog_prefix}{namespace}", warehouse.path("catalog", namespace)
+            warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location!r}")
+
 
 def expose_all(warehouse: Warehouse, feeds: Iterable[Feed]) -> None:
-    """Renew the views of everything that the warehouse holds."""
-    for feed in feeds:
-        expose_history(warehouse, feed)
-    for table in warehouse.tables("marts"):
-        expose_mart(warehouse, table.name)
+    """Renew the views of everything that the warehouse holds for readers."""
+    if warehouse.catalog_prefix is None:
+        return
+    create_namespaces(warehouse, {*LAYERS, *_FOR_READERS})
+    renewals = [partial(expose_history, warehouse, feed) for feed in feeds]
+    for namespace in _FOR_READERS:
+        renewals += [partial(expose, warehouse, namespace, table.name) for table in warehouse.tables(namespace)]
+    run_concurrently(warehouse.spark, *renewals)
 
 
 def expose_history(warehouse: Warehouse, feed: Feed) -> None:
     """Renew `raw.<feed>` and `staging.stg_<feed>`."""
-    if warehouse.catalog_prefix is not None and (raw := warehouse.raw(feed.name)).exists:
-        history = _view(warehouse, "raw", feed.name, raw.sql())
+    if history := expose(warehouse, "raw", feed.name):
         _view(warehouse, "staging", f"stg_{feed.name}", feed.staging.sql(history))
 
 
-def expose_mart(warehouse: Warehouse, name: str) -> None:
-    """Renew `marts.<name>`."""
-    if warehouse.catalog_prefix is not None and (mart := warehouse.mart(name)).exists:
-        _view(warehouse, "marts", name, mart.sql())
+def expose(warehouse: Warehouse, namespace: str, name: str) -> str | None:
+    """Renew the view of one table, if it has been published, and return the view's name."""
+    if warehouse.catalog_prefix is not None and (table := warehouse.table(namespace, name)).exists:
+        return _view(warehouse, namespace, name, table.sql())
+    return None
 
 
-def _view(warehouse: Warehouse, layer: str, name: str, statement: str) -> str:
-    spark, prefix = warehouse.spark, warehouse.catalog_prefix
-    for each in LAYERS:
-        if not spark.catalog.databaseExists(f"{prefix}{each}"):
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{each} LOCATION {warehouse.path(each)!r}")
-    view = f"{prefix}{layer}.{name}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
+def _view(warehouse: Warehouse, namespace: str, name: str, statement: str) -> str:
+    view = f"{warehouse.catalog_prefix}{namespace}.{name}"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
     return view

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from linepulse.feeds.feed import Feed
 from linepulse.functions.clock import from_micros
 from linepulse.models.marts import Mart
 from linepulse.operators.frames import figures, literal_rows, union_labelled
-from linepulse.plans.catalog import expose_history, expose_mart
+from linepulse.plans.catalog import create_namespaces, expose, expose_history
 from linepulse.plans.history import Progress, load_polls
 from linepulse.plans.incremental import ALL_ROWS, Admission, restate_mart
 from linepulse.quality.checks import check_report, failed_checks
+from linepulse.quality.validators import GRACE
 from linepulse.session import checkpoint, map_concurrently, run_concurrently
 from linepulse.sources.landing import read_landed
 from linepulse.sources.warehouse import Warehouse
@@ -74,8 +75,9 @@ def update_models(warehouse: Warehouse, feed: Feed, admission: Admission | None
 
     def update(mart: Mart) -> None:
         restate_mart(warehouse, mart, admission)
-        expose_mart(warehouse, mart.name)
+        expose(warehouse, "marts", mart.name)
 
+    create_namespaces(warehouse)
     updates = [partial(update, mart) for mart in feed.marts if history_valid]
     run_concurrently(warehouse.spark, partial(expose_history, warehouse, feed), *updates)
     return history_valid
@@ -92,6 +94,21 @@ def read_ledger(warehouse: Warehouse, feeds: Iterable[Feed]) -> DataFrame:
     return union_labelled({feed.name: warehouse.ledger(feed.name).read() for feed in feeds}, "feed")
 
 
+def overdue_feeds(warehouse: Warehouse, feeds: Iterable[Feed], as_of: datetime) -> list[str]:
+    """The feeds without an accepted poll in their interval, plus grace, up to `as_of`.
+
+    Unlike raw history, the ledger can tell a feed with nothing to report from one that has stopped.
+    """
+
+    def is_overdue(feed: Feed) -> bool:
+        ledger, until = warehouse.ledger(feed.name), as_of.astimezone(UTC)
+        since = until - timedelta(minutes=feed.every_minutes, microseconds=GRACE)
+        on_time = F.col("polled_at").between(since, until) & (F.col("outcome") != "rejected")
+        return not ledger.exists or ledger.read(ledger.dates_from(since.date())).where(on_time).isEmpty()
+
+    return [feed.name for feed in feeds if is_overdue(feed)]
+
+
 def _up_to_latest_valid_poll(warehouse: Warehouse, feed: Feed) -> Admission:
     """Imported rows, and polled ones up to the latest valid poll. So an invalid poll waits for a valid one."""
     progress = Progress.of(warehouse.raw(feed.name))

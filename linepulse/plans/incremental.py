@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.clock import on_dates
 from linepulse.models.marts import Mart
 from linepulse.operators.frames import distinct_dates, figures, union_all, with_counterpart
+from linepulse.operators.joins import newest_per_key
 from linepulse.sources.table import Marks, Table
 from linepulse.sources.warehouse import Warehouse
 
@@ -77,7 +78,7 @@ def restate_mart(warehouse: Warehouse, mart: Mart, admission: Admission = ALL_RO
     """Bring the mart in line with the warehouse's raw history, reading only the dates that changed."""
     raw, stored = warehouse.raw(mart.feed), warehouse.mart(mart.name, mart.date_column)
     # A mart whose dates stand alone can be restated directly.
-    direct = mart.date_column and not mart.looks_back
+    direct = mart.date_column and not mart.looks_back_by
     target, build = (stored, mart.build) if direct else (totals_table(warehouse, mart), mart.totals_of)
     marks = {
         admission.name: raw.version,
@@ -106,10 +107,12 @@ def follow_totals(warehouse: Warehouse, mart: Mart) -> None:
     if followed is None or not mart.date_column:
         stored.overwrite(mart.from_totals(totals.read()), marks)
         return
-    if mart.looks_back:
-        # Undated rows come last on a line's timeline.
+    if mart.looks_back_by:
+        # Every later date may follow a changed one, and undated rows come last of all.
         dates |= totals.dates_from(min(dates - {None}, default=None)) | {None}
-        rows = mart.from_totals(totals.read()).where(on_dates(F.col(mart.date_column), dates))
+        earlier, day = totals.read(totals.dates() - dates), totals.date_column
+        preceding = newest_per_key(earlier, [mart.looks_back_by], day, spread_by=day)
+        rows = mart.from_totals(totals.read(dates).union(preceding)).where(on_dates(F.col(mart.date_column), dates))
     else:
         rows = mart.from_totals(totals.read(dates))
     stored.replace(dates, rows, marks)

@@ -34,6 +34,8 @@ def test_from_exports_and_landed_polls_to_panels_and_upkeep(spark, warehouse, cl
     assert cli("check") == 1
     assert cli("validate", "--feed", "line_status", "--as-of", "2025-04-04T19:35+01:00") == 0
     assert cli("validate", "--feed", "line_status", "--as-of", "2030-01-01") == 1
+    assert spark.table("ledger.line_status").where("rejected_for IS NOT NULL").count() > 0
+    assert cli("freshness", "--as-of", "2030-01-01") == 1
     assert cli("backfill-names", "--lists", exports) == 0
     assert cli("publish") == 0
 
@@ -54,6 +56,11 @@ def test_a_live_table_is_drained_from_a_folder_of_raw_rows(spark, warehouse, cli
     assert_same_rows(warehouse.mart("arrival_board").read(), stated_in_sql("stream_arrival_board", exports))
 
 
+def test_a_feed_that_needs_a_list_asks_for_it(cli, tmp_path):
+    with pytest.raises(SystemExit, match="--lists.*station_names"):
+        cli("run", "--landing", str(tmp_path))
+
+
 def test_a_query_is_written_whole(spark, exports, tmp_path):
     assert main(["query", "raw_volume_by_hour", "--exports", exports, "--output", f"{tmp_path}/volume"], spark) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/volume"), stated_in_sql("raw_volume_by_hour", exports))

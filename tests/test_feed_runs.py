@@ -6,10 +6,10 @@ import pytest
 
 from linepulse.feeds.registry import BUS_ARRIVALS, LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
 from linepulse.models.marts import DISRUPTION_TRENDS, LINE_PERFORMANCE, STATION_RELIABILITY
-from linepulse.plans.feed_run import read_mart, run_feed, run_feeds
+from linepulse.plans.feed_run import overdue_feeds, read_mart, run_feed, run_feeds
 from linepulse.plans.history import import_history, load_polls
 from linepulse.sources.landing import land
-from tests.support import Stopped, frame, notice, reading, response, rows_of, status_document, stopped_before
+from tests.support import Stopped, at, frame, notice, reading, response, rows_of, status_document, stopped_before
 
 
 @pytest.fixture
@@ -101,6 +101,12 @@ def test_a_null_station_id_anywhere_in_history_keeps_the_mart_from_being_built(s
     assert rows_of(report, "ever_loaded", "no_null_station_ids") == [(True, False)] * 2
 
 
+def test_an_empty_poll_keeps_a_feed_fresh_but_a_rejected_one_does_not(warehouse, landed, disruptions):
+    load_polls(warehouse, disruptions, landed(response(1, [], "2025-03-09T23:30"), response(2, "", "00:00")))
+    assert overdue_feeds(warehouse, [disruptions, LINE_STATUS], at("00:05")) == ["line_status"]
+    assert overdue_feeds(warehouse, [disruptions], at("00:06")) == ["station_disruptions"]
+
+
 def test_a_failing_feed_does_not_stop_the_others_which_appear_in_the_catalog(spark, warehouse, landed, tmp_path):
     land(landed(response(1, status_document(3))), f"{tmp_path}/line_status")
     land(landed(response(1, {"lineId": " 12 ", "timeToStation": 9})), f"{tmp_path}/bus_arrivals")
