@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.clock import HOUR, micros_between, slot_number, utc_date, utc_hour_of_day
 from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.operators.ranking import with_rank
+from linepulse.operators.trailing import with_trailing_moments
 from linepulse.session import checkpoint
 
 LOCAL_ZONE = "Europe/London"
@@ -63,23 +64,19 @@ def by_local_hour(readings: DataFrame, zone: str = LOCAL_ZONE, scoring: Scoring
 
 def anomalies(readings: DataFrame, hours: int = 168, min_hours: int = 12, z_limit: float = 3.0) -> DataFrame:
     """Line-hours whose mean severity lies over `z_limit` standard deviations above that of the `hours` before."""
-    baseline = Window.partitionBy("line_id").orderBy("hour").rangeBetween(-hours, -1)
-    mean = F.col("avg_severity")
-    return (
-        severity_totals(readings, "ingested_hour")
-        .withColumns({"avg_severity": _mean_severity(), "hour": slot_number("ingested_hour", HOUR)})
-        .select(
-            "line_id",
-            "ingested_hour",
-            mean,
-            F.count("*").over(baseline).alias("baseline_hours"),
-            F.avg(mean).over(baseline).alias("baseline_mean"),
-            F.stddev_samp(mean).over(baseline).alias("baseline_stddev"),
-        )
-        # The deviation of equal values is exactly zero, which leaves the score null.
-        .withColumn("z_score", F.try_divide(mean - F.col("baseline_mean"), "baseline_stddev"))
-        .where((F.col("baseline_hours") >= min_hours) & (F.col("z_score") > z_limit))
+    hourly = severity_totals(readings, "ingested_hour").withColumns(
+        {"avg_severity": _mean_severity(), "hour": slot_number("ingested_hour", HOUR)}
+    )
+    scored = with_trailing_moments(hourly, ["line_id"], "hour", "avg_severity", hours).selectExpr(
+        "line_id",
+        "ingested_hour",
+        "avg_severity",
+        "moments.size AS baseline_hours",
+        "moments.mean AS baseline_mean",
+        "moments.stddev AS baseline_stddev",
+        "(avg_severity - moments.mean) / moments.stddev AS z_score",
     )
+    return scored.where((F.col("baseline_hours") >= min_hours) & (F.col("z_score") > z_limit))
 
 
 def disruption_rollup(readings: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:

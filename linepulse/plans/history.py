@@ -1,7 +1,7 @@
 """Filling raw history: once from an export, and from then on from landed polls."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -13,13 +13,16 @@ from linepulse import schemas
 from linepulse.feeds.feed import Feed
 from linepulse.feeds.polls import ID_LANES, entries_of, first_null, judge_polls, rows_of, summarise_polls
 from linepulse.functions.clock import from_micros, utc_date
-from linepulse.operators.frames import distinct_dates, figures, union_all
+from linepulse.operators.frames import distinct_dates, figures, named, union_all
 from linepulse.session import checkpoint
-from linepulse.sources.table import Marks, Table
+from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# An import is shuffled by date only if it would otherwise leave this many times more files than it must.
+_TOLERATED_SCATTER = 8
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -43,8 +46,25 @@ class Progress:
     def of(cls, raw: Table) -> Self:
         return cls(**raw.marks)
 
-    def marks(self, **changes: int | None) -> Marks:
-        return asdict(self) | changes
+    def after_import(self, last_id: int, start: int | None) -> Self:
+        return replace(
+            self,
+            last_id=max(self.last_id, last_id),
+            history_start=_lowest(self.history_start, start),
+            releases=self.releases + 1,
+        )
+
+    def after_load(self, ids_reserved: int, start: int | None, latest_valid: int | None) -> Self:
+        valid_until = _highest(self.valid_until, latest_valid)
+        releases_rows = start is not None and valid_until is not None and start <= valid_until
+        return replace(
+            self,
+            last_id=self.last_id + ids_reserved,
+            history_start=_lowest(self.history_start, start),
+            valid_until=valid_until,
+            loads=self.loads + 1,
+            releases=self.releases + releases_rows,
+        )
 
 
 def open_history(warehouse: Warehouse, feed: Feed) -> Table:
@@ -62,27 +82,15 @@ def staged_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def import_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, required: tuple[str, ...] | None = None) -> None:
     """Store exported rows under their own ids, skipping those already there. Do so before loading polls.
 
-    A row with a null in a `required` column, by default the feed's, is set aside with that column's
-    name. Exports are in insertion order and so already grouped by date: they are written without a
-    shuffle, and the small files that late rows leave are for compaction to gather.
+    A row with a null in a `required` column, by default the feed's, is set aside with that column's name.
     """
     raw, required = open_history(warehouse, feed), feed.required if required is None else required
     judged = rows.withColumns({"ingested_date": utc_date("ingested_at"), "column_at_fault": first_null(required)})
     if required:
-        set_aside = warehouse.set_aside(feed.name)
-        set_aside.append(_ids_not_in(set_aside, judged.where(" OR ".join(f"{name} IS NULL" for name in required))))
-
+        set_aside, faulty = warehouse.set_aside(feed.name), judged.where("column_at_fault IS NOT NULL")
+        set_aside.append(faulty.join(set_aside.read(), "id", "left_anti") if set_aside.exists else faulty)
     sound = judged.where("column_at_fault IS NULL").withColumns({"poll_id": F.lit(None), "poll_valid": F.lit(None)})
-    before = Progress.of(raw)
-    found = figures(sound, first_id="min(id)", last_id="max(id)", start="unix_micros(min(ingested_at))")
-    if found.first_id is None:
-        return
-    marks = before.marks(
-        last_id=max(before.last_id, found.last_id),
-        history_start=_lowest(before.history_start, found.start),
-        releases=before.releases + 1,
-    )
-    raw.append(sound if found.first_id > before.last_id else _ids_not_in(raw, sound), marks, rebalance=False)
+    _append_imported(raw, sound)
 
 
 def import_summary(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -113,30 +121,45 @@ def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
     earliest = figures(responses, day=F.min(utc_date("polled_at"))).day if before.loads else None
     entries = checkpoint(entries_of(feed, _polls_not_in(ledger, responses, earliest)))
     polls = checkpoint(summarise_polls(feed, entries))
-    batch = figures(polls, polls="count(*)", entries="sum(entries)", start="unix_micros(min(first_row_at))")
-    if ledger.exists and not batch.polls:
+    batch = figures(polls, entries="sum(entries)", start="unix_micros(min(first_row_at))")
+    if ledger.exists and batch.entries is None:
         return
 
-    history_start = _lowest(before.history_start, batch.start)
-    polls = judge_polls(feed, polls, from_micros(history_start))
-    valid_until = _highest(before.valid_until, _report_outcomes(feed, polls))
-    marks = before.marks(
-        last_id=before.last_id + (batch.entries or 0) * ID_LANES,
-        history_start=history_start,
-        valid_until=valid_until,
-        loads=before.loads + 1,
-        releases=before.releases + (None not in (batch.start, valid_until) and batch.start <= valid_until),
-    )
+    history_start, entry_count = from_micros(_lowest(before.history_start, batch.start)), batch.entries or 0
+    polls = judge_polls(feed, polls, history_start)
+    after = before.after_load(entry_count * ID_LANES, batch.start, _report_outcomes(feed, polls))
     accepted = polls.where("outcome <> 'rejected'").selectExpr("poll_id", "outcome = 'valid' AS poll_valid")
-    rows = rows_of(entries, _polls_not_in(raw, accepted, earliest), before.last_id)
-    raw.append(rows.withColumn("ingested_date", utc_date("ingested_at")), marks)
+    rows = rows_of(entries, _polls_not_in(raw, accepted, earliest), before.last_id, entry_count)
+    raw.append(rows.withColumn("ingested_date", utc_date("ingested_at")), asdict(after))
 
     if recent := ledger.dates_from(earliest):
         # A late poll can move the start of history back, and with it the verdict on the polls after it.
-        polls = union_all([polls, judge_polls(feed, ledger.read(recent), from_micros(history_start))])
+        polls = union_all([polls, judge_polls(feed, ledger.read(recent), history_start)])
     ledger.replace(recent, polls.withColumn("polled_date", utc_date("polled_at")))
 
 
+def _append_imported(raw: Table, rows: DataFrame) -> None:
+    """An export in insertion order is already grouped by date, which spares it the shuffle."""
+    span = {"first_id": "min(id)", "last_id": "max(id)", "start": "unix_micros(min(ingested_at))"}
+    found = figures(
+        rows.groupBy(F.spark_partition_id().alias("task"), "ingested_date").agg(*named(span)),
+        first_id="min(first_id)",
+        last_id="max(last_id)",
+        start="min(start)",
+        files="count(*)",
+        fewest_files="count(DISTINCT task) + count(DISTINCT ingested_date)",
+    )
+    if not found.files:
+        return
+    before, scattered = Progress.of(raw), found.files > _TOLERATED_SCATTER * found.fewest_files
+    if raw.folders() and found.first_id <= before.last_id:
+        imported = raw.read(distinct_dates(rows, "ingested_date")).where("poll_id IS NULL")
+        rows, scattered = rows.join(imported, "id", "left_anti"), True
+        if before.loads and not rows.where(F.col("id") <= before.last_id).isEmpty():
+            raise ValueError(f"{raw.name}: ids up to {before.last_id} may have been given to polled rows")
+    raw.append(rows, asdict(before.after_import(found.last_id, found.start)), rebalance=scattered)
+
+
 def _report_outcomes(feed: Feed, polls: DataFrame) -> int | None:
     """Log how the polls fared, and return the stamp of the latest valid one."""
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("valid", "invalid", "rejected")}
@@ -153,13 +176,6 @@ def _polls_not_in(table: Table, rows: DataFrame, earliest: date | None) -> DataF
     return rows.join(table.read(dates).select("poll_id").distinct(), "poll_id", "left_anti")
 
 
-def _ids_not_in(table: Table, rows: DataFrame) -> DataFrame:
-    if not table.folders():
-        return rows
-    dates = distinct_dates(rows, table.date_column) if table.date_column else None
-    return rows.join(table.read(dates).select("id"), "id", "left_anti").hint("rebalance", "ingested_date")
-
-
 def _lowest(*values: int | None) -> int | None:
     return min((value for value in values if value is not None), default=None)
 

@@ -1,9 +1,12 @@
 """The command line, through the life of one warehouse."""
 
+from pathlib import Path
+
 import pytest
 
 from linepulse.cli import main
 from linepulse.feeds.registry import FEEDS
+from linepulse.queries import QUERIES
 from linepulse.sources.exports import read_export
 from linepulse.sources.replay import land_exports
 from tests.support import assert_same_rows, rows_of, stated_in_sql
@@ -64,3 +67,8 @@ def test_a_feed_that_needs_a_list_asks_for_it(cli, tmp_path):
 def test_a_query_is_written_whole(spark, exports, tmp_path):
     assert main(["query", "raw_volume_by_hour", "--exports", exports, "--output", f"{tmp_path}/volume"], spark) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/volume"), stated_in_sql("raw_volume_by_hour", exports))
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

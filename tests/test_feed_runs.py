@@ -63,12 +63,18 @@ def test_an_invalid_poll_is_stored_but_reaches_the_marts_only_behind_a_valid_one
     assert rows_of(read_mart(warehouse, DISRUPTION_TRENDS), "prev_day_severity") == [None, 3.0, 21.0, 99.0]
 
 
-def test_new_ids_rise_above_every_earlier_one(spark, warehouse, landed):
-    import_history(warehouse, LINE_STATUS, frame(spark, "line_status", [reading("07:00", 0, id=10**15)]))
-    for poll_id in (1, 2):
-        load_polls(warehouse, LINE_STATUS, landed(response(poll_id, status_document(poll_id, poll_id))))
-    stored = dict(rows_of(warehouse.raw("line_status").read(), "id", "status_severity"))
-    assert list(stored.values()) == [0, 1, 1, 2, 2]
+def test_new_ids_rise_above_every_earlier_one_and_bar_later_imports(spark, warehouse, landed):
+    exported = frame(spark, "line_status", [reading("07:00", 0, id=10**15)])
+    import_history(warehouse, LINE_STATUS, exported)
+    for load in (1, 2):
+        polls = [response(1000 * load + number, status_document(load, load)) for number in range(300)]
+        load_polls(warehouse, LINE_STATUS, landed(*polls))
+
+    import_history(warehouse, LINE_STATUS, exported)
+    with pytest.raises(ValueError, match="given to polled rows"):
+        import_history(warehouse, LINE_STATUS, frame(spark, "line_status", [reading("07:00", 0, id=10**15 + 1)]))
+    by_id = dict(rows_of(warehouse.raw("line_status").read(), "id", "status_severity"))
+    assert list(by_id.values()) == [0] + [1] * 600 + [2] * 600
 
 
 def test_one_response_of_a_rejected_poll_adds_nothing_when_it_comes_again_alone(warehouse, landed, disruptions):

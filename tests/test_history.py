@@ -1,6 +1,6 @@
 """Importing, compacting, expiring and repairing raw history."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -32,6 +32,13 @@ def test_overlapping_and_restarted_imports_store_each_row_once(spark, warehouse)
     assert set_aside == [(rows[2]["id"], "status_severity"), (rows[3]["id"], "line_id")]
 
 
+def test_an_export_in_no_order_is_still_stored_in_few_files(spark, warehouse):
+    days = [at("08:00") + timedelta(days=number) for number in range(30)]
+    scattered = frame(spark, "station_disruptions", map(notice, days * 100)).repartition(30)
+    import_history(warehouse, STATION_DISRUPTIONS, scattered)
+    assert warehouse.raw("station_disruptions").files().count() == len(days)
+
+
 def test_compaction_merges_fragmented_dates_only_and_survives_a_stop(warehouse, store_notices):
     store_notices(notice("2025-03-09T08:00"))
     for _ in range(3):

@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
+from statistics import fmean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from linepulse.operators.graph import connected_components, nearest_sources
 from linepulse.operators.joins import lookup_join, newest_per_key, salt, salted_join
 from linepulse.operators.ranking import with_position, with_rank
 from linepulse.operators.timeline import overlap_links
+from linepulse.operators.trailing import with_trailing_moments
 from tests.support import at, plan_of, rows_of
 
 
@@ -80,6 +82,17 @@ def test_overlap_links_connect_what_all_overlapping_pairs_would(spark):
     assert len(links) < min(len(spans), len(pairs))
 
 
+def test_trailing_moments_match_a_sliding_window_even_after_an_outlier(spark):
+    dice = Random(4)
+    values = {step: dice.choice([0.1, 0.1, 0.1, 0.3]) for step in dice.sample(range(-100, 100), 120)} | {0: 2e9}
+    frame = spark.createDataFrame([("key", *item) for item in values.items()], "key string, step long, value double")
+    found = with_trailing_moments(frame, ["key"], "step", "value", 5)
+    for step, *moments in rows_of(found.select("step", "moments.*")):
+        window = [values[earlier] for earlier in range(step - 5, step) if earlier in values]
+        expected = [len(window), fmean(window) if window else None, stdev(window) if len(set(window)) > 1 else None]
+        assert moments == [value and pytest.approx(value, rel=1e-12) for value in expected]
+
+
 def test_salted_join_equals_a_plain_join(spark, hot_facts):
     lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
     salted = salted_join(hot_facts, lookup, ["key"], spread_by="id", rows_per_task=30)
