@@ -8,7 +8,7 @@ from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.operators import timeline
 from linepulse.operators.frames import union_all
 from linepulse.operators.graph import connected_components
-from linepulse.operators.joins import salt, salted_join, with_group_totals
+from linepulse.operators.joins import fan_out_join, with_group_totals
 from linepulse.session import checkpoint
 
 _HOURS_PER_WORD = 64
@@ -16,9 +16,6 @@ _HOURS_PER_WORD = 64
 # Episodes meet at a station or on a main line; the other of these columns is null.
 _MEETING = ("station_id", "main_line")
 
-# Joins that multiply rows give each task only this many rows of a hot key's larger side.
-_ROWS_PER_PIECE = 256
-
 
 def line_stops(predictions: DataFrame) -> DataFrame:
     """The stations at which each line has ever been predicted to call."""
@@ -37,8 +34,7 @@ def co_disruption(stops: DataFrame, readings: DataFrame, scoring: Scoring = STAN
     )
     words, pairs = checkpoint(words), checkpoint(_lines_that_meet(checkpoint(stops)))
     words_a, words_b = (words.toDF(f"line_{side}", "word", f"{side}_seen", f"{side}_disrupted") for side in "ab")
-    with_first = salted_join(pairs, words_a, ["line_a"], spread_by="line_b", rows_per_task=_ROWS_PER_PIECE)
-    with_both = with_first.join(words_b, ["line_b", "word"], "left")
+    with_both = fan_out_join(pairs, words_a, ["line_a"], spread_by="line_b").join(words_b, ["line_b", "word"], "left")
     hours = {
         "common_hours": "a_seen & b_seen",
         "a_hours": "a_disrupted & b_seen",
@@ -80,18 +76,9 @@ def _lines_that_meet(stops: DataFrame) -> DataFrame:
 
     These pairs are the rows asked for, so they cannot be avoided; the hub's are made by many tasks.
     """
-    first, second = salt(
-        stops.withColumnRenamed("line_id", "line_a"),
-        stops.withColumnRenamed("line_id", "line_b"),
-        ["station_id"],
-        "line_a",
-        _ROWS_PER_PIECE,
-    )
-    # A fixed number of tasks, because Spark would size them by the join's small input.
-    tasks = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, second = (stops.withColumnRenamed("line_id", name) for name in ("line_a", "line_b"))
     return (
-        first.repartition(tasks, "station_id", "_salt")
-        .join(second.repartition(tasks, "station_id", "_salt"), ["station_id", "_salt"])
+        fan_out_join(first, second, ["station_id"], spread_by="line_a")
         .where("line_a < line_b")
         .groupBy("line_a", "line_b")
         .agg(F.count("*").alias("shared_stations"))
@@ -113,8 +100,9 @@ def _meetings(spans: DataFrame, stops: DataFrame) -> DataFrame:
         lines="count(*)",
         main_line="max_by(line_id, struct(stops, line_id))",
     )
-    others = roles.where("line_id <> main_line")
-    at_stations = spans.join(others.where("lines > 2").select("line_id", "station_id"), "line_id")
+    others = checkpoint(roles.where("line_id <> main_line"))
+    junctions = others.where("lines > 2").select("line_id", "station_id")
+    at_stations = fan_out_join(spans, junctions, ["line_id"], spread_by="node").where("station_id IS NOT NULL")
     visits = checkpoint(spans.join(others.select("line_id", "main_line").distinct(), "line_id"))
     hosts = spans.withColumnRenamed("line_id", "main_line").join(others, "main_line", "left_semi")
 

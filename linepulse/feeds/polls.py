@@ -96,5 +96,5 @@ def ingest(feed: Feed, responses: DataFrame) -> DataFrame:
     """The raw rows that `responses` give, with their `poll_id`. Nothing is stored."""
     entries = checkpoint(entries_of(feed, responses))
     faults = entries.groupBy("poll_id").agg(F.count("fault").alias("faults"))
-    rows = rows_of(entries, faults.where("faults = 0").select("poll_id"))
+    rows = rows_of(entries, checkpoint(faults.where("faults = 0").select("poll_id")))
     return rows.select("id", "poll_id", *feed.schema.names[1:])

@@ -9,6 +9,7 @@ from linepulse.operators.frames import figures, named
 from linepulse.session import checkpoint
 
 ROWS_PER_TASK = 2_000_000
+ROWS_PER_FAN_OUT = 256
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -24,6 +25,15 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
+def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join where a row meets many `partners`, so that the work lies in the output rather than the input."""
+    sides, keys = salt(rows, partners, on, spread_by, ROWS_PER_FAN_OUT), [*on, "_salt"]
+    # A fixed number of tasks, because Spark would size them by the small input.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread, copied = (side.repartition(tasks, *keys) for side in sides)
+    return spread.join(copied, keys, "left").drop("_salt")
+
+
 def salt(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_piece: int
 ) -> tuple[DataFrame, DataFrame]:

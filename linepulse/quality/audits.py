@@ -10,6 +10,7 @@ from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.functions.text import clean_id
 from linepulse.models import marts, staging
 from linepulse.operators.frames import named, union_all, union_labelled
+from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
 
 # Why staging leaves a feed's raw row out: a missing key or, failing that, an unusable value.
@@ -74,7 +75,7 @@ def suspect_station_names(raw_disruptions: DataFrame, station_names: DataFrame)
     listed = station_names.groupBy(clean_id("station_id").alias("station_id")).agg(F.min(name).alias("listed_name"))
     differs = F.col("listed_name").isNotNull() & ~name.eqNullSafe(F.col("listed_name"))
     return (
-        spellings.join(listed, "station_id", "left")
+        lookup_join(spellings, listed, ["station_id"], spread_by="station_name")
         .groupBy("station_id")
         .agg(
             F.sum("rows").alias("notices"),
