@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linepulse.feeds.feed import Feed
 from linepulse.feeds.responses import parse_responses
 from linepulse.operators.frames import named
+from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
 
 # Ids are handed out by this many independent counters, each within a range of its own.
@@ -77,18 +78,18 @@ def rows_of(entries: DataFrame, accepted: DataFrame, after_id: int = 0, most_ent
     """
     lane_start = F.col("lane") * most_entries + (after_id + 1)
     reserved_so_far = F.sum("entries").over(Window.partitionBy("lane").orderBy("response_id"))
-    first_ids = (
+    first_ids = checkpoint(
         entries.groupBy("poll_id", "response_id")
         .agg(F.count("position").alias("entries"))
         .join(accepted, "poll_id")
         .withColumn("lane", F.pmod(F.xxhash64("response_id"), F.lit(ID_LANES)))
-        .withColumn("first_id", lane_start + reserved_so_far - F.col("entries"))
+        .select("response_id", (lane_start + reserved_so_far - F.col("entries")).alias("first_id"), *accepted.columns)
     )
-    row_id = F.col("first_id") + F.col("position")
+    kept = entries.where(F.col("row").isNotNull()).drop("poll_id")
     return (
-        entries.where(F.col("row").isNotNull())
-        .join(first_ids, ["poll_id", "response_id"])
-        .select(row_id.alias("id"), "row.*", F.col("polled_at").alias("ingested_at"), *accepted.columns)
+        lookup_join(kept, first_ids, ["response_id"], spread_by="position")
+        .where(F.col("first_id").isNotNull())
+        .selectExpr("first_id + position AS id", "row.*", "polled_at AS ingested_at", *accepted.columns)
     )
 
 

@@ -49,7 +49,7 @@ def with_distance(assigned: DataFrame) -> DataFrame:
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # One mean per cluster.
+    # There are only as many means as clusters.
     return assigned.join(F.broadcast(means), "cluster_id").select(*assigned.columns, distance.alias("distance"))
 
 

@@ -17,6 +17,8 @@ from linepulse.plans.incremental import fold
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 
+CURRENT_STATUS, PERIODS, ALERTS = "current_line_status", "line_status_periods", "line_status_alerts"
+
 # A line's highest severity at each instant, and the version of this table that first held the instant.
 _STATES = Totals(
     "line_states",
@@ -51,11 +53,11 @@ def upsert_current_status(warehouse: Warehouse, readings: DataFrame) -> None:
         "ingested_at",
         "ingested_at AS first_seen",
     )
-    fold(warehouse.mart("current_line_status"), delivered, latest)
+    fold(warehouse.mart(CURRENT_STATUS), delivered, latest)
 
 
 def read_current_status(warehouse: Warehouse) -> DataFrame:
-    return warehouse.mart("current_line_status").read()
+    return warehouse.mart(CURRENT_STATUS).read()
 
 
 def merge_periods(warehouse: Warehouse, readings: DataFrame) -> None:
@@ -119,11 +121,11 @@ def _states(warehouse: Warehouse) -> Table:
 
 
 def _periods(warehouse: Warehouse) -> Table:
-    return warehouse.mart("line_status_periods", "ended_on")
+    return warehouse.mart(PERIODS, "ended_on")
 
 
 def _alerts(warehouse: Warehouse) -> Table:
-    return warehouse.mart("line_status_alerts", "changed_on")
+    return warehouse.mart(ALERTS, "changed_on")
 
 
 def _first_change(states: Table, follower: Table) -> date:

@@ -6,6 +6,7 @@ it, because nobody can tell which poll it would leave incomplete.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.sources.files import EVERY_FILE
@@ -18,14 +19,19 @@ _READ_OPTIONS = {**EVERY_FILE, "mode": "FAILFAST", "timeZone": "UTC"}
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every response landed in `folder` or below."""
-    return spark.read.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder)
+    return _identified(spark.read.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder))
 
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The responses in `folder` or below, as a stream. A batch takes all new files, so no poll is cut."""
-    return spark.readStream.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder)
+    return _identified(spark.readStream.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder))
 
 
 def land(responses: DataFrame, folder: str) -> None:
     """Write archived responses into a landing folder that nothing is reading yet."""
     responses.write.mode("append").options(**WRITE_OPTIONS).json(folder)
+
+
+def _identified(responses: DataFrame) -> DataFrame:
+    needed = ("response_id", "poll_id", "polled_at")
+    return responses.withColumns({key: F.coalesce(key, F.raise_error(f"a landed line lacks {key}")) for key in needed})

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from linepulse.plans.catalog import create_namespaces, expose
 from linepulse.plans.incremental import bookmark
 from linepulse.sources.table import Marks, Table
 from linepulse.sources.warehouse import Warehouse
@@ -18,7 +19,7 @@ from linepulse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches.
+    """A stream and what to do with each of its batches. One that keeps a single mart is named after it.
 
     Progress is kept under the warehouse's root, beside the tables whose bookmarks count its batches.
     A batch that was under way at a stop comes again with the same rows and number.
@@ -39,9 +40,14 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.rows.writeStream.foreachBatch(self.on_batch).trigger(**trigger)
+        create_namespaces(self.warehouse)
+        writer = self.rows.writeStream.foreachBatch(self._take).trigger(**trigger)
         return writer.start(checkpointLocation=self.warehouse.path("streams", self.name))
 
+    def _take(self, batch: DataFrame, number: int) -> None:
+        self.on_batch(batch, number)
+        expose(self.warehouse, "marts", self.name)
+
 
 def unseen_batch(table: Table, number: int) -> Marks | None:
     """The bookmark to publish with batch `number`, or None if the table already holds that batch."""

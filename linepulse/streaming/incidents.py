@@ -13,6 +13,8 @@ from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 from linepulse.streaming.batches import StreamJob, unseen_batch
 
+INCIDENTS = "station_incidents"
+
 _KEY = ("station_id", "disruption_type")
 
 
@@ -35,7 +37,7 @@ def station_incidents(warehouse: Warehouse, raw_disruptions: DataFrame, longest_
 
     notices = staging.dated_notices(raw_disruptions)
     spans = notices.selectExpr(*_KEY, "ingested_at AS first_seen", "ingested_at AS last_seen", "1 AS notices")
-    return StreamJob(warehouse, "station_incidents", spans, on_batch, every_minutes=30)
+    return StreamJob(warehouse, INCIDENTS, spans, on_batch, every_minutes=30)
 
 
 def read_incidents(warehouse: Warehouse) -> DataFrame:
@@ -63,4 +65,4 @@ def join_spans(spans: DataFrame, longest_gap: int) -> DataFrame:
 
 
 def _incidents(warehouse: Warehouse) -> Table:
-    return warehouse.mart("station_incidents", "last_date")
+    return warehouse.mart(INCIDENTS, "last_date")

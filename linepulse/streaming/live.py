@@ -17,7 +17,7 @@ from linepulse.models.totals import Totals
 from linepulse.operators.frames import best_per_key, union_all, union_labelled
 from linepulse.operators.joins import newest_per_key
 from linepulse.plans.incremental import fold, follow_totals, totals_table
-from linepulse.plans.line_states import merge_alerts
+from linepulse.plans.line_states import ALERTS, merge_alerts
 from linepulse.sources.warehouse import Warehouse
 from linepulse.streaming.batches import StreamJob, unseen_batch
 
@@ -58,7 +58,7 @@ def line_performance(warehouse: Warehouse, raw_status: DataFrame) -> StreamJob:
 def status_alerts(warehouse: Warehouse, raw_status: DataFrame, scoring: Scoring = STANDARD) -> StreamJob:
     """Keep a table of the instants at which lines became disrupted or recovered."""
     readings = staging.dated_readings(raw_status).select("line_id", "ingested_at", "ingested_date", "status_severity")
-    return StreamJob(warehouse, "status_alerts", readings, lambda batch, _: merge_alerts(warehouse, batch, scoring))
+    return StreamJob(warehouse, ALERTS, readings, lambda batch, _: merge_alerts(warehouse, batch, scoring))
 
 
 def arrival_board(warehouse: Warehouse, raw_arrivals: DataFrame) -> StreamJob:

@@ -6,6 +6,7 @@ from linepulse.feeds.polls import entries_of, ingest, summarise_polls
 from linepulse.feeds.registry import LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
 from linepulse.feeds.responses import field_profile, parse_responses
 from linepulse.sources.exports import read_responses
+from linepulse.sources.landing import land, read_landed
 from tests.support import at, frame, response, rows_of, status_document
 
 
@@ -78,6 +79,15 @@ def test_a_stop_is_named_by_the_list_then_by_the_payload(landed, disruptions):
     ]
 
 
+def test_landing_keeps_every_response_as_it_was_and_refuses_one_without_a_poll(spark, awkward, landed, tmp_path):
+    responses = read_responses(spark, awkward, "line_status")
+    land(responses, str(tmp_path))
+    assert rows_of(read_landed(spark, str(tmp_path))) == rows_of(responses)
+    land(landed(response(None, [])), str(tmp_path))
+    with pytest.raises(Exception, match="lacks poll_id"):
+        ingest(LINE_STATUS, read_landed(spark, str(tmp_path)))
+
+
 def test_a_feed_says_which_list_it_lacks():
     with pytest.raises(ValueError, match="station_names"):
         STATION_DISRUPTIONS.using({})

@@ -118,7 +118,7 @@ def test_a_feed_stores_each_poll_once_and_keeps_invalid_ones_out_of_its_marts(sp
 def test_a_started_stream_takes_what_is_there_and_waits_for_its_next_interval(warehouse, source):
     arrivals = source("line_arrivals")
     arrivals.add(prediction("08:00", 30), prediction("08:15", 90), prediction("08:15", 60))
-    query = live.arrival_board(warehouse, arrivals.stream).start()
+    query = live.arrival_board(replace(warehouse, catalog_prefix="live_"), arrivals.stream).start()
     try:
         for _ in range(600):
             if query.lastProgress or query.awaitTermination(0.1):
@@ -126,4 +126,4 @@ def test_a_started_stream_takes_what_is_there_and_waits_for_its_next_interval(wa
         assert query.isActive
     finally:
         query.stop()
-    assert rows_of(warehouse.mart(live.ARRIVAL_BOARD).read(), "time_to_station") == [60]
+    assert rows_of(warehouse.spark.table("live_marts.arrival_board"), "time_to_station") == [60]
