@@ -19,7 +19,8 @@ CALL = ("line_id", "vehicle_id", "station_id", "destination_id")
 
 def with_severity_in_force(polls: DataFrame, readings: DataFrame, at: str, life: int = STATUS_LIFE) -> DataFrame:
     """Add the `status_severity` of each distinct `line_id` and instant `at`; null if no state is recent enough."""
-    matched = timeline.as_of(polls, line_states(readings), ["line_id"], at, "ingested_at", "status_severity", life)
+    states = line_states(readings)
+    matched = timeline.as_of_within(polls, states, ["line_id"], at, "ingested_at", "status_severity", life)
     return matched.withColumnRenamed("answer", "status_severity")
 
 

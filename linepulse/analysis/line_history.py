@@ -26,8 +26,8 @@ def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
     asked = lookups.select("lookup_id", clean_id("line_id").alias("line_id"), "asked_at")
     question, instant = ["line_id", "asked_at"], ["status_at", "line_id"]
     readings = readings.withColumnRenamed("ingested_at", "status_at")
-    questions, instants = asked.select(*question).dropna().distinct(), readings.select(*instant).distinct()
-    matched = timeline.as_of(questions, instants, ["line_id"], "asked_at", at="status_at", value="status_at")
+    questions = checkpoint(asked.select(*question).dropna().distinct())
+    matched = timeline.as_of(questions, readings, ["line_id"], "asked_at", at="status_at", value="status_at")
     matched = checkpoint(matched.withColumnRenamed("answer", "status_at").dropna())
 
     texts = ["status_severity", "status_description", "disruption_reason"]

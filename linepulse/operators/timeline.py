@@ -95,35 +95,37 @@ def with_next(rows: DataFrame, keys: Sequence[str], at: str, within: int, column
 
 
 def as_of(
-    questions: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    asked_at: str,
-    at: str,
-    value: Column | str,
-    within: int | None = None,
+    questions: DataFrame, states: DataFrame, keys: Sequence[str], asked_at: str, at: str, value: str
 ) -> DataFrame:
     """Add `answer` to each question: the `value` of its key's latest state at or before `asked_at`, or null.
 
-    `within` limits how old that state may be. Without a limit, `value` must rise with `at`. States
-    must be one per key and instant, and neither instants nor values may be null. Aggregate repeated
-    questions first, since they would share a task.
+    `value` must rise with `at`, and neither may be null. Only the states in an hour that is asked
+    about are sorted; of any other hour just the last one counts. Questions are read several times,
+    and equal ones share a task, so pass them distinct and checkpointed.
     """
-    length = within * _HORIZONS_PER_SLICE if within else HOUR
-    asked = questions.withColumns(
-        {"_at": F.col(asked_at), "_slice": slot_number(asked_at, length), "_asks": F.lit(True)}
-    )
-    reached = _slices_reached(at, length, within) if within else slot_number(at, length)
-    events = union_all([asked, states.select(*keys, *named({"_at": at, "_slice": reached, "answer": value}))])
+    asked = _as_questions(questions, asked_at, HOUR)
+    known = states.select(*keys, *named({"_at": at, "_slice": slot_number(at, HOUR), "answer": value}))
+    nearby = known.join(asked, ["_slice", *keys], "left_semi").distinct()
+    carried = _carried_rows(union_all([asked, known]), keys, "answer", needed_by=F.col("_asks"))
+    answer = F.max("answer").over(_slice_so_far(keys, ["_at", "_asks"], Window.currentRow))
+    answered = union_all([asked, nearby, carried]).withColumn("answer", answer)
+    return answered.where("_asks").select(*questions.columns, "answer")
+
+
+def as_of_within(
+    questions: DataFrame, states: DataFrame, keys: Sequence[str], asked_at: str, at: str, value: str, within: int
+) -> DataFrame:
+    """Like `as_of`, with no answer from a state older than the horizon `within`.
 
+    Here `value` need not rise, but there must be one state per key and instant.
+    """
+    length = within * _HORIZONS_PER_SLICE
+    known = states.select(*keys, *named({"_at": at, "_slice": _slices_reached(at, length, within), "answer": value}))
     so_far = _slice_so_far(keys, ["_at", "_asks"], Window.currentRow)
-    answer = F.last("answer", ignorenulls=True).over(so_far)
-    if within:
-        answered_at = F.max(F.when(F.isnull("_asks"), F.col("_at"))).over(so_far)
-        answer = F.when(micros_between(answered_at, "_at") <= within, answer)
-    else:
-        events = _with_carried_rows(events, keys, "answer")
-    return events.withColumn("answer", answer).where("_asks").select(*questions.columns, "answer")
+    answered_at = F.max(F.when(F.isnull("_asks"), F.col("_at"))).over(so_far)
+    answer = F.when(micros_between(answered_at, "_at") <= within, F.last("answer", ignorenulls=True).over(so_far))
+    answered = union_all([_as_questions(questions, asked_at, length), known]).withColumn("answer", answer)
+    return answered.where("_asks").select(*questions.columns, "answer")
 
 
 def overlap_links(spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
@@ -135,7 +137,7 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], start: str, end: str, n
     sliced = spans.withColumns({"_slice": slot_number(start, HOUR), "_far": F.struct(end, name)})
     furthest = F.max("_far").over(_slice_so_far(keys, [start, name], -1))
     return (
-        _with_carried_rows(sliced, keys, "_far")
+        union_all([sliced, _carried_rows(sliced, keys, "_far", needed_by=F.lit(True))])
         .withColumn("_far", furthest)
         .where(F.col(f"_far.{end}") >= F.col(start))
         .select(F.col(f"_far.{name}").alias("a"), F.col(name).alias("b"))
@@ -148,11 +150,15 @@ def _slices_reached(at: str, length: int, offset: int) -> Column:
     return F.explode(F.sequence(slot_number(at, length), shifted))
 
 
-def _with_carried_rows(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add a row per key and slice that holds only the highest `value` of the key's earlier slices."""
+def _as_questions(rows: DataFrame, asked_at: str, length: int) -> DataFrame:
+    return rows.withColumns({"_at": F.col(asked_at), "_slice": slot_number(asked_at, length), "_asks": F.lit(True)})
+
+
+def _carried_rows(rows: DataFrame, keys: Sequence[str], value: str, needed_by: Column) -> DataFrame:
+    """For each key and slice with a row that needs it, the highest `value` of the key's earlier slices."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = rows.groupBy(*keys, "_slice").agg(F.max(value).alias(value))
-    return union_all([rows, per_slice.withColumn(value, F.max(value).over(earlier))])
+    per_slice = rows.groupBy(*keys, "_slice").agg(F.max(value).alias(value), F.bool_or(needed_by).alias("_needed"))
+    return per_slice.withColumn(value, F.max(value).over(earlier)).where("_needed").drop("_needed")
 
 
 def _slice_so_far(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
