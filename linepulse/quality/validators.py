@@ -5,7 +5,7 @@ history: a row for every scheduled run, five minutes after a poll was due, on ev
 """
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +74,9 @@ def _fresh_rows(
     """Per run, `row_count` and `measures` of the rows stamped within `window` before it, both ends included."""
     measures = {"row_count": "count(*)", **measures}
     if as_of:
-        fresh = raw.where(F.col("ingested_at").between(as_of - timedelta(microseconds=window), as_of))
-        return fresh.agg(F.lit(as_of).alias("as_of"), *named(measures))
+        until = as_of.astimezone(UTC)
+        fresh = _stamped_between(raw, until - timedelta(microseconds=window), until)
+        return fresh.agg(F.lit(until).alias("as_of"), *named(measures))
 
     # Each row goes straight to the runs that see it, so rows are never joined with the schedule.
     stamp = F.unix_micros("ingested_at")
@@ -96,3 +97,10 @@ def _fresh_rows(
         .agg(F.bool_or("due").alias("due"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
         .where("due")
     )
+
+
+def _stamped_between(raw: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    if "ingested_date" in raw.columns:
+        # Lets Spark skip the folders of all other dates in a stored history.
+        raw = raw.where(F.col("ingested_date").between(since.date(), until.date()))
+    return raw.where(F.col("ingested_at").between(since, until))

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from linepulse.feeds.registry import LINE_STATUS
 from linepulse.models.marts import LINE_PERFORMANCE, STATION_RELIABILITY
+from linepulse.plans.history import import_history
+from linepulse.quality.validators import validate_line_status
 from linepulse.queries import QUERIES
 from linepulse.sources.exports import read_export
-from tests.support import plan_of
+from tests.support import at, frame, plan_of, reading, rows_of
 
 
 def test_line_performance_reads_no_free_text_and_aggregates_before_shuffling(spark, typical):
@@ -30,6 +33,14 @@ def test_the_last_week_is_cut_out_by_the_parquet_scan(spark, typical):
     assert "GreaterThanOrEqual(ingested_at" in plan_of(QUERIES["disruptions_last_7_days"](spark, typical))
 
 
+def test_validating_one_instant_reads_only_its_dates_of_a_stored_history(spark, warehouse):
+    readings = [reading("2025-03-01T00:00", 1), reading("2025-03-09T23:58", 1), reading("00:01", 1)]
+    import_history(warehouse, LINE_STATUS, frame(spark, "line_status", readings))
+    verdict = validate_line_status(warehouse.raw("line_status").read(), at("00:02"))
+    assert re.search(r"PartitionFilters: .*>= 2025-03-09.*<= 2025-03-10", plan_of(verdict))
+    assert rows_of(verdict, "row_count") == [2]
+
+
 @pytest.mark.parametrize("query", ["line_availability", "prediction_slip", "waits_by_line_status"])
 def test_windows_over_single_polls_are_split_by_time(spark, typical, query):
     windows = re.findall(r"windowspecdefinition\((\w+)#", plan_of(QUERIES[query](spark, typical)))
