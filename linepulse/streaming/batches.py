@@ -52,4 +52,7 @@ class StreamJob:
 def unseen_batch(table: Table, number: int) -> Marks | None:
     """The bookmark to publish with batch `number`, or None if the table already holds that batch."""
     merged_up_to = bookmark(table, "batch")
-    return {"batch": number} if merged_up_to is None or number > merged_up_to else None
+    # Spark repeats only the last batch, so an earlier number belongs to other rows.
+    if merged_up_to is not None and number < merged_up_to:
+        raise ValueError(f"{table.name} holds batch {merged_up_to}, but its stream has started over at {number}")
+    return None if number == merged_up_to else {"batch": number}

@@ -67,6 +67,16 @@ def test_a_batch_that_comes_again_is_not_added_again(warehouse, source):
     assert rows_of(warehouse.mart(live.FEED_VOLUME.name).read()) == [("status", at("08:00"), 2, at("08:30"))]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_rows(warehouse, source):
+    status = source("line_status")
+    job = live.volume_by_hour(warehouse, {"status": status.stream})
+    for stamp in ("08:00", "08:15"):
+        status.add(reading(stamp, 1))
+        job.drain()
+    with pytest.raises(StreamingQueryException, match="started over"):
+        replace(job, name="without_checkpoint").drain()
+
+
 def test_a_late_notice_joins_two_incidents_across_midnight(warehouse, source):
     notices = source("station_disruptions")
     job = incidents.station_incidents(warehouse, notices.stream)
