@@ -1,86 +1,129 @@
 """Connected components and nearest sources in undirected graphs, given as edges between `a` and `b`.
 
-Transit graphs are long and thin, so one Spark job per hop would take hundreds of jobs. Instead
-the edges are sorted into blocks of bounded size, a task covers any distance within its block, and
-shuffles settle what crosses blocks. Blocks are cut by edge, so a hub spreads over as many as it
-needs. Every pass is saved in the shared folder.
+Transit graphs are long and thin, so one Spark job per hop would take hundreds of jobs. Both
+operators therefore shrink the graph first, in passes that grow with the logarithm of its size.
+Every step is an aggregation or a join that splits hubs, and every pass is saved in the shared folder.
 """
 
+import logging
 from itertools import count
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import block_offers, block_roots
-from linepulse.session import checkpoint, written_out
+from linepulse.operators.frames import figures, union_all
+from linepulse.operators.joins import lookup_join
+from linepulse.session import scratch_path, written_out
 
-EDGES_PER_BLOCK = 100_000
+log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` on an edge with its `component`, which is named after one of its nodes.
 
-    In each pass nodes draw lots and merge into the lowest lot they can see. That removes a constant
-    share of the nodes whatever the graph's shape, so passes grow with the logarithm of its size
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass nodes draw lots and merge into the lowest lot within two hops. That removes a constant
+    share of the nodes whatever the graph's shape, and all of a star or a clique at once
+    (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018).
     """
-    node_type = edges.schema["a"].dataType.simpleString()
-    edges = checkpoint(edges.select("a", "b").distinct())
-    merges = []
+    edges, merges = written_out(edges.select("a", "b")), []
     for draw in count():
-        blocks = _block_count(edges, edges_per_block)
-        forest = checkpoint(
-            edges.repartitionByRange(blocks, "a", "b")
-            .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(draw)) for end in "ab"})
-            .mapInPandas(block_roots, f"node {node_type}, lot bigint, root {node_type}")
-        )
-        if blocks == 1:
+        log.debug("contracting the graph, pass %d", draw + 1)
+        merges.append(_lowest_within_two_hops(edges, draw))
+        edges = written_out(_contracted(edges, merges[-1]))
+        if edges.isEmpty():
             break
-        merges.append(checkpoint(forest.groupBy("node").agg(F.min_by("root", "lot").alias("merged"))))
-        edges = written_out(_contracted(forest, merges[-1]))
 
-    components = forest.select("node", F.col("root").alias("component"))
+    components = merges.pop()
     for merge in reversed(merges):
-        resolved = merge.join(components.withColumnRenamed("node", "merged"), "merged", "left")
-        components = resolved.select("node", F.coalesce("component", "merged").alias("component"))
-    return components
+        resolved = lookup_join(merge, components.toDF("merged", "component"), ["merged"], spread_by="node")
+        components = written_out(resolved.select("node", F.coalesce("component", "merged").alias("merged")))
+    return components.toDF("node", "component")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Every `node` that can reach one of the `sources`, with the nearest `source` and the `hops` to it.
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every `node` that can reach one of the `sources`, with the `hops` to the nearest `source`.
 
-    Of equally near sources the least wins. A pass is needed for each block that a shortest path
-    enters, and visits only the blocks in which something changed.
+    Of equally near sources the least wins. Chains of nodes with two neighbours are crossed in one
+    step, so the search takes a pass per junction on a shortest path, however long the path is.
     """
-    arcs = checkpoint(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    blocks = _block_count(arcs, edges_per_block)
-    arcs = checkpoint(arcs.repartitionByRange(blocks, "a", "b").withColumn("block", F.spark_partition_id()))
-    entries = arcs.select(F.col("a").alias("node"), F.col("block").alias("entered")).distinct()
-
-    start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    best = checkpoint(start.withColumn("fresh", F.lit(True)))
-    while True:
-        known = checkpoint(best.join(entries, "node"))
-        active = known.where("fresh").select(F.col("entered").alias("block")).distinct()
-        offers = (
-            known.groupBy("entered")
-            .cogroup(arcs.join(active, "block", "left_semi").groupBy("block"))
-            .applyInPandas(block_offers, start.schema)
-        )
-        nearest = F.min(F.struct("hops", "source", "fresh")).alias("nearest")
-        candidates = best.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
-        best = written_out(candidates.groupBy("node").agg(nearest).select("node", "nearest.*"))
-        if blocks == 1 or best.where("fresh").isEmpty():
-            return best.drop("fresh")
-
-
-def _block_count(edges: DataFrame, edges_per_block: int) -> int:
-    return max(1, ceil(edges.count() / edges_per_block))
-
-
-def _contracted(forest: DataFrame, merge: DataFrame) -> DataFrame:
-    """The forest's edges between what their ends were merged into."""
-    ends = forest.join(merge, "node").join(merge.toDF("root", "merged_root"), "root")
-    between = ends.select(F.least("merged", "merged_root").alias("a"), F.greatest("merged", "merged_root").alias("b"))
+    sources = written_out(sources.select("node").distinct())
+    routes = _routes_to_junctions(written_out(_both_ways(edges).where("a <> b").distinct()), sources)
+    junctions = _spread_from(sources, routes.where("from_junction"))
+    return _nearest(junctions.union(_offers(routes.where("NOT from_junction"), junctions)))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+
+
+def _lowest_within_two_hops(edges: DataFrame, draw: int) -> DataFrame:
+    def lowest(seen: DataFrame) -> DataFrame:
+        lot = F.xxhash64("merged", F.lit(draw))
+        return written_out(seen.groupBy(F.col("a").alias("node")).agg(F.min_by("merged", lot).alias("merged")))
+
+    in_sight = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (a, b)")
+    within_one_hop = lowest(in_sight.withColumnRenamed("b", "merged"))
+    return lowest(lookup_join(in_sight, within_one_hop.toDF("b", "merged"), ["b"], spread_by="a"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between what their ends were merged into."""
+    for end, other in ("ab", "ba"):
+        edges = lookup_join(edges, merge.toDF(end, f"merged_{end}"), [end], spread_by=other)
+    between = edges.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
     return between.where("a <> b").distinct()
+
+
+def _routes_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each way of leaving each `node`, the first junction met, its `end`, and the `hops` to it.
+
+    A junction is a source, or a node with other than two neighbours. A route that has not arrived
+    appends the route that leads on from its end, which doubles its length. Rings without a junction have no routes.
+    """
+    crossings = arcs.groupBy("a").count().where("count <> 2").select("a")
+    junctions = written_out(crossings.union(sources).distinct().withColumn("is_junction", F.lit(True)))
+    for end, other in ("ab", "ba"):
+        arcs = lookup_join(arcs, junctions.toDF(end, f"{end}_is_junction"), [end], spread_by=other)
+    steps = arcs.selectExpr(
+        "a AS node",
+        "b AS first",
+        "a_is_junction IS TRUE AS from_junction",
+        "a AS last",
+        "b AS end",
+        "1 AS hops",
+        "b_is_junction IS TRUE AS arrived",
+    )
+    latest, finished = written_out(steps), []
+    while all(figures(latest, arrived="count_if(arrived)", under_way="count_if(NOT arrived)")):
+        log.debug("doubling routes along chains, pass %d", len(finished) + 1)
+        onward = union_all([latest, *finished]).where("NOT from_junction").selectExpr("struct(*) AS onward")
+        # Exactly two routes leave a node within a chain, so no key of this join is hot.
+        joined = latest.where("NOT arrived").join(onward, F.expr("onward.node = end AND onward.first <> last"))
+        finished.append(latest.where("arrived"))
+        beyond = ("onward.last", "onward.end", "hops + onward.hops AS hops", "onward.arrived")
+        latest = written_out(joined.selectExpr("node", "first", "from_junction", *beyond))
+    return written_out(union_all([latest.where("arrived"), *finished]).select("node", "from_junction", "end", "hops"))
+
+
+def _spread_from(sources: DataFrame, routes: DataFrame) -> DataFrame:
+    """The nearest source of each junction. A pass expands only the junctions that the last one improved."""
+    frontier = sources.selectExpr("node", "0 AS hops", "node AS source")
+    folder, reader = scratch_path(sources.sparkSession, "reach"), sources.sparkSession.read.schema(frontier.schema)
+    for step in count():
+        frontier.write.parquet(f"{folder}/{step}")
+        frontier, reached = reader.parquet(f"{folder}/{step}"), reader.parquet(f"{folder}/*")
+        if frontier.isEmpty():
+            return written_out(_nearest(reached))
+        log.debug("expanding the frontier, pass %d", step + 1)
+        no_worse = F.expr("known.node = node AND (known.hops, known.source) <= (hops, source)")
+        frontier = _nearest(_offers(routes, frontier)).join(reached.selectExpr("struct(*) AS known"), no_worse, "anti")
+
+
+def _offers(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """The sources that nodes can get to by a route that ends at a `reached` junction."""
+    ends = lookup_join(routes, reached.toDF("end", "beyond", "source"), ["end"], spread_by="node")
+    return ends.where("beyond IS NOT NULL").selectExpr("node", "hops + beyond AS hops", "source")
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("nearest")).select("node", "nearest.*")

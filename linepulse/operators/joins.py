@@ -10,11 +10,11 @@ from linepulse.session import checkpoint
 
 ROWS_PER_TASK = 2_000_000
 ROWS_PER_FAN_OUT = 256
-MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row and each of its fields take in a hash table, not counting text.
 _ROW_BYTES, _FIELD_BYTES = 48, 8
+_COARSER = 1024
 
 
 def salted_join(
@@ -35,28 +35,34 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread
 
 
 def salt(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_piece: int
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    rows_per_piece: int,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `_salt` column to join on as well.
 
     Rows go to a piece by the hash of `spread_by`, so a retried task sends them the same way. Only
-    the lookup rows of hot keys are copied. The broadcast list holds the `MAX_HOT_KEYS` hottest
-    keys; any other has less than that fraction of the rows and is joined in one piece.
+    the lookup rows of hot keys are copied. Every hot key is split, however many there are: their
+    list is broadcast if it measures within `max_bytes`, and is otherwise joined under a coarser salt.
     """
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-    pieces = F.coalesce("_pieces", F.lit(1))
+    count_column = f"_pieces_of_{rows_per_piece}"
+    counts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_piece).alias(count_column))
+    hot_keys = checkpoint(counts.where(F.col(count_column) > 1))
+    if _measured_bytes(hot_keys) <= max_bytes:
+        hot_keys = F.broadcast(hot_keys)
+        counted = facts.join(hot_keys, list(on), "left")
+    else:
+        coarse_facts, coarse_keys = salt(facts, hot_keys, on, spread_by, rows_per_piece * _COARSER, max_bytes)
+        counted = coarse_facts.join(coarse_keys, [*on, "_salt"], "left")
+    pieces = F.coalesce(count_column, F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     has_null = F.array_contains(F.array(*(F.isnull(column) for column in on)), True)
     piece = F.when(has_null, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), pieces))
-    spread = facts.join(hot_keys, list(on), "left").withColumn("_salt", piece)
     copied = lookup.join(hot_keys, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.drop("_pieces"), copied.drop("_pieces")
+    return counted.withColumn("_salt", piece).drop(count_column), copied.drop(count_column)
 
 
 def lookup_join(

@@ -46,24 +46,25 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
     spokes = [(names[300], spoke) for spoke in names[301:450]]
     edges = [*pairwise(names[:300]), *spokes, *zip(names[450:475], names[475:])]
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges * 2, "a string, b string"), 60)):
+    for node, component in rows_of(connected_components(spark.createDataFrame(edges * 2, "a string, b string"))):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == components_of(edges)
     assert all(component in members for component, members in found.items())
 
 
-@pytest.mark.parametrize("edges_per_block", [200, 10_000])
-def test_nearest_sources_have_no_distance_limit_and_ties_go_to_the_least(spark, edges_per_block):
+def test_nearest_sources_have_no_distance_limit_and_ties_go_to_the_least(spark):
     line = [f"s{number:03d}" for number in range(300)]
     edges = [*pairwise(line), ("s020", "s150"), ("x", "y"), *(("s005", f"spoke{number}") for number in range(40))]
-    sources = ["s010", "s000", "s060", "s060"]
+    rings = [[f"{name}{number % 9}" for number in range(10)] for name in ("ring", "lonely_ring")]
+    edges += [*pairwise(rings[0]), *pairwise(rings[1]), *pairwise(["s299", "loop1", "loop2", "s299", "s299"])]
+    sources = ["s010", "s000", "s060", "s060", "ring3", "on_no_edge"]
     reached = defaultdict(list)
     for source in sources:
         for node, hops in hops_from(source, edges).items():
             reached[node].append((hops, source))
 
     starts = spark.createDataFrame(zip(sources), "node string")
-    found = nearest_sources(spark.createDataFrame(edges, "a string, b string"), starts, edges_per_block)
+    found = nearest_sources(spark.createDataFrame(edges, "a string, b string"), starts)
     assert rows_of(found) == sorted((node, *min(offers)) for node, offers in reached.items())
 
 
@@ -105,6 +106,15 @@ def test_salt_splits_hot_and_null_keys_and_copies_only_the_hot_lookup_row(spark,
     assert copied.count() == 1000 + 9
 
 
+def test_salt_splits_every_hot_key_although_their_list_is_too_large_to_broadcast(spark):
+    facts, lookup = spark.range(120_000).selectExpr("id", "id % 12000 AS key"), spark.range(12_000).toDF("key")
+    spread, copied = salt(facts, lookup, ["key"], spread_by="id", rows_per_piece=5, max_bytes=1000)
+    assert copied.count() == 2 * 12_000
+    assert spread.join(copied, ["key", "_salt"]).count() == 120_000
+    assert spread.select("key", "_salt").distinct().count() > 23_900
+    assert sorted(spread.columns) == ["_salt", "id", "key"]
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, hot_facts):
     lookup = spark.createDataFrame([(0, "x" * 1000)], "key long, text string")
     within, beyond = (lookup_join(hot_facts, lookup, ["key"], "id", max_bytes) for max_bytes in (2000, 1000))
