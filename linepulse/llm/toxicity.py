@@ -1,10 +1,10 @@
 """Grading toxicity by cumulative-link ordinal regression.
 
-A text has one score, the weighted sum of its words' log counts, and the chance that its grade is
-above the k-th is sigmoid(score - threshold k). All grades share the weights; only the ordered
-thresholds differ (McCullagh, "Regression models for ordinal data", 1980).
+A text's terms are its words and their stems. It has one score, the weighted sum of its terms' log
+counts, and the chance that its grade is above the k-th is sigmoid(score - threshold k). All grades share
+the weights; only the ordered thresholds differ (McCullagh, "Regression models for ordinal data", 1980).
 
-Spark draws a bounded sample of the labelled documents, counts their words and finds those that
+Spark draws a bounded sample of the labelled documents, counts their terms and finds those that
 go with toxicity. The fit sees only those counts. Scoring reads every text whole and shuffles nothing.
 """
 
@@ -18,25 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import lengths, portions
-from linepulse.llm.columns import with_fields, word_hashes
+from linepulse.llm.columns import let, with_fields, words
 from linepulse.operators.joins import lookup_join
 from linepulse.session import written_out
 
 MAX_TRAINING_ROWS = 20_000
 
-# The G statistic that chance exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
+_STEM_LETTERS = 4
+# A term is telling if toxic texts have it this many times as often, and chance gives its G statistic once in 1,000.
+_TIMES_AS_OFTEN, _SIGNIFICANT = 2, 10.83
 # A word is abusive in itself if this share of the documents with it are toxic, counting one more that is not.
 _ABUSIVE_SHARE = 0.85
 _STEPS = 600
-_WORDS_AT_ONCE = 1_000_000
+_TERMS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the `words` that matter with their `weights`, and a threshold between each two `grades`."""
+    """The hashes of the `terms` that matter with their `weights`, and a threshold between each two `grades`."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
@@ -45,17 +46,17 @@ class SeverityModel:
         @F.arrow_udf("severity double, grade int, toxic_probability double, toxic boolean")
         def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                for docs in portions(batch, lengths(batch), _WORDS_AT_ONCE):
+                for docs in portions(batch, lengths(batch), _TERMS_AT_ONCE):
                     above = _sigmoid(self._scores(docs)[:, None] - self.thresholds)
                     chances = -np.diff(above, prepend=1, append=0)
                     toxic = chances @ (self.grades > 0)
                     fields = [chances @ self.grades, self.grades[(above > 0.5).sum(axis=1)], toxic, toxic > cutoff]
                     yield pa.StructArray.from_arrays(fields, ["severity", "grade", "toxic_probability", "toxic"])
 
-        return severity(word_hashes(text))
+        return severity(_terms(text))
 
     def _scores(self, docs: pa.ListArray) -> np.ndarray:
-        features = pd.Index(self.words).get_indexer(docs.flatten().to_numpy())
+        features = pd.Index(self.terms).get_indexer(docs.flatten().to_numpy())
         rows, known = np.repeat(np.arange(len(docs)), lengths(docs)), features >= 0
         cells, counts = np.unique(features[known] * len(docs) + rows[known], return_counts=True)
         features, rows = np.divmod(cells, len(docs))
@@ -77,35 +78,35 @@ def train_severity_model(
 
     Args:
         grade: the column of `labels` with whole numbers, 0 for harmless and higher for worse.
-        sparsity: the L1 penalty, which leaves most words without weight.
+        sparsity: the L1 penalty, which leaves most terms without weight.
         escalate_at: for labels that only say whether a text is toxic. A toxic one goes up a grade at each of
             these numbers of abusive words, that is, words which hardly occur in harmless texts.
     """
     graded = labels.dropna(subset=["doc_id", grade]).groupBy("doc_id").agg(F.max(grade).cast("int").alias("grade"))
     chosen = F.broadcast(graded.orderBy(F.xxhash64("doc_id")).limit(max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade")
-    sample = written_out(texts.agg(word_hashes(F.max("text")).alias("words")))
+    sample = written_out(texts.agg(_terms(F.max("text")).alias("terms")))
     examples = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
     grades = examples["grade"].to_numpy()
     if len(set(grades)) < 2:
         return SeverityModel(np.empty(0, np.int64), np.empty(0), np.int32([max(grades, default=0)]), np.empty(0))
 
-    cells = _telling_word_counts(sample, grades).toArrow().sort_by([("doc_id", "ascending"), ("word", "ascending")])
+    cells = _telling_term_counts(sample, grades).toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     rows, counts = np.searchsorted(examples["doc_id"].to_numpy(), cells["doc_id"].to_numpy()), cells["count"].to_numpy()
-    words, features = np.unique(cells["word"].to_numpy(), return_inverse=True)
+    terms, features = np.unique(cells["term"].to_numpy(), return_inverse=True)
     if escalate_at:
         abusive = np.bincount(features, grades[rows] > 0) >= _ABUSIVE_SHARE * (np.bincount(features) + 1)
-        abuse = np.bincount(rows, counts * abusive[features], len(grades))
+        abuse = np.bincount(rows, counts * (abusive & (terms % 2 == 0))[features], len(grades))
         grades = grades + (grades > 0) * np.digitize(abuse, escalate_at)
     levels, ranks = np.unique(grades, return_inverse=True)
     weights, thresholds = fit_cumulative_link(rows, features, np.log1p(counts), ranks, sparsity)
-    return SeverityModel(words[weights != 0], weights[weights != 0], levels.astype(np.int32), thresholds)
+    return SeverityModel(terms[weights != 0], weights[weights != 0], levels.astype(np.int32), thresholds)
 
 
 def with_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
     """Add the expected `severity`, the median `grade`, `toxic_probability`, and `toxic` if that is above `cutoff`.
 
-    Any grade above 0 is toxic. A null or empty text is graded like one whose words have no weight.
+    Any grade above 0 is toxic. A null or empty text is graded like one whose terms have no weight.
     Every row is kept, repeated or not, and columns with these four names are replaced.
     """
     return with_fields(docs, model.assess("text", cutoff))
@@ -145,21 +146,32 @@ def fit_cumulative_link(
     return weights, thresholds
 
 
-def _telling_word_counts(sample: DataFrame, grades: np.ndarray) -> DataFrame:
-    """Each document's `count` of each `word` that is significantly more common above the lowest grade (G-test)."""
+def _terms(text: Column | str) -> Column:
+    """An even hash for each word and an odd one for its stem, through which forms never seen still count."""
+
+    def hashes(found: Column) -> Column:
+        whole = F.transform(found, lambda word: F.xxhash64(word).bitwiseAND(-2))
+        return F.concat(whole, F.transform(found, lambda word: F.xxhash64(word.substr(1, _STEM_LETTERS)).bitwiseOR(1)))
+
+    return let(words(text), hashes)
+
+
+def _telling_term_counts(sample: DataFrame, grades: np.ndarray) -> DataFrame:
+    """Each document's `count` of each `term` that is significantly more common above the lowest grade (G-test)."""
     lowest, size = int(grades.min()), len(grades)
     worse = int((grades > lowest).sum())
     spread = (
-        sample.select("grade", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+        sample.select("grade", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("docs"), F.count_if(F.col("grade") > lowest).alias("worse"))
     )
-    with_word = _log_likelihood(F.col("worse"), F.col("docs"))
+    with_term = _log_likelihood(F.col("worse"), F.col("docs"))
     without = _log_likelihood(worse - F.col("worse"), size - F.col("docs"))
-    significant = 2 * (with_word + without - _log_likelihood(F.lit(worse), F.lit(size))) >= _SIGNIFICANT
-    telling = written_out(spread.where(significant & (F.col("worse") * size > F.col("docs") * worse)))
-    occurrences = sample.select("doc_id", F.explode("words").alias("word"))
-    return lookup_join(occurrences, telling, ["word"], "doc_id").dropna().groupBy("doc_id", "word").count()
+    significant = 2 * (with_term + without - _log_likelihood(F.lit(worse), F.lit(size))) >= _SIGNIFICANT
+    commoner = F.col("worse") / worse > _TIMES_AS_OFTEN * (F.col("docs") - F.col("worse")) / (size - worse)
+    telling = written_out(spread.where(significant & commoner))
+    occurrences = sample.select("doc_id", F.explode("terms").alias("term"))
+    return lookup_join(occurrences, telling, ["term"], "doc_id").dropna().groupBy("doc_id", "term").count()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
