@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from linepulse.sources.warehouse import Warehouse
 
 MODEL = "reason_category"
 
-# The model keeps the commonest words, which bounds its size. Rarer ones are mostly place names.
-VOCABULARY_SIZE = 4096
+# Every word is hashed to one of this many features, which bounds the model and leaves no word out.
+FEATURES = 2**15
 
 
 def labelled_reasons(raw_status: DataFrame) -> DataFrame:
@@ -34,15 +34,14 @@ def train(warehouse: Warehouse, reasons: DataFrame) -> None:
     teach the model its station's name instead of its cause.
     """
     distinct = reasons.where("actual_category IS NOT NULL").select("reason", "actual_category").distinct()
-    texts = checkpoint(_with_words(distinct).drop("reason"))
-    learnt = {"classifier": "", "labels": [""], "vocabulary": [""]}
+    texts = checkpoint(_with_features(distinct).select("actual_category", "features"))
+    learnt = {"classifier": "", "labels": [""]}
     if not texts.isEmpty():
         indexer = StringIndexer(inputCol="actual_category", outputCol="label", stringOrderType="alphabetAsc").fit(texts)
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(texts)
-        learnt = {"classifier": uuid.uuid4().hex, "labels": indexer.labels, "vocabulary": counter.vocabulary}
+        learnt = {"classifier": uuid.uuid4().hex, "labels": indexer.labels}
         # Unscaled, a rare word needs more evidence than a common one to earn a weight.
         regression = LogisticRegression(family="multinomial", regParam=0.01, standardization=False, tol=1e-4)
-        regression.fit(counter.transform(indexer.transform(texts))).save(_path(warehouse, learnt["classifier"]))
+        regression.fit(indexer.transform(texts)).save(_path(warehouse, learnt["classifier"]))
     warehouse.model(MODEL).overwrite(literal_rows(warehouse.spark, [learnt]))
 
 
@@ -51,18 +50,17 @@ def score(warehouse: Warehouse, reasons: DataFrame) -> DataFrame:
     learnt = warehouse.model(MODEL).read().first()
     if not learnt.classifier:
         return reasons.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-    counter = CountVectorizerModel.from_vocabulary(learnt.vocabulary, inputCol="words", outputCol="features")
     classifier = LogisticRegressionModel.load(_path(warehouse, learnt.classifier))
-    return classifier.transform(counter.transform(_with_words(reasons))).select(
+    return classifier.transform(_with_features(reasons)).select(
         *reasons.columns,
         F.lit(learnt.labels)[F.col("prediction").cast("int")].alias("predicted_category"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
-def _with_words(reasons: DataFrame) -> DataFrame:
-    # The empty word is in every text, so that there is a feature even if no text has a letter.
-    return reasons.withColumn("words", F.array_append(words("reason"), ""))
+def _with_features(reasons: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
+    return hasher.transform(reasons.withColumn("words", words("reason")))
 
 
 def _path(warehouse: Warehouse, classifier: str) -> str:

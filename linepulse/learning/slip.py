@@ -19,9 +19,6 @@ from linepulse.sources.warehouse import Warehouse
 MODEL = "arrival_slip"
 FACTORS = ("status_level", "line_level", "outlook_level")
 
-# Residuals are whole seconds within this range, which bounds the memory that an exact median takes.
-_LARGEST_EFFECT = 7200
-
 # An effect seen n times is shrunk by n / (n + this), so that rare levels stay near zero.
 _SHRINKAGE = 5
 
@@ -49,7 +46,8 @@ def train(warehouse: Warehouse, examples: DataFrame) -> None:
     """Learn each factor's effects from examples with their true `slip_seconds`, and store them."""
     unexplained, learnt = examples.withColumn("predicted_slip_seconds", F.lit(0.0)), {}
     residual = F.rint(F.col("slip_seconds") - F.col("predicted_slip_seconds"))
-    median = F.median(F.greatest(F.least(residual, F.lit(_LARGEST_EFFECT)), F.lit(-_LARGEST_EFFECT)).cast("int"))
+    # A sketch, so that memory is bounded however widely the residuals spread.
+    median = F.percentile_approx(residual, 0.5)
     effect = (median * F.count("*") / (F.count("*") + _SHRINKAGE)).alias("effect")
     for factor in FACTORS:
         learnt[factor] = checkpoint(unexplained.groupBy(F.col(factor).alias("level")).agg(effect))

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out dates, no peeking ahead, and sense on next to no data."""
 
 from datetime import timedelta
+from itertools import product
 from math import dist
 from statistics import fmean, median
 
@@ -24,6 +25,12 @@ from tests.support import (
 )
 
 
+def made_up_texts():
+    """Twelve texts of the same 5,832 invented words, which makes each commoner than any other word."""
+    words = " ".join(map("".join, product("bcdfghjklmnpqrstvz", repeat=3)))
+    return [f"{words} {number}" for number in range(12)]
+
+
 def mean_profile(members):
     return [fmean(shares) for shares in zip(*members)]
 
@@ -155,3 +162,30 @@ def test_topics_follow_what_advisories_say_and_not_where(spark):
         (frozenset({"lift", "broken", "north"}), 6, 3),
         (frozenset({"hall", "flooded", "lower"}), 6, 3),
     }
+
+
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    sayings = [*made_up_texts(), *["lift broken"] * 3]
+    notices = [notice("08:00", f"S{number}", description=saying) for number, saying in enumerate(sayings)]
+    staged = staging.station_disruptions(frame(spark, "station_disruptions", notices))
+    found = rows_of(topics.advisory_topics(staged, topics=2, terms=2), "notices", "terms")
+    assert found == [(3, "broken, lift"), (12, "bbb, bbc")]
+
+
+def test_labels_that_only_rare_words_tell_apart_are_learnt(spark, warehouse):
+    rare = {"flooded": "weather", "flooded!": "weather", "strike": "staff", "strike!": "staff"}
+    labels = dict.fromkeys(made_up_texts(), "works") | rare
+    rows = [reading("08:00", 9, reason=reason, disruption_category=label) for reason, label in labels.items()]
+    labelled = reasons.labelled_reasons(frame(spark, "line_status", rows))
+    reasons.train(warehouse, labelled)
+    assert dict(rows_of(reasons.score(warehouse, labelled), "reason", "predicted_category")) == labels
+
+
+def test_a_steady_slip_of_ten_hours_is_learnt(spark, warehouse):
+    examples = spark.range(500).select(
+        F.timestamp_seconds("id").alias("predicted_at"),
+        F.lit(36_000.0).alias("slip_seconds"),
+        *(F.lit("steady").alias(factor) for factor in slip.FACTORS),
+    )
+    slip.train(warehouse, examples)
+    assert slip.score(warehouse, examples).first().predicted_slip_seconds == pytest.approx(36_000, abs=1)
