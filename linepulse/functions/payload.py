@@ -27,18 +27,21 @@ _ANY_INSTANT = (
 
 def documents_in(body: Column, document_type: str) -> Column:
     """The documents of a body that is one JSON object or an array of objects; null for anything else."""
-    # Spark stops reading at the end of the first JSON value, so the body is read inside an envelope
-    # whose last field proves that nothing was cut off or left over.
-    opening = F.when(body.rlike(r"\A\s*\{"), '{"one":').otherwise('{"many":')
+    # Spark stops reading at the end of the first JSON value, so the body is read inside an envelope of two
+    # entries. Their key is a hash of the body, which it cannot supply: finding just those two proves that
+    # nothing was cut off or left over.
+    is_single, seal = F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), F.xxhash64(body).cast("string")
+    listed = F.when(is_single, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     envelope = F.from_json(
-        F.concat(opening, body, F.lit(',"complete":true}')),
-        f"one {document_type}, many array<{document_type}>, complete boolean, unreadable string",
+        F.concat(F.lit('{"sealed":{"'), seal, F.lit('":'), listed, F.lit(',"'), seal, F.lit('":[]}}')),
+        f"sealed map<string, array<{document_type}>>, unreadable string",
         _STRICT_JSON,
     )
 
     def unwrapped(parsed: Column) -> Column:
-        documents = F.coalesce(parsed.many, F.array(parsed.one))
-        return F.when(parsed.complete & parsed.unreadable.isNull() & F.forall(documents, F.isnotnull), documents)
+        documents = F.get(F.map_values(parsed.sealed), 0)
+        intact = parsed.unreadable.isNull() & (F.map_keys(parsed.sealed) == F.array_repeat(seal, 2))
+        return F.when(intact & F.forall(documents, F.isnotnull) & ((F.size(documents) == 1) | ~is_single), documents)
 
     # As the argument of a lambda the envelope is parsed once, however often it is looked at.
     return F.transform(F.array(envelope), unwrapped)[0]

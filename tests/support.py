@@ -21,6 +21,17 @@ from linepulse.sources.files import Folder
 
 _ids = count(1)
 
+# Made up for the tests: each starts as JSON and goes on like the rest of an object around it.
+BODIES_WITH_TRAILING_TEXT = (
+    '[],"x":1',
+    '{"id": "red"},"status":500',
+    '[{"id": "red"}],"complete":true} <html>',
+    'null,"one":{}',
+    '{}],"x":[{}',
+    '[],"x":[]}} <html>',
+    '[]},"sealed":{"x":[]',
+)
+
 
 def at(text):
     """The UTC instant of an ISO text; a bare time is on 10 March 2025."""

@@ -7,7 +7,7 @@ from linepulse.feeds.registry import LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPT
 from linepulse.feeds.responses import field_profile, parse_responses
 from linepulse.sources.exports import read_responses
 from linepulse.sources.landing import land, read_landed
-from tests.support import at, frame, response, rows_of, status_document
+from tests.support import BODIES_WITH_TRAILING_TEXT, at, frame, response, rows_of, status_document
 
 
 @pytest.fixture
@@ -54,6 +54,17 @@ def test_a_severity_must_be_an_integer_that_can_be_stored(landed, severity):
     assert rejections(LINE_STATUS, landed(response(1, status_document(severity)))) == {1: "null_status_severity"}
 
 
+def test_text_after_the_json_of_a_body_rejects_its_poll(landed):
+    responses = landed(*(response(number, body) for number, body in enumerate(BODIES_WITH_TRAILING_TEXT)))
+    assert set(rejections(LINE_STATUS, responses).values()) == {"malformed"}
+    assert ingest(LINE_ARRIVALS, responses).isEmpty()
+
+
+def test_a_response_that_came_thousands_of_times_counts_once(landed):
+    flood = landed(*[response(1, status_document(3))] * 3000, response(2, status_document(4)))
+    assert rows_of(ingest(LINE_STATUS, flood), "status_severity") == [3, 4]
+
+
 def test_departed_vehicles_are_filtered_whatever_else_they_hold(landed):
     body = [{"lineId": None}, {"timeToStation": -1, "naptanId": None}, {"timeToStation": 0, "expectedArrival": "due"}]
     rows = ingest(LINE_ARRIVALS, landed(response(1, body)))

@@ -12,7 +12,7 @@ from linepulse.functions.payload import documents_in, iso_instant
 from linepulse.functions.scores import STANDARD, Scoring, percentage, rounded_ratio
 from linepulse.functions.text import clean_id, title_case
 from linepulse.operators.frames import named
-from tests.support import at
+from tests.support import BODIES_WITH_TRAILING_TEXT, at
 
 
 @pytest.fixture
@@ -108,6 +108,6 @@ def test_a_body_must_be_exactly_one_object_or_one_array_of_objects(evaluated):
     usable = {"[]": 0, "{}": 1, ' \n{"a": [1, {}]}\n': 1, '[{"a": 1, "a": 2},\n {}]': 2}
     broken = ["", "null", "3", '"{}"', "[null]", '[{}, "{}"]', "[[]]", "[{}", "[{},]", "{},{}", "[] x", "[]}", "[]]"]
     lenient_json = ["{'a': 1}", '{"a": NaN}', '{"a": 01}', "{a: 1}"]
-    expected = usable | dict.fromkeys([*broken, *lenient_json, None])
+    expected = usable | dict.fromkeys([*broken, *lenient_json, *BODIES_WITH_TRAILING_TEXT, None])
     for document_type in ("struct<>", "map<string, string>", "struct<a: variant>"):
         assert evaluated(F.array_size(documents_in(F.col("body"), document_type)), "body string", expected) == expected
