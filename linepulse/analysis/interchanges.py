@@ -8,7 +8,7 @@ from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.operators import timeline
 from linepulse.operators.frames import union_all
 from linepulse.operators.graph import connected_components
-from linepulse.operators.joins import fan_out_join, with_group_totals
+from linepulse.operators.joins import fan_out_join, lookup_join, with_group_totals
 from linepulse.session import checkpoint
 
 _HOURS_PER_WORD = 64
@@ -25,25 +25,29 @@ def line_stops(predictions: DataFrame) -> DataFrame:
 def co_disruption(stops: DataFrame, readings: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
     """For lines that share a station, how much more often than by chance both are disrupted in an hour.
 
-    A line's hours are packed into bits, so two lines are compared 64 hours at a time.
+    A line's hours are packed into the bits of one row, so two lines are compared within a row, 64 hours at a time.
     """
     hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot_number("ingested_at", HOUR) % _HOURS_PER_WORD)
     words = readings.groupBy("line_id", slot_number("ingested_at", HOUR * _HOURS_PER_WORD).alias("word")).agg(
         F.bit_or(hour_bit).alias("seen"),
         F.bit_or(F.when(scoring.is_disrupted(F.col("status_severity")), hour_bit)).alias("disrupted"),
     )
-    words, pairs = checkpoint(words), checkpoint(_lines_that_meet(checkpoint(stops)))
-    words_a, words_b = (words.toDF(f"line_{side}", "word", f"{side}_seen", f"{side}_disrupted") for side in "ab")
-    with_both = fan_out_join(pairs, words_a, ["line_a"], spread_by="line_b").join(words_b, ["line_b", "word"], "left")
+    calendars = words.groupBy("line_id").agg(F.expr("map_from_entries(collect_list((word, (seen, disrupted))))"))
+    calendars, pairs = checkpoint(calendars), checkpoint(_lines_that_meet(checkpoint(stops)))
+    with_both = pairs
+    for side, other in ("ab", "ba"):
+        with_both = lookup_join(with_both, calendars.toDF(f"line_{side}", side), [f"line_{side}"], f"line_{other}")
     hours = {
-        "common_hours": "a_seen & b_seen",
-        "a_hours": "a_disrupted & b_seen",
-        "b_hours": "a_seen & b_disrupted",
-        "both_hours": "a_disrupted & b_disrupted",
+        "common_hours": "w.x.seen & w.y.seen",
+        "a_hours": "w.x.disrupted & w.y.seen",
+        "b_hours": "w.x.seen & w.y.disrupted",
+        "both_hours": "w.x.disrupted & w.y.disrupted",
     }
+    counts = (f"reduce(words, 0L, (n, w) -> n + nvl(bit_count({bits}), 0)) AS {name}" for name, bits in hours.items())
+    side_by_side = F.expr("map_values(map_zip_with(a, b, (word, x, y) -> (x AS x, y AS y)))")
     return (
-        with_both.groupBy(*pairs.columns)
-        .agg(*(F.expr(f"coalesce(sum(bit_count({bits})), 0) AS {name}") for name, bits in hours.items()))
+        with_both.withColumn("words", F.coalesce(side_by_side, F.array()))
+        .selectExpr(*pairs.columns, *counts)
         .withColumn("lift", F.expr("try_divide(both_hours * common_hours, a_hours * b_hours)"))
     )
 
@@ -54,7 +58,7 @@ def network_incidents(episodes: DataFrame, stops: DataFrame) -> DataFrame:
     Each episode gets its incident's earliest episode as the origin, and its numbers of episodes and lines.
     """
     spans = checkpoint(episodes.where("line_id <> ''").select("line_id", "started_at", "last_seen_at"))
-    # Numbered in time order, so that the episodes of one incident tend to fall into one block of the graph.
+    # Numbered in time order, so that an incident's least node is its origin.
     spans = checkpoint(spans.orderBy("started_at", "line_id").withColumn("node", F.monotonically_increasing_id()))
     links = timeline.overlap_links(_meetings(spans, stops), _MEETING, "started_at", "last_seen_at", "node")
     linked = spans.join(connected_components(links), "node", "left")
@@ -103,8 +107,10 @@ def _meetings(spans: DataFrame, stops: DataFrame) -> DataFrame:
     others = checkpoint(roles.where("line_id <> main_line"))
     junctions = others.where("lines > 2").select("line_id", "station_id")
     at_stations = fan_out_join(spans, junctions, ["line_id"], spread_by="node").where("station_id IS NOT NULL")
-    visits = checkpoint(spans.join(others.select("line_id", "main_line").distinct(), "line_id"))
-    hosts = spans.withColumnRenamed("line_id", "main_line").join(others, "main_line", "left_semi")
+    neighbours = checkpoint(others.select("line_id", "main_line").distinct())
+    visits = checkpoint(fan_out_join(spans, neighbours, ["line_id"], spread_by="node").where("main_line IS NOT NULL"))
+    main_lines = neighbours.selectExpr("main_line AS line_id", "main_line").distinct()
+    hosts = lookup_join(spans, main_lines, ["line_id"], spread_by="node").where("main_line IS NOT NULL")
 
     # Visitors need not meet each other. Each is cut off where the host's last episode within it ends,
     # so if two still overlap, they do so during an episode of the host, which links them anyway.

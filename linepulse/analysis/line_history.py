@@ -8,7 +8,7 @@ from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.functions.text import clean_id
 from linepulse.operators import timeline
 from linepulse.operators.frames import best_per_key
-from linepulse.operators.joins import salted_join
+from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
 
 
@@ -33,8 +33,8 @@ def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
     texts = ["status_severity", "status_description", "disruption_reason"]
     candidates = readings.select(*instant, "id", *texts).join(matched, instant, "left_semi")
     statuses = best_per_key(candidates, instant, [F.col("status_severity"), F.bitwise_not("id")], entries=F.count("*"))
-    answers = salted_join(matched, statuses, instant, spread_by="asked_at")
-    answered = salted_join(asked, answers, question, spread_by="lookup_id")
+    answers = lookup_join(matched, checkpoint(statuses), instant, spread_by="asked_at")
+    answered = lookup_join(asked, checkpoint(answers), question, spread_by="lookup_id")
     return answered.select(*asked.columns, "status_at", F.coalesce("entries", F.lit(0)).alias("entries"), *texts)
 
 

@@ -1,5 +1,6 @@
 """Analyses at their limits, and the estimates against exact answers."""
 
+import logging
 from datetime import date, timedelta
 from math import ceil, floor
 from random import Random
@@ -10,7 +11,17 @@ from linepulse.analysis import line_patterns, queries, summaries
 from linepulse.models import staging
 from linepulse.quality.validators import VALIDATORS
 from linepulse.sources.exports import read_export
-from tests.support import assert_same_rows, at, frame, prediction, reading, rows_of, stated_in_sql, write_exports
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    notice,
+    prediction,
+    reading,
+    rows_of,
+    stated_in_sql,
+    write_exports,
+)
 
 
 @pytest.fixture
@@ -107,3 +118,23 @@ def test_any_range_of_dates_can_be_estimated_from_the_daily_sketches(spark):
     sketches = summaries.daily_coverage_sketches(predictions)
     [(stations, vehicles)] = rows_of(summaries.coverage_between(sketches, date(1970, 1, 2), date(1970, 1, 3)))
     assert (stations, vehicles) == (pytest.approx(150_000, rel=0.05), 0)
+
+
+def test_a_long_chain_with_shuffled_ids_and_a_hub_takes_few_passes(spark, tmp_path, caplog):
+    names = [f"s{number:04d}" for number in range(1500)]
+    Random(7).shuffle(names)
+    chain, spokes = names[:1000], names[1000:]
+    arrivals = [prediction("08:00", place + 1, "long", station, vehicle_id="v") for place, station in enumerate(chain)]
+    for spoke in spokes:
+        arrivals += [prediction("08:00", wait, spoke, end, vehicle_id="v") for wait, end in ((1, chain[-1]), (2, spoke))]
+    tables = write_exports(tmp_path, line_arrivals=arrivals, station_disruptions=[notice("08:00", chain[0])])
+
+    def rows_and_passes(query):
+        caplog.clear()
+        with caplog.at_level(logging.DEBUG, "linepulse.operators.graph"):
+            return rows_of(query(spark, tables)), sum(", pass " in message for message in caplog.messages)
+
+    networks, passes = rows_and_passes(queries.station_network_components)
+    assert networks == [(station, "s0000", 1500, 1) for station in sorted(names)] and passes <= 9
+    reach, passes = rows_and_passes(queries.disruption_reach)
+    assert reach == sorted((station, min(place, 1000), chain[0]) for place, station in enumerate(names)) and passes <= 14
