@@ -5,110 +5,110 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse.analysis import arrivals, interchanges, line_history, line_patterns, stations, summaries
 from linepulse.models.inputs import read_notices, read_predictions, read_readings
 from linepulse.models.queries import stg_station_disruptions
-from linepulse.sources.exports import read_export
+from linepulse.sources.exports import Tables, read_export
 from linepulse.sources.warehouse import Warehouse
 
 
-def status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_as_of(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Answer audit questions in bulk: what was this line's status at that instant?"""
     return line_history.status_as_of(read_export(spark, data_dir, "status_lookups"), read_readings(spark, data_dir))
 
 
-def line_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_disruption_episodes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each line's spells of disruption, with start, recovery time and peak severity."""
     return line_history.disruption_episodes(read_readings(spark, data_dir))
 
 
-def line_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_availability(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The share of each day that a line ran undisrupted, weighted by time instead of by readings."""
     return line_history.daily_availability(read_readings(spark, data_dir))
 
 
-def service_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_status_transitions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How each line moves between service bands from one hour to the next."""
     return line_patterns.band_transitions(read_readings(spark, data_dir))
 
 
-def rolling_line_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_line_health(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Seven-day health of every line on each day, with its rank among the lines."""
     return line_patterns.rolling_health(read_readings(spark, data_dir))
 
 
-def severity_by_local_hour(spark: SparkSession, data_dir: str, zone: str = line_patterns.LOCAL_ZONE) -> DataFrame:
+def severity_by_local_hour(spark: SparkSession, data_dir: Tables, zone: str = line_patterns.LOCAL_ZONE) -> DataFrame:
     """Each line's severity by local weekday and hour."""
     return line_patterns.by_local_hour(read_readings(spark, data_dir), zone)
 
 
-def severity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_anomalies(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Hours in which a line's severity was far above its own level of the week before."""
     return line_patterns.anomalies(read_readings(spark, data_dir))
 
 
-def disruption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_rollup(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Disrupted readings by line, week and cause, with every subtotal."""
     return line_patterns.disruption_rollup(read_readings(spark, data_dir))
 
 
-def waits_by_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def waits_by_line_status(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Predicted waits on each line under disrupted and under normal service."""
     return arrivals.waits_by_line_state(read_predictions(spark, data_dir), read_readings(spark, data_dir))
 
 
-def arrivals_at_disrupted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_at_disrupted_stations(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many of each line's predicted arrivals per day were at a station under a current notice."""
     return arrivals.exposure_to_notices(read_predictions(spark, data_dir), read_notices(spark, data_dir))
 
 
-def platform_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_headways(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Predicted gaps between vehicles at each platform, and how often vehicles bunch."""
     return arrivals.platform_headways(read_predictions(spark, data_dir))
 
 
-def prediction_slip(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_slip(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How far a vehicle's expected arrival at a station moves from one poll to the next."""
     return arrivals.prediction_slip(read_predictions(spark, data_dir))
 
 
-def station_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_links(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each line's route map, recovered from the order in which vehicles are due at stations."""
     return stations.station_links(read_predictions(spark, data_dir))
 
 
-def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_network_components(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The separate networks within which passengers can travel, and the disruptions each carries."""
     return stations.networks(station_links(spark, data_dir), stg_station_disruptions(spark, data_dir))
 
 
-def disruption_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_reach(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many stops each station lies from the nearest one that is disrupted now."""
     disrupted = stations.currently_disrupted(read_notices(spark, data_dir))
     return stations.disruption_reach(station_links(spark, data_dir), disrupted)
 
 
-def line_co_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_co_disruption(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How much more often than by chance lines that share a station are disrupted in the same hour."""
     stops = interchanges.line_stops(read_predictions(spark, data_dir))
     return interchanges.co_disruption(stops, read_readings(spark, data_dir))
 
 
-def network_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_incidents(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Disruption episodes grouped into incidents that spread between connected lines."""
     stops = interchanges.line_stops(read_predictions(spark, data_dir))
     return interchanges.network_incidents(line_disruption_episodes(spark, data_dir), stops)
 
 
-def wait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_quantiles_approx(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Typical and worst predicted waits per line and hour of day, within a rank error of 0.2 %."""
     return summaries.wait_quantiles(read_predictions(spark, data_dir))
 
 
-def feed_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_coverage_approx(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Store a sketch of each day's stations and vehicles, and estimate daily and weekly coverage from those."""
     sketches = Warehouse.scratch(spark).state("daily_coverage_sketches")
     sketches.overwrite(summaries.daily_coverage_sketches(read_predictions(spark, data_dir)))
     return summaries.trailing_coverage(sketches.read())
 
 
-def frequent_advisories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_advisories_approx(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The advisory texts behind at least half a percent of all station notices."""
     return summaries.frequent_advisories(stg_station_disruptions(spark, data_dir))

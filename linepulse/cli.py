@@ -8,11 +8,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linepulse import schemas
 from linepulse.feeds.feed import Feed
 from linepulse.feeds.registry import CORE_FEEDS, FEEDS
 from linepulse.models.layers import define_views
 from linepulse.models.marts import MARTS
-from linepulse.plans import catalog, dashboard, feed_run, history, maintenance, publish, rebuild
+from linepulse.plans import audit, catalog, dashboard, feed_run, history, maintenance, policy, publish, rebuild
 from linepulse.quality.checks import ChecksFailed, check_report, require_passing
 from linepulse.quality.declared import DECLARED_CHECKS
 from linepulse.quality.validators import VALIDATORS
@@ -47,13 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _query(spark, options)
         return 0
     warehouse = Warehouse(spark, options.warehouse, options.catalog_prefix)
+    catalog.expose_all(warehouse, FEEDS.values())
     try:
         options.command(warehouse, options)
     except ChecksFailed as failure:
         log.error("failed: %s", failure)
         return 1
-    finally:
-        catalog.expose_all(warehouse, FEEDS.values())
     return 0
 
 
@@ -64,10 +64,9 @@ def _import(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> None:
-    """Take landed polls to raw history and the marts."""
+    """Take newly landed polls to raw history and the marts. Fails unless all are valid and all checks pass."""
     runs = feed_run.run_feeds(warehouse, _feeds_with_lists(warehouse.spark, options), options.landing)
-    if invalid := [run.feed for run in runs if not run.history_valid]:
-        raise ChecksFailed(f"validation of the history of {', '.join(invalid)}")
+    feed_run.require_success(runs)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -91,13 +90,21 @@ def _live(warehouse: Warehouse, options: Namespace) -> None:
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild models in full from raw history, and report their checks."""
-    _show(rebuild.rebuild(warehouse, _histories(warehouse), options.select))
+    if options.plain:
+        for model in MARTS.keys() & set(rebuild.select_models(options.select)):
+            policy.amend_policy(warehouse, MARTS[model], correction=None, gated=False)
+    _show(rebuild.rebuild(warehouse, selection=options.select))
+
+
+def _reprocess(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild line performance under a correction, which later jobs keep."""
+    _show(rebuild.reprocess_line_performance(warehouse, correction=options.correction))
 
 
 def _check(warehouse: Warehouse, _: Namespace) -> None:
     """Run the declared checks on raw history, its staging and the stored marts."""
     marts = {table.name: table.read() for table in warehouse.tables("marts") if table.name in MARTS}
-    report = checkpoint(check_report(define_views(_histories(warehouse)) | marts, DECLARED_CHECKS))
+    report = checkpoint(check_report(define_views(rebuild.stored_histories(warehouse)) | marts, DECLARED_CHECKS))
     _show(report.orderBy("passed", "model", "check_name", "column_name"))
     require_passing(report)
 
@@ -121,8 +128,8 @@ def _freshness(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _publish(warehouse: Warehouse, _: Namespace) -> None:
-    """Publish line performance for the dates that pass the checks."""
-    _show(publish.publish_passing_dates(warehouse, warehouse.raw("line_status").read()).where("NOT published"))
+    """Publish line performance for the dates that pass the checks, now and in later jobs."""
+    _show(publish.publish_passing_dates(warehouse).where("NOT published"))
 
 
 def _dashboard(warehouse: Warehouse, _: Namespace) -> None:
@@ -161,6 +168,15 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(warehouse.spark.sql(options.statement), options.output)
 
 
+def _analyse(warehouse: Warehouse, options: Namespace) -> None:
+    """Run an analysis, such as status_as_of, over the stored history."""
+    if options.name == "status_as_of" and not options.questions:
+        raise SystemExit("linepulse: status_as_of needs --questions")
+    reader = warehouse.spark.read.schema(schemas.STATUS_LOOKUPS)
+    questions = reader.parquet(options.questions) if options.questions else None
+    _deliver(audit.analyse(warehouse, options.name, questions), options.output)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of exported tables."""
     _deliver(QUERIES[options.name](spark, options.exports), options.output)
@@ -177,10 +193,6 @@ def _feeds_with_lists(spark: SparkSession, options: Namespace) -> list[Feed]:
     return [feed.using(read_lists(spark, options.lists, feed.lists)) for feed in feeds]
 
 
-def _histories(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {feed.name: history.open_history(warehouse, feed).read() for feed in CORE_FEEDS}
-
-
 def _keep_running(spark: SparkSession, jobs: list[StreamJob], drain: bool) -> None:
     """Drain the streams, or run them until one fails, so that whatever supervises the process notices."""
     if drain:
@@ -237,7 +249,10 @@ def _parser() -> argparse.ArgumentParser:
     live_table = command(_live, "--drain")
     live_table.add_argument("table", choices=_LIVE_TABLES)
     live_table.add_argument("--rows", required=True, help="folder with a subfolder of Parquet raw rows per feed")
-    command(_rebuild).add_argument("--select", choices=rebuild.SELECTIONS, metavar="LAYER_OR_MODEL")
+    rebuilding = command(_rebuild)
+    rebuilding.add_argument("--select", choices=rebuild.SELECTIONS, metavar="LAYER_OR_MODEL")
+    rebuilding.add_argument("--plain", action="store_true", help="lift the selected marts' gate and correction")
+    command(_reprocess).add_argument("correction", choices=policy.CORRECTIONS)
     command(_check)
     command(_validate, "--as-of").add_argument("--feed", **core_feed)
     command(_freshness, "--as-of", "--feed")
@@ -248,5 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill_names).add_argument("--lists", required=True, **shared["--lists"])
     command(_retired)
     command(_sql, "--output").add_argument("statement")
+    analysis = command(_analyse, "--output")
+    analysis.add_argument("name", choices=audit.ANALYSES, metavar="NAME")
+    analysis.add_argument("--questions", help="Parquet table of lookup_id, line_id and asked_at")
     command(_query, "--exports", "--output", in_warehouse=False).add_argument("name", choices=QUERIES, metavar="NAME")
     return parser

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +56,13 @@ class Feed:
         return replace(self, lists=(), flatten=partial(self.flatten, **{name: lists[name] for name in self.lists}))
 
 
-def each_entry(responses: DataFrame, entries: Column | str) -> DataFrame:
-    """One row per `entry` and its `position`. A response without entries keeps one row, with both null."""
-    exploded = F.posexplode_outer(entries).alias("position", "entry")
-    return responses.select("response_id", "poll_id", "polled_at", "fault", exploded)
+def each_entry(responses: DataFrame, entries: Column) -> DataFrame:
+    """One row per `entry` and its `position`. A response without entries keeps one row, with both null.
+
+    While they are still nested, the `entries_before` them in their response's lane are counted.
+    """
+    shared = ("response_id", "poll_id", "polled_at", "fault", "lane")
+    so_far = Window.partitionBy("lane").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
+    entries_before = F.coalesce(F.sum(F.array_size("entries")).over(so_far), F.lit(0))
+    counted = responses.select(*shared, entries.alias("entries")).withColumn("entries_before", entries_before)
+    return counted.select(*shared, "entries_before", F.posexplode_outer("entries").alias("position", "entry"))

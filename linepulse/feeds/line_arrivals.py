@@ -28,7 +28,7 @@ _DOCUMENT = """struct<
 def flatten(responses: DataFrame) -> DataFrame:
     """One entry per prediction. One without a wait counts as departed; an unreadable arrival time is null."""
     sent = F.col("entry")
-    entries = each_entry(responses, "documents").withColumn("wait", integer_or(sent.timeToStation, -1))
+    entries = each_entry(responses, F.col("documents")).withColumn("wait", integer_or(sent.timeToStation, -1))
     return entries.withColumns(
         {
             "vehicle_id": sent.vehicleId,

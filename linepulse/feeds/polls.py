@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.feeds.feed import Feed
@@ -11,12 +11,9 @@ from linepulse.operators.frames import named
 from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
 
-# Ids are handed out by this many independent counters, each within a range of its own.
-ID_LANES = 4096
-
 
 def entries_of(feed: Feed, responses: DataFrame) -> DataFrame:
-    """Every entry of every distinct response, with its `position` there.
+    """Every entry of every distinct response, with its `position` there and its `serial` in its `lane`.
 
     `row` holds the entry's payload columns, or is null if the entry is filtered. `fault` says why
     the entry or its response rejects the poll. A response without entries leaves a bare row.
@@ -30,6 +27,8 @@ def entries_of(feed: Feed, responses: DataFrame) -> DataFrame:
         "response_id",
         "polled_at",
         "position",
+        "lane",
+        F.expr("entries_before + position AS serial"),
         F.least("fault", F.when(kept, F.concat(F.lit("null_"), first_null(feed.required)))).alias("fault"),
         F.when(kept, F.struct(*payload)).alias("row"),
     )
@@ -69,33 +68,26 @@ def judge_polls(feed: Feed, polls: DataFrame, history_start: datetime | None) ->
     )
 
 
-def rows_of(entries: DataFrame, accepted: DataFrame, after_id: int = 0, most_entries: int = 2**48) -> DataFrame:
-    """The raw rows of the `accepted` polls, each followed by its poll's columns.
+def rows_of(entries: DataFrame, exceptions: DataFrame, after_id: int = 0, most_entries: int = 2**48) -> DataFrame:
+    """The raw rows among `entries`, each followed by its `poll_id` and `poll_valid`.
 
-    Every response reserves an id per entry from the counter that its own id hashes to. So the same
-    responses always give the same ids, and no two rows can share one, as hashed ids would from a few
-    billion rows on. The ids lie above `after_id`, by at most `ID_LANES` times `most_entries`.
+    Polls are valid unless `exceptions` gives their `outcome`: 'invalid', or any other to leave them out.
+    So the list that is joined to the rows is short, and ids need no join at all: each lane has a range of
+    its own. The same responses always give the same ids, and no two rows can share one, as hashed ids
+    would from a few billion rows on. The ids lie above `after_id`, by at most `LANES` times `most_entries`.
     """
-    lane_start = F.col("lane") * most_entries + (after_id + 1)
-    reserved_so_far = F.sum("entries").over(Window.partitionBy("lane").orderBy("response_id"))
-    first_ids = checkpoint(
-        entries.groupBy("poll_id", "response_id")
-        .agg(F.count("position").alias("entries"))
-        .join(accepted, "poll_id")
-        .withColumn("lane", F.pmod(F.xxhash64("response_id"), F.lit(ID_LANES)))
-        .select("response_id", (lane_start + reserved_so_far - F.col("entries")).alias("first_id"), *accepted.columns)
-    )
-    kept = entries.where(F.col("row").isNotNull()).drop("poll_id")
+    kept = entries.where(F.col("row").isNotNull())
+    row_id = F.col("lane") * most_entries + F.col("serial") + (after_id + 1)
     return (
-        lookup_join(kept, first_ids, ["response_id"], spread_by="position")
-        .where(F.col("first_id").isNotNull())
-        .selectExpr("first_id + position AS id", "row.*", "polled_at AS ingested_at", *accepted.columns)
+        lookup_join(kept, exceptions.select("poll_id", "outcome"), ["poll_id"], spread_by="serial")
+        .where("outcome IS NULL OR outcome = 'invalid'")
+        .withColumn("id", row_id)
+        .selectExpr("id", "row.*", "polled_at AS ingested_at", "poll_id", "outcome IS NULL AS poll_valid")
     )
 
 
 def ingest(feed: Feed, responses: DataFrame) -> DataFrame:
     """The raw rows that `responses` give, with their `poll_id`. Nothing is stored."""
     entries = checkpoint(entries_of(feed, responses))
-    faults = entries.groupBy("poll_id").agg(F.count("fault").alias("faults"))
-    rows = rows_of(entries, checkpoint(faults.where("faults = 0").select("poll_id")))
-    return rows.select("id", "poll_id", *feed.schema.names[1:])
+    rejected = entries.where("fault IS NOT NULL").selectExpr("poll_id", "'rejected' AS outcome").distinct()
+    return rows_of(entries, checkpoint(rejected)).select("id", "poll_id", *feed.schema.names[1:])

@@ -2,16 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.payload import documents_in
-from linepulse.operators.frames import named, union_labelled
+from linepulse.operators.frames import figures, named, union_labelled
 from linepulse.operators.joins import with_group_totals
 
 # Fits every JSON object, whatever its keys hold.
 ANY_DOCUMENT = "map<string, string>"
 
+# Responses are dealt into this many lanes by their id. Each lane numbers its own entries.
+LANES = 4096
+_COPIES_PER_TASK = 1000
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, partitioned by its `lane` and sorted there, so that no later step moves the payload.
+
+    Only if some response came too often for one task do the tasks first drop the copies that they read.
+    """
+
+    def first_copies(rows: DataFrame, *key: str) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(*key).orderBy("polled_at"))
+        return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+    if (figures(responses.groupBy("response_id").count(), copies="max(count)").copies or 0) > _COPIES_PER_TASK:
+        responses = first_copies(responses, "response_id")
+    dealt = responses.withColumn("lane", F.pmod(F.xxhash64("response_id"), F.lit(LANES))).repartition("lane")
+    return first_copies(dealt, "lane", "response_id")
+
 
 def parse_responses(
     responses: DataFrame, document_type: str = ANY_DOCUMENT, not_found_is_empty: bool = False
@@ -25,7 +45,7 @@ def parse_responses(
         .otherwise("ok")
     )
     return (
-        responses.dropDuplicates(["response_id"])
+        distinct_responses(responses)
         .withColumn("documents", F.when(answered, documents_in(F.col("body"), document_type)))
         .withColumn("outcome", outcome)
     )

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.models import staging
-from linepulse.sources.exports import read_export
+from linepulse.sources.exports import Tables, read_export
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_readings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return staging.dated_readings(read_export(spark, data_dir, "line_status"))
 
 
-def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_predictions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return staging.dated_predictions(read_export(spark, data_dir, "line_arrivals"))
 
 
-def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_notices(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return staging.dated_notices(read_export(spark, data_dir, "station_disruptions"))

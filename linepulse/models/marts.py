@@ -16,6 +16,8 @@ from linepulse.functions.text import title_case
 from linepulse.models import staging
 from linepulse.models.totals import Totals
 from linepulse.operators.ranking import with_rank
+from linepulse.quality.checks import offends_any
+from linepulse.quality.declared import READING_GATE
 
 _SEVERITY_MEASURES = {"readings": F.sum, "disrupted": F.sum, "severity_total": F.sum, "worst": F.max, "best": F.min}
 
@@ -23,7 +25,7 @@ _SEVERITY_MEASURES = {"readings": F.sum, "disrupted": F.sum, "severity_total": F
 HOURLY_LINE_TOTALS = Totals(
     "hourly_line_totals",
     keys=("line_id", "line_name", "ingested_hour", "ingested_date", "disruption_category"),
-    measures=_SEVERITY_MEASURES,
+    measures=_SEVERITY_MEASURES | {"failing": F.sum},
     date_column="ingested_date",
 )
 DAILY_LINE_TOTALS = Totals(
@@ -94,6 +96,7 @@ def _measure_readings(raw_status: DataFrame, scoring: Scoring) -> DataFrame:
             "severity_total": severity,
             "worst": severity,
             "best": severity,
+            "failing": F.expr(offends_any(READING_GATE)).cast("int"),
         }
     )
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.models import marts, staging
-from linepulse.models.layers import store_mart
 from linepulse.sources.exports import read_export
 from linepulse.sources.warehouse import Warehouse
 
@@ -44,4 +43,7 @@ def station_daily_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    return store_mart(Warehouse.scratch(spark), mart, read_export(spark, data_dir, mart.feed))
+    """Nothing will be merged into this copy, so it is stored without its totals."""
+    table = Warehouse.scratch(spark).mart(mart.name, mart.date_column)
+    table.overwrite(mart.build(read_export(spark, data_dir, mart.feed)))
+    return table.read()

@@ -1,55 +1,36 @@
 """Views of a warehouse in Spark's catalog, so that SQL and BI tools can read it by name.
 
-A view shows the version of its table at the time it was made, so jobs renew it after they publish.
-Nothing here has any effect on a warehouse without a `catalog_prefix`.
+A warehouse with a `catalog_prefix` keeps its views current by itself. This gives views to one that
+was filled without, or in a session with another catalog.
 """
 
 from collections.abc import Iterable
 from functools import partial
 
 from linepulse.feeds.feed import Feed
-from linepulse.models.layers import LAYERS
 from linepulse.session import run_concurrently
-from linepulse.sources.warehouse import Warehouse
-
-# Besides raw history, the namespaces that people read. The others hold the jobs' own state.
-_FOR_READERS = ("marts", "panels", "ledger", "reports", "set_aside")
-
-
-def create_namespaces(warehouse: Warehouse, namespaces: Iterable[str] = LAYERS) -> None:
-    """Create those of the namespaces that are absent; by default raw, staging and marts."""
-    if warehouse.catalog_prefix is not None:
-        for namespace in namespaces:
-            # Dropping a namespace erases its location, so that must not be where the tables lie.
-            name, location = f"{warehouse.catalog_prefix}{namespace}", warehouse.path("catalog", namespace)
-            warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location!r}")
+from linepulse.sources.warehouse import FOR_READERS, Warehouse
 
 
 def expose_all(warehouse: Warehouse, feeds: Iterable[Feed]) -> None:
-    """Renew the views of everything that the warehouse holds for readers."""
+    """Renew the views of everything that the warehouse holds for readers, if it has a `catalog_prefix`."""
     if warehouse.catalog_prefix is None:
         return
-    create_namespaces(warehouse, {*LAYERS, *_FOR_READERS})
-    renewals = [partial(expose_history, warehouse, feed) for feed in feeds]
-    for namespace in _FOR_READERS:
-        renewals += [partial(expose, warehouse, namespace, table.name) for table in warehouse.tables(namespace)]
-    run_concurrently(warehouse.spark, *renewals)
-
-
-def expose_history(warehouse: Warehouse, feed: Feed) -> None:
-    """Renew `raw.<feed>` and `staging.stg_<feed>`."""
-    if history := expose(warehouse, "raw", feed.name):
-        _view(warehouse, "staging", f"stg_{feed.name}", feed.staging.sql(history))
+    tables = [(namespace, table) for namespace in FOR_READERS for table in warehouse.tables(namespace)]
+    run_concurrently(warehouse.spark, *(partial(warehouse.expose, *table) for table in tables))
+    for feed in feeds:
+        expose_staging(warehouse, feed)
 
 
-def expose(warehouse: Warehouse, namespace: str, name: str) -> str | None:
-    """Renew the view of one table, if it has been published, and return the view's name."""
-    if warehouse.catalog_prefix is not None and (table := warehouse.table(namespace, name)).exists:
-        return _view(warehouse, namespace, name, table.sql())
-    return None
+def expose_staging(warehouse: Warehouse, feed: Feed) -> None:
+    """Define `staging.stg_<feed>`. It names the view of raw history, so it follows that one."""
+    if warehouse.catalog_prefix is not None and warehouse.raw(feed.name).exists:
+        warehouse.define_view("staging", f"stg_{feed.name}", feed.staging.sql(warehouse.view_name("raw", feed.name)))
 
 
-def _view(warehouse: Warehouse, namespace: str, name: str, statement: str) -> str:
-    view = f"{warehouse.catalog_prefix}{namespace}.{name}"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
-    return view
+def ensure_history_views(warehouse: Warehouse, feed: Feed) -> None:
+    """Give the feed's raw history and staging their views, if the catalog lacks them."""
+    staged = warehouse.view_name("staging", f"stg_{feed.name}")
+    if warehouse.catalog_prefix is not None and not warehouse.spark.catalog.tableExists(staged):
+        warehouse.expose("raw", warehouse.raw(feed.name))
+        expose_staging(warehouse, feed)

@@ -1,25 +1,25 @@
 """The whole job of a feed: load its polls, validate, bring its marts up to date and check its staging."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.feeds.feed import Feed
-from linepulse.functions.clock import from_micros
 from linepulse.models.marts import Mart
-from linepulse.operators.frames import figures, literal_rows, union_labelled
-from linepulse.plans.catalog import create_namespaces, expose, expose_history
-from linepulse.plans.history import Progress, load_polls
-from linepulse.plans.incremental import ALL_ROWS, Admission, restate_mart
-from linepulse.quality.checks import check_report, failed_checks
+from linepulse.operators.frames import figures, literal_rows, union_all, union_labelled
+from linepulse.plans.history import load_polls, open_history
+from linepulse.plans.incremental import Admission, require_covered, restate_mart
+from linepulse.quality.checks import ChecksFailed, failed_checks
+from linepulse.quality.standing import StandingChecks
 from linepulse.quality.validators import GRACE
-from linepulse.session import checkpoint, map_concurrently, run_concurrently
-from linepulse.sources.landing import read_landed
+from linepulse.session import map_concurrently, run_concurrently
+from linepulse.sources.landing import LandingFolder
 from linepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,22 +27,49 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FeedRun:
-    """How a feed's run went. Its ledger has the outcome of each poll."""
+    """How a feed's run went. Its ledger has the outcome of each poll.
+
+    Polls and inserted rows are those new to this run. Stored rows and check failures are those of all history.
+    """
 
     feed: str
-    history_valid: bool
+    run_number: int
+    valid_polls: int
+    invalid_polls: int
+    rejected_polls: int
+    rows_inserted: int
+    history_rows: int
+    check_failures: int
     failed_checks: list[str]
+    history_valid: bool
+
+    @property
+    def outcome(self) -> str:
+        faults = {
+            "no_polls": not (self.valid_polls or self.invalid_polls or self.rejected_polls),
+            "ingest_failed": self.rejected_polls,
+            "validation_failed": self.invalid_polls or not self.history_valid,
+            "checks_failed": self.check_failures,
+        }
+        return next((fault for fault, applies in faults.items() if applies), "success")
+
+
+def require_success(runs: Iterable[FeedRun]) -> None:
+    """Raise `ChecksFailed`, naming each feed's outcome, unless all runs succeeded."""
+    if failed := [f"{run.feed}: {run.outcome}" for run in runs if run.outcome != "success"]:
+        raise ChecksFailed("; ".join(failed))
 
 
 def run_feeds(warehouse: Warehouse, feeds: Iterable[Feed], landing_zone: str) -> list[FeedRun]:
-    """Run feeds side by side, each from its folder in `landing_zone`.
+    """Run feeds side by side, each on the files that are new in its folder of `landing_zone`.
 
-    A feed that fails does not stop the others; the failures are raised together at the end.
+    A feed that breaks off does not stop the others; the errors are raised together at the end.
     """
 
     def attempt(feed: Feed) -> FeedRun | Exception:
         try:
-            return run_feed(warehouse, feed, read_landed(warehouse.spark, f"{landing_zone}/{feed.name}"))
+            taken = warehouse.state(f"{feed.name}_landed_files", "landed_date")
+            return _run(warehouse, feed, LandingFolder(f"{landing_zone}/{feed.name}", taken).new_responses())
         except Exception as failure:
             failure.add_note(f"in the {feed.name} feed")
             return failure
@@ -54,32 +81,20 @@ def run_feeds(warehouse: Warehouse, feeds: Iterable[Feed], landing_zone: str) ->
 
 
 def run_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> FeedRun:
-    """Take `responses` through the feed's whole job. Failing declared checks are reported and undo nothing."""
-    load_polls(warehouse, feed, responses)
-    history_valid, failed = run_concurrently(
-        warehouse.spark, partial(update_models, warehouse, feed), partial(_check_staging, warehouse, feed)
-    )
-    for failure in failed:
-        log.warning("%s: %s", feed.name, failure)
-    return FeedRun(feed.name, history_valid, failed)
+    """Take `responses` through the feed's whole job. A bad outcome is recorded and returned, and undoes nothing."""
+    return _run(warehouse, feed, [responses])
 
 
 def update_models(warehouse: Warehouse, feed: Feed, admission: Admission | None = None) -> bool:
-    """Bring the feed's marts and views up to date, and say whether its history passed validation.
+    """Bring the feed's marts up to date, and say whether its history passed validation.
 
     If it did not, the marts stay as they are. Unless `admission` says otherwise, a feed with history
     checks has marts over its whole history, and any other has marts up to its latest valid poll.
     """
     history_valid = not feed.history_checks or _validate_history(warehouse, feed)
-    admission = admission or (ALL_ROWS if feed.history_checks else _up_to_latest_valid_poll(warehouse, feed))
-
-    def update(mart: Mart) -> None:
-        restate_mart(warehouse, mart, admission)
-        expose(warehouse, "marts", mart.name)
-
-    create_namespaces(warehouse)
-    updates = [partial(update, mart) for mart in feed.marts if history_valid]
-    run_concurrently(warehouse.spark, partial(expose_history, warehouse, feed), *updates)
+    admission = admission or (Admission.ALL_ROWS if feed.history_checks else Admission.UP_TO_LATEST_VALID_POLL)
+    if history_valid:
+        map_concurrently(warehouse.spark, lambda mart: restate_mart(warehouse, mart, admission), feed.marts)
     return history_valid
 
 
@@ -94,6 +109,11 @@ def read_ledger(warehouse: Warehouse, feeds: Iterable[Feed]) -> DataFrame:
     return union_labelled({feed.name: warehouse.ledger(feed.name).read() for feed in feeds}, "feed")
 
 
+def read_runs(warehouse: Warehouse, feeds: Iterable[Feed]) -> DataFrame:
+    """The record of every run of `feeds`."""
+    return union_all(warehouse.runs(feed.name).read() for feed in feeds)
+
+
 def overdue_feeds(warehouse: Warehouse, feeds: Iterable[Feed], as_of: datetime) -> list[str]:
     """The feeds without an accepted poll in their interval, plus grace, up to `as_of`.
 
@@ -109,14 +129,23 @@ def overdue_feeds(warehouse: Warehouse, feeds: Iterable[Feed], as_of: datetime)
     return [feed.name for feed in feeds if is_overdue(feed)]
 
 
-def _up_to_latest_valid_poll(warehouse: Warehouse, feed: Feed) -> Admission:
-    """Imported rows, and polled ones up to the latest valid poll. So an invalid poll waits for a valid one."""
-    progress = Progress.of(warehouse.raw(feed.name))
-    rows, undecided_from = "poll_id IS NULL", date.min
-    if progress.valid_until is not None:
-        rows += f" OR ingested_at <= timestamp_micros({progress.valid_until})"
-        undecided_from = from_micros(progress.valid_until).date()
-    return Admission("up_to_latest_valid_poll", rows, undecided_from, edition=progress.releases)
+def _run(warehouse: Warehouse, feed: Feed, loads: Iterable[DataFrame]) -> FeedRun:
+    for mart in feed.marts:
+        require_covered(warehouse, mart)
+    open_history(warehouse, feed)
+    counts = sum((load_polls(warehouse, feed, responses) for responses in loads), Counter())
+    history_valid, findings = run_concurrently(
+        warehouse.spark, partial(update_models, warehouse, feed), partial(_check_staging, warehouse, feed)
+    )
+    record = warehouse.runs(feed.name)
+    polls = (counts[outcome] for outcome in ("valid", "invalid", "rejected"))
+    run = FeedRun(feed.name, record.version + 1, *polls, counts["rows"], *findings, history_valid)
+    entry = asdict(run) | {"failed_checks": "; ".join(run.failed_checks), "outcome": run.outcome}
+    log.log(logging.INFO if run.outcome == "success" else logging.WARNING, "%s", entry)
+    # Rewritten whole, so that a row per run does not become a file per run.
+    earlier = [record.read()] if record.exists else []
+    record.overwrite(union_all([*earlier, literal_rows(warehouse.spark, [entry])]).coalesce(1))
+    return run
 
 
 def _validate_history(warehouse: Warehouse, feed: Feed) -> bool:
@@ -133,13 +162,12 @@ def _validate_history(warehouse: Warehouse, feed: Feed) -> bool:
     return valid
 
 
-def _check_staging(warehouse: Warehouse, feed: Feed) -> list[str]:
-    """Run the staging model's checks on the dates that changed since they last ran, and add that to their report."""
-    raw, report = warehouse.raw(feed.name), warehouse.report(f"{feed.name}_checks")
-    if report.marks.get("checked_version") == raw.version:
-        return failed_checks(report.read().where(F.col("history_version") == raw.version))
-    unchecked = raw.read(raw.dates_changed_since(report.marks.get("checked_version", 0)))
-    model = f"stg_{feed.name}"
-    found = checkpoint(check_report({model: feed.staging(unchecked)}, {model: feed.staging_checks}))
-    report.append(found.withColumn("history_version", F.lit(raw.version)), {"checked_version": raw.version})
-    return failed_checks(found)
+def _check_staging(warehouse: Warehouse, feed: Feed) -> tuple[int, int, list[str]]:
+    """Check all of staging and add that to the report. Returns the rows stored, the failures and the failed checks."""
+    checks, reports = StandingChecks(warehouse, feed), warehouse.report(f"{feed.name}_checks")
+    checks.update()
+    results = [row.asDict() | {"history_version": checks.raw.version} for row in checks.report().collect()]
+    report = literal_rows(warehouse.spark, results)
+    if reports.marks.get("checked_version") != checks.raw.version:
+        reports.append(report.coalesce(1), {"checked_version": checks.raw.version})
+    return checks.history_rows(), sum(result["failures"] for result in results), failed_checks(report)

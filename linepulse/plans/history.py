@@ -1,6 +1,7 @@
 """Filling raw history: once from an export, and from then on from landed polls."""
 
 import logging
+from collections import Counter
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Self
@@ -11,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from linepulse import schemas
 from linepulse.feeds.feed import Feed
-from linepulse.feeds.polls import ID_LANES, entries_of, first_null, judge_polls, rows_of, summarise_polls
+from linepulse.feeds.polls import entries_of, first_null, judge_polls, rows_of, summarise_polls
+from linepulse.feeds.responses import LANES
 from linepulse.functions.clock import from_micros, utc_date
 from linepulse.operators.frames import distinct_dates, figures, named, union_all
+from linepulse.operators.joins import lookup_join
+from linepulse.plans.catalog import ensure_history_views
 from linepulse.session import checkpoint
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
@@ -71,6 +75,7 @@ def open_history(warehouse: Warehouse, feed: Feed) -> Table:
     """The feed's raw table, created if it is absent."""
     raw = warehouse.raw(feed.name)
     raw.create(StructType([*feed.schema, *schemas.PROVENANCE]))
+    ensure_history_views(warehouse, feed)
     return raw
 
 
@@ -109,33 +114,44 @@ def import_summary(warehouse: Warehouse, feed: Feed) -> DataFrame:
     )
 
 
-def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
+def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Counter[str]:
     """Append the accepted polls among `responses` to raw history, and record every poll in the ledger.
 
+    Returns how many polls were 'valid', 'invalid' and 'rejected', and how many 'rows' they gave.
     Polls that the ledger knows are skipped. Rows are published before the ledger, and polls that
     already have rows add none, so a load that stopped between the two is finished by the next.
     """
     raw, ledger = open_history(warehouse, feed), warehouse.ledger(feed.name)
     before = Progress.of(raw)
-    # A poll cannot be on record under a date before its own responses, so older dates stay unread.
-    earliest = figures(responses, day=F.min(utc_date("polled_at"))).day if before.loads else None
-    entries = checkpoint(entries_of(feed, _polls_not_in(ledger, responses, earliest)))
-    polls = checkpoint(summarise_polls(feed, entries))
-    batch = figures(polls, entries="sum(entries)", start="unix_micros(min(first_row_at))")
+    entries = checkpoint(entries_of(feed, _not_on_record(ledger, responses)))
+    polls = checkpoint(summarise_polls(feed, entries).withColumn("polled_date", utc_date("polled_at")))
+    batch = figures(
+        polls, entries="sum(entries)", start="unix_micros(min(first_row_at))", dates="collect_set(polled_date)"
+    )
     if ledger.exists and batch.entries is None:
-        return
-
-    history_start, entry_count = from_micros(_lowest(before.history_start, batch.start)), batch.entries or 0
-    polls = judge_polls(feed, polls, history_start)
-    after = before.after_load(entry_count * ID_LANES, batch.start, _report_outcomes(feed, polls))
-    accepted = polls.where("outcome <> 'rejected'").selectExpr("poll_id", "outcome = 'valid' AS poll_valid")
-    rows = rows_of(entries, _polls_not_in(raw, accepted, earliest), before.last_id, entry_count)
+        return Counter()
+
+    start, entry_count = _lowest(before.history_start, batch.start), batch.entries or 0
+    polls = judge_polls(feed, polls, from_micros(start))
+    counts, latest_valid = _report_outcomes(feed, polls)
+    exceptions = polls.where("outcome <> 'valid'")
+    if before.loads:
+        days = {day for day in raw.dates_from(_date_at(batch.start)) if day <= max(batch.dates)}
+        stored = checkpoint(raw.read(days).select("poll_id").distinct().join(polls, "poll_id", "left_semi"))
+        skipped = stored.withColumn("outcome", F.lit("stored"))
+        exceptions = union_all([skipped, exceptions.join(stored, "poll_id", "left_anti")])
+    rows = rows_of(entries, exceptions, before.last_id, entry_count)
+    after = before.after_load(entry_count * LANES, batch.start, latest_valid)
     raw.append(rows.withColumn("ingested_date", utc_date("ingested_at")), asdict(after))
 
-    if recent := ledger.dates_from(earliest):
-        # A late poll can move the start of history back, and with it the verdict on the polls after it.
-        polls = union_all([polls, judge_polls(feed, ledger.read(recent), history_start)])
-    ledger.replace(recent, polls.withColumn("polled_date", utc_date("polled_at")))
+    dates = set(batch.dates)
+    if start != ledger.marks.get("history_start"):
+        # A late poll has moved the start of history back, and with it the verdict on the polls after it.
+        dates |= ledger.dates_from(_date_at(start))
+    if dates & ledger.dates():
+        polls = union_all([polls, judge_polls(feed, ledger.read(dates), from_micros(start))])
+    ledger.replace(dates, polls, {"history_start": start})
+    return counts
 
 
 def _append_imported(raw: Table, rows: DataFrame) -> None:
@@ -160,20 +176,29 @@ def _append_imported(raw: Table, rows: DataFrame) -> None:
     raw.append(rows, asdict(before.after_import(found.last_id, found.start)), rebalance=scattered)
 
 
-def _report_outcomes(feed: Feed, polls: DataFrame) -> int | None:
-    """Log how the polls fared, and return the stamp of the latest valid one."""
+def _report_outcomes(feed: Feed, polls: DataFrame) -> tuple[Counter[str], int | None]:
+    """Log how the polls fared, and return that with the stamp of the latest valid one."""
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("valid", "invalid", "rejected")}
+    counts["rows"] = "coalesce(sum(rows_inserted), 0)"
     found = figures(polls, latest_valid="unix_micros(max(polled_at) FILTER (WHERE outcome = 'valid'))", **counts)
     level = logging.WARNING if found.invalid or found.rejected else logging.INFO
     message = "%s: %d valid, %d invalid and %d rejected polls; the ledger has the reasons"
     log.log(level, message, feed.name, found.valid, found.invalid, found.rejected)
-    return found.latest_valid
+    return Counter({name: found[name] for name in counts}), found.latest_valid
+
+
+def _not_on_record(ledger: Table, responses: DataFrame) -> DataFrame:
+    """A poll cannot be on record under a date before its own responses, so older dates stay unread."""
+    if not ledger.folders():
+        return responses
+    sent = checkpoint(responses.groupBy("poll_id").agg(F.min(utc_date("polled_at")).alias("day")))
+    recorded = ledger.read(ledger.dates_from(figures(sent, day="min(day)").day)).select("poll_id", "outcome")
+    known = checkpoint(recorded.join(sent, "poll_id", "left_semi"))
+    return lookup_join(responses, known, ["poll_id"], spread_by="response_id").where("outcome IS NULL").drop("outcome")
 
 
-def _polls_not_in(table: Table, rows: DataFrame, earliest: date | None) -> DataFrame:
-    if not (dates := table.dates_from(earliest)):
-        return rows
-    return rows.join(table.read(dates).select("poll_id").distinct(), "poll_id", "left_anti")
+def _date_at(micros: int | None) -> date | None:
+    return None if micros is None else from_micros(micros).date()
 
 
 def _lowest(*values: int | None) -> int | None:

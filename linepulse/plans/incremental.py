@@ -1,50 +1,56 @@
-"""Keeping marts current without rebuilding them.
+"""Writing marts: in full, or only as far as their rows have changed.
 
-A mart's totals are stored by date. New rows change them in one of two ways:
+Every job writes a mart through its totals, which are stored by date and change in one of two ways:
 
-* Rows delivered from elsewhere are folded into the totals. A bookmark that is published with the
-  totals keeps any row from counting twice.
-* Rows in the warehouse's own raw history have their dates restated from there, which also picks
-  up repairs and deletions.
+* If the warehouse has raw history of the feed, that is the truth. New rows are added to it, and the
+  dates that changed are restated from there, which also picks up repairs and deletions.
+* Otherwise rows are folded straight into the totals. A bookmark that is published with the totals
+  keeps any row from counting twice.
 
 The mart then follows whichever totals changed since it was written, so a job that stops between
-the two steps is finished by the next.
+the two steps is finished by the next. Both steps obey the mart's stored `Policy`. A job that could
+only go on by losing another's rows raises ValueError and changes nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import on_dates
+from linepulse.feeds.registry import FEEDS
+from linepulse.functions.clock import from_micros, on_dates, utc_date
 from linepulse.models.marts import Mart
 from linepulse.operators.frames import distinct_dates, figures, union_all, with_counterpart
 from linepulse.operators.joins import newest_per_key
+from linepulse.plans.history import Progress, import_history
+from linepulse.plans.policy import Policy
 from linepulse.sources.table import Marks, Table
 from linepulse.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Admission:
-    """Which rows of raw history a mart is built from.
+class Admission(StrEnum):
+    """Which rows of raw history a mart is built from. Imported rows always count."""
 
-    Attributes:
-        name: a mart that was built under another name is restated in full.
-        rows: the SQL condition on a raw row.
-        undecided_from: rows from this date on may be admitted later although they have not changed.
-        edition: if given, the mart is left alone for as long as this number stays the same.
-    """
-
-    name: str
-    rows: str = "true"
-    undecided_from: date = date.max
-    edition: int | None = None
+    ALL_ROWS = auto()
+    VALID_POLLS = auto()
+    # An invalid poll waits for a valid one, and a load that admits nothing leaves the mart alone.
+    UP_TO_LATEST_VALID_POLL = auto()
 
+    def rows(self, progress: Progress) -> str:
+        """The SQL condition on a raw row."""
+        if self is not Admission.UP_TO_LATEST_VALID_POLL:
+            return "true" if self is Admission.ALL_ROWS else "poll_valid IS NOT FALSE"
+        if progress.valid_until is None:
+            return "poll_id IS NULL"
+        return f"poll_id IS NULL OR ingested_at <= timestamp_micros({progress.valid_until})"
 
-ALL_ROWS = Admission("all_rows")
-VALID_POLLS = Admission("valid_polls", "poll_valid IS NOT FALSE")
+    def undecided_from(self, progress: Progress) -> date:
+        """Rows from this date on may be admitted later although they have not changed."""
+        if self is not Admission.UP_TO_LATEST_VALID_POLL:
+            return date.max
+        return date.min if progress.valid_until is None else from_micros(progress.valid_until).date()
 
 
 def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
@@ -63,55 +69,114 @@ def bookmark(table: Table, source: str) -> int | None:
     return table.marks.get(source)
 
 
+def store_mart(warehouse: Warehouse, mart: Mart, raw: DataFrame | None = None) -> DataFrame:
+    """Rebuild the mart in full from `raw`, by default all of the warehouse's history, and return it as stored."""
+    history, policy = warehouse.raw(mart.feed), Policy.of(warehouse, mart)
+    if raw is None:
+        raw, marks = history.read(), _history_marks(history, Admission.ALL_ROWS, policy)
+    else:
+        marks = _given_marks(raw, history, policy)
+    totals_table(warehouse, mart).overwrite(mart.totals_of(policy.corrected(raw)), marks)
+    follow_totals(warehouse, mart)
+    return warehouse.mart(mart.name).read()
+
+
+def store_dates(warehouse: Warehouse, mart: Mart, raw: DataFrame) -> None:
+    """Rebuild the dates that occur in `raw` from those rows, and keep the others."""
+    totals, policy = totals_table(warehouse, mart), Policy.of(warehouse, mart)
+    marks = _given_marks(raw, warehouse.raw(mart.feed), policy, totals.marks.get("id"))
+    totals.replace(distinct_dates(raw, utc_date("ingested_at")), mart.totals_of(policy.corrected(raw)), marks)
+    follow_totals(warehouse, mart)
+
+
 def merge_new_rows(warehouse: Warehouse, mart: Mart, raw: DataFrame) -> None:
-    """Merge the raw rows inserted since the last merge, that is those with a higher id than any merged so far."""
+    """Merge those of the `raw` rows into the mart that it does not hold yet.
+
+    With raw history those are the ids that it lacks, and they are appended to it. Without, they
+    are the ids above the highest merged so far.
+    """
     totals = totals_table(warehouse, mart)
+    if has_history(warehouse, mart):
+        require_covered(warehouse, mart)
+        import_history(warehouse, FEEDS[mart.feed], raw, required=())
+        restate_mart(warehouse, mart, Admission(totals.marks.get("admission", Admission.ALL_ROWS)))
+        return
     merged_up_to = bookmark(totals, "id")
     new = raw if merged_up_to is None else raw.where(F.col("id") > merged_up_to)
     last_id = figures(new, last_id="max(id)").last_id
     if last_id is not None or not totals.exists:
-        fold(totals, mart.measure(new, mart.scoring), mart.totals.combine, {"id": last_id})
+        fold_into_totals(warehouse, mart, mart.measure(new, mart.scoring), {"id": last_id})
     follow_totals(warehouse, mart)
 
 
-def restate_mart(warehouse: Warehouse, mart: Mart, admission: Admission = ALL_ROWS) -> None:
-    """Bring the mart in line with the warehouse's raw history, reading only the dates that changed."""
-    raw, stored = warehouse.raw(mart.feed), warehouse.mart(mart.name, mart.date_column)
-    # A mart whose dates stand alone can be restated directly.
-    direct = mart.date_column and not mart.looks_back_by
-    target, build = (stored, mart.build) if direct else (totals_table(warehouse, mart), mart.totals_of)
-    marks = {
-        admission.name: raw.version,
-        "undecided_from": admission.undecided_from.toordinal(),
-        "edition": admission.edition,
-    }
+def has_history(warehouse: Warehouse, mart: Mart) -> bool:
+    """Whether rows were ever imported or loaded for the mart's feed."""
+    return Progress.of(warehouse.raw(mart.feed)) != Progress()
 
-    # A mart without marks was rebuilt in full, perhaps under corrected rules, so its totals start over.
-    if not stored.marks or admission.name not in target.marks:
-        target.overwrite(build(raw.read().where(admission.rows)), marks)
-    elif marks != target.marks and (admission.edition is None or admission.edition != target.marks["edition"]):
-        dates = raw.dates_changed_since(target.marks[admission.name])
-        dates |= raw.dates_from(date.fromordinal(target.marks["undecided_from"]))
-        target.replace(dates, build(raw.read(dates).where(admission.rows)), marks)
-    if not direct:
-        follow_totals(warehouse, mart)
+
+def fold_into_totals(warehouse: Warehouse, mart: Mart, measured: DataFrame, marks: Marks) -> None:
+    """Add measured rows to the totals of a mart that has no raw history behind it."""
+    totals = totals_table(warehouse, mart)
+    if Policy.of(warehouse, mart).correction:
+        raise ValueError(f"{mart.name} is corrected, which needs the earlier raw rows: import them first")
+    if not totals.exists and warehouse.mart(mart.name).folders():
+        raise ValueError(f"{mart.name} has rows but no totals to merge into: rebuild it first")
+    fold(totals, measured, mart.totals.combine, marks)
+
+
+def require_covered(warehouse: Warehouse, mart: Mart) -> None:
+    """Raise unless raw history holds every row that the mart was given from elsewhere."""
+    raw, totals = warehouse.raw(mart.feed), totals_table(warehouse, mart)
+    if "admission" in totals.marks or not totals.folders():
+        return
+    # Every kind of totals counts its rows in its first measure.
+    lost, rows = totals.read(), next(iter(mart.totals.measures))
+    if raw.exists:
+        compared = with_counterpart(lost, mart.totals_of(raw.read(totals.dates())), mart.totals.keys, "stored")
+        lost = compared.where(f"{rows} > coalesce(stored.{rows}, 0)")
+    if not lost.isEmpty():
+        raise ValueError(f"{mart.name} holds rows that raw history lacks: import them, or rebuild the mart without")
+
+
+def restate_mart(warehouse: Warehouse, mart: Mart, admission: Admission = Admission.ALL_ROWS) -> None:
+    """Bring the mart in line with the warehouse's raw history, reading only the dates that changed."""
+    raw, totals, policy = warehouse.raw(mart.feed), totals_table(warehouse, mart), Policy.of(warehouse, mart)
+    marks = _history_marks(raw, admission, policy)
+    changed = {name for name, value in marks.items() if totals.marks.get(name) != value}
+    if admission is Admission.UP_TO_LATEST_VALID_POLL and not changed & {"releases", "correction"}:
+        changed = set()
+
+    def build(rows: DataFrame) -> DataFrame:
+        return mart.totals_of(policy.corrected(rows.where(admission.rows(Progress.of(raw)))))
+
+    if changed & {"admission", "correction"}:
+        require_covered(warehouse, mart)
+        totals.overwrite(build(raw.read()), marks)
+    elif changed:
+        dates = raw.dates_changed_since(totals.marks["history_version"])
+        dates |= raw.dates_from(date.fromisoformat(totals.marks["undecided_from"]))
+        totals.replace(dates, build(raw.read(dates)), marks)
+    follow_totals(warehouse, mart)
 
 
 def follow_totals(warehouse: Warehouse, mart: Mart) -> None:
     """Rewrite the part of the mart that depends on totals which changed since it was last written."""
     totals, stored = totals_table(warehouse, mart), warehouse.mart(mart.name, mart.date_column)
     followed, marks = stored.marks.get("totals_version"), {"totals_version": totals.version}
-    dates = totals.dates_changed_since(followed or 0)
+    dates = totals.dates_changed_since(followed) if followed else totals.dates() | stored.dates()
     if followed and not dates:
         return
-    if followed is None or not mart.date_column:
+    if not mart.date_column:
         stored.overwrite(mart.from_totals(totals.read()), marks)
         return
+    if Policy.of(warehouse, mart).gated:
+        dates -= distinct_dates(totals.read(dates).where("failing > 0"), totals.date_column)
     if mart.looks_back_by:
         # Every later date may follow a changed one, and undated rows come last of all.
         dates |= totals.dates_from(min(dates - {None}, default=None)) | {None}
-        earlier, day = totals.read(totals.dates() - dates), totals.date_column
-        preceding = newest_per_key(earlier, [mart.looks_back_by], day, spread_by=day)
+    if mart.looks_back_by and (earlier := totals.dates() - dates):
+        day = totals.date_column
+        preceding = newest_per_key(totals.read(earlier), [mart.looks_back_by], day, spread_by=day)
         rows = mart.from_totals(totals.read(dates).union(preceding)).where(on_dates(F.col(mart.date_column), dates))
     else:
         rows = mart.from_totals(totals.read(dates))
@@ -133,3 +198,20 @@ def with_change_type(before: Table, after: Table, key: tuple[str, ...]) -> DataF
     compared = with_counterpart(after.read(rewritten), before.read(rewritten), key, "earlier")
     untouched = after.read(after.dates() - rewritten).withColumn("change_type", F.lit("unchanged"))
     return compared.withColumn("change_type", change).drop("earlier").union(untouched)
+
+
+def _history_marks(raw: Table, admission: Admission, policy: Policy) -> Marks:
+    progress = Progress.of(raw)
+    return {
+        "admission": admission,
+        "history_version": raw.version,
+        "undecided_from": admission.undecided_from(progress).isoformat(),
+        "releases": progress.releases,
+        "correction": policy.correction,
+    }
+
+
+def _given_marks(rows: DataFrame, history: Table, policy: Policy, merged_up_to: int | None = None) -> Marks:
+    """The marks of totals built from `rows` that came from elsewhere than the warehouse's `history`."""
+    last_id = figures(rows, last_id=F.greatest(F.max("id"), F.lit(merged_up_to))).last_id
+    return {"id": last_id, "releases": Progress.of(history).releases, "correction": policy.correction}

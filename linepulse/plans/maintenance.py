@@ -10,10 +10,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.models.layers import store_mart
 from linepulse.models.marts import STATION_RELIABILITY
 from linepulse.operators.frames import distinct_dates, union_all
 from linepulse.operators.joins import lookup_join
+from linepulse.plans.incremental import store_mart
 from linepulse.session import checkpoint, map_concurrently
 from linepulse.sources.table import Day, Table
 from linepulse.sources.warehouse import Warehouse
@@ -75,4 +75,4 @@ def backfill_station_names(warehouse: Warehouse, station_names: DataFrame) -> Da
     if faulty := distinct_dates(spellings.where("station_name IS DISTINCT FROM listed_name"), "ingested_date"):
         matched = lookup_join(raw.read(faulty).select("*", code), listed, ["code"], spread_by="id")
         raw.replace(faulty, matched.withColumn("station_name", F.coalesce("listed_name", "station_name")))
-    return store_mart(warehouse, STATION_RELIABILITY, raw.read())
+    return store_mart(warehouse, STATION_RELIABILITY)

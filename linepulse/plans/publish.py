@@ -3,42 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import on_dates, utc_date
 from linepulse.models import staging
 from linepulse.models.marts import LINE_PERFORMANCE
-from linepulse.operators.frames import distinct_dates, with_counterpart
-from linepulse.quality.checks import failing_rows, not_null, offends_any
-from linepulse.quality.declared import DECLARED_CHECKS
-from linepulse.session import checkpoint
+from linepulse.operators.frames import named, with_counterpart
+from linepulse.plans.incremental import restate_mart, store_dates, totals_table
+from linepulse.plans.policy import Policy, amend_policy
+from linepulse.quality.checks import failing_rows
+from linepulse.quality.declared import READING_GATE
 from linepulse.sources.warehouse import Warehouse
 
 FAILING_READINGS = "unpublished_readings"
 
 _MODEL = "stg_line_status"
 
-# The checks that a single reading can fail. One without a stamp belongs to no date that could be published.
-_GATE = (*(check for check in DECLARED_CHECKS[_MODEL] if not check.by_value), *not_null("_loaded_at"))
 
-
-def publish_passing_dates(warehouse: Warehouse, raw_status: DataFrame) -> DataFrame:
+def publish_passing_dates(warehouse: Warehouse, raw_status: DataFrame | None = None) -> DataFrame:
     """Write the mart rows of the dates that pass, and return each date's verdict beside what is now stored.
 
-    A failing date keeps whatever rows it had, and its failing readings are stored as a report.
+    `raw_status` holds whole dates, by default the warehouse's history. A failing date keeps whatever rows it
+    had, and its failing readings are stored as a report. The gate then holds for every later job.
     """
-    staged = staging.line_status(raw_status)
-    failing = F.count_if(F.expr(offends_any(_GATE)))
-    verdicts = checkpoint(
-        staged.groupBy("ingested_date").agg(
-            F.count("*").alias("readings"), failing.alias("failing_rows"), (failing == 0).alias("published")
-        )
-    )
-    warehouse.report(FAILING_READINGS).overwrite(failing_rows({_MODEL: staged}, {_MODEL: _GATE}, "id", "ingested_date"))
-
-    passing = distinct_dates(verdicts.where("published"), "ingested_date")
-    mart = warehouse.mart(LINE_PERFORMANCE.name, LINE_PERFORMANCE.date_column)
-    passing_rows = raw_status.where(on_dates(utc_date("ingested_at"), passing))
-    mart.replace(passing, LINE_PERFORMANCE.build(passing_rows), marks={})
-
+    amend_policy(warehouse, LINE_PERFORMANCE, gated=True)
+    if raw_status is None:
+        restate_mart(warehouse, LINE_PERFORMANCE)
+        raw_status = warehouse.raw(LINE_PERFORMANCE.feed).read()
+    else:
+        store_dates(warehouse, LINE_PERFORMANCE, raw_status)
+    staged = staging.line_status(Policy.of(warehouse, LINE_PERFORMANCE).corrected(raw_status))
+    failing = failing_rows({_MODEL: staged}, {_MODEL: READING_GATE}, "id", "ingested_date")
+    warehouse.report(FAILING_READINGS).overwrite(failing)
+
+    measures = {"readings": "sum(readings)", "failing_rows": "sum(failing)", "published": "sum(failing) = 0"}
+    verdicts = totals_table(warehouse, LINE_PERFORMANCE).read().groupBy("ingested_date").agg(*named(measures))
+    mart = warehouse.mart(LINE_PERFORMANCE.name)
     stored = mart.read().groupBy("ingested_date").agg(F.count("*").alias("rows"), F.min("health_score").alias("lowest"))
     return with_counterpart(verdicts, stored, ["ingested_date"], "stored").selectExpr(
         *verdicts.columns, "coalesce(stored.rows, 0) AS mart_rows", "stored.lowest AS min_health_score"

@@ -10,15 +10,22 @@ from linepulse.feeds.feed import Feed
 from linepulse.feeds.registry import BUS_ARRIVALS, CORE_FEEDS, LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
 from linepulse.functions.clock import utc_date
 from linepulse.models import staging
-from linepulse.models.layers import store_mart
 from linepulse.models.marts import DISRUPTION_TRENDS, LINE_PERFORMANCE, MARTS, STATION_RELIABILITY, Mart
 from linepulse.operators.frames import figures, instant_of, union_all, union_labelled, with_counterpart
-from linepulse.plans import dashboard, feed_run, history, incremental, line_states, maintenance, publish, rebuild
-from linepulse.session import map_concurrently, run_concurrently
-from linepulse.sources.exports import read_export, read_histories, read_lists
+from linepulse.plans import audit, dashboard, feed_run, history, incremental, line_states, maintenance, publish, rebuild
+from linepulse.plans.incremental import store_mart
+from linepulse.session import checkpoint, map_concurrently, run_concurrently
+from linepulse.sources.exports import read_export, read_histories, read_lists, read_responses
 from linepulse.sources.replay import in_deliveries, land_exports
 from linepulse.sources.warehouse import Warehouse
 
+# For each mart, the column that counts the raw rows behind it and one that any wrong value would show in.
+_MART_FIGURES = {
+    LINE_PERFORMANCE.name: ("status_readings", "health_score"),
+    DISRUPTION_TRENDS.name: ("total_readings", "abs(severity_change)"),
+    STATION_RELIABILITY.name: ("total_disruptions", "disruption_rank"),
+}
+
 
 def line_status_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the status feed on top of its exported history, and return the stored line performance."""
@@ -51,6 +58,58 @@ def all_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("feed", "poll_id", "polled_at", "outcome", "rows_inserted", "failed_checks")
 
 
+def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one warehouse through five jobs in turn, and sum up what readers of its views find after each."""
+    warehouse, feeds = Warehouse.scratch(spark, in_catalog=True), (LINE_STATUS, STATION_DISRUPTIONS)
+    parts = {feed.name: _before_and_since_last_date(read_export(spark, data_dir, feed.name)) for feed in feeds}
+
+    def rebuild_marts(feed: Feed) -> None:
+        map_concurrently(spark, lambda mart: store_mart(warehouse, mart), feed.marts)
+
+    def build(feed: Feed) -> None:
+        history.import_history(warehouse, feed, parts[feed.name][0], required=())
+        rebuild_marts(feed)
+
+    def merge(feed: Feed) -> None:
+        for mart in feed.marts:
+            incremental.merge_new_rows(warehouse, mart, parts[feed.name][1])
+
+    def repair() -> None:
+        run_concurrently(
+            spark,
+            lambda: maintenance.backfill_station_names(warehouse, read_export(spark, data_dir, "station_names")),
+            lambda: rebuild.reprocess_line_performance(warehouse),
+        )
+
+    def expire() -> None:
+        latest = instant_of(union_all(warehouse.raw(feed.name).read() for feed in feeds), F.max("ingested_at"))
+        for feed in feeds:
+            maintenance.apply_retention(warehouse.raw(feed.name), latest or datetime.now(UTC))
+        map_concurrently(spark, rebuild_marts, feeds)
+
+    stages = {
+        "build": lambda: map_concurrently(spark, build, feeds),
+        "merge": lambda: map_concurrently(spark, merge, feeds),
+        "repair": repair,
+        "run": lambda: _land_and_run(warehouse, data_dir, [LINE_STATUS]),
+        "retention": expire,
+    }
+    found = {}
+    for stage, job in stages.items():
+        job()
+        found[stage] = checkpoint(_figures_in_views(warehouse, feeds))
+    return union_labelled(found, "stage")
+
+
+def stored_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the status lookups from a stored history, before and after the landed polls are loaded into it."""
+    warehouse, questions = Warehouse.scratch(spark), read_export(spark, data_dir, "status_lookups")
+    history.import_history(warehouse, LINE_STATUS, read_export(spark, data_dir, "line_status"), required=())
+    before = audit.analyse(warehouse, "status_as_of", questions)
+    history.load_polls(warehouse, LINE_STATUS, read_responses(spark, data_dir, "line_status"))
+    return audit.revised_answers(before, audit.analyse(warehouse, "status_as_of", questions))
+
+
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine models and run their checks; return each model's size and failed checks."""
     return rebuild.rebuild(Warehouse.scratch(spark), read_histories(spark, data_dir))
@@ -170,6 +229,16 @@ def _land_and_run(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed]) ->
     feed_run.run_feeds(warehouse, feeds, land_exports(warehouse.spark, data_dir, [feed.name for feed in feeds]))
 
 
+def _figures_in_views(warehouse: Warehouse, feeds: Iterable[Feed]) -> DataFrame:
+    """The size of the feeds' histories and of every mart, read by name with plain SQL."""
+    statements = {f"raw_{feed.name}": f"FROM {warehouse.view_name('raw', feed.name)}" for feed in feeds}
+    for mart, (covered, value) in _MART_FIGURES.items():
+        totals = f"nvl(sum({covered}), 0) AS rows_covered, double(nvl(sum({value}::decimal(28, 2)), 0)) AS value_total"
+        statements[mart] = f", {totals} FROM {warehouse.view_name('marts', mart)}"
+    counted = {model: warehouse.spark.sql(f"SELECT count(*) AS row_count {rest}") for model, rest in statements.items()}
+    return union_labelled(counted, "model")
+
+
 def _per_core_feed(results: list[DataFrame]) -> DataFrame:
     return union_labelled({feed.name: result for feed, result in zip(CORE_FEEDS, results)}, "feed")
 

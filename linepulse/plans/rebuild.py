@@ -1,15 +1,17 @@
 """Rebuilding models in full from raw history, which itself is only read."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.scores import out_of_range_sql
-from linepulse.models.layers import LAYER_OF, LAYERS, define_views, store_mart, with_inputs
+from linepulse.feeds.registry import CORE_FEEDS
+from linepulse.models.layers import LAYER_OF, LAYERS, define_views, with_inputs
 from linepulse.models.marts import LINE_PERFORMANCE, MARTS
 from linepulse.operators.frames import union_all, union_labelled, with_counterpart
-from linepulse.quality.audits import collapse_copies
+from linepulse.plans.history import open_history
+from linepulse.plans.incremental import store_mart
+from linepulse.plans.policy import amend_policy
 from linepulse.quality.checks import check_report
 from linepulse.quality.declared import DECLARED_CHECKS
 from linepulse.session import map_concurrently
@@ -30,16 +32,23 @@ def select_models(selection: str | None) -> list[str]:
     raise ValueError(f"{selection!r} is neither a layer nor a model; choose from {SELECTIONS}")
 
 
-def rebuild(warehouse: Warehouse, histories: Mapping[str, DataFrame], selection: str | None = None) -> DataFrame:
+def stored_histories(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {feed.name: open_history(warehouse, feed).read() for feed in CORE_FEEDS}
+
+
+def rebuild(
+    warehouse: Warehouse, histories: Mapping[str, DataFrame] | None = None, selection: str | None = None
+) -> DataFrame:
     """Build the selected models, store the report of their declared checks, and return a summary per model.
 
-    Marts are replaced whole, each only once its build has succeeded. Every model built becomes a
-    view of its name in the session; raw and staging models are nothing more than that.
+    `histories` are by default the warehouse's own. Marts are replaced whole under their stored policy, each
+    only once its build has succeeded. Every model built becomes a view of its name in the session; raw and
+    staging models are nothing more than that.
     """
-    views = define_views(histories)
+    views, given = define_views(histories or stored_histories(warehouse)), histories or {}
 
     def build(model: str) -> DataFrame:
-        rows = store_mart(warehouse, MARTS[model], histories[MARTS[model].feed]) if model in MARTS else views[model]
+        rows = store_mart(warehouse, MARTS[model], given.get(MARTS[model].feed)) if model in MARTS else views[model]
         rows.createOrReplaceTempView(model)
         return rows
 
@@ -62,17 +71,16 @@ def rebuild(warehouse: Warehouse, histories: Mapping[str, DataFrame], selection:
     )
 
 
-def without_faulty_readings(raw_status: DataFrame) -> DataFrame:
-    """A stricter cleaning rule: unknown severities are left out, and a replayed row counts once."""
-    return collapse_copies(raw_status.where(f"NOT {out_of_range_sql()}"))
-
-
 def reprocess_line_performance(
-    warehouse: Warehouse, raw_status: DataFrame, correct: Callable[[DataFrame], DataFrame] = without_faulty_readings
+    warehouse: Warehouse, raw_status: DataFrame | None = None, correction: str = "without_faulty_readings"
 ) -> DataFrame:
-    """Replace the stored mart by one over corrected rows, and return the line-hours that lost readings."""
+    """Replace the stored mart by one over corrected rows, and return the line-hours that lost readings.
+
+    `raw_status` is the whole history, by default the warehouse's own. The correction then holds for every later job.
+    """
     old = warehouse.mart(LINE_PERFORMANCE.name).read()
-    new = store_mart(warehouse, LINE_PERFORMANCE, correct(raw_status))
+    amend_policy(warehouse, LINE_PERFORMANCE, correction=correction)
+    new = store_mart(warehouse, LINE_PERFORMANCE, raw_status)
     compared = with_counterpart(old, new, LINE_PERFORMANCE.key, "new").selectExpr(
         *LINE_PERFORMANCE.key,
         "status_readings AS old_readings",

@@ -58,7 +58,7 @@ def offends_any(checks: Iterable[Check]) -> str:
 def failing_rows(models: Mapping[str, DataFrame], checks: Checks, *shown: str) -> DataFrame:
     """One row per offending row and row-level check, with the columns `shown` and the `bad_value` as text."""
     by_row = {model: [check for check in checks[model] if not check.by_value] for model in models}
-    return union_all(_offending_rows(model, models[model], own, *shown) for model, own in by_row.items() if own)
+    return union_all(offending_rows(model, models[model], own, *shown) for model, own in by_row.items() if own)
 
 
 def failing_values(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame:
@@ -70,12 +70,16 @@ def failing_values(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame
 
 def check_report(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame:
     """Run every check declared for `models`: one row each, with its `failures` and whether it `passed`."""
-    declared = [dict(zip(CHECK_KEY, (model, check.name, check.column))) for model in models for check in checks[model]]
-    unfailed = literal_rows(_session_of(models), declared)
+    return report_of(union_all(_offences(models, checks)), {model: checks[model] for model in models})
+
+
+def report_of(offences: DataFrame, checks: Checks) -> DataFrame:
+    """One row for each of `checks`, from offences that each stand for `n_records` rows."""
+    declared = [dict(zip(CHECK_KEY, (model, check.name, check.column))) for model in checks for check in checks[model]]
+    unfailed = literal_rows(offences.sparkSession, declared)
     failures = (
-        union_all(_offences(models, checks))
-        .groupBy(*CHECK_KEY, F.when(F.col("by_value"), F.col("bad_value")).alias("value"))
-        .agg(F.count("*").alias("rows"))
+        offences.groupBy(*CHECK_KEY, F.when(F.col("by_value"), F.col("bad_value")).alias("value"))
+        .agg(F.sum("n_records").alias("rows"))
         .select(*CHECK_KEY, F.when(F.isnull("value"), F.col("rows")).otherwise(1).alias("failures"))
     )
     return (
@@ -100,9 +104,9 @@ def require_passing(report: DataFrame) -> None:
 def _offences(models: Mapping[str, DataFrame], checks: Checks) -> Iterator[DataFrame]:
     for model, rows in models.items():
         if conditional := [check for check in checks[model] if check.offends]:
-            yield _offending_rows(model, rows, conditional).withColumn("n_records", F.lit(1))
+            yield offending_rows(model, rows, conditional).withColumn("n_records", F.lit(1))
     searches = [
-        partial(_repeated_values, model, rows, check)
+        partial(repeated_values, model, rows, check)
         for model, rows in models.items()
         for check in checks[model]
         if not check.offends
@@ -110,13 +114,15 @@ def _offences(models: Mapping[str, DataFrame], checks: Checks) -> Iterator[DataF
     yield from run_concurrently(_session_of(models), *searches)
 
 
-def _offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown: str) -> DataFrame:
+def offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown: str) -> DataFrame:
+    """One row for each row of the model and each of `checks` that it breaks."""
     verdicts = [f"struct({', '.join(_described(model, check))}, {check.offends} AS offends)" for check in checks]
     offenders = rows.where(offends_any(checks))
     return offenders.selectExpr(f"inline(array({', '.join(verdicts)}))", *shown).where("offends").drop("offends")
 
 
-def _repeated_values(model: str, rows: DataFrame, check: Check) -> DataFrame:
+def repeated_values(model: str, rows: DataFrame, check: Check) -> DataFrame:
+    """Each value that breaks a uniqueness check, with the `n_records` that hold it."""
     values = rows.select(check.column).dropna()
     if values.dtypes[0][1] == "bigint" and _all_different(values, check.column):
         values = values.limit(0)

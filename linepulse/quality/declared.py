@@ -33,3 +33,6 @@ DECLARED_CHECKS: dict[str, tuple[Check, ...]] = {
     ),
     "mart_disruption_trends": (*not_null("trend_date", "line_id"),),
 }
+
+# The checks that a single reading can fail. One without a stamp belongs to no date that could be published.
+READING_GATE = (*(check for check in DECLARED_CHECKS["stg_line_status"] if not check.by_value), *not_null("_loaded_at"))

@@ -1,6 +1,6 @@
 """Exported tables: a folder that holds each table as `<name>.parquet`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +26,13 @@ SCHEMAS = {
     **dict.fromkeys(RESPONSE_TABLES.values(), schemas.RESPONSE),
 }
 
+# A folder of exported tables, or in its place the tables themselves by name.
+type Tables = str | Mapping[str, DataFrame]
 
-def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_export(spark: SparkSession, data_dir: Tables, name: str) -> DataFrame:
+    if isinstance(data_dir, Mapping):
+        return data_dir[name]
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

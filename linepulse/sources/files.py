@@ -1,11 +1,18 @@
 """Listing and small-file access through Hadoop, so that any path Spark can write to works."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Reader options. By default a stream would skip a file that was written a week before it was moved in.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# Reader options. A stream remembers the files of this span, as long as history is kept, and skips older ones.
+# By default it would skip a file that was written a week before it was moved in.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "90d"}
+
+
+def literally(path: str) -> str:
+    """The glob that matches only `path`. Spark takes every path that it reads for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -19,12 +26,17 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._resolve(name))
 
+    def qualified(self) -> str:
+        """The path as Spark reports it, with its scheme."""
+        return self._system.makeQualified(self._resolve("")).toString()
+
     def create(self, name: str = "") -> None:
         self._system.mkdirs(self._resolve(name))
 
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._resolve(pattern)) or []]
+        found = self._system.globStatus(self._hadoop_path(f"{literally(self.path)}/{pattern}"))
+        return [status.getPath().getName() for status in found or []]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))

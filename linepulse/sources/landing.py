@@ -3,23 +3,77 @@
 Collectors make all responses of a poll appear at once, by moving a finished file or folder in. A
 response's body is kept as text, so a broken body never disturbs the read. A broken line does stop
 it, because nobody can tell which poll it would leave incomplete.
+
+Polls should be moved into a subfolder named after the date of landing, such as `2025-04-05`. Runs then stop
+looking at a subfolder once it is closed, and take a backlog a few subfolders at a time.
 """
 
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
-from linepulse.sources.files import EVERY_FILE
+from linepulse.functions.clock import on_dates
+from linepulse.session import checkpoint
+from linepulse.sources.files import EVERY_FILE, Folder, literally
+from linepulse.sources.table import Day, Table
+
+BYTES_PER_LOAD = 64 * 2**30
+# A subfolder is closed once files have been taken from one that is over this many days younger.
+OPEN_DAYS = 2
 
 # Spark's default format would cut stamps to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _READ_OPTIONS = {**EVERY_FILE, "mode": "FAILFAST", "timeZone": "UTC"}
+_DATE_NAME = r"\d{4}-\d\d-\d\d"
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """A feed's folder, and the table of the files `taken` from it, by the date of their subfolder."""
+
+    path: str
+    taken: Table
 
+    def new_responses(self, bytes_per_load: int = BYTES_PER_LOAD) -> Iterator[DataFrame]:
+        """The responses in files not taken yet, in loads of whole subfolders, so that no poll is cut.
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every response landed in `folder` or below."""
-    return _identified(spark.read.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(folder))
+        A load's files count as taken once the caller comes back for the next.
+        """
+        files = self._new_files()
+        sizes = files.groupBy("landed_date").sum("length").orderBy("landed_date").collect()
+        while sizes:
+            days, size = set(), 0
+            while sizes and size < bytes_per_load:
+                day, length = sizes.pop(0)
+                days, size = days | {day}, size + length
+            load = files.where(on_dates(F.col("landed_date"), days))
+            yield read_landed(self.taken.spark, [literally(row.path) for row in load.collect()])
+            self.taken.replace(days, load.union(self.taken.read(days)) if self.taken.exists else load)
+
+    def _new_files(self) -> DataFrame:
+        folder = Folder(self.taken.spark, self.path)
+        if not folder.exists():
+            raise FileNotFoundError(f"there is no landing folder at {self.path}")
+        newest = min(max(self.taken.dates() - {None}, default=date.min), datetime.now(UTC).date())
+        dates = {name: _landing_date(name) for name in folder.names("[^_.]*")}
+        dates = {name: day for name, day in dates.items() if not day or newest - day <= timedelta(days=OPEN_DAYS)}
+        # This format lists files without opening them.
+        reader = self.taken.spark.read.format("binaryFile").options(**EVERY_FILE)
+        listed = reader.load([literally(f"{folder.path}/{name}") for name in dates])
+        subfolder = F.regexp_extract("path", rf"\A{re.escape(folder.qualified())}/({_DATE_NAME})/", 1)
+        files = listed.select("path", "length", "modificationTime", subfolder.try_cast("date").alias("landed_date"))
+        return checkpoint(files.subtract(self.taken.read(set(dates.values()))) if self.taken.exists else files)
+
+
+def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every response landed at `paths` or below."""
+    return _identified(spark.read.schema(schemas.RESPONSE).options(**_READ_OPTIONS).json(paths))
 
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +89,7 @@ def land(responses: DataFrame, folder: str) -> None:
 def _identified(responses: DataFrame) -> DataFrame:
     needed = ("response_id", "poll_id", "polled_at")
     return responses.withColumns({key: F.coalesce(key, F.raise_error(f"a landed line lacks {key}")) for key in needed})
+
+
+def _landing_date(name: str) -> Day:
+    return date.fromisoformat(name) if re.fullmatch(_DATE_NAME, name) else None

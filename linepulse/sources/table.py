@@ -11,9 +11,10 @@ version file that lists the live folders appears. A job that dies before then ha
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from threading import Lock
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from linepulse.sources.files import Folder
 
 Day = date | None
-Marks = Mapping[str, int | None]
+Marks = Mapping[str, Any]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,11 +34,18 @@ class Table:
     other's work intact. `marks` are bookmarks, such as the last batch merged, that are published
     together with the rows they describe; a change that names none keeps those it finds. Undated
     rows, and all rows of a table without a date column, live under the date None. Turn `rebalance`
-    off for a change whose partitions are already the files wanted.
+    off for a change whose partitions are already the files wanted. `on_change` is called once other rows are visible.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        on_change: Callable[[Self], object] | None = None,
+    ):
         self.spark = spark
+        self._on_change = on_change
         self._folder = Folder(spark, path)
         self.name = self._folder.path.rsplit("/", 1)[-1]
         self.data_path = f"{self._folder.path}/data"
@@ -108,6 +116,10 @@ class Table:
         if not self.exists:
             self._publish(schema, [], {})
 
+    def remark(self, marks: Marks) -> None:
+        """Publish other marks with the same rows."""
+        self._publish(self.schema if self.exists else StructType(), self.folders(), marks)
+
     def append(self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True) -> None:
         """Add `rows`, all or none."""
         rows = self._conformed(rows)
@@ -161,7 +173,10 @@ class Table:
         }
         if entry != self._current:
             self._folder.publish_text(_version_file(self.version + 1), json.dumps(entry))
+            rows_changed = not self.exists or folders != self.folders()
             self.version, self._current = self.version + 1, entry
+            if rows_changed and self._on_change:
+                self._on_change(self)
 
     def _load(self, version: int) -> dict:
         if version == 0:

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -10,15 +11,17 @@ from linepulse.session import scratch_path
 from linepulse.sources.files import Folder
 from linepulse.sources.table import Table
 
-NAMESPACES = ("raw", "set_aside", "ledger", "state", "marts", "panels", "reports", "models")
+# The namespaces that people read. The others hold the jobs' own state.
+FOR_READERS = ("raw", "set_aside", "ledger", "runs", "marts", "panels", "reports")
+NAMESPACES = (*FOR_READERS, "state", "models")
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Opens tables at their latest version. A date column need only be named by a table's first writer.
 
-    With a `catalog_prefix`, which may be empty, jobs also keep views of the tables in the session's
-    catalog, in the namespaces `<prefix>raw`, `<prefix>staging` and `<prefix>marts`.
+    With a `catalog_prefix`, which may be empty, each table for readers has a view in the session's catalog,
+    such as `<prefix>marts.mart_line_performance`. Every change to the table renews it, whichever job makes it.
     """
 
     spark: SparkSession
@@ -42,6 +45,10 @@ class Warehouse:
         """The outcome of every poll of a feed."""
         return self.table("ledger", feed, "polled_date")
 
+    def runs(self, feed: str) -> Table:
+        """The counts and outcome of every run of a feed."""
+        return self.table("runs", feed)
+
     def state(self, name: str, date_column: str | None = None) -> Table:
         """Running totals from which a mart is kept current without rereading history."""
         return self.table("state", name, date_column)
@@ -60,7 +67,26 @@ class Warehouse:
         return self.table("models", name)
 
     def table(self, namespace: str, name: str, date_column: str | None = None) -> Table:
-        return Table(self.spark, self.path(namespace, name), date_column)
+        renew = partial(self.expose, namespace) if namespace in FOR_READERS else None
+        return Table(self.spark, self.path(namespace, name), date_column, on_change=renew)
+
+    def expose(self, namespace: str, table: Table) -> None:
+        """Point the table's view, if the warehouse keeps views, at its present rows."""
+        if self.catalog_prefix is not None:
+            self.define_view(namespace, table.name, table.sql())
+
+    def define_view(self, namespace: str, name: str, statement: str) -> None:
+        """Altering a view, unlike replacing it, leaves no moment in which readers miss it."""
+        if self.spark.catalog.tableExists(view := self.view_name(namespace, name)):
+            self.spark.sql(f"ALTER VIEW {view} AS {statement}")
+            return
+        # Dropping a namespace erases its location, so that must not be where the tables lie.
+        location = self.path("catalog", namespace)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_prefix}{namespace} LOCATION {location!r}")
+        self.spark.sql(f"CREATE VIEW {view} AS {statement}")
+
+    def view_name(self, namespace: str, name: str) -> str:
+        return f"{self.catalog_prefix}{namespace}.{name}"
 
     def tables(self, namespace: str) -> list[Table]:
         """Every published table of a namespace."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from linepulse.feeds.feed import Feed
 from linepulse.plans.feed_run import update_models
 from linepulse.plans.history import load_polls
-from linepulse.plans.incremental import VALID_POLLS
+from linepulse.plans.incremental import Admission, require_covered
 from linepulse.sources.warehouse import Warehouse
 from linepulse.streaming.batches import StreamJob
 
@@ -18,7 +18,9 @@ def feed_stream(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Strea
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
+        for mart in feed.marts:
+            require_covered(warehouse, mart)
         load_polls(warehouse, feed, batch)
-        update_models(warehouse, feed, VALID_POLLS)
+        update_models(warehouse, feed, Admission.VALID_POLLS)
 
     return StreamJob(warehouse, f"{feed.name}_feed", responses, on_batch, feed.every_minutes)

@@ -16,7 +16,7 @@ from linepulse.models.marts import LINE_PERFORMANCE
 from linepulse.models.totals import Totals
 from linepulse.operators.frames import best_per_key, union_all, union_labelled
 from linepulse.operators.joins import newest_per_key
-from linepulse.plans.incremental import fold, follow_totals, totals_table
+from linepulse.plans.incremental import fold, fold_into_totals, follow_totals, has_history, merge_new_rows, totals_table
 from linepulse.plans.line_states import ALERTS, merge_alerts
 from linepulse.sources.warehouse import Warehouse
 from linepulse.streaming.batches import StreamJob, unseen_batch
@@ -42,17 +42,17 @@ def volume_by_hour(warehouse: Warehouse, streams: Mapping[str, DataFrame]) -> St
 
 
 def line_performance(warehouse: Warehouse, raw_status: DataFrame) -> StreamJob:
-    """Keep the hourly performance mart, the unfinished hour included."""
-    mart = LINE_PERFORMANCE
+    """Keep the hourly performance mart, the unfinished hour included. Raw history, if there is any, gains the rows."""
+    mart, dated = LINE_PERFORMANCE, raw_status.where("ingested_at IS NOT NULL")
+    if has_history(warehouse, mart):
+        return StreamJob(warehouse, mart.name, dated, lambda batch, _: merge_new_rows(warehouse, mart, batch))
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        totals = totals_table(warehouse, mart)
-        if marks := unseen_batch(totals, number):
-            fold(totals, batch, mart.totals.combine, marks)
+        if marks := unseen_batch(totals_table(warehouse, mart), number):
+            fold_into_totals(warehouse, mart, batch, marks)
         follow_totals(warehouse, mart)
 
-    measured = mart.measure(raw_status.where("ingested_at IS NOT NULL"), mart.scoring)
-    return StreamJob(warehouse, mart.name, measured.select(*mart.totals.columns), on_batch)
+    return StreamJob(warehouse, mart.name, mart.measure(dated, mart.scoring).select(*mart.totals.columns), on_batch)
 
 
 def status_alerts(warehouse: Warehouse, raw_status: DataFrame, scoring: Scoring = STANDARD) -> StreamJob:

@@ -8,8 +8,9 @@ from linepulse.cli import main
 from linepulse.feeds.registry import FEEDS
 from linepulse.queries import QUERIES
 from linepulse.sources.exports import read_export
+from linepulse.sources.landing import land
 from linepulse.sources.replay import land_exports
-from tests.support import assert_same_rows, rows_of, stated_in_sql
+from tests.support import assert_same_rows, frame, response, rows_of, stated_in_sql, status_document
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def test_from_exports_and_landed_polls_to_panels_and_upkeep(spark, warehouse, cl
     landing = land_exports(spark, exports, FEEDS)
     assert cli("check") == 0
     assert cli("import", "--exports", exports) == 0
-    assert cli("run", "--landing", landing, "--lists", exports) == 0
+    assert cli("run", "--landing", landing, "--lists", exports) == 1
     assert cli("stream", "--landing", landing, "--feed", "bus_arrivals", "--drain") == 0
     assert cli("compact") == 0
 
@@ -41,9 +42,14 @@ def test_from_exports_and_landed_polls_to_panels_and_upkeep(spark, warehouse, cl
     assert cli("freshness", "--as-of", "2030-01-01") == 1
     assert cli("backfill-names", "--lists", exports) == 0
     assert cli("publish") == 0
+    assert cli("reprocess", "without_faulty_readings") == 0
+    questions = f"{exports}/status_lookups.parquet"
+    assert cli("analyse", "status_as_of", "--questions", questions, "--output", f"{tmp_path}/answers") == 0
+    answers = rows_of(spark.read.parquet(f"{tmp_path}/answers"), "lookup_id", "status_severity")
+    assert answers == rows_of(stated_in_sql("stored_history_audit", exports), "lookup_id", "new_severity")
 
     assert cli("expire", "--as-of", "2030-01-01", "--days", "30") == 0
-    assert cli("rebuild", "--select", "marts") == 0
+    assert cli("rebuild", "--select", "marts", "--plain") == 0
     assert cli("dashboard") == 0
     undated = warehouse.raw("line_status").read([None]).count()
     assert rows_of(warehouse.panel("headline").read(), "status_rows") == [undated]
@@ -53,6 +59,22 @@ def test_from_exports_and_landed_polls_to_panels_and_upkeep(spark, warehouse, cl
     assert "ingested_date=2025-04-04" in capsys.readouterr().out
 
 
+def test_a_run_fails_unless_it_brings_only_valid_polls_and_all_checks_pass(spark, warehouse, cli, tmp_path):
+    def run(*responses):
+        land(frame(spark, "status_responses", responses), f"{tmp_path}/landing/line_status")
+        return cli("run", "--landing", f"{tmp_path}/landing", "--feed", "line_status")
+
+    polls = [response(number, status_document(severity)) for number, severity in enumerate([3, None, 99, 4])]
+    assert [run(polls[0]), run(polls[0]), *map(run, polls[1:])] == [0, 1, 1, 1, 1]
+    assert rows_of(warehouse.runs("line_status").read(), "run_number", "outcome", "rows_inserted", "history_rows") == [
+        (1, "success", 1, 1),
+        (2, "no_polls", 0, 1),
+        (3, "ingest_failed", 0, 1),
+        (4, "validation_failed", 1, 2),
+        (5, "checks_failed", 1, 3),
+    ]
+
+
 def test_a_live_table_is_drained_from_a_folder_of_raw_rows(spark, warehouse, cli, exports, tmp_path):
     read_export(spark, exports, "line_arrivals").write.parquet(f"{tmp_path}/rows/line_arrivals")
     assert cli("live", "arrival-board", "--rows", f"{tmp_path}/rows", "--drain") == 0

@@ -1,14 +1,18 @@
 """Whole feed runs: restarts, redelivery, late polls and failures."""
 
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linepulse.feeds.registry import BUS_ARRIVALS, LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
 from linepulse.models.marts import DISRUPTION_TRENDS, LINE_PERFORMANCE, STATION_RELIABILITY
 from linepulse.plans.feed_run import overdue_feeds, read_mart, run_feed, run_feeds
 from linepulse.plans.history import import_history, load_polls
-from linepulse.sources.landing import land
+from linepulse.plans.maintenance import apply_retention
+from linepulse.sources.landing import LandingFolder, land
 from tests.support import Stopped, at, frame, notice, reading, response, rows_of, status_document, stopped_before
 
 
@@ -63,6 +67,61 @@ def test_an_invalid_poll_is_stored_but_reaches_the_marts_only_behind_a_valid_one
     assert rows_of(read_mart(warehouse, DISRUPTION_TRENDS), "prev_day_severity") == [None, 3.0, 21.0, 99.0]
 
 
+def test_failures_stand_until_their_rows_go_and_an_id_may_not_repeat_across_dates(spark, warehouse, landed):
+    def failures_after_importing(*readings):
+        import_history(warehouse, LINE_STATUS, frame(spark, "line_status", readings))
+        run = run_feed(warehouse, replace(LINE_STATUS, marts=()), landed())
+        return run.history_rows, run.check_failures, [failure.split("(")[0] for failure in run.failed_checks]
+
+    out_of_range = ["accepted_values", "assert_status_severity_range"]
+    assert failures_after_importing(reading("2025-03-01T08:00", 99, id=5)) == (1, 2, out_of_range)
+    assert failures_after_importing(reading("2025-03-02T08:00", 99, id=6)) == (2, 3, out_of_range)
+    raw = warehouse.raw("line_status")
+    twin = {"ingested_date": F.lit(date(2025, 3, 9)), "status_severity": F.lit(1)}
+    raw.append(raw.read([date(2025, 3, 1)]).withColumns(twin))
+    assert failures_after_importing() == (3, 4, [*out_of_range, "unique"])
+    assert failures_after_importing(reading("2025-03-10T08:00", 1, id=7)) == (4, 4, [*out_of_range, "unique"])
+    apply_retention(warehouse.raw("line_status"), at("2025-03-10T08:00"), days=5)
+    assert failures_after_importing() == (2, 0, [])
+
+
+def test_after_ten_days_a_run_reads_only_the_new_file_and_rewrites_one_date(warehouse, landed, tmp_path):
+    def deliver(day, *responses):
+        land(landed(*responses).coalesce(1), f"{tmp_path}/zone [1]/line_status/2025-03-{day:02d}")
+
+    polls = {day: response(day, status_document(day), f"2025-03-{day:02d}T08:00") for day in range(1, 11)}
+    for day, poll in polls.items():
+        deliver(day, poll)
+    assert run_feeds(warehouse, [LINE_STATUS], f"{tmp_path}/zone [1]")[0].valid_polls == 10
+    ledger, raw = warehouse.ledger("line_status"), warehouse.raw("line_status")
+
+    # Made up for the test: any run that looked at this closed folder again would break off.
+    (tmp_path / "zone [1]" / "line_status" / "2025-03-01" / "broken.json").write_text("{")
+    deliver(10, response(11, status_document(1), "2025-03-10T09:00"))
+    folder = LandingFolder(f"{tmp_path}/zone [1]/line_status", warehouse.state("line_status_landed_files"))
+    assert [Path(file).parent.name for file in next(folder.new_responses()).inputFiles()] == ["2025-03-10"]
+    assert run_feeds(warehouse, [LINE_STATUS], f"{tmp_path}/zone [1]")[0].valid_polls == 1
+    assert warehouse.ledger("line_status").dates_changed_since(ledger.version) == {date(2025, 3, 10)}
+    assert warehouse.raw("line_status").dates_changed_since(raw.version) == {date(2025, 3, 10)}
+
+    ledger = warehouse.ledger("line_status")
+    deliver(11, polls[2], response(12, status_document(1), "2025-03-04T09:00"))
+    [run] = run_feeds(warehouse, [LINE_STATUS], f"{tmp_path}/zone [1]")
+    assert (run.valid_polls, run.history_rows) == (1, 12)
+    assert warehouse.ledger("line_status").dates_changed_since(ledger.version) == {date(2025, 3, 4)}
+
+
+def test_a_backlog_is_taken_in_whole_folders_and_a_load_that_broke_off_comes_again(warehouse, landed, tmp_path):
+    folder = LandingFolder(f"{tmp_path}/landing", warehouse.state("taken", "landed_date"))
+    Path(folder.path).mkdir()
+    assert list(folder.new_responses()) == []
+    for day in (1, 2):
+        land(landed(response(day, []), response(day, [])).repartition(2), f"{folder.path}/2025-03-0{day}")
+    assert rows_of(next(folder.new_responses(bytes_per_load=1)), "poll_id") == [1, 1]
+    assert [rows_of(load, "poll_id") for load in folder.new_responses(bytes_per_load=1)] == [[1, 1], [2, 2]]
+    assert list(folder.new_responses()) == []
+
+
 def test_new_ids_rise_above_every_earlier_one_and_bar_later_imports(spark, warehouse, landed):
     exported = frame(spark, "line_status", [reading("07:00", 0, id=10**15)])
     import_history(warehouse, LINE_STATUS, exported)

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from linepulse.feeds.registry import LINE_STATUS
+from linepulse.feeds.polls import entries_of, ingest
+from linepulse.feeds.registry import LINE_ARRIVALS, LINE_STATUS
 from linepulse.models.marts import LINE_PERFORMANCE, STATION_RELIABILITY
 from linepulse.plans.history import import_history
 from linepulse.quality.validators import validate_line_status
 from linepulse.queries import QUERIES
-from linepulse.sources.exports import read_export
+from linepulse.sources.exports import read_export, read_responses
 from tests.support import at, frame, plan_of, reading, rows_of
 
 
@@ -23,6 +24,16 @@ def test_line_performance_reads_no_free_text_and_aggregates_before_shuffling(spa
     assert steps.index("HashAggregate") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize("feed", [LINE_STATUS, LINE_ARRIVALS], ids=["status", "arrivals"])
+def test_ingesting_moves_the_payload_once_and_flattened_rows_never(spark, typical, feed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    responses = read_responses(session, typical, feed.name)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(entries_of(feed, responses)), re.MULTILINE)
+    assert [step for step in steps if re.search("Exchange|Sort|Generate", step)] == ["Exchange", "Sort", "Generate"]
+    assert ") Exchange" not in plan_of(ingest(feed, responses))
+
+
 def test_ranking_stations_gathers_only_the_histogram_of_totals(spark, typical):
     plan = plan_of(STATION_RELIABILITY.build(read_export(spark, typical, "station_disruptions")))
     [gathered] = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: SinglePartition", plan)
