@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.columns import let, or_empty, record, total
+from linepulse.operators.joins import lookup_join, with_group_totals
+from linepulse.operators.ranking import with_position
+from linepulse.session import written_out
 
 PART = "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
-TURNS_PER_SEGMENT = 128
+TURNS_PER_SEGMENT = 256
 
 _ATTACHMENT = "struct<type string, uri string, tokens long>"
 
@@ -132,16 +135,15 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of `PART`. Parts are set on lines of their own.
 
-    A conversation of any length is kept whole, but in rows of `turns_per_segment` turn numbers, so that
-    no task must hold all of it. Its text is that of its rows in order of `segment`. A row also has:
+    A conversation is one row, of `segment` 0, unless it has more than `turns_per_segment` turns. Then it goes
+    on in further rows, so that no task must hold all of it, and its text is theirs in order. A row also has:
 
     * `n_turns` and the `formatted` text.
     * `loss_spans`: the `start` and exclusive `end`, in code points, of each text part of `trained_role`.
     * `attachments`: the `type`, `uri`, `tokens` and `start` of each placeholder, and their sum `attachment_tokens`.
 
     Null roles, texts and lists of parts are empty. Null ids are one conversation. Turns without a number come
-    last, in a null segment. Ties are ordered by role and parts, and repeated rows are repeated turns. Other
-    columns are ignored.
+    last. Ties are ordered by role and parts, and repeated rows are repeated turns. Other columns are ignored.
     """
     template = visitor.template
 
@@ -156,9 +158,8 @@ def format_conversations(
         body = F.flatten(F.transform(F.coalesce(turn.parts, F.array()), on_own_line))
         return F.concat(F.array(_piece(heading)), body, F.array(_piece(template.turn_end)))
 
-    segment = F.expr(f"(turn - pmod(turn, {turns_per_segment})) DIV {turns_per_segment}").alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "parts")))
-    segments = turns.select("conv_id", "turn", "role", "parts").groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    placed = _with_segments(turns.select("conv_id", "turn", "role", "parts"), turns_per_segment)
+    segments = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(_turn_order())).alias("turns"))
     output = let(F.flatten(F.transform("turns", pieces_of)), _assembled)
     written = segments.select("conv_id", "segment", F.size("turns").alias("n_turns"), output.alias("output"))
     return written.select("conv_id", "segment", "n_turns", "output.*")
@@ -174,7 +175,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = STANDARD
     turns = template.read_turns(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     masked = template.read_masked(F.col("formatted"), F.col("loss_spans"))
-    read_back = F.struct(F.isnull("segment"), "segment", lines.alias("lines"), masked.alias("masked"))
+    read_back = F.struct("segment", lines.alias("lines"), masked.alias("masked"))
     whole = (
         formatted.select("conv_id", read_back.alias("segment"), F.length("formatted").alias("length"))
         .groupBy("conv_id")
@@ -191,6 +192,27 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = STANDARD
     )
 
 
+def _turn_order() -> Column:
+    return F.struct(F.isnull("turn"), "turn", "role", "parts")
+
+
+def _with_segments(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Add each turn's `segment`. Only the turns of long conversations are numbered, by a sort over many tasks."""
+    # Within a struct a null id joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").agg(F.count("*").alias("size"))
+    long = written_out(sizes.where(F.col("size") > turns_per_segment))
+    if long.isEmpty():
+        return turns.withColumn("segment", F.lit(0).cast("long"))
+
+    sized = lookup_join(keyed, long, ["conversation"], spread_by="turn")
+    distinct = written_out(sized.where("size IS NOT NULL").withColumn("copy", F.monotonically_increasing_id()))
+    numbered = with_position(distinct, "place", ["conv_id", _turn_order(), "copy"])
+    started = with_group_totals(numbered, ["conversation"], spread_by="place", first_place="min(place)")
+    cut = started.selectExpr(*turns.columns, f"(place - first_place) DIV {turns_per_segment} AS segment")
+    return cut.union(sized.where("size IS NULL").select(*turns.columns, F.lit(0)))
+
+
 def _piece(text: Column | str, trained: Column | bool = False, attachment: Column | None = None) -> Column:
     return record(text=F.lit(text), trained=F.lit(trained), attachment=F.lit(attachment).cast(_ATTACHMENT))
 

@@ -76,7 +76,7 @@ def test_hostile_texts_and_a_conversation_of_many_segments_are_read_back_exactly
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 10**12, None, None)]
     turns = text_turns(spark, [*rows, (None, 0, "assistant", None)])
     in_order = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     digests = rows_of(conversation_digests(format_conversations(turns)))
@@ -84,6 +84,12 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
     assert conversation_digests(format_conversations(turns.limit(0))).isEmpty()
 
 
+def test_a_flood_of_identical_rows_without_id_or_number_is_cut_into_segments(spark):
+    turns = text_turns(spark, [(None, None, "user", "again")] * 25 + [(1, 0, "user", "a"), (1, 999, "user", "b")])
+    found = rows_of(format_conversations(turns, turns_per_segment=10), "conv_id", "segment", "n_turns")
+    assert found == [(None, 0, 10), (None, 1, 10), (None, 2, 5), (1, 0, 2)]
+
+
 def test_a_control_string_that_could_not_be_escaped_is_refused():
     with pytest.raises(ValueError, match="reversibly"):
         ChatTemplate(turn_end="###")
