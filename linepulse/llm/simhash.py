@@ -76,15 +76,14 @@ def drop_near_duplicates(
     winner = F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
     groups = members.groupBy("group").agg(winner.alias("winner"), F.count("*").alias("size"))
     contested = lookup_join(members, written_out(groups.where("size > 1")), ["group"], spread_by="row_key")
-    fate = F.expr("CASE WHEN row_key <> winner THEN 'lost' WHEN count(*) > 1 THEN 'repeated' END AS fate")
-    fates = written_out(contested.where("size > 1").groupBy("row_key", "winner").agg(fate).drop("winner").dropna())
+    verdicts = contested.where("size > 1").groupBy("row_key", F.expr("row_key <> winner").alias("lost")).count()
+    verdicts = written_out(verdicts.where("lost OR count > 1"))
 
     keyed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("doc"))
-    judged = lookup_join(keyed, fates, ["row_key"], spread_by="row_key")
-    kept = judged.where("fate IS NULL")
-    if not fates.where("fate = 'repeated'").isEmpty():
-        kept = kept.union(judged.where("fate = 'repeated'").dropDuplicates(["row_key"]))
-    return kept.select("doc.*")
+    # Only identical rows share a key. Merging them first, if there are any, also leaves the join no hot key.
+    if not verdicts.where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["row_key"])
+    return lookup_join(keyed, verdicts, ["row_key"], spread_by="row_key").where("lost IS NOT TRUE").select("doc.*")
 
 
 def fingerprint_links(
