@@ -40,7 +40,7 @@ def test_exactly_the_items_within_budget_are_found(spark, error_rate, words_per_
     closest = {(d, i): plain_closest_ending(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
     expected = {pair: best for pair, best in closest.items() if best[0] <= round(error_rate * len(items[pair[1]]), 9)}
 
-    docs, benchmark = numbered(spark, list(map(" ".join, texts))), numbered(spark, list(map(" ".join, items)), "item_id")
+    docs, benchmark = numbered(spark, [*map(" ".join, texts)]), numbered(spark, [*map(" ".join, items)], "item_id")
     matches = in_order(with_benchmark_matches(docs, benchmark, error_rate, words_per_block), "matches")
     found = {(doc, match["item_id"]): match for doc, own in enumerate(matches) for match in own}
     assert {pair: (match["distance"], match["end_word"]) for pair, match in found.items()} == expected

@@ -66,7 +66,7 @@ def test_calibration_holds_for_other_queries_and_a_hot_vector_is_spread_over_sha
 
 def test_unusable_rows_take_no_part_and_a_query_gets_all_there_are(spark):
     usable = [(0, [1, 0]), (1, [1e200, 1e200]), (2, [0, 3e-200]), (3, [0, 2]), (3, [0, 2]), (3, [5, 0])]
-    unusable = [(None, [1, 0]), (4, None), (5, [0, 0]), (6, [1, None]), (7, [nan, 1]), (8, [-inf, 1]), (9, []), (10, [1])]
+    unusable = [(None, [1, 0]), *enumerate([None, [0, 0], [1, None], [nan, 1], [-inf, 1], [], [1]], start=4)]
     ids, vectors = zip(*usable, *unusable)
     embeddings = with_clashing_columns(table(spark, vec_id=ids, embedding=pa.array(vectors, pa.list_(pa.float64()))))
     found = rows_of(nearest_neighbours(build_index(embeddings, leaf_size=1), embeddings, k=5, visits=1))

@@ -63,8 +63,8 @@ def test_odd_rows_are_harmless_and_stay_as_they_are(odd_docs, model):
     assert with_toxicity(odd_docs.limit(0), model).isEmpty()
 
 
-@pytest.mark.parametrize(("kept", "grade"), [("true", 0), ("grade = 2", 2), ("false", 0)])
+@pytest.mark.parametrize(("kept", "grade"), [("true", 0), ("level = 2", 2), ("false", 0)])
 def test_odd_one_sided_or_missing_labels_still_give_a_model(spark, odd_docs, kept, grade):
     labels = table(spark, doc_id=[1, 2, 3, 4, 4, 5, None, 99], level=[0, 0, None, 0, 2, 0, 2, 2])
-    model = train_severity_model(odd_docs, with_clashing_columns(labels).withColumn("grade", F.col("level")).where(kept))
+    model = train_severity_model(odd_docs, with_clashing_columns(labels).where(kept), grade="level")
     assert rows_of(with_toxicity(odd_docs, model), "grade", "toxic") == [(grade, grade > 0)] * 8
