@@ -14,7 +14,7 @@ from linepulse.functions.clock import on_dates
 from linepulse.operators.frames import named, union_all
 from linepulse.operators.joins import lookup_join
 from linepulse.quality.checks import CHECK_KEY, Check, offending_rows, repeated_values, report_of
-from linepulse.sources.table import Day, Table
+from linepulse.sources.table import Day
 from linepulse.sources.warehouse import Warehouse
 
 _OFFENCE = ("ingested_date", *CHECK_KEY, "by_value", "bad_value")

@@ -126,7 +126,8 @@ def test_a_long_chain_with_shuffled_ids_and_a_hub_takes_few_passes(spark, tmp_pa
     chain, spokes = names[:1000], names[1000:]
     arrivals = [prediction("08:00", place + 1, "long", station, vehicle_id="v") for place, station in enumerate(chain)]
     for spoke in spokes:
-        arrivals += [prediction("08:00", wait, spoke, end, vehicle_id="v") for wait, end in ((1, chain[-1]), (2, spoke))]
+        calls = enumerate((chain[-1], spoke), start=1)
+        arrivals += [prediction("08:00", wait, spoke, station, vehicle_id="v") for wait, station in calls]
     tables = write_exports(tmp_path, line_arrivals=arrivals, station_disruptions=[notice("08:00", chain[0])])
 
     def rows_and_passes(query):
@@ -137,4 +138,5 @@ def test_a_long_chain_with_shuffled_ids_and_a_hub_takes_few_passes(spark, tmp_pa
     networks, passes = rows_and_passes(queries.station_network_components)
     assert networks == [(station, "s0000", 1500, 1) for station in sorted(names)] and passes <= 9
     reach, passes = rows_and_passes(queries.disruption_reach)
-    assert reach == sorted((station, min(place, 1000), chain[0]) for place, station in enumerate(names)) and passes <= 14
+    assert reach == sorted((station, min(place, 1000), chain[0]) for place, station in enumerate(names))
+    assert passes <= 14

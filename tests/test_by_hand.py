@@ -68,14 +68,15 @@ def test_the_rollup_starts_its_weeks_on_monday_at_midnight(result):
     readings = [reading("2025-03-09T23:59", 7), reading("00:00", 9), reading("00:59", 11), reading("00:30", 6)]
     weeks = [(None, (3, 1, 2, 9)), (date(2025, 3, 3), (1, 1, 1, 7)), (MONDAY, (2, 1, 1, 10))]
     assert result("disruption_rollup", line_status=readings) == [
-        (line, week, category, *totals) for line in (None, "red") for week, totals in weeks for category in (None, "None")
+        (line, week, cause, *totals) for line in (None, "red") for week, totals in weeks for cause in (None, "None")
     ]
 
 
 def test_a_status_counts_for_waits_up_to_exactly_twenty_minutes(result):
     readings = [reading("08:00", 0), reading("08:00", 7), reading("09:00", 6)]
     waits = [("08:00", 10), ("08:20", 30), ("08:20:00.000001", 50), ("07:59", 60), ("09:05", 70), ("09:05", 0)]
-    assert result("waits_by_line_status", line_status=readings, line_arrivals=[prediction(*wait) for wait in waits]) == [
+    arrivals = [prediction(*wait) for wait in waits]
+    assert result("waits_by_line_status", line_status=readings, line_arrivals=arrivals) == [
         ("red", "disrupted", 2, 20, 30),
         ("red", "normal", 1, 70, 70),
         ("red", "unknown", 2, 55, 60),
@@ -134,8 +135,8 @@ def test_lines_are_compared_in_the_hours_that_both_report(result):
 
 
 def test_twenty_minutes_of_silence_are_no_gap_but_any_more_is(result):
-    readings = [reading("2025-03-09T23:50", 0), reading("00:10", 0), reading("00:30:00.5", 0), reading("00:00", 0, "blue")]
-    assert result("feed_gaps", line_status=readings) == [
+    readings = [reading(stamp, 0) for stamp in ("2025-03-09T23:50", "00:10", "00:30:00.5")]
+    assert result("feed_gaps", line_status=[*readings, reading("00:00", 0, "blue")]) == [
         ("blue", at("00:00"), None, 1800.5),
         ("red", at("00:10"), at("00:30:00.5"), 1200.5),
     ]
@@ -154,8 +155,8 @@ def test_a_label_on_both_sides_of_six_is_in_conflict(result):
 def test_only_stations_with_doubtful_names_are_listed(result):
     # An advisory stored as a name, made up for the test.
     notices = [notice(None), notice(None, "a ", "Lift is out", description="Lift is out"), notice(None, "A", None)]
-    names = [{"station_id": "A", "station_name": "Alder"}]
-    found = result("station_name_audit", station_disruptions=[*notices, notice(None, "B", "Birch")], station_names=names)
+    sound, names = notice(None, "B", "Birch"), [{"station_id": "A", "station_name": "Alder"}]
+    found = result("station_name_audit", station_disruptions=[*notices, sound], station_names=names)
     assert found == [("a", 3, 2, 1, "Alder", 2, 11)]
 
 

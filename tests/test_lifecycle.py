@@ -72,7 +72,8 @@ def test_every_kind_of_job_in_turn_as_readers_of_the_views_see_it(spark, warehou
 
     def performance():
         """Per day of the month, the number of readings and the worst of them."""
-        hours = spark.sql("SELECT day(ingested_date), status_readings, max_severity FROM life_marts.mart_line_performance")
+        view = spark.table("life_marts.mart_line_performance")
+        hours = view.selectExpr("day(ingested_date)", "status_readings", "max_severity")
         return {day: tuple(figures) for day, *figures in rows_of(hours)}
 
     import_history(warehouse, LINE_STATUS, readings(on(1, 1), on(1, 1), on(2, 2)))
