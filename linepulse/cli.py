@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse import schemas
 from linepulse.feeds.feed import Feed
 from linepulse.feeds.registry import CORE_FEEDS, FEEDS
-from linepulse.models.layers import define_views
+from linepulse.models.layers import STAGED_FROM, define_views
 from linepulse.models.marts import MARTS
 from linepulse.plans import audit, catalog, dashboard, feed_run, history, maintenance, policy, publish, rebuild
 from linepulse.quality.checks import ChecksFailed, check_report, require_passing
@@ -104,7 +104,8 @@ def _reprocess(warehouse: Warehouse, options: Namespace) -> None:
 def _check(warehouse: Warehouse, _: Namespace) -> None:
     """Run the declared checks on raw history, its staging and the stored marts."""
     marts = {table.name: table.read() for table in warehouse.tables("marts") if table.name in MARTS}
-    report = checkpoint(check_report(define_views(rebuild.stored_histories(warehouse)) | marts, DECLARED_CHECKS))
+    models = define_views(rebuild.stored_histories(warehouse)) | marts
+    report = checkpoint(check_report(models, DECLARED_CHECKS, STAGED_FROM))
     _show(report.orderBy("passed", "model", "check_name", "column_name"))
     require_passing(report)
 

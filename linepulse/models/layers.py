@@ -19,6 +19,7 @@ INPUT_OF = {
     **{f"stg_{feed}": f"raw_{feed}" for feed in staging.MODELS},
     **{mart.name: f"stg_{mart.feed}" for mart in MARTS.values()},
 }
+STAGED_FROM = {f"stg_{feed}": (f"raw_{feed}", model) for feed, model in staging.MODELS.items()}
 
 
 def with_inputs(model: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.feeds.registry import CORE_FEEDS
-from linepulse.models.layers import LAYER_OF, LAYERS, define_views, with_inputs
+from linepulse.models.layers import LAYER_OF, LAYERS, STAGED_FROM, define_views, with_inputs
 from linepulse.models.marts import LINE_PERFORMANCE, MARTS
 from linepulse.operators.frames import union_all, union_labelled, with_counterpart
 from linepulse.plans.history import open_history
@@ -55,7 +55,7 @@ def rebuild(
     selected = select_models(selection)
     models = dict(zip(selected, map_concurrently(warehouse.spark, build, selected)))
     report = warehouse.report(CHECKS_REPORT)
-    report.overwrite(check_report(models, DECLARED_CHECKS))
+    report.overwrite(check_report(models, DECLARED_CHECKS, STAGED_FROM))
 
     rows = union_labelled({model: rows.select(F.lit(True).alias("is_row")) for model, rows in models.items()}, "model")
     layer = F.coalesce(*(F.when(F.col("model").isin(*names), layer) for layer, names in LAYERS.items()))

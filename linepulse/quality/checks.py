@@ -1,18 +1,19 @@
 """Declared data checks. A check is a query for what offends it, and passes if that finds nothing.
 
 All of a model's checks that can be decided row by row share one scan, whose filter reaches Parquet.
-Only uniqueness shuffles more than the offenders, and then just the one column.
+Only uniqueness shuffles more than the offenders, and then just the one column. A model that is known
+to be `staged_from` another shares that one's scans too.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.models.staging import StagingModel
 from linepulse.operators.frames import literal_rows, union_all
-from linepulse.session import run_concurrently
+from linepulse.session import map_concurrently
 
 CHECK_KEY = ("model", "check_name", "column_name")
 
@@ -32,6 +33,8 @@ class Check:
 
 
 Checks = Mapping[str, Sequence[Check]]
+# For a staging model, the name of its raw model and how it derives from that.
+StagedFrom = Mapping[str, tuple[str, StagingModel]]
 
 
 class ChecksFailed(Exception):
@@ -61,16 +64,17 @@ def failing_rows(models: Mapping[str, DataFrame], checks: Checks, *shown: str) -
     return union_all(offending_rows(model, models[model], own, *shown) for model, own in by_row.items() if own)
 
 
-def failing_values(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame:
+def failing_values(models: Mapping[str, DataFrame], checks: Checks, staged_from: StagedFrom | None = None) -> DataFrame:
     """One row per offending value and value-level check, with the number of rows that hold it."""
     by_value = {model: [check for check in checks[model] if check.by_value] for model in models}
-    offences = union_all(_offences(models, by_value))
+    offences = union_all(_offences(models, by_value, staged_from or {}))
     return offences.groupBy(*CHECK_KEY, "bad_value").agg(F.sum("n_records").alias("n_records"))
 
 
-def check_report(models: Mapping[str, DataFrame], checks: Checks) -> DataFrame:
+def check_report(models: Mapping[str, DataFrame], checks: Checks, staged_from: StagedFrom | None = None) -> DataFrame:
     """Run every check declared for `models`: one row each, with its `failures` and whether it `passed`."""
-    return report_of(union_all(_offences(models, checks)), {model: checks[model] for model in models})
+    offences = union_all(_offences(models, checks, staged_from or {}))
+    return report_of(offences, {model: checks[model] for model in models})
 
 
 def report_of(offences: DataFrame, checks: Checks) -> DataFrame:
@@ -101,37 +105,69 @@ def require_passing(report: DataFrame) -> None:
         raise ChecksFailed("; ".join(failed))
 
 
-def _offences(models: Mapping[str, DataFrame], checks: Checks) -> Iterator[DataFrame]:
-    for model, rows in models.items():
-        if conditional := [check for check in checks[model] if check.offends]:
-            yield offending_rows(model, rows, conditional).withColumn("n_records", F.lit(1))
-    searches = [
-        partial(repeated_values, model, rows, check)
-        for model, rows in models.items()
-        for check in checks[model]
-        if not check.offends
-    ]
-    yield from run_concurrently(_session_of(models), *searches)
-
-
 def offending_rows(model: str, rows: DataFrame, checks: Sequence[Check], *shown: str) -> DataFrame:
     """One row for each row of the model and each of `checks` that it breaks."""
-    verdicts = [f"struct({', '.join(_described(model, check))}, {check.offends} AS offends)" for check in checks]
-    offenders = rows.where(offends_any(checks))
-    return offenders.selectExpr(f"inline(array({', '.join(verdicts)}))", *shown).where("offends").drop("offends")
+    return _broken(rows.where(offends_any(checks)), _verdicts(model, checks), *shown)
 
 
 def repeated_values(model: str, rows: DataFrame, check: Check) -> DataFrame:
     """Each value that breaks a uniqueness check, with the `n_records` that hold it."""
-    values = rows.select(check.column).dropna()
-    if values.dtypes[0][1] == "bigint" and _all_different(values, check.column):
-        values = values.limit(0)
-    counts = values.groupBy(check.column).agg(F.count("*").alias("n_records"))
+    return _repeats(model, rows.limit(0) if _proven_unique(rows, check.column) else rows, check)
+
+
+def _offences(models: Mapping[str, DataFrame], checks: Checks, staged_from: StagedFrom) -> Iterator[DataFrame]:
+    conditional = {model: own for model in models if (own := [check for check in checks[model] if check.offends])}
+    for staged, (raw, staging) in staged_from.items():
+        if {raw, staged} <= conditional.keys():
+            both = {model: conditional.pop(model) for model in (raw, staged)}
+            yield _offending_raw_and_staged_rows(models[raw], staging, both).withColumn("n_records", F.lit(1))
+    for model, own in conditional.items():
+        yield offending_rows(model, models[model], own).withColumn("n_records", F.lit(1))
+
+    def origin(model: str, column: str) -> tuple[str, str]:
+        """Values that staging passes on unchanged are different there if they are in its input."""
+        raw, staging = staged_from.get(model, (None, None))
+        return (raw if raw in models and staging.columns[column] == column else model), column
+
+    unique = [(model, check) for model in models for check in checks[model] if not check.offends]
+    origins = list({origin(model, check.column) for model, check in unique})
+    proofs = map_concurrently(_session_of(models), lambda values: _proven_unique(models[values[0]], values[1]), origins)
+    for model, check in unique:
+        is_proven = proofs[origins.index(origin(model, check.column))]
+        yield _repeats(model, models[model].limit(0) if is_proven else models[model], check)
+
+
+def _offending_raw_and_staged_rows(raw_rows: DataFrame, staging: StagingModel, checks: Checks) -> DataFrame:
+    (raw, raw_checks), (staged, staged_checks) = checks.items()
+    both = raw_rows.selectExpr(
+        *(f"{expression} AS {name}" for name, expression in staging.columns.items()),
+        f"{staging.keep} AS is_staged",
+        f"{offends_any(raw_checks)} AS raw_offends",
+        f"{_verdicts(raw, raw_checks)} AS raw_verdicts",
+    )
+    offenders = both.where(f"raw_offends OR is_staged AND ({offends_any(staged_checks)})")
+    return _broken(offenders, f"raw_verdicts || if(is_staged, {_verdicts(staged, staged_checks)}, array())")
+
+
+def _verdicts(model: str, checks: Sequence[Check]) -> str:
+    verdicts = [f"struct({', '.join(_described(model, check))}, {check.offends} AS offends)" for check in checks]
+    return f"array({', '.join(verdicts)})"
+
+
+def _broken(rows: DataFrame, verdicts: str, *shown: str) -> DataFrame:
+    return rows.selectExpr(f"inline({verdicts})", *shown).where("offends").drop("offends")
+
+
+def _repeats(model: str, rows: DataFrame, check: Check) -> DataFrame:
+    counts = rows.select(check.column).dropna().groupBy(check.column).agg(F.count("*").alias("n_records"))
     return counts.where("n_records > 1").selectExpr(*_described(model, check), "n_records")
 
 
-def _all_different(ids: DataFrame, column: str) -> bool:
+def _proven_unique(rows: DataFrame, column: str) -> bool:
     """Ids come in runs, so as bits of 64-bit words they prove unique with a fraction of the shuffle."""
+    ids = rows.select(column).dropna()
+    if ids.dtypes[0][1] != "bigint":
+        return False
     bits_set = f"bit_count(bit_or(shiftleft(1L, int({column} & 63))))"
     words = ids.groupBy(F.shiftright(column, 6)).agg(F.expr(f"count(*) > {bits_set} AS has_repeats"))
     return words.where("has_repeats").count() == 0

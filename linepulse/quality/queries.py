@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.models import staging
-from linepulse.models.layers import define_models, define_views
+from linepulse.models.layers import STAGED_FROM, define_models, define_views
 from linepulse.quality import audits, checks, validators
 from linepulse.quality.declared import DECLARED_CHECKS
 from linepulse.sources.exports import read_export, read_histories
@@ -12,7 +12,7 @@ from linepulse.sources.exports import read_export, read_histories
 
 def declared_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its number of failures. Pass it to `checks.require_passing` to gate on it."""
-    return checks.check_report(define_models(read_histories(spark, data_dir)), DECLARED_CHECKS)
+    return checks.check_report(define_models(read_histories(spark, data_dir)), DECLARED_CHECKS, STAGED_FROM)
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind failed uniqueness and accepted-value checks, with how many rows hold each."""
-    return checks.failing_values(define_models(read_histories(spark, data_dir)), DECLARED_CHECKS)
+    return checks.failing_values(define_models(read_histories(spark, data_dir)), DECLARED_CHECKS, STAGED_FROM)
 
 
 def validate_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
