@@ -16,7 +16,6 @@ from linepulse.feeds.polls import entries_of, first_null, judge_polls, rows_of,
 from linepulse.feeds.responses import LANES
 from linepulse.functions.clock import from_micros, utc_date
 from linepulse.operators.frames import distinct_dates, figures, named, union_all
-from linepulse.operators.joins import lookup_join
 from linepulse.plans.catalog import ensure_history_views
 from linepulse.session import checkpoint
 from linepulse.sources.table import Table
@@ -123,23 +122,25 @@ def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Counte
     """
     raw, ledger = open_history(warehouse, feed), warehouse.ledger(feed.name)
     before = Progress.of(raw)
-    entries = checkpoint(entries_of(feed, _not_on_record(ledger, responses)))
-    polls = checkpoint(summarise_polls(feed, entries).withColumn("polled_date", utc_date("polled_at")))
-    batch = figures(
-        polls, entries="sum(entries)", start="unix_micros(min(first_row_at))", dates="collect_set(polled_date)"
-    )
-    if ledger.exists and batch.entries is None:
+    entries = checkpoint(entries_of(feed, responses))
+    polls = sent = checkpoint(summarise_polls(feed, entries).withColumn("polled_date", utc_date("polled_at")))
+    entry_count, earliest = figures(sent, entries="coalesce(sum(entries), 0)", earliest="min(polled_date)")
+    # A poll cannot be on record under a date before its own responses, so older dates stay unread.
+    if recorded := ledger.dates_from(earliest):
+        polls = checkpoint(sent.join(ledger.read(recorded), "poll_id", "left_anti"))
+    batch = figures(polls, start="unix_micros(min(first_row_at))", dates="collect_set(polled_date)")
+    if ledger.exists and not batch.dates:
         return Counter()
 
-    start, entry_count = _lowest(before.history_start, batch.start), batch.entries or 0
+    start = _lowest(before.history_start, batch.start)
     polls = judge_polls(feed, polls, from_micros(start))
     counts, latest_valid = _report_outcomes(feed, polls)
     exceptions = polls.where("outcome <> 'valid'")
     if before.loads:
         days = {day for day in raw.dates_from(_date_at(batch.start)) if day <= max(batch.dates)}
-        stored = checkpoint(raw.read(days).select("poll_id").distinct().join(polls, "poll_id", "left_semi"))
-        skipped = stored.withColumn("outcome", F.lit("stored"))
-        exceptions = union_all([skipped, exceptions.join(stored, "poll_id", "left_anti")])
+        unstored = polls.join(raw.read(days).select("poll_id").distinct(), "poll_id", "left_anti")
+        outcomes = sent.select("poll_id").join(unstored.select("poll_id", "outcome"), "poll_id", "left")
+        exceptions = checkpoint(outcomes.fillna("stored").where("outcome <> 'valid'"))
     rows = rows_of(entries, exceptions, before.last_id, entry_count)
     after = before.after_load(entry_count * LANES, batch.start, latest_valid)
     raw.append(rows.withColumn("ingested_date", utc_date("ingested_at")), asdict(after))
@@ -187,16 +188,6 @@ def _report_outcomes(feed: Feed, polls: DataFrame) -> tuple[Counter[str], int |
     return Counter({name: found[name] for name in counts}), found.latest_valid
 
 
-def _not_on_record(ledger: Table, responses: DataFrame) -> DataFrame:
-    """A poll cannot be on record under a date before its own responses, so older dates stay unread."""
-    if not ledger.folders():
-        return responses
-    sent = checkpoint(responses.groupBy("poll_id").agg(F.min(utc_date("polled_at")).alias("day")))
-    recorded = ledger.read(ledger.dates_from(figures(sent, day="min(day)").day)).select("poll_id", "outcome")
-    known = checkpoint(recorded.join(sent, "poll_id", "left_semi"))
-    return lookup_join(responses, known, ["poll_id"], spread_by="response_id").where("outcome IS NULL").drop("outcome")
-
-
 def _date_at(micros: int | None) -> date | None:
     return None if micros is None else from_micros(micros).date()
 
