@@ -62,12 +62,14 @@ def exposure_to_notices(predictions: DataFrame, notices: DataFrame, life: int =
     )
     affected = (F.col("first_within") <= stamp) | (micros_between("last_before", stamp) <= life)
     return (
-        predictions.withColumn("slot", own_slot)
+        predictions.groupBy("line_id", "station_id", "ingested_at")
+        .agg(F.count("*").alias("sent"))
+        .withColumn("slot", own_slot)
         .join(deciding, ["station_id", "slot"], "left")
         .groupBy("line_id", utc_date("ingested_at").alias("service_date"))
         .agg(
-            F.count("*").alias("predictions"),
-            F.count_if(affected).alias("affected_predictions"),
+            F.sum("sent").alias("predictions"),
+            F.sum(F.when(affected, F.col("sent")).otherwise(0)).alias("affected_predictions"),
             F.count_distinct(F.when(affected, F.col("station_id"))).alias("affected_stations"),
         )
     )
