@@ -5,6 +5,8 @@ labels and the benchmark. All but the last return the columns that they were giv
 `linepulse.llm` say what becomes of null, empty and repeated rows; an empty table passes through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from linepulse.llm.pieces import with_token_ids
 from linepulse.llm.secret_scan import redact_secrets
 from linepulse.llm.simhash import drop_near_duplicates
 from linepulse.llm.toxicity import drop_toxic
-from linepulse.session import written_out
+from linepulse.session import build_session, written_out
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_out(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Take a corpus from raw documents to token ids.")
+    parser.add_argument("corpus", help="folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
