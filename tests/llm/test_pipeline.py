@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from linepulse.llm.__main__ import main
 from linepulse.session import written_out
 from tests.llm.support import numbered, prose, table
 from tests.support import rows_of
@@ -53,3 +54,8 @@ def test_odd_rows_and_a_long_text_pass_every_stage_with_their_columns(spark, cor
 
 def test_an_empty_table_passes_every_stage(spark, corpus, odd_docs):
     assert through_the_stages(spark, odd_docs.limit(0), corpus).isEmpty()
+
+
+def test_the_command_line_writes_one_query(spark, corpus, tmp_path):
+    main(["document_toxicity", "--corpus", corpus, "--output", f"{tmp_path}/graded"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/graded").where("toxic"), "doc_id") == [*range(CLEAN, CLEAN + 11)]
