@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding of whole texts.
 
-No piece reaches from one word into the next, so the shortest path through a text is that of its
-words in turn. Spark cuts the texts into words, a task runs each distinct word of a batch through the
-transducer once, and Arrow gathers the ids. Nothing is shuffled.
+Where no piece can reach across two neighbouring bytes, all paths through a text meet, so its shortest
+path is that of the words between such places in turn. A task cuts a batch of texts there, runs each
+distinct word through the transducer once, and gathers the ids with Arrow. Nothing is shuffled.
 """
 
+from array import array
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import lengths, portions
-from linepulse.llm.columns import find_all, or_empty, with_fields
-from linepulse.llm.transducer import WORD_MARKER, Transducer, Vocabulary
+from linepulse.llm.columns import or_empty, with_fields
+from linepulse.llm.transducer import Transducer, Vocabulary
 
-_WORD = f"[ {WORD_MARKER}]*+[^ {WORD_MARKER}]+|[ {WORD_MARKER}]+"
-_WORDS_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 14 * 2**20
 _IDS_AT_ONCE = 1_000_000
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `token_ids` of `text`, their number `n_tokens`, and `round_trip`: whether they decode to it.
 
-    They do, except that a literal U+2581 comes back as a space, as from SentencePiece itself, and that a
-    model without byte fallback loses unknown characters. Spaces that a model squeezes out are not missed.
+    They do unless the model's normaliser changes the text, as it always does a literal U+2581, or the
+    model lacks byte fallback and meets an unknown character.
 
     A null or empty text has no ids. Every row is kept, repeated or not, and columns with these names are replaced.
     """
@@ -36,17 +35,15 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = pa.array(vocabulary.spellings)
         with Transducer(vocabulary) as transducer:
-            for texts in (part for batch in batches for part in portions(batch, lengths(batch), _WORDS_AT_ONCE)):
-                ids = _encoded(texts, transducer, vocabulary)
-                intact = pc.equal(_spelt(ids, spellings), pc.binary_join(texts, "").cast(pa.binary()))
-                yield pa.StructArray.from_arrays([ids, lengths(ids), intact], ["token_ids", "n_tokens", "round_trip"])
+            bridged = transducer.bridged_bytes()
+            for batch in batches:
+                for texts in portions(batch, pc.binary_length(batch).to_numpy(), _BYTES_AT_ONCE):
+                    ids = _encoded(_words(texts, transducer, bridged), transducer)
+                    ids = ids if vocabulary.byte_ids else _unknowns_joined(ids, vocabulary.unknown_id)
+                    fields = [ids, lengths(ids), pc.equal(_spelt(ids, spellings, vocabulary), texts.cast(pa.binary()))]
+                    yield pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "round_trip"])
 
-    text = F.make_valid_utf8(or_empty("text"))
-    if vocabulary.squeezes_spaces:
-        text = F.rtrim(F.regexp_replace(F.ltrim(text), " +", " "), F.lit(f" {WORD_MARKER}"))
-    if vocabulary.adds_prefix:
-        text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    return with_fields(docs, encode(find_all(text, _WORD)))
+    return with_fields(docs, encode(F.make_valid_utf8(or_empty("text"))))
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -60,32 +57,50 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     def decode(ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < len(vocabulary.spellings)), flat, vocabulary.unknown_id)
-        return pc.if_else(ids.is_valid(), _spelt(_lists(known, lengths(ids)), pa.array(vocabulary.spellings)), None)
+        texts = _spelt(_lists(known, lengths(ids)), pa.array(vocabulary.spellings), vocabulary)
+        return pc.if_else(ids.is_valid(), texts, None)
 
-    text = F.make_valid_utf8(decode(token_ids).cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if vocabulary.adds_prefix else text
+    return F.make_valid_utf8(decode(token_ids).cast("string"))
 
 
-def _encoded(texts: pa.ListArray, transducer: Transducer, vocabulary: Vocabulary) -> pa.ListArray:
-    words = texts.flatten().dictionary_encode()
+def _words(texts: pa.StringArray, transducer: Transducer, bridged: np.ndarray) -> pa.ListArray:
+    """Each text normalised, and cut between all bytes that are not `bridged`."""
+    normalised = [transducer.normalised(text.as_py()).encode() for text in texts]
+    text_bounds, content = np.cumsum([0, *map(len, normalised)]), np.frombuffer(b"".join(normalised), np.uint8)
+    is_bound = np.ones(len(content) + 1, bool)
+    is_bound[1:-1] = ~bridged[content[:-1], content[1:]]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), words)
+
+
+def _encoded(texts: pa.ListArray, transducer: Transducer) -> pa.ListArray:
+    words = texts.values.dictionary_encode()
     order = pc.sort_indices(words.dictionary)
     paths = transducer.shortest_paths(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-    if not vocabulary.byte_ids:
-        paths = (_unknowns_joined(path, vocabulary.unknown_id) for path in paths)
-    by_word = pa.array(paths, pa.list_(pa.int32())).take(pc.sort_indices(order)).take(words.indices)
-    word_bounds = np.concatenate([[0], np.cumsum(lengths(texts))])
-    return pa.ListArray.from_arrays(by_word.offsets.take(word_bounds), by_word.values)
+    ids, sizes = array("i"), array("i")
+    for path in paths:
+        ids.fromlist(path)
+        sizes.append(len(path))
+    by_word = _lists(np.asarray(ids), np.asarray(sizes)).take(pc.sort_indices(order)).take(words.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(texts.offsets), by_word.values)
 
 
-def _unknowns_joined(ids: list[int], unknown_id: int) -> list[int]:
+def _unknowns_joined(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:
     """A run of unknown characters is one unknown token."""
-    return [kept for token, run in groupby(ids) for kept in ([token] if token == unknown_id else run)]
+    flat, texts = ids.values.to_numpy(), ids.value_parent_indices().to_numpy()
+    kept = (flat != unknown_id) | (np.diff(flat, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
+    return _lists(flat[kept], np.bincount(texts[kept], minlength=len(ids)))
 
 
-def _spelt(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+def _spelt(ids: pa.ListArray, spellings: pa.BinaryArray, vocabulary: Vocabulary) -> pa.BinaryArray:
     parts = portions(ids, lengths(ids), _IDS_AT_ONCE)
-    texts = [pc.binary_join(_lists(spellings.take(part.flatten()), lengths(part)), b"") for part in parts]
-    return pa.chunked_array(texts, pa.binary()).combine_chunks()
+    joined = [pc.binary_join(_lists(spellings.take(part.flatten()), lengths(part)), b"") for part in parts]
+    texts = pa.chunked_array(joined, pa.binary()).combine_chunks()
+    if not vocabulary.adds_prefix:
+        return texts
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
 def _lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:

@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to token ids.
 
-Three machines are composed, and their states are expanded only when some input reaches them:
+Three machines are composed in turn, and their states are expanded only when some input reaches them:
 
-* The normaliser rewrites a space as the word marker.
+* The normaliser applies the model's character map, longest match first, and its rules for spaces.
+  It has one path for each input, and no weights.
 * The lexicon reads normalised characters and ends a piece on an arc weighted by minus its score.
   A character that is no piece has a fallback arc, which writes its UTF-8 bytes or the unknown id.
 * For a BPE model, a filter remembers the last piece and gives infinite weight to a next one unless
@@ -13,23 +14,30 @@ The shortest path in the tropical semiring, where weights add along a path and t
 then has the ids that SentencePiece gives, for unigram and BPE models alike.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
 from pathlib import Path
+from sys import intern
 from typing import Self
 
+import numpy as np
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+# How a model file writes a space. Here pieces and normalised text hold the space itself.
 WORD_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # How much worse than the worst piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 _CACHED_ARCS = 2**18
+_NO_PATH = (inf, "", (), None)
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
-# How many characters it spans, its piece ('' for a fallback), its weight and the ids it writes.
+# How many characters it spans, its piece ('' for a fallback), its weight and the ids it writes, last first.
 Arc = tuple[int, str, float, tuple[int, ...]]
 
 
@@ -41,11 +49,13 @@ class Vocabulary:
         pieces: the id and weight of each ordinary piece.
         spellings: the bytes that each id decodes to.
         byte_ids: the id of each byte value; empty if the model has no byte fallback.
+        rewrites: the normaliser's character map.
     """
 
     pieces: dict[str, tuple[int, float]]
     spellings: list[bytes]
     byte_ids: dict[int, int]
+    rewrites: dict[str, str]
     unknown_id: int
     is_bpe: bool
     adds_prefix: bool
@@ -59,8 +69,8 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     pieces, spellings, byte_ids = {}, [], {}
     for number, entry in enumerate(model.pieces):
         if entry.type == kind.NORMAL:
-            pieces[entry.piece] = number, -entry.score
-            spellings.append(entry.piece.replace(WORD_MARKER, " ").encode())
+            pieces[piece := entry.piece.replace(WORD_MARKER, " ")] = number, -entry.score
+            spellings.append(piece.encode())
         elif entry.type == kind.BYTE:
             spellings.append(bytes.fromhex(entry.piece.removeprefix("<0x").removesuffix(">")))
             byte_ids[spellings[-1][0]] = number
@@ -69,15 +79,15 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
 
     unsupported = {
         "a word or character model": training.model_type not in (training.UNIGRAM, training.BPE),
-        "a character map": bool(normaliser.precompiled_charsmap),
         "user-defined or unused pieces": any(entry.type in (kind.USER_DEFINED, kind.UNUSED) for entry in model.pieces),
-        "pieces that span words": any(WORD_MARKER in piece.lstrip(WORD_MARKER) for piece in pieces),
+        "spaces at the ends of words": training.treat_whitespace_as_suffix,
         "unescaped spaces": not normaliser.escape_whitespaces,
     }
     if used := [feature for feature, is_used in unsupported.items() if is_used]:
         raise ValueError(f"{path} has {' and '.join(used)}, which cannot be compiled")
     flags = training.model_type == training.BPE, normaliser.add_dummy_prefix, normaliser.remove_extra_whitespaces
-    return Vocabulary(pieces, spellings, byte_ids, training.unk_id, *flags)
+    rewrites = SentencePieceNormalizer(model_file=str(path)).Decompile() if normaliser.precompiled_charsmap else []
+    return Vocabulary(pieces, spellings, byte_ids, dict(rewrites), training.unk_id, *flags)
 
 
 class Transducer:
@@ -88,6 +98,8 @@ class Transducer:
         self._weights = {piece: weight for piece, (_, weight) in vocabulary.pieces.items()}
         self._states = {piece[:length] for piece in self._weights for length in range(1, len(piece) + 1)}
         self._fallback_weight = max(self._weights.values(), default=0) + _UNKNOWN_PENALTY
+        self._rewritable = _clusters_of(vocabulary.rewrites)
+        self._longest_rewrite = max(map(len, vocabulary.rewrites), default=0)
         self._step = lru_cache(_CACHED_ARCS)(self._expand_lexicon)
         self._filter_weight = lru_cache(_CACHED_ARCS)(self._expand_filter)
 
@@ -98,8 +110,24 @@ class Transducer:
         """Forget the expanded states, since a Python worker outlives its task."""
         del self._step, self._filter_weight
 
+    def normalised(self, text: str) -> str:
+        """What the normaliser writes for `text`."""
+        if self._vocabulary.rewrites:
+            text = self._rewritable.sub(lambda cluster: "".join(self._rewritten(cluster[0])), text)
+        if self._vocabulary.squeezes_spaces:
+            text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {WORD_MARKER}")
+        return (f" {text}" if text and self._vocabulary.adds_prefix else text).replace(WORD_MARKER, " ")
+
+    def bridged_bytes(self) -> np.ndarray:
+        """For each two bytes of normalised text, whether an arc can span them. All paths meet where none does."""
+        bridged = np.zeros((256, 256), bool)
+        bridged[:, _CONTINUATION_BYTES] = True
+        for first, second in {pair for piece in self._weights for pair in pairwise(piece.encode())}:
+            bridged[first, second] = True
+        return bridged
+
     def shortest_paths(self, words: Iterable[str]) -> Iterator[list[int]]:
-        """Compose with each word and give the ids on its shortest path.
+        """Compose with each normalised word and give the ids on its shortest path.
 
         `best` holds the best path to each position: its weight, last piece, ids and the path it extends. One
         is enough, as the filter lets only one through. Sorted words share the paths over their common start.
@@ -113,30 +141,38 @@ class Transducer:
                     break
                 shared += 1
             del states[shared + 1 :], best[shared + 1 :]
+            state = states[-1]
             for character in word[shared:]:
-                state, arcs = step(states[-1], character)
-                shortest = (inf, "", (), None)
+                state, arcs = step(state + character)
+                least, shortest = inf, _NO_PATH
                 for length, piece, weight, ids in arcs:
                     start = best[-length]
                     # The filter only adds weight, so an arc that loses without it need not be expanded.
-                    if (distance := start[0] + weight) < shortest[0] and not filter_weight(start[1], piece):
-                        shortest = distance, piece, ids, start
+                    if (distance := start[0] + weight) < least and not filter_weight(start[1], piece):
+                        least, shortest = distance, (distance, piece, ids, start)
                 states.append(state)
                 best.append(shortest)
             backwards, path, previous = [], best[-1], word
             while path:
-                backwards += path[2][::-1]
-                path = path[3]
+                _, _, ids, path = path
+                backwards += ids
             yield backwards[::-1]
 
-    def _expand_lexicon(self, state: str, character: str) -> tuple[str, list[Arc]]:
-        """The state after `character`, and the arcs that end with it, longest first."""
-        vocabulary, normalised = self._vocabulary, WORD_MARKER if character == " " else character
-        endings = [state[start:] + normalised for start in range(len(state) + 1)]
+    def _rewritten(self, cluster: str) -> Iterator[str]:
+        rewrites, start = self._vocabulary.rewrites, 0
+        while start < len(cluster):
+            ends = range(min(start + self._longest_rewrite, len(cluster)), start, -1)
+            match = next((cluster[start:end] for end in ends if cluster[start:end] in rewrites), cluster[start])
+            yield rewrites.get(match, match)
+            start += len(match)
+
+    def _expand_lexicon(self, read: str) -> tuple[str, list[Arc]]:
+        """Where a state leads with one more character `read` after it, and the arcs that end there, longest first."""
+        vocabulary, endings = self._vocabulary, [read[start:] for start in range(len(read))]
         pieces = [ending for ending in endings if ending in self._weights]
-        arcs = [(len(piece), piece, self._weights[piece], vocabulary.pieces[piece][:1]) for piece in pieces]
-        if normalised not in self._weights:
-            spelt_out = tuple(map(vocabulary.byte_ids.get, normalised.encode())) if vocabulary.byte_ids else ()
+        arcs = [(len(piece), intern(piece), self._weights[piece], vocabulary.pieces[piece][:1]) for piece in pieces]
+        if read[-1] not in self._weights:
+            spelt_out = tuple(map(vocabulary.byte_ids.get, read[-1].encode()[::-1])) if vocabulary.byte_ids else ()
             arcs.append((1, "", self._fallback_weight, spelt_out or (vocabulary.unknown_id,)))
         return next((ending for ending in endings if ending in self._states), ""), arcs
 
@@ -145,10 +181,22 @@ class Transducer:
         if not self._vocabulary.is_bpe:
             return 0.0
         symbols, weight_of = [*left, *right], self._weights.get
-        while len(symbols) > 1:
-            weights = [weight_of(first + second, inf) for first, second in pairwise(symbols)]
-            if (lightest := min(weights)) == inf:
-                break
-            position = weights.index(lightest)
-            symbols[position] += symbols.pop(position + 1)
+        weights = [weight_of(first + second, inf) for first, second in pairwise(symbols)]
+        while weights and (lightest := min(weights)) < inf:
+            del weights[position := weights.index(lightest)]
+            symbols[position] = merged = symbols[position] + symbols.pop(position + 1)
+            if position > 0:
+                weights[position - 1] = weight_of(symbols[position - 1] + merged, inf)
+            if position < len(weights):
+                weights[position] = weight_of(merged + symbols[position + 1], inf)
         return 0.0 if symbols == [piece for piece in (left, right) if piece] else inf
+
+
+def _clusters_of(rewrites: dict[str, str]) -> re.Pattern:
+    """Matches what a rule may apply to: a character with all that could continue a rule, or one with its own rule."""
+
+    def any_of(characters: set[str]) -> str:
+        return f"[{re.escape(''.join(characters))}]" if characters else r"[^\s\S]"
+
+    continuing = any_of({character for source in rewrites for character in source[1:]})
+    return re.compile(f"(?s).{continuing}+|{any_of({source for source in rewrites if len(source) == 1})}")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from linepulse.llm.corpus import MODEL_FILE
@@ -30,10 +30,12 @@ def transducer(vocabulary):
 
 
 def unigram_model():
-    """A model written by hand, without byte fallback, that squeezes spaces."""
+    """A model written by hand, without byte fallback, that applies NFKC and squeezes spaces."""
     model, dice = ModelProto(), Random(12)
+    standard = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = standard.normalizer_spec.precompiled_charsmap
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    for piece in "▁ a b c ab bc ca abc bca cab aa ▁a ▁b ▁ab ▁abc abca".split():
+    for piece in "▁ a b c ab bc ca abc bca cab aa ▁a ▁b ▁ab ▁abc abca c▁a á".split():
         model.pieces.add(piece=piece, score=-dice.uniform(1, 9))
     return model
 
@@ -41,13 +43,13 @@ def unigram_model():
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.text(st.sampled_from("etaoinshr  ▁.=-\n") | st.characters(codec="utf-8"), min_size=1), max_size=6))
 def test_the_shortest_path_has_the_ids_of_the_library(transducer, library, texts):
-    assert list(transducer.shortest_paths(f" {text}" for text in texts)) == [library.encode(text) for text in texts]
+    assert list(transducer.shortest_paths(map(transducer.normalised, texts))) == list(map(library.encode, texts))
 
 
 def test_the_query_encodes_every_document_as_the_library_does(spark, typical, documents, library):
     tokens = document_tokens(spark, typical)
-    expected = [(key, ids := library.encode(text), len(ids), True) for key, text in rows_of(documents, "doc_id", "text")]
-    assert rows_of(tokens) == expected
+    texts = rows_of(documents, "doc_id", "text")
+    assert rows_of(tokens) == [(key, ids := library.encode(text), len(ids), True) for key, text in texts]
     assert "Exchange" not in plan_of(tokens) and plan_of(tokens).count(") ArrowEvalPython") == 1
 
 
@@ -63,10 +65,11 @@ def test_a_literal_word_marker_is_reported_as_lost(spark, vocabulary, library):
     assert rows_of(encoded, "token_ids", "round_trip") == [(library.encode("a▁ b"), False)]
 
 
-def test_a_unigram_model_takes_the_path_of_highest_score(spark, tmp_path):
+def test_a_unigram_model_normalises_and_takes_the_path_of_highest_score(spark, tmp_path):
     (path := tmp_path / "unigram.model").write_bytes(unigram_model().SerializeToString())
     dice, library = Random(13), SentencePieceProcessor(model_file=str(path))
-    texts = ["".join(dice.choices("aabbcc  ?", k=dice.randint(0, 30))) for _ in range(200)]
+    alphabet = "aaabbbccc  ?ａ\n\1℀\N{COMBINING ACUTE ACCENT}"
+    texts = ["".join(dice.choices(alphabet, k=dice.randint(0, 30))) for _ in range(200)]
     found = in_order(with_token_ids(numbered(spark, texts), load_vocabulary(path)), "token_ids")
     # The same pieces in another order score alike, and which order wins is down to rounding.
     assert list(map(sorted, found)) == list(map(sorted, library.encode(texts)))
@@ -75,14 +78,15 @@ def test_a_unigram_model_takes_the_path_of_highest_score(spark, tmp_path):
 
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
     model = unigram_model()
-    model.pieces.add(piece="a▁b", score=-1)
-    (path := tmp_path / "spanning.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="pieces that span words"):
+    model.pieces.add(piece="<own>", type=ModelProto.SentencePiece.USER_DEFINED)
+    (path := tmp_path / "extended.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="user-defined"):
         load_vocabulary(path)
 
 
 def test_ids_that_no_text_gave_still_decode(spark, vocabulary, library):
-    lists = [None, [], [1, *library.encode("ok"), 2], [vocabulary.byte_ids[0xFF]], [*library.encode("a"), None, -5, 10**6]]
+    framed, impossible = [1, *library.encode("ok"), 2], [*library.encode("a"), None, -5, 10**6]
+    lists = [None, [], framed, [vocabulary.byte_ids[0xFF]], impossible]
     ids = table(spark, doc_id=range(5), ids=pa.array(lists, pa.list_(pa.int32())))
     texts = in_order(ids.withColumn("text", decoded("ids", vocabulary)), "text")
     assert texts == [None, "", "ok", "\N{REPLACEMENT CHARACTER}", "a" + " ⁇ " * 3]
