@@ -14,6 +14,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row and each of its fields take in a hash table, not counting text.
 _ROW_BYTES, _FIELD_BYTES = 48, 8
+# An array, map or struct is measured by its printed form.
+_NESTED_BYTES_PER_CHARACTER = 4
 _COARSER = 1024
 
 
@@ -89,7 +91,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     return lookup_join(rows, rows.groupBy(*keys).agg(*named(totals)), keys, spread_by)
 
 
-def _measured_bytes(flat_rows: DataFrame) -> int:
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in flat_rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(flat_rows.columns)}L", *texts])
-    return figures(flat_rows, size=f"sum({row_bytes})").size or 0
+def _measured_bytes(rows: DataFrame) -> int:
+    sizes = [
+        f"coalesce(octet_length(string({name})), 0) * {1 if kind == 'string' else _NESTED_BYTES_PER_CHARACTER}L"
+        for name, kind in rows.dtypes
+        if kind == "string" or "<" in kind
+    ]
+    row_bytes = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L", *sizes])
+    return figures(rows, size=f"sum({row_bytes})").size or 0

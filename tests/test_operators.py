@@ -123,6 +123,12 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, hot_facts):
     assert rows_of(within) == rows_of(beyond)
 
 
+def test_nested_values_count_towards_the_size_of_a_lookup(spark, hot_facts):
+    lookup = spark.range(1).selectExpr("id AS key", "sequence(1, 1000) AS numbers")
+    within, beyond = (lookup_join(hot_facts, lookup, ["key"], "id", max_bytes) for max_bytes in (50_000, 2000))
+    assert "_salt" not in plan_of(within) and "_salt" in plan_of(beyond)
+
+
 def test_newest_per_key_keeps_ties_and_keys_without_an_instant(spark):
     values = [(1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None), (5, "b", None)]
     rows = spark.createDataFrame(values, "id int, k string, t int")
