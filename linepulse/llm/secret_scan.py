@@ -8,7 +8,7 @@ Three kinds are known by their form, and are always reported:
 
 Others are known by looking random. A window slides over every run of a character class, and where the
 Shannon entropy within it reaches the class's threshold, that stretch is a secret unless the allow-list
-explains it. Nothing is shuffled, and the work is linear in the text.
+explains it. One secret may be found both ways. Nothing is shuffled, and the work is linear in the text.
 """
 
 import re
@@ -65,39 +65,32 @@ class SecretScanner:
     allow_list: tuple[str, ...] = ALLOW_LIST
 
     def scan(self, text: str) -> list[tuple[str, int, int]]:
-        """The kind, start and end of every secret, by start and then by kind in the order of definition.
-
-        A random stretch is left out if earlier kinds already cover all of it.
-        """
+        """The kind, start and end of every secret, by start and then by kind in the order of definition."""
         spans = [("assign", *found.span()) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _SHORTEST_VALUE]
         spans += [(kind, *found.span()) for kind, form in _KNOWN_FORMS.items() for found in form.finditer(text)]
-        if random := list(self._random_stretches(text)):
-            covered = bytearray(len(text))
-            for _, start, end in spans:
-                covered[start:end] = b"\1" * (end - start)
-            for kind, start, end in random:
-                if not all(covered[start:end]):
-                    spans.append((kind, start, end))
-                    covered[start:end] = b"\1" * (end - start)
-        return sorted(spans, key=lambda span: span[1])
-
-    def _random_stretches(self, text: str) -> Iterator[tuple[str, int, int]]:
         shortest = min((character_class.window for character_class in self.classes), default=len(text) + 1)
         for candidate in re.finditer(rf"(?<![!-~])[!-~]{{{shortest},}}", text):
-            runs = [
-                (character_class, run)
-                for character_class in self.classes
-                for run in re.finditer(f"[{character_class.alphabet}]{{{character_class.window},}}", candidate[0])
-            ]
-            allowed = bytearray(len(candidate[0]))
-            for _, run in runs:
-                if any(re.fullmatch(pattern, run[0]) for pattern in self.allow_list):
-                    allowed[run.start() : run.end()] = b"\1" * len(run[0])
-            for character_class, run in runs:
-                if not all(allowed[run.start() : run.end()]):
-                    offset = candidate.start() + run.start()
-                    for start, end in _stretches_over_threshold(run[0], character_class):
-                        yield character_class.kind, offset + start, offset + end
+            offset = candidate.start()
+            spans += [(kind, offset + start, offset + end) for kind, start, end in self._random_stretches(candidate[0])]
+        return sorted(spans, key=lambda span: span[1])
+
+    def _random_stretches(self, candidate: str) -> Iterator[tuple[str, int, int]]:
+        """Each under the narrowest class that finds it."""
+        runs = [
+            (character_class, run)
+            for character_class in self.classes
+            for run in re.finditer(f"[{character_class.alphabet}]{{{character_class.window},}}", candidate)
+        ]
+        explained = bytearray(len(candidate))
+        for _, run in runs:
+            if any(re.fullmatch(pattern, run[0]) for pattern in self.allow_list):
+                explained[run.start() : run.end()] = b"\1" * len(run[0])
+        for character_class, run in runs:
+            for stretch in _stretches_over_threshold(run[0], character_class):
+                start, end = (run.start() + position for position in stretch)
+                if not all(explained[start:end]):
+                    explained[start:end] = b"\1" * (end - start)
+                    yield character_class.kind, start, end
 
 
 STANDARD = SecretScanner()
