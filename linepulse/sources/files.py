@@ -35,8 +35,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob."""
-        found = self._system.globStatus(self._hadoop_path(f"{literally(self.path)}/{pattern}"))
-        return [status.getPath().getName() for status in found or []]
+        return [status.getPath().getName() for status in self._matching(pattern)]
+
+    def change_times(self, pattern: str) -> dict[str, int]:
+        """When each file or folder that matches a glob last changed, by name, on the file system's own clock."""
+        return {status.getPath().getName(): status.getModificationTime() for status in self._matching(pattern)}
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
@@ -60,5 +63,8 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._resolve(draft), self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")
 
+    def _matching(self, pattern: str) -> list:
+        return self._system.globStatus(self._hadoop_path(f"{literally(self.path)}/{pattern}")) or []
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -13,18 +13,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
-from linepulse.functions.clock import on_dates
-from linepulse.session import checkpoint
 from linepulse.sources.files import EVERY_FILE, Folder, literally
 from linepulse.sources.table import Day, Table
 
 BYTES_PER_LOAD = 64 * 2**30
-# A subfolder is closed once files have been taken from one that is over this many days younger.
-OPEN_DAYS = 2
+# A subfolder is closed once files have been taken from one that is younger by more than this.
+# It opens again if the file system reports a change to it, which object stores do not.
+OPEN_FOR = timedelta(days=2)
 
 # Spark's default format would cut stamps to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -45,30 +45,33 @@ class LandingFolder:
 
         A load's files count as taken once the caller comes back for the next.
         """
-        files = self._new_files()
-        sizes = files.groupBy("landed_date").sum("length").orderBy("landed_date").collect()
-        while sizes:
-            days, size = set(), 0
-            while sizes and size < bytes_per_load:
-                day, length = sizes.pop(0)
-                days, size = days | {day}, size + length
-            load = files.where(on_dates(F.col("landed_date"), days))
-            yield read_landed(self.taken.spark, [literally(row.path) for row in load.collect()])
-            self.taken.replace(days, load.union(self.taken.read(days)) if self.taken.exists else load)
-
-    def _new_files(self) -> DataFrame:
         folder = Folder(self.taken.spark, self.path)
         if not folder.exists():
             raise FileNotFoundError(f"there is no landing folder at {self.path}")
+        changed_at = folder.change_times("[^_.]*")
+        new_files = self._new_files(folder, self._open_entries(changed_at))
+        # Spark has listed these in one place anyway.
+        for files in _in_loads(new_files.toArrow().sort_by("landed_date"), bytes_per_load):
+            yield read_landed(self.taken.spark, list(map(literally, files["path"].to_pylist())))
+            days, load = set(files["landed_date"].to_pylist()), self.taken.spark.createDataFrame(files)
+            self.taken.replace(days, load.union(self.taken.read(days)) if self.taken.exists else load)
+        if self.taken.exists:
+            self.taken.remark({"last_change": max(changed_at.values(), default=0)})
+
+    def _open_entries(self, changed_at: dict[str, int]) -> dict[str, Day]:
+        """The files and subfolders in which something may be new, with their dates."""
         newest = min(max(self.taken.dates() - {None}, default=date.min), datetime.now(UTC).date())
-        dates = {name: _landing_date(name) for name in folder.names("[^_.]*")}
-        dates = {name: day for name, day in dates.items() if not day or newest - day <= timedelta(days=OPEN_DAYS)}
+        changed = {name for name, instant in changed_at.items() if instant > self.taken.marks.get("last_change", 0)}
+        dates = {name: _landing_date(name) for name in changed_at}
+        return {name: day for name, day in dates.items() if name in changed or not day or newest - day <= OPEN_FOR}
+
+    def _new_files(self, folder: Folder, dates: dict[str, Day]) -> DataFrame:
         # This format lists files without opening them.
         reader = self.taken.spark.read.format("binaryFile").options(**EVERY_FILE)
         listed = reader.load([literally(f"{folder.path}/{name}") for name in dates])
         subfolder = F.regexp_extract("path", rf"\A{re.escape(folder.qualified())}/({_DATE_NAME})/", 1)
         files = listed.select("path", "length", "modificationTime", subfolder.try_cast("date").alias("landed_date"))
-        return checkpoint(files.subtract(self.taken.read(set(dates.values()))) if self.taken.exists else files)
+        return files.subtract(self.taken.read(set(dates.values()))) if self.taken.exists else files
 
 
 def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -91,5 +94,15 @@ def _identified(responses: DataFrame) -> DataFrame:
     return responses.withColumns({key: F.coalesce(key, F.raise_error(f"a landed line lacks {key}")) for key in needed})
 
 
+def _in_loads(files: pa.Table, bytes_per_load: int) -> Iterator[pa.Table]:
+    """Files sorted by date, cut after the date with which a load reaches its size."""
+    days, start, size = files["landed_date"].to_pylist(), 0, 0
+    for end, length in enumerate(files["length"].to_pylist(), 1):
+        size += length
+        if end == len(days) or (size >= bytes_per_load and days[end] != days[end - 1]):
+            yield files[start:end]
+            start, size = end, 0
+
+
 def _landing_date(name: str) -> Day:
     return date.fromisoformat(name) if re.fullmatch(_DATE_NAME, name) else None

@@ -96,7 +96,7 @@ def test_after_ten_days_a_run_reads_only_the_new_file_and_rewrites_one_date(ware
     ledger, raw = warehouse.ledger("line_status"), warehouse.raw("line_status")
 
     # Made up for the test: any run that looked at this closed folder again would break off.
-    (tmp_path / "zone [1]" / "line_status" / "2025-03-01" / "broken.json").write_text("{")
+    next((tmp_path / "zone [1]" / "line_status" / "2025-03-01").glob("part-*")).write_text("{")
     deliver(10, response(11, status_document(1), "2025-03-10T09:00"))
     folder = LandingFolder(f"{tmp_path}/zone [1]/line_status", warehouse.state("line_status_landed_files"))
     assert [Path(file).parent.name for file in next(folder.new_responses()).inputFiles()] == ["2025-03-10"]
@@ -105,7 +105,8 @@ def test_after_ten_days_a_run_reads_only_the_new_file_and_rewrites_one_date(ware
     assert warehouse.raw("line_status").dates_changed_since(raw.version) == {date(2025, 3, 10)}
 
     ledger = warehouse.ledger("line_status")
-    deliver(11, polls[2], response(12, status_document(1), "2025-03-04T09:00"))
+    deliver(11, polls[2])
+    deliver(4, response(12, status_document(1), "2025-03-04T09:00"))
     [run] = run_feeds(warehouse, [LINE_STATUS], f"{tmp_path}/zone [1]")
     assert (run.valid_polls, run.history_rows) == (1, 12)
     assert warehouse.ledger("line_status").dates_changed_since(ledger.version) == {date(2025, 3, 4)}
