@@ -20,3 +20,5 @@ def portions(rows: pa.Array | pa.RecordBatch, costs: np.ndarray, budget: int) ->
     starts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // budget, prepend=-1))
     for start, end in pairwise([*starts, len(rows)]):
         yield rows.slice(start, end - start)
+        # Arrow would keep what a slice needed for as long as the worker lives, which is across stages.
+        pa.default_memory_pool().release_unused()

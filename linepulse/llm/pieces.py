@@ -18,7 +18,7 @@ from linepulse.llm.batches import lengths, portions
 from linepulse.llm.columns import or_empty, with_fields
 from linepulse.llm.transducer import Transducer, Vocabulary
 
-_BYTES_AT_ONCE = 14 * 2**20
+_BYTES_AT_ONCE = 9 * 2**20
 _IDS_AT_ONCE = 1_000_000
 
 
