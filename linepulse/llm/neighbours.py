@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from linepulse.llm.batches import lengths, portions
 from linepulse.llm.kmeans_tree import KMeansTree
 from linepulse.operators.frames import figures
+from linepulse.operators.joins import salt
 from linepulse.session import written_out
 
 SAMPLE_ROWS = 30_000
-SHARD_ROWS = 8_192
-QUERIES_PER_BLOCK = 512
+SHARD_ROWS = 4_096
+QUERIES_PER_BLOCK = 2_048
 CALIBRATION_QUERIES = 256
 TARGET_RECALL = 0.95
 
@@ -167,14 +168,14 @@ def _askable(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int, queries_per_block: int) -> DataFrame:
-    blocks = max(1, ceil(queries.count() / queries_per_block))
-    probes = queries.mapInArrow(
+    # A fixed number of tasks, because the work lies in visits and pairs and Spark would size tasks by the rows.
+    tasks, tile = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("shard", "_salt")
+    probes = queries.repartition(tasks, "vec_id").mapInArrow(
         partial(_probes, index.layout, visits, k), "query_id long, query array<double>, shard long, leaves array<int>"
-    ).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    shards = index.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    # A fixed number of tasks, because the work lies in the pairs and Spark would size tasks by the rows.
-    tasks, tile = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("shard", "block")
-    asking, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (probes, shards))
+    )
+    # The salt cuts a shard's visitors into blocks, and copies the shard for each.
+    sides = salt(written_out(probes), index.rows, ["shard"], "query_id", queries_per_block)
+    asking, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
     found = asking.cogroup(asked).applyInArrow(
         lambda block, shard: _best_in_shard(block, shard, k), "query_id long, vec_id long, score double, leaf int"
     )
