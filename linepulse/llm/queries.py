@@ -24,10 +24,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest other vectors of each one whose id is divisible by 50."""
+    """The five nearest other vectors of each one whose id is divisible by 50, with the recall measured."""
     embeddings = read_table(spark, data_dir, "embeddings")
     index, queries = build_index(embeddings), embeddings.where("vec_id % 50 = 0")
-    return nearest_neighbours(index, queries, k=5, visits=calibrate(index, queries, k=5).visits)
+    calibration = calibrate(index, queries, k=5)
+    found = nearest_neighbours(index, queries, k=5, visits=calibration.visits)
+    return found.withColumns({"leaf_visits": F.lit(calibration.visits), "calibrated_recall": F.lit(calibration.recall)})
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

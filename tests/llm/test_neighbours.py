@@ -42,11 +42,12 @@ def test_a_query_visits_every_leaf_once_starting_with_its_own():
 def test_the_query_finds_nine_in_ten_true_neighbours(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = np.array(in_order(read_table(spark, folder, "embeddings"), "embedding", "vec_id"))
-    result = nearest_embeddings(spark, folder)
+    measured = nearest_embeddings(spark, folder)
+    result = measured.drop("leaf_visits", "calibrated_recall")
     found = rows_of(result)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(vectors), 50) for rank in range(1, 6)]
-    assert recall_of(found, vectors) >= 0.9
+    assert 0.9 <= recall_of(found, vectors) == pytest.approx(measured.first().calibrated_recall)
 
 
 def test_calibration_holds_for_other_queries_and_a_hot_vector_is_spread_over_shards(spark):
