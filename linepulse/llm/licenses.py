@@ -99,6 +99,8 @@ def _library(spark: SparkSession, templates: Sequence[Template], containment: fl
 
 def _windows(docs: DataFrame, sought: DataFrame) -> DataFrame:
     """Windows of two strides, as the `hits` of `sought` shingles in them. Too few for any template make no window."""
+    # A fixed number of tasks, because the work lies in the windows' hashes and Spark would size tasks by their bytes.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select(*_DOCUMENT, F.posexplode(_shingles("text")).alias("position", "shingle"))
@@ -108,6 +110,7 @@ def _windows(docs: DataFrame, sought: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("position", "shingle")).alias("hits"), F.min("needed").alias("needed"))
         .where("size(array_distinct(hits.shingle)) >= needed")
         .drop("needed")
+        .repartition(tasks, *_DOCUMENT)
     )
 
 
