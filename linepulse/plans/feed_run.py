@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linepulse import schemas
 from linepulse.feeds.feed import Feed
 from linepulse.models.marts import Mart
 from linepulse.operators.frames import figures, literal_rows, union_all, union_labelled
@@ -134,6 +135,9 @@ def _run(warehouse: Warehouse, feed: Feed, loads: Iterable[DataFrame]) -> FeedRu
         require_covered(warehouse, mart)
     open_history(warehouse, feed)
     counts = sum((load_polls(warehouse, feed, responses) for responses in loads), Counter())
+    if not warehouse.ledger(feed.name).exists:
+        # Nothing has landed yet. Loading no responses creates the ledger.
+        load_polls(warehouse, feed, warehouse.spark.createDataFrame([], schemas.RESPONSE).limit(0))
     history_valid, findings = run_concurrently(
         warehouse.spark, partial(update_models, warehouse, feed), partial(_check_staging, warehouse, feed)
     )

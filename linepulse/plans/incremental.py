@@ -110,8 +110,8 @@ def merge_new_rows(warehouse: Warehouse, mart: Mart, raw: DataFrame) -> None:
 
 
 def has_history(warehouse: Warehouse, mart: Mart) -> bool:
-    """Whether rows were ever imported or loaded for the mart's feed."""
-    return Progress.of(warehouse.raw(mart.feed)) != Progress()
+    """Whether rows were ever imported or loaded for the mart's feed, or the mart was built from its empty history."""
+    return Progress.of(warehouse.raw(mart.feed)) != Progress() or "admission" in totals_table(warehouse, mart).marks
 
 
 def fold_into_totals(warehouse: Warehouse, mart: Mart, measured: DataFrame, marks: Marks) -> None:
