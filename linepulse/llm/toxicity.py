@@ -1,8 +1,11 @@
 """Grading toxicity by cumulative-link ordinal regression.
 
-A text's terms are its words and their stems. It has one score, the weighted sum of its terms' log
-counts, and the chance that its grade is above the k-th is sigmoid(score - threshold k). All grades share
-the weights; only the ordered thresholds differ (McCullagh, "Regression models for ordinal data", 1980).
+A text's terms are its words and their stems, such as `idi*`, through which forms never seen still count.
+Stems come in several lengths, because in a compound the first few letters are often harmless.
+
+A text has one score, the weighted sum of its terms' log counts, and the chance that its grade is above
+the k-th is sigmoid(score - threshold k). All grades share the weights; only the ordered thresholds
+differ (McCullagh, "Regression models for ordinal data", 1980).
 
 Spark draws a bounded sample of the labelled documents, counts their terms and finds those that
 go with toxicity. The fit sees only those counts. Scoring reads every text whole and shuffles nothing.
@@ -12,30 +15,30 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import lengths, portions
-from linepulse.llm.columns import let, with_fields, words
+from linepulse.llm.columns import with_fields, words
 from linepulse.operators.joins import lookup_join
 from linepulse.session import written_out
 
 MAX_TRAINING_ROWS = 20_000
 
-_STEM_LETTERS = 4
+_STEM_LETTERS, _STEM_MARK = (3, 5, 7), "*"
 # A term is telling if toxic texts have it this many times as often, and chance gives its G statistic once in 1,000.
 _TIMES_AS_OFTEN, _SIGNIFICANT = 2, 10.83
 # A word is abusive in itself if this share of the documents with it are toxic, counting one more that is not.
 _ABUSIVE_SHARE = 0.85
 _STEPS = 600
-_TERMS_AT_ONCE = 1_000_000
+_WORDS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the `terms` that matter with their `weights`, and a threshold between each two `grades`."""
+    """The `terms` that matter with their `weights`, and a threshold between each two `grades`."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -46,19 +49,23 @@ class SeverityModel:
         @F.arrow_udf("severity double, grade int, toxic_probability double, toxic boolean")
         def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                for docs in portions(batch, lengths(batch), _TERMS_AT_ONCE):
+                for docs in portions(batch, lengths(batch), _WORDS_AT_ONCE):
                     above = _sigmoid(self._scores(docs)[:, None] - self.thresholds)
                     chances = -np.diff(above, prepend=1, append=0)
                     toxic = chances @ (self.grades > 0)
                     fields = [chances @ self.grades, self.grades[(above > 0.5).sum(axis=1)], toxic, toxic > cutoff]
                     yield pa.StructArray.from_arrays(fields, ["severity", "grade", "toxic_probability", "toxic"])
 
-        return severity(_terms(text))
+        return severity(words(text))
 
     def _scores(self, docs: pa.ListArray) -> np.ndarray:
-        features = pd.Index(self.terms).get_indexer(docs.flatten().to_numpy())
-        rows, known = np.repeat(np.arange(len(docs)), lengths(docs)), features >= 0
-        cells, counts = np.unique(features[known] * len(docs) + rows[known], return_counts=True)
+        found, rows = docs.flatten().dictionary_encode(), np.repeat(np.arange(len(docs)), lengths(docs))
+        known, occurrences = pa.array(self.terms, pa.string()), []
+        for terms in _terms_in_arrow(found.dictionary.cast(pa.string())):
+            features = pc.index_in(terms, known).fill_null(-1).take(found.indices).to_numpy()
+            weighted = features >= 0
+            occurrences.append(features[weighted].astype(np.int64) * len(docs) + rows[weighted])
+        cells, counts = np.unique(np.concatenate(occurrences), return_counts=True)
         features, rows = np.divmod(cells, len(docs))
         return np.bincount(rows, self.weights[features] * np.log1p(counts), len(docs))
 
@@ -85,18 +92,19 @@ def train_severity_model(
     graded = labels.dropna(subset=["doc_id", grade]).groupBy("doc_id").agg(F.max(grade).cast("int").alias("grade"))
     chosen = F.broadcast(graded.orderBy(F.xxhash64("doc_id")).limit(max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade")
-    sample = written_out(texts.agg(_terms(F.max("text")).alias("terms")))
+    sample = written_out(texts.agg(words(F.max("text")).alias("words")))
     examples = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
     grades = examples["grade"].to_numpy()
     if len(set(grades)) < 2:
-        return SeverityModel(np.empty(0, np.int64), np.empty(0), np.int32([max(grades, default=0)]), np.empty(0))
+        return SeverityModel(np.empty(0, object), np.empty(0), np.int32([max(grades, default=0)]), np.empty(0))
 
     cells = _telling_term_counts(sample, grades).toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     rows, counts = np.searchsorted(examples["doc_id"].to_numpy(), cells["doc_id"].to_numpy()), cells["count"].to_numpy()
     terms, features = np.unique(cells["term"].to_numpy(), return_inverse=True)
     if escalate_at:
         abusive = np.bincount(features, grades[rows] > 0) >= _ABUSIVE_SHARE * (np.bincount(features) + 1)
-        abuse = np.bincount(rows, counts * (abusive & (terms % 2 == 0))[features], len(grades))
+        is_word = np.array([not term.endswith(_STEM_MARK) for term in terms], bool)
+        abuse = np.bincount(rows, counts * (abusive & is_word)[features], len(grades))
         grades = grades + (grades > 0) * np.digitize(abuse, escalate_at)
     levels, ranks = np.unique(grades, return_inverse=True)
     weights, thresholds = fit_cumulative_link(rows, features, np.log1p(counts), ranks, sparsity)
@@ -146,22 +154,28 @@ def fit_cumulative_link(
     return weights, thresholds
 
 
-def _terms(text: Column | str) -> Column:
-    """An even hash for each word and an odd one for its stem, through which forms never seen still count."""
+def _terms(word: Column) -> Column:
+    """The word and its stem of each length, which is null if the word is shorter."""
+    letters, mark = F.length(word), F.lit(_STEM_MARK)
+    return F.array(word, *(F.when(letters >= size, F.concat(word.substr(1, size), mark)) for size in _STEM_LETTERS))
 
-    def hashes(found: Column) -> Column:
-        whole = F.transform(found, lambda word: F.xxhash64(word).bitwiseAND(-2))
-        return F.concat(whole, F.transform(found, lambda word: F.xxhash64(word.substr(1, _STEM_LETTERS)).bitwiseOR(1)))
 
-    return let(words(text), hashes)
+def _terms_in_arrow(vocabulary: pa.StringArray) -> Iterator[pa.StringArray]:
+    """What `_terms` gives, one element at a time for many words."""
+    yield vocabulary
+    for size in _STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, size), _STEM_MARK, "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), size), stems, None)
 
 
 def _telling_term_counts(sample: DataFrame, grades: np.ndarray) -> DataFrame:
     """Each document's `count` of each `term` that is significantly more common above the lowest grade (G-test)."""
     lowest, size = int(grades.min()), len(grades)
     worse = int((grades > lowest).sum())
+    terms = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), _terms)))
     spread = (
-        sample.select("grade", F.explode(F.array_distinct("terms")).alias("term"))
+        sample.select("grade", F.explode(terms).alias("term"))
+        .dropna()
         .groupBy("term")
         .agg(F.count("*").alias("docs"), F.count_if(F.col("grade") > lowest).alias("worse"))
     )
@@ -170,7 +184,8 @@ def _telling_term_counts(sample: DataFrame, grades: np.ndarray) -> DataFrame:
     significant = 2 * (with_term + without - _log_likelihood(F.lit(worse), F.lit(size))) >= _SIGNIFICANT
     commoner = F.col("worse") / worse > _TIMES_AS_OFTEN * (F.col("docs") - F.col("worse")) / (size - worse)
     telling = written_out(spread.where(significant & commoner))
-    occurrences = sample.select("doc_id", F.explode("terms").alias("term"))
+    each_word = sample.select("doc_id", F.explode("words").alias("word"))
+    occurrences = each_word.select("doc_id", F.explode(_terms(F.col("word"))).alias("term"))
     return lookup_join(occurrences, telling, ["term"], "doc_id").dropna().groupBy("doc_id", "term").count()
 
 

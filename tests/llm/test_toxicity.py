@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.llm.corpus import ESCALATE_AT, read_table
-from linepulse.llm.toxicity import drop_toxic, fit_cumulative_link, train_severity_model, with_toxicity
+from linepulse.llm.toxicity import SeverityModel, drop_toxic, fit_cumulative_link, train_severity_model, with_toxicity
 from tests.llm.support import in_order, numbered, prose, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -47,6 +47,24 @@ def test_an_insult_counts_at_the_end_of_a_long_text_and_in_a_form_never_seen(spa
     assert in_order(with_toxicity(numbered(spark, texts), model), "toxic") == [False, True, True]
 
 
+def test_a_long_stem_tells_an_unseen_insult_from_harmless_words_that_start_alike(spark):
+    dice = Random(8)
+    grades = [number % 2 for number in range(120)]
+    texts = [f"{prose(dice, 20)} Grün{'zack' if grade else 'land'}{number}" for number, grade in enumerate(grades)]
+    docs = table(spark, doc_id=range(120), text=texts, grade=grades)
+    model = train_severity_model(docs, docs.where("doc_id < 100"))
+    assert {"grünz*", "grünzac*"} <= set(model.terms) and "grü*" not in model.terms
+    assert in_order(with_toxicity(docs.where("doc_id >= 100"), model), "grade") == grades[100:]
+
+
+def test_a_score_is_the_weighted_sum_of_log_counts_of_words_and_stems(spark):
+    terms = np.array(["éa*", "éab", "éab*", "éabcd*"], object)
+    model = SeverityModel(terms, np.array([9.0, 1.0, 0.5, -0.25]), np.int32([0, 1]), np.array([1.0]))
+    scores = np.log1p([[0, 2, 3, 1], [0, 0, 0, 0], [0, 0, 1, 0]]) @ model.weights
+    graded = with_toxicity(numbered(spark, ["Éab éab éabcde éa", None, "éabc"]), model)
+    assert in_order(graded, "toxic_probability") == pytest.approx(1 / (1 + np.exp(1 - scores)))
+
+
 def test_flags_become_four_grades_that_hold_on_unseen_documents(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = train_severity_model(docs, labels.where("doc_id % 4 > 0"), grade="toxic", escalate_at=ESCALATE_AT)
