@@ -10,7 +10,7 @@ Pseudonyms are not anonymous: whoever has the key can undo them, and frequent va
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +27,23 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), [17, 4297]
 _UNUSED_AREA, _SSN_RADICES = 666, [898, 99, 9999]
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
 _INTERNATIONAL_PHONE = r"\+[2-9](?:[ .-]?\d){7,14}"
+_MONTHS = "January February March April May June July August September October November December".split()
+# The European countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -57,9 +74,9 @@ def _refilled(text: Column, pattern: str, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings.cast("array<string>"), lambda a, b: F.concat_ws("", a, b)), "")
 
 
-def _standing_alone(number: str) -> str:
-    """Not part of a word or of a longer number. A time of day may follow."""
-    return rf"(?=[\d+(])(?<![A-Za-z\d])(?<!\d[.-])(?:{number})(?:(?=T\d)|(?![A-Za-z\d]|[.-]\d))"
+def _standing_alone(number: str, start: str = r"[\d+(]") -> str:
+    """Not part of a word or of a longer number. A time of day may follow. `start` rules out most places at once."""
+    return rf"(?={start})(?<![A-Za-z\d])(?<!\d[.-])(?:{number})(?:(?=T\d)|(?![A-Za-z\d]|[.-]\d))"
 
 
 def _all_in(radix: int) -> Callable[[Column, Column], Column]:
@@ -86,6 +103,28 @@ def _card() -> Format:
     return Format("card", pattern, read, _all_in(10), write)
 
 
+def _bank_account() -> Format:
+    """The country and any other letters stay. The two check digits are computed anew, national ones are not."""
+
+    def check_digits(value: Column) -> Column:
+        def appended(remainder: Column, number: Column) -> Column:
+            return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+        symbols = find_all(F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 2), F.lit("00")), r"\w")
+        numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+        return F.format_string("%02d", 98 - F.aggregate(numbers, F.lit(0), appended))
+
+    def read(value: Column) -> Column:
+        return F.when(F.substring(value, 3, 2) == check_digits(value), _numbers(F.substr(value, F.lit(5))))
+
+    def write(value: Column, digits: Column) -> Column:
+        unchecked = _refilled(value, r"\d", F.concat(F.lit([0, 0]), digits))
+        return let(unchecked, lambda account: F.overlay(account, check_digits(account), 3))
+
+    accounts = (rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+    return Format("iban", _standing_alone("|".join(accounts), start=r"[A-Z]{2}\d"), read, _all_in(10), write)
+
+
 def _phone(pattern: str, kept: Callable[[Column], Column]) -> Format:
     """`kept` says how many of a number's leading digits stay, so that its country does."""
 
@@ -145,32 +184,63 @@ def _email() -> Format:
     return Format("email", pattern, read, radices, write)
 
 
-def date_format(layout: str) -> Format:
-    """Real dates of the years 1900 to 2099, in a layout made of yyyy, MM and dd."""
+def _date(
+    pattern: str, fields: Callable[[Column], Iterable[Column]], spelt: Callable[[Column, Column], Column]
+) -> Format:
+    """`fields` gives a candidate's year, month and day, and `spelt` writes another date in the candidate's layout."""
     days_per_digit = _DAY_RADICES[1]
 
     def read(value: Column) -> Column:
-        fields = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        day = F.date_diff(F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY))
+        day = F.date_diff(F.concat_ws("-", *fields(value)).try_cast("date"), F.lit(_FIRST_DAY))
         return F.array(F.floor(day / days_per_digit).cast("int"), day % days_per_digit)
 
     def write(value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), digits[0] * days_per_digit + digits[1])
+        return spelt(value, F.date_add(F.lit(_FIRST_DAY), digits[0] * days_per_digit + digits[1]))
+
+    return Format("date", pattern, read, lambda *_: F.lit(_DAY_RADICES), write)
+
+
+def date_format(layout: str) -> Format:
+    """Real dates of the years 1900 to 2099, in a layout made of yyyy, MM and dd."""
+
+    def fields(value: Column) -> Iterable[Column]:
+        return (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
+
+    def spelt(value: Column, day: Column) -> Column:
         template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
         return F.format_string(template, F.year(day), F.month(day), F.day(day))
 
-    pattern = _standing_alone(re.sub("[yMd]", r"\\d", re.escape(layout)))
-    return Format("date", pattern, read, lambda *_: F.lit(_DAY_RADICES), write)
+    return _date(_standing_alone(re.sub("[yMd]", r"\\d", re.escape(layout))), fields, spelt)
+
+
+def _date_with_month_name() -> Format:
+    """Such as March 5, 1984 or 5 Mar 1984. The day is written without a leading zero, and May counts as a full name."""
+    short_names = [name[:3] for name in _MONTHS]
+
+    def fields(value: Column) -> Iterable[Column]:
+        numbers = find_all(value, r"\d+")
+        return numbers[1], F.array_position(F.lit(short_names), F.regexp_extract(value, "[A-Z]..", 0)), numbers[0]
+
+    def spelt(value: Column, day: Column) -> Column:
+        in_full = F.regexp_extract(value, "[A-Za-z]+", 0).isin(_MONTHS)
+        name = F.when(in_full, F.lit(_MONTHS)).otherwise(F.lit(short_names))[F.month(day) - 1]
+        return F.regexp_replace(_refilled(value, r"\d+", F.array(F.day(day), F.year(day))), "[A-Za-z]+", name)
+
+    month = f"(?:{'|'.join(_MONTHS + short_names)})"
+    pattern = _standing_alone(rf"(?:{month} \d\d?,?|\d\d? {month}) \d{{4}}", start=r"[\dA-Z]")
+    return _date(pattern, fields, spelt)
 
 
 FORMATS = (
     _email(),
+    _bank_account(),
     _card(),
     _phone(_NORTH_AMERICAN_PHONE, kept=lambda number: F.size(number) - 10),
     _phone(_INTERNATIONAL_PHONE, kept=lambda number: F.lit(3)),
     _social_security_number(),
     _ip_address(),
     *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy")),
+    _date_with_month_name(),
 )
 
 
@@ -187,7 +257,10 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo in `text` what `pseudonymise` did with the same key and formats."""
+    """Undo in `text` what `pseudonymise` did with the same key and formats.
+
+    A date with a month's name comes back as the same date, but may have lost a leading zero or an abbreviation.
+    """
     return docs.withColumn("text", _rewritten(F.col("text"), key, formats, direction=-1)["text"])
 
 

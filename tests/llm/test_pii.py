@@ -1,7 +1,7 @@
 """Pseudonyms. Every name, number and date here is made up for the test."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 from random import Random
 
@@ -20,6 +20,10 @@ def passes_luhn(number):
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def passes_mod_97(account):
+    return int("".join(str(int(symbol, 36)) for symbol in (account[4:] + account[:4]).replace(" ", ""))) % 97 == 1
+
+
 def shape(value):
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", value)))
 
@@ -30,6 +34,8 @@ def made_up_values(dice):
 
     body = filled(dice.choice(["4##############", "51## #### #### ###", "37##-######-####"]))
     yield "card", next(body + check for check in "0123456789" if passes_luhn(body + check))
+    account = filled(dice.choice(["DE{:02d} #### #### #### #### ##", "GB{:02d}TEST##############"]))
+    yield "iban", next(filter(passes_mod_97, map(account.format, range(2, 99))))
     yield "phone", filled(dice.choice(["+1 (###) 555-####", "###-555-####", "+44 20 #### ####"]))
     yield "ssn", f"{dice.choice([1, 665, 667, 899]):03d}-{dice.randint(1, 99):02d}-{dice.randint(1, 9999):04d}"
     yield "ip", str(ip_address(dice.getrandbits(32)))
@@ -39,6 +45,7 @@ def made_up_values(dice):
 
 IS_VALID = {
     "card": passes_luhn,
+    "iban": passes_mod_97,
     "phone": lambda value: not value.startswith("+") or value.startswith(("+1 ", "+44 2")),
     "ssn": lambda value: re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", value),
     "ip": ip_address,
@@ -76,9 +83,26 @@ def test_equal_values_stay_linked_across_layouts_and_through_a_long_text(spark,
     assert not {"1984", "4111111111111111", "0143"} & set(first)
 
 
+def test_a_date_with_a_month_name_keeps_its_layout_and_its_link_to_the_numeric_date(spark):
+    layouts = ["%Y-%m-%d", "%B %d, %Y", "%d %B %Y", "%b %d %Y", "%d %b %Y"]
+    days = [date(1984, month, 29) for month in range(1, 13) if month != 5] + [date(2001, 3, 4)]
+    scrubbed = pseudonymise(numbered(spark, ["; ".join(map(day.strftime, layouts)) for day in days]), KEY)
+    for day, text, restored in zip(days, in_order(scrubbed, "text"), in_order(restore(scrubbed, KEY), "text")):
+        [pseudonym] = {datetime.strptime(*pair).date() for pair in zip(text.split("; "), layouts, strict=True)}
+        assert pseudonym != day
+        assert restored.startswith(day.strftime(f"%Y-%m-%d; %B {day.day}, %Y; {day.day} %B %Y; %b"))
+
+
+def test_an_account_ends_at_its_length_and_stays_linked_without_its_spaces(spark):
+    texts = ["BE68 5390 0754 7034 EUR 12", "BE68539007547034"]
+    spaced, compact = in_order(pseudonymise(numbered(spark, texts), KEY), "text")
+    assert compact != texts[1] and spaced.replace(" ", "") == f"{compact}EUR12"
+
+
 def test_what_fails_validation_is_left_alone(spark):
     text = "4111111111111112, 2023-02-29, 1899-12-31, 2100-01-01, 666-12-3456, 900-12-3456, 123-00-4567, 1.2.3.256, "
-    text += "1.2.3.4.5, x4111111111111111, 13/13/2020, version 2.0, 12345, someone@localhost"
+    text += "1.2.3.4.5, x4111111111111111, 13/13/2020, version 2.0, 12345, someone@localhost, "
+    text += "BE69 5390 0754 7034, BE685390075470341, February 30, 2020, 5 March 1899, 5 Marches 1984, May 2020"
     assert rows_of(pseudonymise(numbered(spark, [text]), KEY), "text", "pii") == [(text, [])]
 
 
