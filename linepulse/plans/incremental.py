@@ -26,7 +26,8 @@ from linepulse.operators.frames import distinct_dates, figures, union_all, with_
 from linepulse.operators.joins import newest_per_key
 from linepulse.plans.history import Progress, import_history
 from linepulse.plans.policy import Policy
-from linepulse.sources.table import Marks, Table
+from linepulse.session import checkpoint
+from linepulse.sources.table import Day, Marks, Table
 from linepulse.sources.warehouse import Warehouse
 
 
@@ -174,9 +175,8 @@ def follow_totals(warehouse: Warehouse, mart: Mart) -> None:
     if mart.looks_back_by:
         # Every later date may follow a changed one, and undated rows come last of all.
         dates |= totals.dates_from(min(dates - {None}, default=None)) | {None}
-    if mart.looks_back_by and (earlier := totals.dates() - dates):
-        day = totals.date_column
-        preceding = newest_per_key(totals.read(earlier), [mart.looks_back_by], day, spread_by=day)
+    if mart.looks_back_by and totals.dates() - dates:
+        preceding = _preceding(totals, mart.looks_back_by, dates)
         rows = mart.from_totals(totals.read(dates).union(preceding)).where(on_dates(F.col(mart.date_column), dates))
     else:
         rows = mart.from_totals(totals.read(dates))
@@ -200,6 +200,20 @@ def with_change_type(before: Table, after: Table, key: tuple[str, ...]) -> DataF
     return compared.withColumn("change_type", change).drop("earlier").union(untouched)
 
 
+def _preceding(totals: Table, key: str, dates: set[Day]) -> DataFrame:
+    """Totals from before `dates`, the table's last, that include the latest of each `key` which occurs on those.
+
+    The date just before usually has them all. Older ones are read, once, only if a key is new or back from a gap.
+    """
+    earlier, day = totals.dates() - dates, totals.date_column
+    latest = totals.read([max(earlier)])
+    absent = totals.read(dates).select(key).subtract(latest.select(key))
+    if absent.isEmpty():
+        return latest
+    older = checkpoint(totals.read(earlier).join(absent, key, "semi"))
+    return latest.unionByName(newest_per_key(older, [key], day, spread_by=day))
+
+
 def _history_marks(raw: Table, admission: Admission, policy: Policy) -> Marks:
     progress = Progress.of(raw)
     return {

@@ -1,6 +1,7 @@
 """Tables that are merged into equal those built in one go, however the rows are cut, repeated or interrupted."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from linepulse.plans import line_states
 from linepulse.plans.incremental import merge_new_rows, totals_table, with_change_type
 from linepulse.sources.exports import read_export
 from linepulse.sources.replay import in_deliveries
+from linepulse.sources.table import Table
 from linepulse.streaming.batches import unseen_batch
 from tests.support import Stopped, assert_same_rows, at, frame, reading, rows_of, stated_in_sql, stopped_before
 
@@ -46,6 +48,20 @@ def test_a_late_reading_reaches_no_further_than_it_must(spark, warehouse, mart,
     assert [change for _, change in found] == changes
 
 
+def test_trends_look_past_the_day_before_only_for_a_line_that_was_absent(spark, warehouse):
+    def days_read(*readings):
+        with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+            merge_new_rows(warehouse, DISRUPTION_TRENDS, frame(spark, "line_status", readings))
+        return {day.day for (_, dates), _ in read.call_args_list for day in dates if day}
+
+    red = [reading(f"2025-03-0{day}T08:00", day) for day in (1, 2, 3)]
+    days_read(*red, reading("2025-03-01T08:00", 8, "blue"), reading("2025-03-02T08:00", 9, "blue"))
+    assert days_read(reading("2025-03-05T08:00", 5)) == {3, 5}
+    assert days_read(*(reading("2025-03-06T08:00", 6, line) for line in ("red", "blue", "new"))) == {1, 2, 3, 5, 6}
+    trends = warehouse.mart(DISRUPTION_TRENDS.name).read().where("day(trend_date) >= 5")
+    assert rows_of(trends, "line_id", "prev_day_severity") == [("blue", 9), ("new", None), ("red", 3), ("red", 5)]
+
+
 def test_totals_merged_by_id_refuse_batches_of_a_stream(spark, warehouse):
     merge_new_rows(warehouse, LINE_PERFORMANCE, frame(spark, "line_status", [reading("08:00", 2)]))
     with pytest.raises(ValueError, match="not from batch"):
