@@ -48,6 +48,7 @@ class Mart:
 
     One with a `date_column` is stored by date, and each date depends on the raw rows of that date.
     If it `looks_back_by` a column, rows also depend on the previous date that has their value of it.
+    Totals are `gathered_by` these columns, the date first, so that one shuffle serves all levels of their aggregation.
     """
 
     name: str
@@ -59,11 +60,15 @@ class Mart:
     finish: Callable[[DataFrame, Scoring], DataFrame]
     looks_back_by: str | None = None
     scoring: Scoring = STANDARD
+    gathered_by: tuple[str, ...] = ()
 
     def totals_of(self, raw: DataFrame) -> DataFrame:
         return self.totals.combine(self.measure(raw, self.scoring))
 
-    def from_totals(self, totals: DataFrame) -> DataFrame:
+    def from_totals(self, totals: DataFrame, in_ranges: bool = False) -> DataFrame:
+        """The mart's rows. Gathering `in_ranges` keeps small dates together and splits large ones, as files need."""
+        if self.gathered_by:
+            totals = (totals.repartitionByRange if in_ranges else totals.repartition)(*self.gathered_by)
         return self.finish(totals, self.scoring)
 
     def build(self, raw: DataFrame) -> DataFrame:
@@ -107,11 +112,8 @@ def _measure_notices(raw_disruptions: DataFrame, _: Scoring) -> DataFrame:
 
 def _per_line_name(totals: DataFrame, *period: str) -> DataFrame:
     """Pool the categories, and the spellings of a name, of each line and period."""
-    # One shuffle serves both levels of the distinct count.
-    return (
-        totals.repartition("line_id", *period)
-        .groupBy("line_id", title_case("line_name").alias("line_name"), *period)
-        .agg(*DAILY_LINE_TOTALS.aggregates(), F.count_distinct("disruption_category").alias("categories"))
+    return totals.groupBy("line_id", title_case("line_name").alias("line_name"), *period).agg(
+        *DAILY_LINE_TOTALS.aggregates(), F.count_distinct("disruption_category").alias("categories")
     )
 
 
@@ -177,6 +179,7 @@ LINE_PERFORMANCE = Mart(
     totals=HOURLY_LINE_TOTALS,
     measure=_measure_readings,
     finish=_line_performance,
+    gathered_by=("ingested_date", "line_id", "ingested_hour"),
 )
 DISRUPTION_TRENDS = Mart(
     "mart_disruption_trends",
@@ -187,6 +190,7 @@ DISRUPTION_TRENDS = Mart(
     measure=_measure_readings,
     finish=_disruption_trends,
     looks_back_by="line_id",
+    gathered_by=("ingested_date", "line_id"),
 )
 STATION_RELIABILITY = Mart(
     "mart_station_reliability",

@@ -17,7 +17,7 @@ from linepulse.feeds.responses import LANES
 from linepulse.functions.clock import from_micros, utc_date
 from linepulse.operators.frames import distinct_dates, figures, named, union_all
 from linepulse.plans.catalog import ensure_history_views
-from linepulse.session import checkpoint
+from linepulse.session import FILES_PER_TASK, checkpoint
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 
@@ -156,15 +156,21 @@ def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Counte
 
 
 def _append_imported(raw: Table, rows: DataFrame) -> None:
-    """An export in insertion order is already grouped by date, which spares it the shuffle."""
+    """An export in insertion order is already grouped by date, which spares it the shuffle.
+
+    If a task reads more dates than it can keep files open, they are written a stretch at a time, which spares the sort.
+    """
     span = {"first_id": "min(id)", "last_id": "max(id)", "start": "unix_micros(min(ingested_at))"}
+    files = rows.groupBy(F.spark_partition_id().alias("task"), "ingested_date").agg(*named(span))
     found = figures(
-        rows.groupBy(F.spark_partition_id().alias("task"), "ingested_date").agg(*named(span)),
+        files.selectExpr("*", "count(*) OVER (PARTITION BY task) AS files_of_task"),
         first_id="min(first_id)",
         last_id="max(last_id)",
         start="min(start)",
         files="count(*)",
         fewest_files="count(DISTINCT task) + count(DISTINCT ingested_date)",
+        files_of_task="max(files_of_task)",
+        dates="sort_array(collect_set(ingested_date))",
     )
     if not found.files:
         return
@@ -174,7 +180,9 @@ def _append_imported(raw: Table, rows: DataFrame) -> None:
         rows, scattered = rows.join(imported, "id", "left_anti"), True
         if before.loads and not rows.where(F.col("id") <= before.last_id).isEmpty():
             raise ValueError(f"{raw.name}: ids up to {before.last_id} may have been given to polled rows")
-    raw.append(rows, asdict(before.after_import(found.last_id, found.start)), rebalance=scattered)
+    at_once = scattered or found.files_of_task <= FILES_PER_TASK
+    cuts = [] if at_once else [None, *found.dates][FILES_PER_TASK::FILES_PER_TASK]
+    raw.append(rows, asdict(before.after_import(found.last_id, found.start)), rebalance=scattered, cuts=cuts)
 
 
 def _report_outcomes(feed: Feed, polls: DataFrame) -> tuple[Counter[str], int | None]:

@@ -150,12 +150,15 @@ def restate_mart(warehouse: Warehouse, mart: Mart, admission: Admission = Admiss
     def build(rows: DataFrame) -> DataFrame:
         return mart.totals_of(policy.corrected(rows.where(admission.rows(Progress.of(raw)))))
 
-    if changed & {"admission", "correction"}:
+    if "correction" in changed or (changed and "admission" not in totals.marks):
         require_covered(warehouse, mart)
         totals.overwrite(build(raw.read()), marks)
     elif changed:
         dates = raw.dates_changed_since(totals.marks["history_version"])
         dates |= raw.dates_from(date.fromisoformat(totals.marks["undecided_from"]))
+        if "admission" in changed:
+            # Imported rows count under every admission.
+            dates |= distinct_dates(raw.read(raw.dates() - dates).where("poll_id IS NOT NULL"), raw.date_column)
         totals.replace(dates, build(raw.read(dates)), marks)
     follow_totals(warehouse, mart)
 
@@ -175,16 +178,17 @@ def follow_totals(warehouse: Warehouse, mart: Mart) -> None:
     if mart.looks_back_by:
         # Every later date may follow a changed one, and undated rows come last of all.
         dates |= totals.dates_from(min(dates - {None}, default=None)) | {None}
+    in_ranges = bool(mart.gathered_by) and not mart.looks_back_by
     if mart.looks_back_by and totals.dates() - dates:
         preceding = _preceding(totals, mart.looks_back_by, dates)
         rows = mart.from_totals(totals.read(dates).union(preceding)).where(on_dates(F.col(mart.date_column), dates))
     else:
-        rows = mart.from_totals(totals.read(dates))
-    stored.replace(dates, rows, marks)
+        rows = mart.from_totals(totals.read(dates), in_ranges)
+    stored.replace(dates, rows, marks, rebalance=not in_ranges)
 
 
 def totals_table(warehouse: Warehouse, mart: Mart) -> Table:
-    return warehouse.state(mart.totals.name, mart.totals.date_column)
+    return warehouse.state(mart.totals.name, mart.totals.date_column, order=mart.totals.keys)
 
 
 def with_change_type(before: Table, after: Table, key: tuple[str, ...]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linepulse.models.marts import STATION_RELIABILITY
 from linepulse.operators.frames import distinct_dates, union_all
-from linepulse.operators.joins import lookup_join
+from linepulse.operators.joins import fits_broadcast, lookup_join
 from linepulse.plans.incremental import store_mart
 from linepulse.session import checkpoint, map_concurrently
 from linepulse.sources.table import Day, Table
@@ -72,7 +72,11 @@ def backfill_station_names(warehouse: Warehouse, station_names: DataFrame) -> Da
     raw, code = warehouse.raw(STATION_RELIABILITY.feed), F.lower("station_id").alias("code")
     listed = checkpoint(station_names.groupBy(code).agg(F.min("station_name").alias("listed_name")))
     spellings = raw.read().select("ingested_date", code, "station_name").distinct().join(listed, "code")
-    if faulty := distinct_dates(spellings.where("station_name IS DISTINCT FROM listed_name"), "ingested_date"):
-        matched = lookup_join(raw.read(faulty).select("*", code), listed, ["code"], spread_by="id")
-        raw.replace(faulty, matched.withColumn("station_name", F.coalesce("listed_name", "station_name")))
+    misnamed = checkpoint(spellings.where("station_name IS DISTINCT FROM listed_name").drop("station_name"))
+    if faulty := distinct_dates(misnamed, "ingested_date"):
+        names = checkpoint(misnamed.select("code", "listed_name").distinct())
+        matched = lookup_join(raw.read(faulty).select("*", code), names, ["code"], spread_by="id")
+        repaired = matched.withColumn("station_name", F.coalesce("listed_name", "station_name"))
+        # A broadcast leaves the rows grouped by date, as they were read.
+        raw.replace(faulty, repaired, rebalance=not fits_broadcast(names))
     return store_mart(warehouse, STATION_RELIABILITY)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from linepulse.functions.scores import out_of_range_sql
 from linepulse.models.marts import Mart
-from linepulse.quality.audits import collapse_copies
+from linepulse.quality.audits import collapse_rare_copies
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 
 
 def without_faulty_readings(raw_status: DataFrame) -> DataFrame:
     """A stricter cleaning rule: unknown severities are left out, and a replayed row counts once."""
-    return collapse_copies(raw_status.where(f"NOT {out_of_range_sql()}").drop("poll_id", "poll_valid"))
+    return collapse_rare_copies(raw_status.where(f"NOT {out_of_range_sql()}").drop("poll_id", "poll_valid"))
 
 
 # Cleaning rules by name. Dates are restated one by one, so a rule must not look across them.

@@ -10,7 +10,7 @@ from linepulse.functions.scores import STANDARD, Scoring
 from linepulse.functions.text import clean_id
 from linepulse.models import marts, staging
 from linepulse.operators.frames import named, union_all, union_labelled
-from linepulse.operators.joins import lookup_join
+from linepulse.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, lookup_join
 from linepulse.session import checkpoint
 
 # Why staging leaves a feed's raw row out: a missing key or, failing that, an unusable value.
@@ -28,6 +28,21 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
     return firsts.select(*raw.columns, "copies")
 
 
+def collapse_rare_copies(raw: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The rows of `collapse_copies`, with far less shuffle if most polls hold no copy.
+
+    Copies share a stamp and a hash, so only the rows of stamps under which a hash repeats are compared in full.
+    If the list of those stamps does not measure within `max_bytes`, all rows are.
+    """
+    hashes = raw.groupBy("ingested_at", F.hash(*raw.drop("id").columns)).count()
+    suspects = checkpoint(hashes.where("count > 1").select(F.col("ingested_at").alias("_suspect")).distinct())
+    if not fits_broadcast(suspects, max_bytes):
+        return collapse_copies(raw)
+    suspects, same_stamp = F.broadcast(suspects), F.expr("ingested_at <=> _suspect")
+    single = raw.join(suspects, same_stamp, "anti").withColumn("copies", F.lit(1))
+    return collapse_copies(raw.join(suspects, same_stamp, "semi")).unionByName(single)
+
+
 def feed_gaps(readings: DataFrame, longest_silence: int = 20 * MINUTE) -> DataFrame:
     """Stretches longer than `longest_silence` in which a line went unreported; `gap_end` is null if it still is.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.operators.frames import figures
-from linepulse.session import map_concurrently, scratch_path
+from linepulse.session import map_concurrently, scratch_path, writer_by
 from linepulse.sources import landing
 from linepulse.sources.exports import SCHEMAS, read_export, read_responses, stream_rows
 from linepulse.sources.files import Folder
@@ -57,7 +57,7 @@ class Inbox:
     def _hold_back(self, rows: DataFrame, order: str, columns: Sequence[str], **options: str) -> None:
         number = sum(((F.col(order) > cut).cast("int") for cut in _cuts(rows, order, DELIVERIES)), F.lit(0))
         numbered = rows.select(*columns, number.alias("delivery"))
-        numbered.write.partitionBy("delivery").save(f"{self._folder.path}/waiting", **options)
+        writer_by(numbered, "delivery").save(f"{self._folder.path}/waiting", **options)
         if not self._folder.exists(first := "waiting/delivery=0"):
             # An empty table still makes one batch, in which the stream creates its tables.
             rows.limit(0).write.save(f"{self._folder.path}/{first}", **options)

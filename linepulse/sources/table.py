@@ -11,7 +11,7 @@ version file that lists the live folders appears. A job that dies before then ha
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from threading import Lock
 from typing import Any, Self
@@ -19,6 +19,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linepulse.session import writer_by
 from linepulse.sources.files import Folder
 
 Day = date | None
@@ -35,6 +36,7 @@ class Table:
     together with the rows they describe; a change that names none keeps those it finds. Undated
     rows, and all rows of a table without a date column, live under the date None. Turn `rebalance`
     off for a change whose partitions are already the files wanted. `on_change` is called once other rows are visible.
+    Rows are written in `order`, if one is given: like rows side by side make files and later shuffles smaller.
     """
 
     def __init__(
@@ -43,9 +45,11 @@ class Table:
         path: str,
         date_column: str | None = None,
         on_change: Callable[[Self], object] | None = None,
+        order: tuple[str, ...] = (),
     ):
         self.spark = spark
         self._on_change = on_change
+        self._order = order
         self._folder = Folder(spark, path)
         self.name = self._folder.path.rsplit("/", 1)[-1]
         self.data_path = f"{self._folder.path}/data"
@@ -120,10 +124,15 @@ class Table:
         """Publish other marks with the same rows."""
         self._publish(self.schema if self.exists else StructType(), self.folders(), marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True) -> None:
-        """Add `rows`, all or none."""
-        rows = self._conformed(rows)
-        self._publish(rows.schema, self.folders() + self._write(rows, rebalance), marks)
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True, cuts: Sequence[date] = ()
+    ) -> None:
+        """Add `rows`, all or none. Each of the rising `cuts` starts another write; undated rows go with the first."""
+        rows, reached = self._conformed(rows), [f"({self.date_column} >= DATE '{cut}')" for cut in cuts]
+        starts, ends = ["true", *reached], [*(f"{start} IS NOT TRUE" for start in reached), "true"]
+        parts = [rows.where(start).where(end) for start, end in zip(starts, ends)] if cuts else [rows]
+        added = [folder for part in parts for folder in self._write(part, rebalance)]
+        self._publish(rows.schema, self.folders() + added, marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace the whole table: rows, schema and marks."""
@@ -156,7 +165,9 @@ class Table:
         if partitioning and rebalance:
             # Gathers small dates into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", *partitioning)
-        rows.write.partitionBy(*partitioning).parquet(f"{self.data_path}/{write}")
+        if self._order:
+            rows = rows.sortWithinPartitions(*partitioning, *self._order)
+        writer_by(rows, *partitioning).parquet(f"{self.data_path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:

@@ -49,9 +49,9 @@ class Warehouse:
         """The counts and outcome of every run of a feed."""
         return self.table("runs", feed)
 
-    def state(self, name: str, date_column: str | None = None) -> Table:
+    def state(self, name: str, date_column: str | None = None, order: tuple[str, ...] = ()) -> Table:
         """Running totals from which a mart is kept current without rereading history."""
-        return self.table("state", name, date_column)
+        return self.table("state", name, date_column, order)
 
     def mart(self, name: str, date_column: str | None = None) -> Table:
         return self.table("marts", name, date_column)
@@ -66,9 +66,9 @@ class Warehouse:
         """What a training run has learnt."""
         return self.table("models", name)
 
-    def table(self, namespace: str, name: str, date_column: str | None = None) -> Table:
+    def table(self, namespace: str, name: str, date_column: str | None = None, order: tuple[str, ...] = ()) -> Table:
         renew = partial(self.expose, namespace) if namespace in FOR_READERS else None
-        return Table(self.spark, self.path(namespace, name), date_column, on_change=renew)
+        return Table(self.spark, self.path(namespace, name), date_column, on_change=renew, order=order)
 
     def expose(self, namespace: str, table: Table) -> None:
         """Point the table's view, if the warehouse keeps views, at its present rows."""
