@@ -22,6 +22,8 @@ from linepulse.sources.files import EVERY_FILE, Folder, literally
 from linepulse.sources.table import Day, Table
 
 BYTES_PER_LOAD = 64 * 2**30
+# Tasks cannot share a compressed file, so none may grow with the archive.
+RESPONSES_PER_FILE = 10_000
 # A subfolder is closed once files have been taken from one that is younger by more than this.
 # It opens again if the file system reports a change to it, which object stores do not.
 OPEN_FOR = timedelta(days=2)
@@ -85,8 +87,9 @@ def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land(responses: DataFrame, folder: str) -> None:
-    """Write archived responses into a landing folder that nothing is reading yet."""
-    responses.write.mode("append").options(**WRITE_OPTIONS).json(folder)
+    """Write archived responses, compressed, into a landing folder that nothing is reading yet."""
+    writer = responses.write.mode("append").options(**WRITE_OPTIONS, maxRecordsPerFile=RESPONSES_PER_FILE)
+    writer.json(folder, compression="gzip")
 
 
 def _identified(responses: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from linepulse.plans.policy import without_faulty_readings
 from linepulse.quality import audits
 from linepulse.queries import QUERIES
 from linepulse.session import FILES_PER_TASK
+from linepulse.sources import landing
 from tests.support import at, frame, notice, prediction, reading, response, rows_of, status_document, write_exports
 
 
@@ -104,6 +105,22 @@ def test_repairing_a_few_station_names_shuffles_no_notice(spark, warehouse):
     assert [steps.count("Exchange") for steps in steps_of_writes(spark, warehouse.path("raw"))] == [0, 0]
 
 
+def test_landed_responses_take_less_room_than_their_bodies(spark, tmp_path):
+    sent = [response(poll, status_document(*range(20))) for poll in range(200)]
+    responses = frame(spark, "status_responses", sent).coalesce(1)
+    landing.land(responses, str(tmp_path))
+    assert rows_of(landing.read_landed(spark, str(tmp_path))) == rows_of(responses)
+    assert sum(file.stat().st_size for file in tmp_path.glob("part-*")) < sum(len(row["body"]) for row in sent) / 5
+
+
+def test_an_archive_lands_whole_in_files_of_bounded_length(spark, tmp_path):
+    count = landing.RESPONSES_PER_FILE + 1
+    responses = frame(spark, "status_responses", [response(poll, []) for poll in range(count)])
+    landing.land(responses.coalesce(1), str(tmp_path))
+    lengths = [landing.read_landed(spark, str(file)).count() for file in tmp_path.glob("part-*")]
+    assert sorted(lengths) == [1, landing.RESPONSES_PER_FILE]
+
+
 def daily_readings(days):
     return [reading(None, 1), *(reading(at("08:00") - timedelta(days=age), 1) for age in range(days))]
 
