@@ -33,7 +33,7 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     needed = {day: wanted for day, files, size in layout if files > (wanted := ceil(size / file_bytes))}
 
     def rewrite(day: Day) -> None:
-        table.replace([day], table.read([day]).coalesce(needed[day]), rebalance=False)
+        table.rewrite(day, table.read([day]).coalesce(needed[day]))
 
     map_concurrently(table.spark, rewrite, needed)
     listings = {"files_before": before, "files_after": table.files()}

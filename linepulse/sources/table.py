@@ -153,14 +153,30 @@ class Table:
                 raise ValueError(f"{self.name}: rows dated {strays} lie outside the dates being replaced")
             self._publish(rows.schema, self.folders(kept) + added, marks)
 
+    def rewrite(self, day: Day, rows: DataFrame, dropping: Collection[Day] = ()) -> None:
+        """Replace the rows of `day` by `rows`, which must all be of that date, and let the dates in `dropping` go.
+
+        The folder is known beforehand, so no session shuffles or sorts the rows to find it.
+        Threads may rewrite different dates at once.
+        """
+        rows, added = self._conformed(rows).drop(self.date_column), []
+        if not rows.isEmpty():
+            added = [f"{self._new_write()}/{self.date_column}={day or _NULL_PARTITION}"]
+            rows.write.parquet(f"{self.data_path}/{added[0]}")
+        with self._replacing:
+            self._publish(self.schema, self.folders(self.dates() - {day, *dropping}) + added, None)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema) if self.exists else rows
 
     def _paths(self, dates: Collection[Day] | None = None) -> list[str]:
         return [f"{self.data_path}/{folder}" for folder in self.folders(dates)]
 
+    def _new_write(self) -> str:
+        return f"write={self.version + 1}_{uuid.uuid4().hex[:12]}"
+
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        write = f"write={self.version + 1}_{uuid.uuid4().hex[:12]}"
+        write = self._new_write()
         partitioning = [self.date_column] if self.date_column else []
         if partitioning and rebalance:
             # Gathers small dates into one file each and splits large ones over many tasks.

@@ -6,16 +6,17 @@ from unittest.mock import patch
 
 import pytest
 
-from linepulse.feeds.registry import LINE_STATUS, STATION_DISRUPTIONS
+from linepulse.feeds.registry import LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPTIONS
 from linepulse.models.marts import LINE_PERFORMANCE
 from linepulse.plans.history import import_history, load_polls
 from linepulse.plans.incremental import Admission, restate_mart, store_mart
-from linepulse.plans.maintenance import backfill_station_names
+from linepulse.plans.maintenance import backfill_station_names, compact
 from linepulse.plans.policy import without_faulty_readings
 from linepulse.quality import audits
 from linepulse.queries import QUERIES
 from linepulse.session import FILES_PER_TASK
 from linepulse.sources import landing
+from linepulse.sources.warehouse import Warehouse
 from tests.support import at, frame, notice, prediction, reading, response, rows_of, status_document, write_exports
 
 
@@ -27,6 +28,14 @@ def session(spark):
     return plain
 
 
+@pytest.fixture
+def sorting_session(spark):
+    """A session that has chosen to keep one file open at a time, and so sorts before it writes by date."""
+    sorting = spark.newSession()
+    sorting.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    return sorting
+
+
 def steps_of_writes(spark, folder):
     """The steps of each write so far to a path that matches `folder`, as they finally ran."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -60,6 +69,18 @@ def test_compaction_streams_a_date_into_its_file(run_unsorted):
     assert rows_of(result, "row_count", "seconds_total", "files_before", "files_after") == [(3, 60, 3, 1)] * 3
 
 
+def test_compaction_sorts_no_date_whatever_the_session_has_chosen(sorting_session, tmp_path):
+    warehouse = Warehouse(sorting_session, str(tmp_path))
+    for _ in range(2):
+        import_history(warehouse, LINE_ARRIVALS, frame(sorting_session, "line_arrivals", predictions()), required=())
+    raw = warehouse.raw("line_arrivals")
+    before = rows_of(raw.read()), raw.schema, raw.marks
+    assert rows_of(compact(raw), "files_after") == [1, 1, 1]
+    assert (rows_of(raw.read()), raw.schema, raw.marks) == before
+    rewrites = steps_of_writes(sorting_session, f"{raw.data_path}/write=[456]_")
+    assert [steps.count("Sort") for steps in rewrites] == [0, 0, 0]
+
+
 def test_the_correction_compares_only_the_polls_that_hold_a_copy(spark):
     replayed = [reading(stamp, severity) for stamp in ("08:00", None) for severity in (1, 1, 2)]
     raw = frame(spark, "line_status", [*replayed, reading("08:15", 1), reading("08:15", 2)])
