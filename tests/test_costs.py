@@ -163,6 +163,15 @@ def test_histories_are_loaded_without_sorting(run_unsorted):
     assert rows_of(result, "rows_loaded", "rows_set_aside") == [(3, 0), (3, 0), (3, 1)]
 
 
+def test_a_task_that_meets_every_date_of_a_stretch_does_not_fall_back_on_sorting(session, tmp_path):
+    # Such a sort shows in no plan, but to make room for an undated row it moves a dated one behind the others.
+    warehouse, late = Warehouse(session, str(tmp_path)), [reading(stamp, 2) for stamp in ("08:00", "09:00", None)]
+    readings = frame(session, "line_status", [*daily_readings(FILES_PER_TASK - 1), *late])
+    import_history(warehouse, LINE_STATUS, readings.coalesce(1))
+    stored = warehouse.raw("line_status").read([date(2025, 3, 10)]).where("status_severity = 2")
+    assert [row.id for row in stored.collect()] == [row["id"] for row in late[:2]]
+
+
 def test_a_load_in_several_writes_is_published_whole_or_not_at_all(spark, warehouse):
     days = [None, date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 3)]
     rows, table = spark.createDataFrame(enumerate(days), "id int, day date"), warehouse.mart("loaded", "day")
