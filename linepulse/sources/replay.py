@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.operators.frames import figures
-from linepulse.session import map_concurrently, scratch_path, writer_by
+from linepulse.session import map_concurrently, scratch_path
 from linepulse.sources import landing
 from linepulse.sources.exports import SCHEMAS, read_export, read_responses, stream_rows
 from linepulse.sources.files import Folder
@@ -18,10 +18,10 @@ from linepulse.sources.files import Folder
 DELIVERIES = 3
 
 
-def in_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """`rows` cut into about equal parts, in id order."""
-    cuts = _cuts(rows, "id", count)
-    starts, ends = ["true", *(f"id > {cut}" for cut in cuts)], [*(f"id <= {cut}" for cut in cuts), "true"]
+def in_deliveries(rows: DataFrame, count: int = DELIVERIES, order: str = "id") -> list[DataFrame]:
+    """`rows` cut into about equal parts, by rising values of the column `order`."""
+    cuts = _cuts(rows, order, count)
+    starts, ends = ["true", *(f"{order} > {cut}" for cut in cuts)], [*(f"{order} <= {cut}" for cut in cuts), "true"]
     return [rows.where(start).where(end) for start, end in zip(starts, ends)]
 
 
@@ -55,12 +55,16 @@ class Inbox:
             self._folder.publish(waiting, f"inbox/{number}")
 
     def _hold_back(self, rows: DataFrame, order: str, columns: Sequence[str], **options: str) -> None:
-        number = sum(((F.col(order) > cut).cast("int") for cut in _cuts(rows, order, DELIVERIES)), F.lit(0))
-        numbered = rows.select(*columns, number.alias("delivery"))
-        writer_by(numbered, "delivery").save(f"{self._folder.path}/waiting", **options)
-        if not self._folder.exists(first := "waiting/delivery=0"):
+        """Each delivery is written on its own, so that no session has to sort the rows by delivery."""
+        deliveries = in_deliveries(rows, order=order)
+
+        def write(number: int) -> None:
+            delivery = deliveries[number].select(*columns)
             # An empty table still makes one batch, in which the stream creates its tables.
-            rows.limit(0).write.save(f"{self._folder.path}/{first}", **options)
+            if number == 0 or not delivery.isEmpty():
+                delivery.write.save(f"{self._folder.path}/waiting/delivery={number}", **options)
+
+        map_concurrently(rows.sparkSession, write, range(len(deliveries)))
 
 
 def _cuts(rows: DataFrame, order: str, count: int) -> list[int]:

@@ -16,6 +16,7 @@ from linepulse.quality import audits
 from linepulse.queries import QUERIES
 from linepulse.session import FILES_PER_TASK
 from linepulse.sources import landing
+from linepulse.sources.replay import Inbox
 from linepulse.sources.warehouse import Warehouse
 from tests.support import at, frame, notice, prediction, reading, response, rows_of, status_document, write_exports
 
@@ -186,3 +187,15 @@ def test_a_load_in_several_writes_is_published_whole_or_not_at_all(spark, wareho
 def test_predictions_are_cut_into_deliveries_without_sorting(run_unsorted):
     result = run_unsorted("stream_arrival_board", "replay/waiting", line_arrivals=predictions())
     assert rows_of(result, "time_to_station", "ingested_at") == [(10, at("08:00"))]
+
+
+@pytest.mark.parametrize("count, sizes", [(9, [3, 3, 3]), (1, [1]), (0, [0])])
+def test_no_session_sorts_rows_into_their_deliveries(sorting_session, tmp_path, monkeypatch, count, sizes):
+    monkeypatch.setattr("linepulse.sources.replay.scratch_path", lambda _, label: str(tmp_path / label))
+    sent = predictions()[:count]
+    Inbox(sorting_session, write_exports(tmp_path / "exports", line_arrivals=sent), "line_arrivals")
+    folders = sorted((tmp_path / "replay/waiting").glob("delivery=*"))
+    deliveries = [rows_of(sorting_session.read.parquet(str(folder)), "id") for folder in folders]
+    assert (list(map(len, deliveries)), sum(deliveries, [])) == (sizes, [row["id"] for row in sent])
+    writes = steps_of_writes(sorting_session, f"{tmp_path}/replay/waiting")
+    assert [steps.count("Sort") for steps in writes] == [0] * len(sizes)
