@@ -49,8 +49,8 @@ def apply_retention(raw: Table, as_of: datetime, days: int = RETENTION_DAYS) ->
     """
     cutoff = as_of.astimezone(UTC) - timedelta(days=days)
     before = raw.read().select("ingested_date", F.lit(True).alias("was_stored"))
-    affected = {day for day in raw.dates() if day and day <= cutoff.date()}
-    raw.replace(affected, raw.read([cutoff.date()]).where(F.col("ingested_at") >= cutoff))
+    expired = {day for day in raw.dates() if day and day < cutoff.date()}
+    raw.rewrite(cutoff.date(), raw.read([cutoff.date()]).where(F.col("ingested_at") >= cutoff), dropping=expired)
     after = raw.read().select("ingested_date", "ingested_at", F.lit(True).alias("is_stored"))
     return (
         union_all([before, after])

@@ -10,7 +10,7 @@ from linepulse.feeds.registry import LINE_ARRIVALS, LINE_STATUS, STATION_DISRUPT
 from linepulse.models.marts import LINE_PERFORMANCE
 from linepulse.plans.history import import_history, load_polls
 from linepulse.plans.incremental import Admission, restate_mart, store_mart
-from linepulse.plans.maintenance import backfill_station_names, compact
+from linepulse.plans.maintenance import apply_retention, backfill_station_names, compact
 from linepulse.plans.policy import without_faulty_readings
 from linepulse.quality import audits
 from linepulse.queries import QUERIES
@@ -154,6 +154,19 @@ def test_retention_stores_a_long_history_without_sorting_it(run_unsorted, tmp_pa
     assert max(len(list(write.glob("ingested_date=*"))) for write in writes) == FILES_PER_TASK
 
 
+@pytest.mark.parametrize("cutoff, kept", [("08:30", ["09:00"]), ("09:30", [])])
+def test_retention_neither_shuffles_nor_sorts_the_date_that_it_splits(sorting_session, tmp_path, cutoff, kept):
+    warehouse = Warehouse(sorting_session, str(tmp_path))
+    readings = frame(sorting_session, "line_status", [*daily_readings(2), reading("09:00", 1)])
+    import_history(warehouse, LINE_STATUS, readings)
+    raw = warehouse.raw("line_status")
+    apply_retention(raw, at(cutoff), days=0)
+    assert rows_of(raw.read(), "ingested_at") == [None, *map(at, kept)]
+    assert raw.dates() == {None, *(at(stamp).date() for stamp in kept)}
+    rewrites = steps_of_writes(sorting_session, f"{raw.data_path}/write={raw.version}_")
+    assert [{"Exchange", "Sort"} & set(steps) for steps in rewrites] == [set()] * len(kept)
+
+
 def test_the_arrivals_run_stores_its_history_without_sorting_it(run_unsorted):
     result = run_unsorted("line_arrivals_run", "warehouse/raw", line_arrivals=predictions())
     assert rows_of(result, "time_to_station_seconds") == [10] * 3 + [20] * 3 + [30] * 3
