@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from linepulse.feeds.responses import LANES
 from linepulse.functions.clock import from_micros, utc_date
 from linepulse.operators.frames import distinct_dates, figures, named, union_all
 from linepulse.plans.catalog import ensure_history_views
-from linepulse.session import FILES_PER_TASK, checkpoint
+from linepulse.session import FILES_PER_TASK, checkpoint, files_per_task
 from linepulse.sources.table import Table
 from linepulse.sources.warehouse import Warehouse
 
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # An import is shuffled by date only if it would otherwise leave this many times more files than it must.
 _TOLERATED_SCATTER = 8
+# Exports compress so well that one task may read ten times as many rows as it should have to sort.
+ROWS_PER_SORT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -159,17 +162,21 @@ def _append_imported(raw: Table, rows: DataFrame) -> None:
     """An export in insertion order is already grouped by date, which spares it the shuffle.
 
     If a task reads more dates than it can keep files open, they are written a stretch at a time, which spares the sort.
+    In a session that allows too few open files for that, large tasks are first cut into ranges of `ROWS_PER_SORT`.
     """
     span = {"first_id": "min(id)", "last_id": "max(id)", "start": "unix_micros(min(ingested_at))"}
-    files = rows.groupBy(F.spark_partition_id().alias("task"), "ingested_date").agg(*named(span))
+    files = rows.groupBy(F.spark_partition_id().alias("task"), "ingested_date").agg(*named(span | {"size": "count(*)"}))
+    of_task = "OVER (PARTITION BY task)"
     found = figures(
-        files.selectExpr("*", "count(*) OVER (PARTITION BY task) AS files_of_task"),
+        files.selectExpr("*", f"count(*) {of_task} AS files_of_task", f"sum(size) {of_task} AS rows_of_task"),
         first_id="min(first_id)",
         last_id="max(last_id)",
         start="min(start)",
         files="count(*)",
         fewest_files="count(DISTINCT task) + count(DISTINCT ingested_date)",
         files_of_task="max(files_of_task)",
+        rows="sum(size)",
+        rows_of_task="max(rows_of_task)",
         dates="sort_array(collect_set(ingested_date))",
     )
     if not found.files:
@@ -180,7 +187,10 @@ def _append_imported(raw: Table, rows: DataFrame) -> None:
         rows, scattered = rows.join(imported, "id", "left_anti"), True
         if before.loads and not rows.where(F.col("id") <= before.last_id).isEmpty():
             raise ValueError(f"{raw.name}: ids up to {before.last_id} may have been given to polled rows")
-    at_once = scattered or found.files_of_task <= FILES_PER_TASK
+    sorts = files_per_task(raw.spark) < min(found.files_of_task, FILES_PER_TASK)
+    if sorts and not scattered and found.rows_of_task > ROWS_PER_SORT:
+        rows = rows.repartitionByRange(ceil(found.rows / ROWS_PER_SORT), "ingested_date", "id")
+    at_once = scattered or sorts or found.files_of_task <= FILES_PER_TASK
     cuts = [] if at_once else [None, *found.dates][FILES_PER_TASK::FILES_PER_TASK]
     raw.append(rows, asdict(before.after_import(found.last_id, found.start)), rebalance=scattered, cuts=cuts)
 

@@ -172,6 +172,16 @@ def test_the_arrivals_run_stores_its_history_without_sorting_it(run_unsorted):
     assert rows_of(result, "time_to_station_seconds") == [10] * 3 + [20] * 3 + [30] * 3
 
 
+def test_a_session_that_sorts_is_given_a_large_import_in_short_ranges(sorting_session, tmp_path, monkeypatch):
+    monkeypatch.setattr("linepulse.plans.history.ROWS_PER_SORT", 10, raising=False)
+    warehouse = Warehouse(sorting_session, str(tmp_path))
+    exported = frame(sorting_session, "line_arrivals", [*predictions(), *(prediction("09:00", 5) for _ in range(41))])
+    import_history(warehouse, LINE_ARRIVALS, exported.coalesce(1), required=())
+    stored = warehouse.raw("line_arrivals").read()
+    assert rows_of(stored, *exported.columns) == rows_of(exported)
+    assert max(rows_of(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")) == 10
+
+
 def test_histories_are_loaded_without_sorting(run_unsorted):
     result = run_unsorted("raw_history_load", "warehouse/raw", line_arrivals=[*predictions(), prediction(None, None)])
     assert rows_of(result, "rows_loaded", "rows_set_aside") == [(3, 0), (3, 0), (3, 1)]
