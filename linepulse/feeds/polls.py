Let repeated feed runs read and check only what is new

Symptom: scheduled_feed_runs parsed a redelivery in full only to drop it, and every run reread raw rows that earlier runs had checked.
Evidence: The event log shows separate scans of raw history for id ranges, uniqueness, offenders and stored polls. the profiler stopped the query on its smallest input, at 1,507 MB of the 1,500 MB allowed to the submitting process.
Fix: Polls are looked up in the ledger before a body is parsed, and in raw history only where the ledger could lack them. Checks survey just the appended rows, in one scan, and go back only to dates that have an offender or a possible twin.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1321 -> 1297 s, shuffle 2.97 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 140 MB; at 6 GB of input CPU 6534 -> 4452 s, shuffle 35.07 -> 28.08 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 16.00 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 436 -> 375 MB; with hot keys, at 1 GB of input CPU 1945 -> 1169 s, shuffle 2.88 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.52 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 185 -> 141 MB.

@@ -12,13 +12,19 @@ from linepulse.operators.joins import lookup_join
 from linepulse.session import checkpoint
 
 
-def entries_of(feed: Feed, responses: DataFrame) -> DataFrame:
+def polls_in(responses: DataFrame) -> DataFrame:
+    """Each poll's latest stamp and the most `copies` of any of its responses. No body is parsed."""
+    distinct = responses.groupBy("poll_id", "response_id").agg(*named({"at": "min(polled_at)", "copies": "count(*)"}))
+    return distinct.groupBy("poll_id").agg(*named({"polled_at": "max(at)", "copies": "max(copies)"}))
+
+
+def entries_of(feed: Feed, responses: DataFrame, most_copies: int | None = None) -> DataFrame:
     """Every entry of every distinct response, with its `position` there and its `serial` in its `lane`.
 
     `row` holds the entry's payload columns, or is null if the entry is filtered. `fault` says why
     the entry or its response rejects the poll. A response without entries leaves a bare row.
     """
-    parsed = parse_responses(responses, feed.document_type, feed.not_found_is_empty)
+    parsed = parse_responses(responses, feed.document_type, feed.not_found_is_empty, most_copies)
     unusable = F.when(F.col("outcome").isin("http_error", "malformed"), F.col("outcome"))
     kept = F.col("position").isNotNull() & F.expr(feed.keep)
     payload = [column for column in feed.schema.names if column not in ("id", "ingested_at")]

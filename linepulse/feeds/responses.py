@@ -17,24 +17,30 @@ LANES = 4096
 _COPIES_PER_TASK = 1000
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
+def distinct_responses(responses: DataFrame, most_copies: int | None = None) -> DataFrame:
     """Each response once, partitioned by its `lane` and sorted there, so that no later step moves the payload.
 
     Only if some response came too often for one task do the tasks first drop the copies that they read.
+    Finding that out takes a scan, unless the caller knows the `most_copies` of any response.
     """
 
     def first_copies(rows: DataFrame, *key: str) -> DataFrame:
         copy = F.row_number().over(Window.partitionBy(*key).orderBy("polled_at"))
         return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
-    if (figures(responses.groupBy("response_id").count(), copies="max(count)").copies or 0) > _COPIES_PER_TASK:
+    if most_copies is None:
+        most_copies = figures(responses.groupBy("response_id").count(), copies="max(count)").copies or 0
+    if most_copies > _COPIES_PER_TASK:
         responses = first_copies(responses, "response_id")
     dealt = responses.withColumn("lane", F.pmod(F.xxhash64("response_id"), F.lit(LANES))).repartition("lane")
     return first_copies(dealt, "lane", "response_id")
 
 
 def parse_responses(
-    responses: DataFrame, document_type: str = ANY_DOCUMENT, not_found_is_empty: bool = False
+    responses: DataFrame,
+    document_type: str = ANY_DOCUMENT,
+    not_found_is_empty: bool = False,
+    most_copies: int | None = None,
 ) -> DataFrame:
     """Each response once, with its `outcome` and `documents`; those are null unless the outcome is 'ok'."""
     answered = F.col("http_status").eqNullSafe(200)
@@ -45,7 +51,7 @@ def parse_responses(
         .otherwise("ok")
     )
     return (
-        distinct_responses(responses)
+        distinct_responses(responses, most_copies)
         .withColumn("documents", F.when(answered, documents_in(F.col("body"), document_type)))
         .withColumn("outcome", outcome)
     )

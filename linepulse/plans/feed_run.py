@@ -153,9 +153,9 @@ def _run(warehouse: Warehouse, feed: Feed, loads: Iterable[DataFrame]) -> FeedRu
 
 
 def _validate_history(warehouse: Warehouse, feed: Feed) -> bool:
-    """Record whether history has a dated row and no row that fails a check. Dates that have passed are not reread."""
+    """Record whether history has a dated row and no row that fails a check. Rows that have passed are not reread."""
     raw, report = warehouse.raw(feed.name), warehouse.report(f"{feed.name}_validation")
-    unproven = raw.read(raw.dates_changed_since(report.marks.get("passed_version", 0)))
+    unproven = raw.read_added(report.marks.get("passed_version", 0))
     checks = {name: f"count_if(({passes}) IS NOT TRUE) = 0" for name, passes in feed.history_checks.items()}
     results = figures(unproven, ever_loaded=F.lit(any(raw.dates())), **checks).asDict()
     valid = all(results.values())

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from linepulse import schemas
 from linepulse.feeds.feed import Feed
-from linepulse.feeds.polls import entries_of, first_null, judge_polls, rows_of, summarise_polls
+from linepulse.feeds.polls import entries_of, first_null, judge_polls, polls_in, rows_of, summarise_polls
 from linepulse.feeds.responses import LANES
 from linepulse.functions.clock import from_micros, utc_date
 from linepulse.operators.frames import distinct_dates, figures, named, union_all
@@ -122,30 +122,48 @@ def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Counte
     Returns how many polls were 'valid', 'invalid' and 'rejected', and how many 'rows' they gave.
     Polls that the ledger knows are skipped. Rows are published before the ledger, and polls that
     already have rows add none, so a load that stopped between the two is finished by the next.
+    Bodies are parsed only if some poll is new.
     """
     raw, ledger = open_history(warehouse, feed), warehouse.ledger(feed.name)
-    before = Progress.of(raw)
-    entries = checkpoint(entries_of(feed, responses))
-    polls = sent = checkpoint(summarise_polls(feed, entries).withColumn("polled_date", utc_date("polled_at")))
-    entry_count, earliest = figures(sent, entries="coalesce(sum(entries), 0)", earliest="min(polled_date)")
-    # A poll cannot be on record under a date before its own responses, so older dates stay unread.
-    if recorded := ledger.dates_from(earliest):
-        polls = checkpoint(sent.join(ledger.read(recorded), "poll_id", "left_anti"))
-    batch = figures(polls, start="unix_micros(min(first_row_at))", dates="collect_set(polled_date)")
+    before, most_copies, known = Progress.of(raw), None, 0
+    if ledger.exists:
+        landed = checkpoint(polls_in(responses))
+        found = figures(landed, polls="count(*)", copies="max(copies)", earliest=F.min(utc_date("polled_at")))
+        # A poll cannot be on record under a date before its own responses, so older dates stay unread.
+        if recorded := ledger.dates_from(found.earliest):
+            known = landed.join(ledger.read(recorded), "poll_id", "left_semi").count()
+        if known == found.polls:
+            return Counter()
+        most_copies = found.copies
+
+    entries = checkpoint(entries_of(feed, responses, most_copies))
+    sent = summarise_polls(feed, entries).withColumn("polled_date", utc_date("polled_at"))
+    sent = checkpoint(_with_is_new(sent, ledger.read(recorded)) if known else sent.withColumn("is_new", F.lit(True)))
+    polls = sent.where("is_new").drop("is_new")
+    batch = figures(
+        sent,
+        entries="coalesce(sum(entries), 0)",
+        earliest="min(polled_date)",
+        start="unix_micros(min(first_row_at) FILTER (WHERE is_new))",
+        dates="collect_set(polled_date) FILTER (WHERE is_new)",
+    )
     if ledger.exists and not batch.dates:
         return Counter()
 
     start = _lowest(before.history_start, batch.start)
     polls = judge_polls(feed, polls, from_micros(start))
     counts, latest_valid = _report_outcomes(feed, polls)
-    exceptions = polls.where("outcome <> 'valid'")
-    if before.loads:
-        days = {day for day in raw.dates_from(_date_at(batch.start)) if day <= max(batch.dates)}
+    exceptions, finished_loads = polls.where("outcome <> 'valid'"), ledger.marks.get("loads", 0)
+    days = {day for day in raw.dates_from(_date_at(batch.start)) if day <= max(batch.dates)}
+    if finished_loads == before.loads:
+        # No load has stopped halfway, so the dates that were looked up in the ledger hold no other polls.
+        days -= raw.dates_from(batch.earliest)
+    if before.loads and (days or known):
         unstored = polls.join(raw.read(days).select("poll_id").distinct(), "poll_id", "left_anti")
         outcomes = sent.select("poll_id").join(unstored.select("poll_id", "outcome"), "poll_id", "left")
         exceptions = checkpoint(outcomes.fillna("stored").where("outcome <> 'valid'"))
-    rows = rows_of(entries, exceptions, before.last_id, entry_count)
-    after = before.after_load(entry_count * LANES, batch.start, latest_valid)
+    rows = rows_of(entries, exceptions, before.last_id, batch.entries)
+    after = before.after_load(batch.entries * LANES, batch.start, latest_valid)
     raw.append(rows.withColumn("ingested_date", utc_date("ingested_at")), asdict(after))
 
     dates = set(batch.dates)
@@ -154,10 +172,15 @@ def load_polls(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Counte
         dates |= ledger.dates_from(_date_at(start))
     if dates & ledger.dates():
         polls = union_all([polls, judge_polls(feed, ledger.read(dates), from_micros(start))])
-    ledger.replace(dates, polls, {"history_start": start})
+    ledger.replace(dates, polls, {"history_start": start, "loads": finished_loads + 1})
     return counts
 
 
+def _with_is_new(polls: DataFrame, recorded: DataFrame) -> DataFrame:
+    known = recorded.select("poll_id").distinct().withColumn("is_new", F.lit(False))
+    return polls.join(known, "poll_id", "left").fillna(True, "is_new")
+
+
 def _append_imported(raw: Table, rows: DataFrame) -> None:
     """An export in insertion order is already grouped by date, which spares it the shuffle.
 

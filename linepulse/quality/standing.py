@@ -1,30 +1,37 @@
-"""Declared checks over all of a feed's stored history, at the cost of the dates that changed.
+"""Declared checks over all of a feed's stored history, at the cost of what changed.
 
 Offences are stored per date, so a failure is reported for as long as its rows are there. Each date's
-range of ids is kept as well: an id can repeat only between dates whose ranges overlap.
+range of ids is kept as well: an id can repeat only between dates whose ranges overlap. Rows appended
+under higher ids than any before are checked on their own; after any other change, their whole dates are.
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linepulse.feeds.feed import Feed
 from linepulse.functions.clock import on_dates
 from linepulse.operators.frames import named, union_all
 from linepulse.operators.joins import lookup_join
-from linepulse.quality.checks import CHECK_KEY, Check, offending_rows, repeated_values, report_of
+from linepulse.quality.checks import CHECK_KEY, Check, offending_rows, offends_any, repeated_values, report_of
 from linepulse.sources.table import Day
 from linepulse.sources.warehouse import Warehouse
 
 _OFFENCE = ("ingested_date", *CHECK_KEY, "by_value", "bad_value")
 
+# Every date's number of rows, lowest id and highest id.
+Extents = dict[str, list[int]]
+
 
 class StandingChecks:
     """The checks of one feed's staging model. Call `update` before reading the report."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self._feed, self._model = feed, f"stg_{feed.name}"
+        self._unique = [check for check in feed.staging_checks if not check.offends]
+        self._conditional = [check for check in feed.staging_checks if check.offends]
         self.raw, self._offences = warehouse.raw(feed.name), warehouse.state(f"{feed.name}_offences")
 
     def update(self) -> None:
@@ -32,14 +39,23 @@ class StandingChecks:
         if checked_version == self.raw.version:
             return
         changed = self.raw.dates_changed_since(checked_version)
-        extents = self._extents(changed)
-        found = [self._repeats(check, changed, extents) for check in self._feed.staging_checks if not check.offends]
-        if conditional := [check for check in self._feed.staging_checks if check.offends]:
-            found.append(offending_rows(self._model, self._staged(changed), conditional, "ingested_date"))
+        since = checked_version if self.raw.only_grew_since(checked_version) else 0
+        survey = self._survey(self.raw.read_added(since, changed))
+        if since and not self._stand_apart(survey):
+            since, survey = 0, self._survey(self.raw.read(changed))
+        kept = self.raw.dates() if since else self.raw.dates() - changed
+        extents = self._extents(kept, survey)
+        found = [
+            self._repeats(check, self._staged(since, self._may_repeat(check, survey, extents, bool(since))))
+            for check in self._unique
+        ]
+        if self._conditional:
+            staged = self._staged(since, {day for day, rows in survey.items() if rows.offend})
+            found.append(offending_rows(self._model, staged, self._conditional, "ingested_date"))
         offences = union_all(found).groupBy(*_OFFENCE).agg(F.count("*").alias("n_records"))
         if self._offences.exists:
-            unchanged = self._offences.read().where(on_dates(F.col("ingested_date"), self.raw.dates() - changed))
-            offences = offences.union(unchanged).distinct()
+            both = offences.union(self._offences.read().where(on_dates(F.col("ingested_date"), kept)))
+            offences = both.groupBy(*_OFFENCE).agg(F.sum("n_records").alias("n_records")) if since else both.distinct()
         self._offences.overwrite(offences, {"history_version": self.raw.version, "extents": extents})
 
     def report(self) -> DataFrame:
@@ -52,25 +68,58 @@ class StandingChecks:
     def history_rows(self) -> int:
         return sum(rows for rows, *_ in self._offences.marks["extents"].values())
 
-    def _extents(self, changed: Collection[Day]) -> dict[str, list[int]]:
-        """Every date's number of rows, lowest id and highest id."""
-        extents = {str(day): self._offences.marks["extents"][str(day)] for day in self.raw.dates() - set(changed)}
-        measures = {"rows": "count(*)", "lowest": "coalesce(min(id), 0)", "highest": "coalesce(max(id), 0)"}
-        measured = self.raw.read(changed).groupBy("ingested_date").agg(*named(measures)).collect()
-        return extents | {str(day): extent for day, *extent in measured}
-
-    def _repeats(self, check: Check, changed: set[Day], extents: dict[str, list[int]]) -> DataFrame:
-        """The rows whose value comes again, on the dates that can share a value with a changed one."""
-
-        def may_share(day: Day, other: Day) -> bool:
+    def _survey(self, raw_rows: DataFrame) -> dict[Day, Row]:
+        """From one scan, each date's extent, whether any of its rows `offend`, and whether its ids may `repeat`."""
+        staging, offends = self._feed.staging, offends_any(self._conditional) or "false"
+        marked = raw_rows.withColumn("is_staged", F.expr(staging.keep))
+        rows = replace(staging, keep="true")(marked, "id", "ingested_date", "is_staged")
+        # Ids come in runs, so blocks of 64 are far fewer than rows. A block with more ids than places taken has a twin.
+        blocks = rows.groupBy("ingested_date", F.shiftright("id", 6).alias("block")).agg(
+            *named({"size": "count(*)", "ids": "count(id)", "lowest": "min(id)", "highest": "max(id)"}),
+            F.expr("bit_or(shiftleft(1L, int(id & 63))) AS places"),
+            F.expr(f"bool_or(is_staged AND ({offends})) AS offend"),
+        )
+        of_block = "OVER (PARTITION BY block)"
+        compared = blocks.selectExpr("*", f"sum(ids) {of_block} > bit_count(bit_or(places) {of_block}) AS repeat")
+        per_date = compared.groupBy("ingested_date").agg(
+            *named({"size": "sum(size)", "lowest": "coalesce(min(lowest), 0)", "highest": "coalesce(max(highest), 0)"}),
+            *named({"offend": "bool_or(offend)", "repeat": "bool_or(repeat)"}),
+        )
+        return {row.ingested_date: row for row in per_date.collect()}
+
+    def _stand_apart(self, added: dict[Day, Row]) -> bool:
+        """Whether the added rows cannot share a value that must be unique with a row checked earlier."""
+        earlier = self._offences.marks["extents"].values()
+        ids_rise = all(rows.lowest > highest for rows in added.values() for *_, highest in earlier)
+        return ids_rise and all(check.column == "id" for check in self._unique)
+
+    def _extents(self, kept: set[Day], survey: dict[Day, Row]) -> Extents:
+        """The stored extents of the dates `kept`, widened by the rows surveyed."""
+        stored = self._offences.marks.get("extents", {})
+        extents = {str(day): stored[str(day)] for day in kept if str(day) in stored}
+        for day, rows in survey.items():
+            size, lowest, highest = extents.get(str(day), (0, rows.lowest, rows.highest))
+            extents[str(day)] = [size + rows.size, min(lowest, rows.lowest), max(highest, rows.highest)]
+        return extents
+
+    def _may_repeat(self, check: Check, survey: dict[Day, Row], extents: Extents, apart: bool) -> set[Day]:
+        """The dates to search for repeats among the surveyed rows and, unless those stand `apart`, with the others."""
+        if check.column != "id":
+            return self.raw.dates() if survey else set()
+
+        def overlap(day: Day, other: Day) -> bool:
             (_, lowest, highest), (_, other_lowest, other_highest) = extents[str(day)], extents[str(other)]
-            return check.column != "id" or (lowest <= other_highest and other_lowest <= highest)
+            return lowest <= other_highest and other_lowest <= highest
+
+        others = set() if apart else self.raw.dates() - survey.keys()
+        pairs = [(day, other) for day in survey for other in others if overlap(day, other)]
+        return {day for day, rows in survey.items() if rows.repeat}.union(*pairs)
 
-        dates = self.raw.dates()
-        staged = self._staged({day for day in dates if any(may_share(day, other) for other in changed & dates)})
+    def _repeats(self, check: Check, staged: DataFrame) -> DataFrame:
+        """The rows whose value comes again."""
         values = staged.selectExpr("ingested_date", "_loaded_at", f"string({check.column}) AS bad_value")
         repeated = repeated_values(self._model, staged, check)
         return lookup_join(values, repeated, ["bad_value"], spread_by="_loaded_at").where("n_records > 1")
 
-    def _staged(self, dates: Collection[Day]) -> DataFrame:
-        return self._feed.staging(self.raw.read(dates), "ingested_date")
+    def _staged(self, since: int, dates: Collection[Day]) -> DataFrame:
+        return self._feed.staging(self.raw.read_added(since, dates), "ingested_date")

@@ -12,6 +12,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from datetime import date
 from threading import Lock
 from typing import Any, Self
@@ -82,6 +83,10 @@ class Table:
     def dates_changed_since(self, version: int) -> set[Day]:
         return {_date_of(folder) for folder in set(self.folders()) ^ set(self._load(version)["folders"])}
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether no row of `version` has been replaced or deleted."""
+        return set(self._load(version)["folders"]) <= set(self.folders())
+
     def folders(self, dates: Collection[Day] | None = None) -> list[str]:
         """The live folders of `dates`, or of all dates, relative to `data_path`."""
         return [folder for folder in self._current["folders"] if dates is None or _date_of(folder) in dates]
@@ -99,6 +104,12 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
+    def read_added(self, version: int, dates: Collection[Day] | None = None) -> DataFrame:
+        """Like `read`, for the rows that were written after `version`."""
+        earlier, added = set(self._load(version)["folders"]), copy(self)
+        added._current = self._current | {"folders": [folder for folder in self.folders() if folder not in earlier]}
+        return added.read(dates)
+
     def sql(self) -> str:
         """A statement that selects what `read` returns, for use in a view."""
         types = {field.name: field.dataType.simpleString() for field in self.schema}

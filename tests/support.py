@@ -2,7 +2,7 @@
 
 import json
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from itertools import count
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from linepulse.crosscheck import sql_for
 from linepulse.sources.exports import SCHEMAS
 from linepulse.sources.files import Folder
+from linepulse.sources.table import Table
 
 _ids = count(1)
 
@@ -99,6 +100,20 @@ def stopped_before(table):
     return patch.object(Folder, "publish", publish_others)
 
 
+@contextmanager
+def folders_read(table):
+    """A context that lists the data folders of `table`, such as "raw/x", as often as they are opened for reading."""
+    read, folders = Table.read, []
+
+    def read_and_list(opened, dates=None):
+        if opened.data_path.endswith(f"{table}/data"):
+            folders.extend(opened.folders(dates))
+        return read(opened, dates)
+
+    with patch.object(Table, "read", read_and_list):
+        yield folders
+
+
 def plan_of(result):
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
