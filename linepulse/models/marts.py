@@ -7,6 +7,7 @@ finished from the totals. Full builds, merges and streams differ only in where t
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ class Mart:
     def build(self, raw: DataFrame) -> DataFrame:
         return self.from_totals(self.totals_of(raw))
 
+    def refines(self, other: Self) -> bool:
+        """Whether the totals of `other` are a coarser grain of this mart's, and so can be combined from them."""
+        return (
+            (self.feed, self.measure, self.scoring) == (other.feed, other.measure, other.scoring)
+            and set(other.totals.keys) < set(self.totals.keys)
+            and other.totals.measures.items() <= self.totals.measures.items()
+        )
+
 
 def station_daily_disruptions(raw_disruptions: DataFrame) -> DataFrame:
     """Notices per station and date, with how many types and categories occurred."""

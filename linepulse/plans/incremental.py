@@ -12,7 +12,7 @@ the two steps is finished by the next. Both steps obey the mart's stored `Policy
 only go on by losing another's rows raises ValueError and changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from enum import StrEnum, auto
 
@@ -26,7 +26,7 @@ from linepulse.operators.frames import distinct_dates, figures, union_all, with_
 from linepulse.operators.joins import newest_per_key
 from linepulse.plans.history import Progress, import_history
 from linepulse.plans.policy import Policy
-from linepulse.session import checkpoint
+from linepulse.session import checkpoint, map_concurrently
 from linepulse.sources.table import Day, Marks, Table
 from linepulse.sources.warehouse import Warehouse
 
@@ -82,6 +82,24 @@ def store_mart(warehouse: Warehouse, mart: Mart, raw: DataFrame | None = None) -
     return warehouse.mart(mart.name).read()
 
 
+def store_marts(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
+    """Rebuild marts in full from the warehouse's history. Those that count the same rows share one pass over them."""
+    corrections = {mart.name: Policy.of(warehouse, mart).correction for mart in marts}
+
+    def finest(mart: Mart) -> Mart:
+        finer = (other for other in marts if other.refines(mart) and corrections[other.name] == corrections[mart.name])
+        return max(finer, key=lambda other: len(other.totals.keys), default=mart)
+
+    def store_with_coarser(mart: Mart) -> None:
+        store_mart(warehouse, mart)
+        totals = totals_table(warehouse, mart)
+        for coarser in (other for other in marts if other is not mart and finest(other) is mart):
+            totals_table(warehouse, coarser).overwrite(coarser.totals.combine(totals.read()), totals.marks)
+            follow_totals(warehouse, coarser)
+
+    map_concurrently(warehouse.spark, store_with_coarser, [mart for mart in marts if finest(mart) is mart])
+
+
 def store_dates(warehouse: Warehouse, mart: Mart, raw: DataFrame) -> None:
     """Rebuild the dates that occur in `raw` from those rows, and keep the others."""
     totals, policy = totals_table(warehouse, mart), Policy.of(warehouse, mart)
@@ -110,6 +128,18 @@ def merge_new_rows(warehouse: Warehouse, mart: Mart, raw: DataFrame) -> None:
     follow_totals(warehouse, mart)
 
 
+def merge_into_marts(warehouse: Warehouse, marts: Sequence[Mart], raw: DataFrame) -> None:
+    """`merge_new_rows` for several marts of one feed. They share its raw history, which is given the rows only once."""
+    imported = False
+    for mart in marts:
+        if imported and has_history(warehouse, mart):
+            admission = totals_table(warehouse, mart).marks.get("admission", Admission.ALL_ROWS)
+            restate_mart(warehouse, mart, Admission(admission))
+        else:
+            imported = has_history(warehouse, mart)
+            merge_new_rows(warehouse, mart, raw)
+
+
 def has_history(warehouse: Warehouse, mart: Mart) -> bool:
     """Whether rows were ever imported or loaded for the mart's feed, or the mart was built from its empty history."""
     return Progress.of(warehouse.raw(mart.feed)) != Progress() or "admission" in totals_table(warehouse, mart).marks

@@ -4,6 +4,7 @@ Each job rewrites only the dates concerned, and what it replaces stays live unti
 published. A table takes one writer at a time, so run these between a feed's runs.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from math import ceil
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.models.marts import STATION_RELIABILITY
-from linepulse.operators.frames import distinct_dates, union_all
+from linepulse.operators.frames import distinct_dates, instant_of, union_all
 from linepulse.operators.joins import fits_broadcast, lookup_join
 from linepulse.plans.incremental import store_mart
 from linepulse.session import checkpoint, map_concurrently
@@ -41,6 +42,12 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     return files.groupBy(table.date_column).agg(*(F.count(name).alias(name) for name in listings))
 
 
+def latest_stamp(histories: Iterable[Table]) -> datetime | None:
+    """The latest `ingested_at` of the raw tables, if they have one. Only the last date of each is read."""
+    last_dates = (raw.read(sorted(raw.dates() - {None})[-1:]) for raw in histories)
+    return instant_of(union_all(last_dates), F.max("ingested_at"))
+
+
 def apply_retention(raw: Table, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Delete the rows stamped more than `days` before `as_of`, and return what each date had and has.
 

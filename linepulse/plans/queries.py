@@ -64,15 +64,14 @@ def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = {feed.name: _before_and_since_last_date(read_export(spark, data_dir, feed.name)) for feed in feeds}
 
     def rebuild_marts(feed: Feed) -> None:
-        map_concurrently(spark, lambda mart: store_mart(warehouse, mart), feed.marts)
+        incremental.store_marts(warehouse, feed.marts)
 
     def build(feed: Feed) -> None:
         history.import_history(warehouse, feed, parts[feed.name][0], required=())
         rebuild_marts(feed)
 
     def merge(feed: Feed) -> None:
-        for mart in feed.marts:
-            incremental.merge_new_rows(warehouse, mart, parts[feed.name][1])
+        incremental.merge_into_marts(warehouse, feed.marts, parts[feed.name][1])
 
     def repair() -> None:
         run_concurrently(
@@ -82,7 +81,7 @@ def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def expire() -> None:
-        latest = instant_of(union_all(warehouse.raw(feed.name).read() for feed in feeds), F.max("ingested_at"))
+        latest = maintenance.latest_stamp(warehouse.raw(feed.name) for feed in feeds)
         for feed in feeds:
             maintenance.apply_retention(warehouse.raw(feed.name), latest or datetime.now(UTC))
         map_concurrently(spark, rebuild_marts, feeds)
