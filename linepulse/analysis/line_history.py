Shuffle only the readings that an audit's answers depend on

Symptom: stored_history_audit shuffled 601 MB for 0.03 GB of input.
Fix: status_as_of shuffles readings only for the dates in question and can leave out the texts. After a load, an answer is worked out anew if a date between its status and its question has changed, and is kept otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1657 -> 889 s, shuffle 7.40 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.93 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 5660 -> 3297 s, shuffle 55.40 -> 29.96 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 6.94 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 679 -> 646 MB; with hot keys, at 1 GB of input CPU 1308 -> 905 s, shuffle 6.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 612 -> 579 MB.

@@ -17,11 +17,12 @@ def line_states(readings: DataFrame) -> DataFrame:
     return readings.groupBy("line_id", "ingested_at").agg(F.max("status_severity").alias("status_severity"))
 
 
-def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
+def status_as_of(lookups: DataFrame, readings: DataFrame, with_texts: bool = True) -> DataFrame:
     """Answer each lookup with its line's latest status at or before `asked_at`.
 
     Of several readings at that instant the most severe counts, then the first inserted. Each distinct
     question is first matched to an instant; only the readings at those instants are looked at closely.
+    Description and reason make up most of what is shuffled, so turn `with_texts` off if they are not needed.
     """
     asked = lookups.select("lookup_id", clean_id("line_id").alias("line_id"), "asked_at")
     question, instant = ["line_id", "asked_at"], ["status_at", "line_id"]
@@ -30,12 +31,15 @@ def status_as_of(lookups: DataFrame, readings: DataFrame) -> DataFrame:
     matched = timeline.as_of(questions, readings, ["line_id"], "asked_at", at="status_at", value="status_at")
     matched = checkpoint(matched.withColumnRenamed("answer", "status_at").dropna())
 
-    texts = ["status_severity", "status_description", "disruption_reason"]
-    candidates = readings.select(*instant, "id", *texts).join(matched, instant, "left_semi")
-    statuses = best_per_key(candidates, instant, [F.col("status_severity"), F.bitwise_not("id")], entries=F.count("*"))
+    # Which of the most severe readings counts shows only in the texts.
+    texts, tie_break = (["status_description", "disruption_reason"], ["id"]) if with_texts else ([], [])
+    shown, preference = ["status_severity", *texts], [F.col("status_severity"), *map(F.bitwise_not, tie_break)]
+    on_matched_days = readings.where(timeline.on_days_of("status_at", matched, "status_at"))
+    candidates = on_matched_days.select(*instant, *tie_break, *shown).join(matched, instant, "left_semi")
+    statuses = best_per_key(candidates, instant, preference, entries=F.count("*"))
     answers = lookup_join(matched, checkpoint(statuses), instant, spread_by="asked_at")
     answered = lookup_join(asked, checkpoint(answers), question, spread_by="lookup_id")
-    return answered.select(*asked.columns, "status_at", F.coalesce("entries", F.lit(0)).alias("entries"), *texts)
+    return answered.select(*asked.columns, "status_at", F.coalesce("entries", F.lit(0)).alias("entries"), *shown)
 
 
 def disruption_episodes(readings: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:

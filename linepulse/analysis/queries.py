@@ -9,9 +9,11 @@ from linepulse.sources.exports import Tables, read_export
 from linepulse.sources.warehouse import Warehouse
 
 
-def status_as_of(spark: SparkSession, data_dir: Tables) -> DataFrame:
+def status_as_of(spark: SparkSession, data_dir: Tables, with_texts: bool = True) -> DataFrame:
     """Answer audit questions in bulk: what was this line's status at that instant?"""
-    return line_history.status_as_of(read_export(spark, data_dir, "status_lookups"), read_readings(spark, data_dir))
+    return line_history.status_as_of(
+        read_export(spark, data_dir, "status_lookups"), read_readings(spark, data_dir), with_texts
+    )
 
 
 def line_disruption_episodes(spark: SparkSession, data_dir: Tables) -> DataFrame:

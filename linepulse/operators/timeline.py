@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linepulse.functions.clock import HOUR, micros_between, slot_number
+from linepulse.functions.clock import DAY, HOUR, micros_between, slot_number
 from linepulse.operators.frames import named, union_all
 
 # With a limited horizon, slices are this many horizons long, and rows within one horizon of a
@@ -100,18 +100,27 @@ def as_of(
     """Add `answer` to each question: the `value` of its key's latest state at or before `asked_at`, or null.
 
     `value` must rise with `at`, and neither may be null. Only the states in an hour that is asked
-    about are sorted; of any other hour just the last one counts. Questions are read several times,
-    and equal ones share a task, so pass them distinct and checkpointed.
+    about are sorted; of any other hour just the last one counts, and of a date that is not asked about
+    just the last one is shuffled. Questions are read several times, and equal ones share a task, so
+    pass them distinct and checkpointed.
     """
-    asked = _as_questions(questions, asked_at, HOUR)
+    asked, on_asked_day = _as_questions(questions, asked_at, HOUR), on_days_of("_at", questions, asked_at)
     known = states.select(*keys, *named({"_at": at, "_slice": slot_number(at, HOUR), "answer": value}))
-    nearby = known.join(asked, ["_slice", *keys], "left_semi").distinct()
-    carried = _carried_rows(union_all([asked, known]), keys, "answer", needed_by=F.col("_asks"))
+    nearby = known.where(on_asked_day).join(asked, ["_slice", *keys], "left_semi").distinct()
+    first_hour = slot_number("_at", DAY) * (DAY // HOUR)
+    pooled = known.withColumn("_slice", F.when(on_asked_day, F.col("_slice")).otherwise(first_hour))
+    carried = _carried_rows(union_all([asked, pooled]), keys, "answer", needed_by=F.col("_asks"))
     answer = F.max("answer").over(_slice_so_far(keys, ["_at", "_asks"], Window.currentRow))
     answered = union_all([asked, nearby, carried]).withColumn("answer", answer)
     return answered.where("_asks").select(*questions.columns, "answer")
 
 
+def on_days_of(at: str, rows: DataFrame, column: str) -> Column:
+    """Whether the instant `at` shares its UTC date with one in `column` of `rows`. The calendar bounds that list."""
+    days = rows.select(slot_number(column, DAY).alias("day")).dropna().distinct().collect()
+    return slot_number(at, DAY).isin([row.day for row in days])
+
+
 def as_of_within(
     questions: DataFrame, states: DataFrame, keys: Sequence[str], asked_at: str, at: str, value: str, within: int
 ) -> DataFrame:

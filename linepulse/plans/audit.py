@@ -1,8 +1,10 @@
 """Asking a warehouse's stored history the questions that the ready-made queries ask of exported tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linepulse.analysis import queries as analyses
+from linepulse.functions.clock import utc_date
 from linepulse.sources.exports import HISTORIES, SCHEMAS
 from linepulse.sources.warehouse import Warehouse
 
@@ -11,10 +13,13 @@ ANALYSES = {
 }
 
 
-def analyse(warehouse: Warehouse, analysis: str = "status_as_of", questions: DataFrame | None = None) -> DataFrame:
+def analyse(
+    warehouse: Warehouse, analysis: str = "status_as_of", questions: DataFrame | None = None, **options: object
+) -> DataFrame:
     """Run one of `ANALYSES` over raw history as it stands now. Nothing is written to the warehouse.
 
     `questions` are the lookups that `status_as_of` answers. A feed that was never loaded has no rows.
+    `options` are passed on to the analysis.
     """
     if analysis == "status_as_of" and questions is None:
         raise ValueError("status_as_of needs questions")
@@ -24,7 +29,23 @@ def analyse(warehouse: Warehouse, analysis: str = "status_as_of", questions: Dat
         return raw.read().select(*schema.names) if raw.exists else warehouse.spark.createDataFrame([], schema).limit(0)
 
     tables = {feed: history(feed) for feed in HISTORIES}
-    return ANALYSES[analysis](warehouse.spark, tables | {"status_lookups": questions})
+    return ANALYSES[analysis](warehouse.spark, tables | {"status_lookups": questions}, **options)
+
+
+def answer_again(warehouse: Warehouse, answers: DataFrame, version: int, with_texts: bool = True) -> DataFrame:
+    """What `status_as_of` answers now, given the `answers` that it gave at an earlier `version` of the status history.
+
+    An answer rests on the readings from its `status_at`, or from the start if it has none, up to its `asked_at`.
+    It is worked out anew if any of those dates has changed. `answers` are read several times, so write them out.
+    """
+
+    def rests_on(day: Column) -> Column:
+        return (F.isnull("status_at") | (utc_date("status_at") <= day)) & (day <= utc_date("asked_at"))
+
+    changed = sorted(warehouse.raw("line_status").dates_changed_since(version) - {None})
+    in_doubt = F.exists(F.lit(changed).cast("array<date>"), rests_on).eqNullSafe(True)
+    questions = answers.where(in_doubt).select("lookup_id", "line_id", "asked_at")
+    return answers.where(~in_doubt).unionByName(analyse(warehouse, "status_as_of", questions, with_texts=with_texts))
 
 
 def revised_answers(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from linepulse.models.marts import DISRUPTION_TRENDS, LINE_PERFORMANCE, MARTS, S
 from linepulse.operators.frames import figures, instant_of, union_all, union_labelled, with_counterpart
 from linepulse.plans import audit, dashboard, feed_run, history, incremental, line_states, maintenance, publish, rebuild
 from linepulse.plans.incremental import store_mart
-from linepulse.session import checkpoint, map_concurrently, run_concurrently
+from linepulse.session import checkpoint, map_concurrently, run_concurrently, written_out
 from linepulse.sources.exports import read_export, read_histories, read_lists, read_responses
 from linepulse.sources.replay import in_deliveries, land_exports
 from linepulse.sources.warehouse import Warehouse
@@ -104,9 +104,10 @@ def stored_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the status lookups from a stored history, before and after the landed polls are loaded into it."""
     warehouse, questions = Warehouse.scratch(spark), read_export(spark, data_dir, "status_lookups")
     history.import_history(warehouse, LINE_STATUS, read_export(spark, data_dir, "line_status"), required=())
-    before = audit.analyse(warehouse, "status_as_of", questions)
+    version = warehouse.raw(LINE_STATUS.name).version
+    before = written_out(audit.analyse(warehouse, "status_as_of", questions, with_texts=False))
     history.load_polls(warehouse, LINE_STATUS, read_responses(spark, data_dir, "line_status"))
-    return audit.revised_answers(before, audit.analyse(warehouse, "status_as_of", questions))
+    return audit.revised_answers(before, audit.answer_again(warehouse, before, version, with_texts=False))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
